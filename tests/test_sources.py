@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import io
 import json
+import random
 import re
 import zipfile
 from collections import Counter
@@ -13,13 +14,16 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.made_up import GUN, workbook, write_tables
-from tests.support import assert_same_rows, rows_of, run_sql, table_rows
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql, table_rows
 from trailflow.queries import ingestion, workflows
 from trailflow.queries.layers_sql import GOLD_TIMELINES_SQL
+from trailflow.session import temporary_settings
 from trailflow.sources.csv_documents import csv_records
 from trailflow.sources.json_documents import json_fields, json_records, with_readability
+from trailflow.sources.tables import read_uploads
 from trailflow.sources.xlsx import number_text, read_rows
 from trailflow.storage import small_frame
 
@@ -95,6 +99,19 @@ def test_a_repeated_field_counts_once_with_its_last_value(spark):
     assert_same_rows(fields, expected.items())
 
 
+def test_a_name_repeated_inside_a_nested_object_does_not_hide_its_file(spark):
+    fields = json_fields(bodies(spark.newSession(), '[{"kit": {"size": "S", "size": "M"}}, {"id": 1}]'))
+    assert_same_rows(fields, [("kit", "object"), ("id", "number")])
+
+
+def test_only_a_table_with_too_few_splits_is_dealt_out_by_file(spark, tmp_path):
+    rng = random.Random(0)
+    folder = write_tables(tmp_path, workbooks=[(f"{n}.xlsx", GUN, rng.randbytes(20_000)) for n in range(40)])
+    assert read_uploads(spark, folder, "workbooks").select(F.spark_partition_id()).distinct().count() > 1
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert "Exchange" not in physical_plan(read_uploads(spark, folder, "workbooks"))
+
+
 def test_csv_lines(spark):
     body = 'a,b\r\n"x, ""y""",1\r\n\r\nshort\n"",\n#3,back\\,surplus\n'
     expected = [('x, "y"', "1"), ("short", None), (None, None), ("#3", "back\\")]

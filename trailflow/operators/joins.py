@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailflow.session import shuffle_partitions
+from trailflow.session import shuffle_partitions, size_setting
+from trailflow.storage import source_bytes
 
 DIMENSION_BYTES = 10 << 20
 
@@ -19,16 +19,6 @@ _SALTED_KEYS = 512
 _SALTS_PER_PARTITION = 4
 
 
-def source_bytes(frame: DataFrame) -> int:
-    """The total size of the files and caches that ``frame`` is computed from; huge if one is of unknown size.
-
-    It takes no job. It bounds frames that filter, project, aggregate or look up by key, for which Spark's own
-    estimate, the product of the joined sides, is far too high.
-    """
-    sources = frame._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-
-
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Mark a description of the course (routes, stages, tags) for broadcast if its sources are small.
 
@@ -37,12 +27,6 @@ def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     return F.broadcast(dimension) if source_bytes(dimension) <= DIMENSION_BYTES else dimension
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
 def skew_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, hot_rows: int = _HOT_KEY_ROWS
 ) -> DataFrame:
@@ -56,7 +40,7 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     on = list(on)
-    threshold = _broadcast_threshold(rows.sparkSession)
+    threshold = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if source_bytes(lookup) <= threshold:
         return rows.join(F.broadcast(lookup), on, how)
     key_hash = F.xxhash64(*on)

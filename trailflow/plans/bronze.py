@@ -15,7 +15,7 @@ from trailflow.functions.times import instant
 from trailflow.plans.lake import BRONZE, Lake
 from trailflow.session import side_by_side
 from trailflow.sources.csv_documents import CSV_OPTIONS
-from trailflow.sources.files import binary_files, text_files
+from trailflow.sources.files import archived_files, binary_files, text_files
 from trailflow.sources.json_documents import exports_of, json_records
 from trailflow.sources.schemas import COLLECTIONS, fields_of, table_schema
 from trailflow.sources.tables import table_path
@@ -52,20 +52,16 @@ class Source:
         return _READERS[self.format.lower()](spark, self)
 
 
-def _archive(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    return spark.read.schema(table_schema(table)).parquet(source.path)
-
-
 def _read_json(spark: SparkSession, source: Source) -> DataFrame:
     if source.archived:
-        files = exports_of(_archive(spark, source, "json_exports"), source.target_table)
+        files = exports_of(archived_files(spark, source.path, "json_exports"), source.target_table)
     else:
         files = text_files(spark, source.path)
     return json_records(files, source.target_table)
 
 
 def _read_excel(spark: SparkSession, source: Source) -> DataFrame:
-    files = _archive(spark, source, "workbooks") if source.archived else binary_files(spark, source.path)
+    files = archived_files(spark, source.path, "workbooks") if source.archived else binary_files(spark, source.path)
     return workbook_rows(files, [source.sheet_name]).drop("sheet")
 
 

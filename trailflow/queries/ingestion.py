@@ -13,7 +13,7 @@ from trailflow.plans.lake import BRONZE, Lake
 from trailflow.plans.workflow import Workflow, landed_files
 from trailflow.quality.uploads import field_census, file_verdicts, quarantined_files
 from trailflow.sources.json_documents import exports_of, json_records
-from trailflow.sources.tables import read_table
+from trailflow.sources.tables import read_table, read_uploads
 from trailflow.sources.workbooks import workbook_rows
 from trailflow.storage import join_path, new_folder, store, write_table
 
@@ -30,7 +30,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def json_checkins_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scan record of the readable JSON exports, typed, with its file and its position in that file."""
-    files = exports_of(read_table(spark, data_dir, "json_exports"), "checkins")
+    files = exports_of(read_uploads(spark, data_dir, "json_exports"), "checkins")
     return json_records(files, "checkins", ("checkin_id", "runner_id", "checkpoint_id", "scanned_at")).select(
         "source_file",
         "record_no",
@@ -44,19 +44,19 @@ def json_checkins_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each JSON collection really has, by type and frequency, which shows where exports drift."""
-    return field_census(read_table(spark, data_dir, "json_exports"))
+    return field_census(read_uploads(spark, data_dir, "json_exports"))
 
 
 def workbook_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bib, time and tag of every filled row in the race's sheets of all readable workbooks."""
     sheets = [sheet.name for sheet in DEFAULT_EVENT.sheets]
-    return workbook_rows(read_table(spark, data_dir, "workbooks"), sheets).drop("uploaded_at")
+    return workbook_rows(read_uploads(spark, data_dir, "workbooks"), sheets).drop("uploaded_at")
 
 
 def source_file_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A verdict on every upload. Those that are empty, unreadable or sent twice go to the table ``quarantine``."""
     output = output or new_folder(spark, "uploads")
-    uploads = read_table(spark, data_dir, "json_exports"), read_table(spark, data_dir, "workbooks")
+    uploads = read_uploads(spark, data_dir, "json_exports"), read_uploads(spark, data_dir, "workbooks")
     verdicts = store(file_verdicts(*uploads), join_path(output, "verdicts"))
     write_table(quarantined_files(verdicts, *uploads), join_path(output, "quarantine"))
     return verdicts
@@ -66,5 +66,5 @@ def roster_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     """The stored roster after the late entries and amended registrations of the JSON exports have been applied."""
     roster = StoredRoster(spark, join_path(output or new_folder(spark, "roster"), "roster"))
     roster.start(read_table(spark, data_dir, "runners"))
-    roster.apply(exports_of(read_table(spark, data_dir, "json_exports"), "runners"))
+    roster.apply(exports_of(read_uploads(spark, data_dir, "json_exports"), "runners"))
     return roster.read()

@@ -10,13 +10,13 @@ from trailflow.analytics import people
 from trailflow.functions.numbers import AGE_CUTS, AGE_LABELS
 from trailflow.operators.summaries import parents_with_children
 from trailflow.sources.csv_documents import csv_records
-from trailflow.sources.tables import read_table
+from trailflow.sources.tables import read_table, read_uploads
 from trailflow.storage import join_path, new_folder, store
 
 
 def user_city_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the uploaded CSV user lists and write ``city_summary``: users and their mean age per city, largest first."""
-    users = csv_records(read_table(spark, data_dir, "user_csv_files"), people.USER_COLUMNS)
+    users = csv_records(read_uploads(spark, data_dir, "user_csv_files"), people.USER_COLUMNS)
     return store(people.city_summary(users), join_path(output or new_folder(spark, "users"), "city_summary"))
 
 

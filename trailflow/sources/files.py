@@ -1,10 +1,16 @@
-"""Raw files as rows, in the shape of the upload tables, so that one parser serves both."""
+"""Uploaded files as rows. Raw files get the shape of the tables that archive uploads, so one parser serves both."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailflow.session import size_setting
+from trailflow.sources.schemas import table_schema
+from trailflow.storage import source_bytes
+
+_LEAST_BYTES_PER_TASK = 128 << 10
+
 
 def binary_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_path``, ``uploaded_at`` and ``file_bytes`` of every non-empty file under a path or glob."""
@@ -14,5 +20,18 @@ def binary_files(spark: SparkSession, path: str) -> DataFrame:
 
 def text_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_path``, ``uploaded_at`` and the UTF-8 ``body`` of every file, without a leading byte order mark."""
-    body = F.regexp_replace(F.col("file_bytes").cast("string"), r"\A﻿", "")
+    body = F.regexp_replace(F.col("file_bytes").cast("string"), r"\A\x{FEFF}", "")
     return binary_files(spark, path).select("file_path", "uploaded_at", body.alias("body"))
+
+
+def archived_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A Parquet table that holds one uploaded file per row.
+
+    Parsing a file costs far more than reading it. A table too small to give every core a split of its own is
+    therefore dealt out by file; the contents of a large one are never shuffled.
+    """
+    files = spark.read.schema(table_schema(table)).parquet(path)
+    size, cores = source_bytes(files), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    has_enough_splits = size >= cores * size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return files if tasks < 2 or has_enough_splits else files.repartition(tasks, "file_path")

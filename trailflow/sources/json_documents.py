@@ -13,44 +13,42 @@ from pyspark.sql import functions as F
 
 from trailflow.sources.schemas import Field, fields_of
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
-# Any JSON value can be read as text, so only a syntax error is a fault under this type.
-_ANY_RECORD = "struct<id: string>"
-
-
-def _parse(record_type: str) -> Column:
-    """Parse ``body`` inside an envelope, because ``from_json`` stops after one value and overlooks what follows."""
-    body = F.col("body")
-    as_array = F.when(F.col("_lone_object"), F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
-    envelope = F.concat(F.lit('{"parts":['), as_array, F.lit('],"bytes":'), F.octet_length(body), F.lit("}"))
-    return F.from_json(envelope, f"parts array<array<{record_type}>>, bytes long, faulty string", _STRICT_JSON)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_NUMBER_TYPES = ("long", "double")
 
 
 def with_records(files: DataFrame, record_type: str) -> DataFrame:
     """Add ``records``, the array of the objects in ``body`` as ``record_type``; null if the body is unreadable.
 
-    Spark reports a value of the wrong type, which it reads as null, just like a syntax error. Only a body with
-    such a fault is parsed a second time, to tell which of the two it is.
+    ``from_json`` stops after the first value and would overlook whatever follows. The body is therefore parsed
+    inside an envelope, and counts only if it is the envelope's one part and the parser gets to the envelope's end.
+
+    JSON lets an object repeat a name. Spark's variants accept that only by a session setting, which is turned on here.
     """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body, lone_object = F.col("body"), F.col("_lone_object")
+    as_array = F.when(lone_object, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
+    envelope = F.concat(F.lit('{"parts":['), as_array, F.lit('],"bytes":'), F.octet_length(body), F.lit("}"))
+    parsed = F.from_json(envelope, f"parts array<array<{record_type}>>, bytes long, broken string", _STRICT_JSON)
+
     records = F.get("_parsed.parts", 0)
-    well_formed = F.when(F.isnull("_parsed.faulty"), True).otherwise(F.isnull(_parse(_ANY_RECORD)["faulty"]))
     readable = (
-        (F.col("_parsed.bytes") == F.octet_length("body"))
+        F.isnull("_parsed.broken")
+        & (F.col("_parsed.bytes") == F.octet_length(body))
         & (F.size("_parsed.parts") == 1)
-        & (~F.col("_lone_object") | (F.size(records) == 1))
+        & (~lone_object | (F.size(records) == 1))
         & F.forall(records, lambda record: record.isNotNull())
-        & well_formed
     )
     return (
-        files.withColumn("_lone_object", F.ltrim("body", F.lit(" \t\r\n")).startswith("{"))
-        .withColumn("_parsed", _parse(record_type))
+        files.withColumn("_lone_object", F.ltrim(body, F.lit(" \t\r\n")).startswith("{"))
+        .withColumn("_parsed", parsed)
         .select(*files.columns, F.when(readable, records).alias("records"))
     )
 
 
 def with_readability(files: DataFrame) -> DataFrame:
     """Add ``readable``. The whole body is checked, but next to nothing is built from it."""
-    return with_records(files, _ANY_RECORD).withColumn("readable", F.isnotnull("records")).drop("records")
+    return with_records(files, "struct<id: string>").withColumn("readable", F.isnotnull("records")).drop("records")
 
 
 def exports_of(json_exports: DataFrame, table: str) -> DataFrame:
@@ -72,11 +70,21 @@ def json_type(value: Column) -> Column:
 
 
 def _record_type(fields: Sequence[Field]) -> str:
-    """Times are read as text and cast afterwards; the JSON reader would take any number for epoch seconds."""
-    members = (f"`{field.raw_name}`: {'string' if field.type == 'timestamp' else field.type}" for field in fields)
+    """Numbers are read as variants and all else as text, so a value of the wrong type never spoils its file."""
+    members = (f"`{field.raw_name}`: {'variant' if field.type in _NUMBER_TYPES else 'string'}" for field in fields)
     return f"struct<{', '.join(members)}>"
 
 
+def _typed(field: Field) -> Column:
+    """A field of ``record`` as its declared type. A plain cast would also make numbers of texts and booleans."""
+    value = F.col("record")[field.raw_name]
+    if field.type == "long":
+        value = F.when(F.schema_of_variant(value) == "BIGINT", value)
+    elif field.type == "double":
+        value = F.when(json_type(value) == "number", value)
+    return value.try_cast(field.type).alias(field.column)
+
+
 def json_records(files: DataFrame, table: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per record of every readable file, with the table's declared columns, or only the given ones.
 
@@ -85,7 +93,7 @@ def json_records(files: DataFrame, table: str, columns: Sequence[str] | None = N
     """
     fields = [field for field in fields_of(table) if columns is None or field.column in columns]
     return _explode_records(with_records(files, _record_type(fields)), "file_path", "uploaded_at").select(
-        *[F.col("record")[field.raw_name].try_cast(field.type).alias(field.column) for field in fields],
+        *map(_typed, fields),
         F.col("file_path").alias("source_file"),
         "uploaded_at",
         (F.col("index") + 1).cast("long").alias("record_no"),
@@ -95,8 +103,7 @@ def json_records(files: DataFrame, table: str, columns: Sequence[str] | None = N
 def json_fields(files: DataFrame, *carried: str) -> DataFrame:
     """One row per top-level field of every record: ``field_name``, ``json_type`` and the carried file columns.
 
-    Of a name that a record repeats, the last value counts, as it does when records are read. A name repeated
-    inside a nested object hides its file here, unless the session sets ``spark.sql.variant.allowDuplicateKeys``.
+    Of a name that a record repeats, the last value counts, as it does when records are read.
     """
     names, entries = F.map_keys("record"), F.map_entries("record")
     last_of_each_name = F.filter(

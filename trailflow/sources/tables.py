@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailflow.config import DEFAULT_EVENT, Event, Sheet
 from trailflow.sources.csv_documents import CSV_OPTIONS
+from trailflow.sources.files import archived_files
 from trailflow.sources.schemas import table_schema
 from trailflow.storage import exists, join_path
 
@@ -24,6 +25,11 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(table_schema(table)).parquet(table_path(folder, table))
 
 
+def read_uploads(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read ``<folder>/<table>.parquet``, which holds one uploaded file per row, for parsing."""
+    return archived_files(spark, table_path(folder, table), table)
+
+
 def read_tag_places(spark: SparkSession, folder: str) -> DataFrame:
     """The meaning of the sheets' tags. Organisers keep it by hand, so ``tag_places.csv`` may stand in for Parquet."""
     csv_path = join_path(folder, "tag_places.csv")

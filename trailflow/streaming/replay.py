@@ -7,9 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailflow.operators.joins import source_bytes
 from trailflow.session import shuffle_partitions, side_by_side, temporary_settings
-from trailflow.storage import exists, join_path, make_folder, move, new_folder
+from trailflow.storage import exists, join_path, make_folder, move, new_folder, source_bytes
 from trailflow.streaming.job import LiveJob, read_inbox
 
 _ARRIVAL_COLUMNS = ("created_at", "uploaded_at")
