@@ -42,6 +42,7 @@ STATEMENTS = {
     layers.silver_route_refresh: layers_sql.REFRESHED_SILVER_SQL,
     layers.silver_sorted_export: layers_sql.SORTED_SILVER_SQL,
     layers.gold_timelines: layers_sql.GOLD_TIMELINES_SQL,
+    layers.gold_all_routes: layers_sql.ALL_ROUTE_TIMELINES_SQL,
     layers.runner_timelines: layers_sql.RUNNER_TIMELINES_SQL,
     layers.timeline_changes: layers_sql.TIMELINE_CHANGES_SQL,
     workflows.medallion_restart: workflows_sql.STORED_ROW_COUNTS_SQL,
@@ -52,9 +53,12 @@ STATEMENTS = {
     audits.merged_scans_audit: audits_sql.MERGE_AUDIT_SQL,
     audits.source_reconciliation: audits_sql.SOURCE_RECONCILIATION_SQL,
     audits.sheet_rejects: audits_sql.SHEET_REJECTS_SQL,
+    audits.sheet_repairs: audits_sql.SHEET_REPAIRS_SQL,
+    audits.sheet_conflicts: audits_sql.SHEET_CONFLICTS_SQL,
     audits.sheet_bib_suggestions: audits_sql.BIB_SUGGESTIONS_SQL,
     audits.sheet_scanner_gaps: audits_sql.SHEET_SCANNER_GAPS_SQL,
     audits.device_clock_offsets: audits_sql.DEVICE_CLOCK_OFFSETS_SQL,
+    audits.clock_adjusted_scans: audits_sql.CLOCK_ADJUSTED_SCANS_SQL,
     audits.device_upload_lag: audits_sql.DEVICE_UPLOAD_LAG_SQL,
     audits.scan_bursts: audits_sql.SCAN_BURSTS_SQL,
     audits.orphan_references: audits_sql.DANGLING_VALUES_SQL,

@@ -11,31 +11,32 @@ from trailflow.operators.proximity import Closeness, close_links, close_pairs
 from trailflow.race.merge import of_known_runners
 from trailflow.race.passages import stage_scans
 from trailflow.sources.tables import Race
+from trailflow.storage import materialize
 
 TOGETHER = Closeness(within_ms=5000, min_sites=3)
 
 
 def first_sightings(race: Race) -> DataFrame:
-    """Each known runner's earliest valid read at each known stage, in the columns that the proximity search takes."""
-    read = F.when(F.isnotnull("scanned_at"), F.struct(F.unix_millis("scanned_at").alias("ms"), "checkin_id", "device_id"))
+    """Each known runner's earliest valid read at each known stage, stored as the proximity search takes them."""
+    read = F.struct(F.unix_millis("scanned_at").alias("ms"), "checkin_id", "device_id")
     earliest = (
         stage_scans(race.checkins)
         .groupBy("runner_id", "stage_id")
-        .agg(F.min(read).alias("read"))
+        .agg(F.min(F.when(F.isnotnull("scanned_at"), read)).alias("read"))
         .where(F.isnotnull("read"))
         .join(broadcast_if_small(race.stages.select("stage_id")), "stage_id")
     )
     sightings = of_known_runners(earliest, race).select("runner_id", "stage_id", "read.device_id", "read.ms")
-    return sightings.toDF("member", "site", "sensor", "ms")
+    return materialize(sightings.toDF("member", "site", "sensor", "ms"), "sightings")
 
 
 def companion_pairs(race: Race, together: Closeness = TOGETHER) -> DataFrame:
     """The pairs of runners whom the same scanner read within seconds of each other at several stages."""
-    return close_pairs(first_sightings(race), together).toDF(
-        "runner_a", "runner_b", "stages_together", "stages_shared", "max_gap_ms"
-    )
+    pairs = close_pairs(first_sightings(race), together)
+    return pairs.toDF("runner_a", "runner_b", "stages_together", "stages_shared", "max_gap_ms")
 
 
 def running_groups(race: Race, together: Closeness = TOGETHER) -> DataFrame:
     """Every runner who has a companion, with the pack that chains of companions join them to."""
-    return connected_components(close_links(first_sightings(race), together)).toDF("runner_id", "group_id", "group_size")
+    packs = connected_components(close_links(first_sightings(race), together))
+    return packs.toDF("runner_id", "group_id", "group_size")

@@ -62,9 +62,10 @@ def place_throughput(race: Race, slot: timedelta = timedelta(minutes=15)) -> Dat
     )
     slots = F.sequence(F.lit(0).cast("long"), F.lit((day_ms - 1) // slot_ms))
     every_slot = checkpoint_places(race.stages).select("place_key", F.explode(slots).alias("slot"))
+    starts_at = F.timestamp_millis(F.unix_millis(day_start) + F.col("slot") * slot_ms)
     return (
         union_all([arrivals, every_slot])
-        .groupBy("place_key", F.timestamp_millis(F.unix_millis(day_start) + F.col("slot") * slot_ms).alias("slot_start"))
+        .groupBy("place_key", starts_at.alias("slot_start"))
         .agg(F.count("arrivals").alias("arrivals"))
         .withColumn("arrivals_so_far", F.sum("arrivals").over(Window.partitionBy("place_key").orderBy("slot_start")))
     )

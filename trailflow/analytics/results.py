@@ -15,7 +15,7 @@ from trailflow.storage import materialize
 
 
 def route_results(race: Race) -> DataFrame:
-    """Every finisher with their net time, their rank on the route and within their gender, and the gap to the winner."""
+    """Every finisher with their net time, their rank on the route and in their gender, and the gap to the winner."""
     times = materialize(finishers(race, "bib_number", "gender"), "finishers")
     # Wrapped in a struct, a missing gender is a value like any other, so one join finds both ranks for everyone.
     keyed = times.withColumn("category", F.struct("gender"))
@@ -90,7 +90,11 @@ def participation_cube(race: Race) -> DataFrame:
     finest = (
         runners.join(_sightings_per_runner(race), "runner_id", "left")
         .groupBy(*dimensions)
-        .agg(F.count("*").alias("registered"), F.count("finished").alias("seen"), F.count_if("finished").alias("finished"))
+        .agg(
+            F.count("*").alias("registered"),
+            F.count("finished").alias("seen"),
+            F.count_if("finished").alias("finished"),
+        )
     )
     counts = ("registered", "seen", "finished")
     return (

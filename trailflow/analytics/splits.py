@@ -12,8 +12,16 @@ from trailflow.operators.inversions import count_passes
 from trailflow.operators.joins import broadcast_if_small
 from trailflow.operators.ranking import with_rank
 from trailflow.race.dimensions import course_stages
-from trailflow.race.merge import audited_checkins
-from trailflow.race.passages import LEG_KEY, RUN_KEY, along_course, completed_legs, net_times, passages, with_next_passage
+from trailflow.race.merge import roster_checkins
+from trailflow.race.passages import (
+    LEG_KEY,
+    RUN_KEY,
+    along_course,
+    completed_legs,
+    net_times,
+    passages,
+    with_next_passage,
+)
 from trailflow.race.sheets import sheet_route
 from trailflow.sources.tables import Race
 from trailflow.storage import materialize
@@ -57,6 +65,7 @@ def estimated_passages(race: Race) -> DataFrame:
     )
     missed = course_stages(race.stages).select("route_id", "position", "stage_id", "distance_km")
     before, here, after = F.col("before_km"), F.col("distance_km"), F.col("next_distance_km")
+    share_before = (here - before) / (after - before)
     return (
         holes.join(broadcast_if_small(missed), ["route_id", "position"])
         .where((before < here) & (here < after))
@@ -66,7 +75,7 @@ def estimated_passages(race: Race) -> DataFrame:
             "before_stage_id",
             F.col("next_stage_id").alias("after_stage_id"),
             F.col("passed_at").alias("before_at"),
-            (millis_between("passed_at", "next_passed_at") * ((here - before) / (after - before))).alias("estimated_ms_after"),
+            (millis_between("passed_at", "next_passed_at") * share_before).alias("estimated_ms_after"),
         )
     )
 
@@ -77,7 +86,7 @@ def split_matrix(race: Race, tags: Sequence[str] = SHEET_TAGS) -> DataFrame:
     counts = F.isnotnull("bib_number") & (F.col("corrected_route") == F.col("route"))
     earliest = [F.min(F.when(counts & (F.col("tag") == tag), F.col("scanned_at"))).alias(tag.lower()) for tag in tags]
     return (
-        audited_checkins(race)
+        roster_checkins(race)
         .where(F.col("route").isin(*race.event.routes))
         .join(broadcast_if_small(places), ["route", "place_key"], "left")
         .groupBy("runner_id", "bib_number", "route")

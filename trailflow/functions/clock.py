@@ -6,6 +6,7 @@ Spreadsheets take such a cell for a number and drop its trailing zeros, so ``8.5
 from __future__ import annotations
 
 import calendar
+import string
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -15,6 +16,10 @@ from trailflow.config import Event
 
 _PADDED_INTEGER = r"\A\s*([+-]?[0-9]{1,6})\s*\z"
 _REAL_READING = r"\A *([01]?[0-9]|2[0-3])(\.([0-5][0-9]?)?)? *\z"
+# Hours and two digits of minutes, with a colon, a comma or nothing between them.
+_OTHER_NOTATION = r"\A([0-9]{1,2})[:,]?([0-9]{2})\z"
+# The digits 0 to 9 in Thai script.
+_THAI_DIGITS = "๐๑๒๓๔๕๖๗๘๙"
 
 _SECONDS_PER_DAY = 86_400
 
@@ -51,3 +56,8 @@ def strict_reading(cell: Column) -> ClockReading:
     """Accept only a real time of day, from ``0`` to ``23.59``, with optional spaces around it."""
     reading = lenient_reading(F.trim(cell))
     return ClockReading(reading.hours, F.when(cell.rlike(_REAL_READING), reading.minutes))
+
+
+def repaired_cell(cell: Column) -> Column:
+    """A cell without outer spaces and in ASCII digits, with ``7:30``, ``7,30`` and ``730`` written as ``7.30``."""
+    return F.regexp_replace(F.translate(F.trim(cell), _THAI_DIGITS, string.digits), _OTHER_NOTATION, "$1.$2")

@@ -50,8 +50,10 @@ def forecast_finish_times(race: Race, folds: int = FOLDS) -> Forecast:
     one. The quality is the median relative ``error``, next to the ``baseline_error`` of that usual time itself.
     """
     label = clip(F.log("actual_ms") - F.col("usual_total"), _FINISH_LIMIT)
-    scored = _cross_fit(race, folds, label, lambda: LinearRegression(solver="normal", regParam=1e-4)).withColumns(
-        {"predicted_ms": F.exp(F.col("usual_total") + clip(F.col("score"), _FINISH_LIMIT)), "usual_ms": F.exp("usual_total")}
+    scored = (
+        _cross_fit(race, folds, label, lambda: LinearRegression(solver="normal", regParam=1e-4))
+        .withColumn("usual_ms", F.exp("usual_total"))
+        .withColumn("predicted_ms", F.col("usual_ms") * F.exp(clip(F.col("score"), _FINISH_LIMIT)))
     )
     quality = scored.agg(
         median_relative_error("predicted_ms", "actual_ms").alias("error"),

@@ -18,14 +18,17 @@ from trailflow.storage import materialize
 
 
 def leg_shares(race: Race, route: str, longest_leg: timedelta = timedelta(hours=3)) -> DataFrame:
-    """The runners who completed every leg of a route, none slower than ``longest_leg``, with each leg's share of time."""
+    """The runners who completed every leg of a route within ``longest_leg``, with each leg's share of their time."""
     stages = race.stages.join(race.routes.where(F.col("route_name") == route), "route_id", "left_semi")
     on_route = broadcast_if_small(stages.select(F.col("stage_id").alias("checkpoint_id")))
     legs = completed_legs(race.with_tables(stages=stages, checkins=race.checkins.join(on_route, "checkpoint_id")))
     return (
         legs.where(F.col("leg_ms") <= millis(longest_leg))
         .groupBy(*RUN_KEY, "last_position")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "leg_ms"))).alias("legs"), F.sum("leg_ms").alias("total_ms"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("position", "leg_ms"))).alias("legs"),
+            F.sum("leg_ms").alias("total_ms"),
+        )
         .where(F.size("legs") == F.col("last_position") - 1)
         .select("runner_id", F.transform("legs", lambda leg: leg["leg_ms"] / F.col("total_ms")).alias("leg_shares"))
     )

@@ -7,15 +7,15 @@ Li et al., IEEE TKDE 2022). That needs no labels or weights, and says for each r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailflow.analytics.companions import TOGETHER, first_sightings
-from trailflow.operators.joins import broadcast_if_small, skew_join, union_all
+from trailflow.operators.joins import broadcast_if_small, lookup_join, skew_join
 from trailflow.operators.proximity import close_pairs
 from trailflow.operators.ranking import with_rank
-from trailflow.race.dimensions import CHECKPOINT, course_stages, with_route_name
-from trailflow.race.passages import RUN_KEY, legs_between, with_next_passage
+from trailflow.race.dimensions import checkpoint_map, course_stages, with_route_name
+from trailflow.race.scans import is_wrong_route, with_checkpoint
 from trailflow.sources.tables import Race
 from trailflow.storage import materialize
 
@@ -27,7 +27,7 @@ _SCORE_STEPS = 1000
 
 
 def suspicion_scores(race: Race) -> DataFrame:
-    """Every sighted runner with the signs of their run, a ``score``, its ``main_sign`` and a ``review_rank`` on the route.
+    """Every sighted runner with their signs, a ``score``, its ``main_sign`` and a ``review_rank`` on the route.
 
     ``fast_leg``: standard deviations by which their best leg beats what the field and their other legs predict.
     ``missed_stages``: stages of their course before the furthest one reached at which they weren't read.
@@ -35,77 +35,114 @@ def suspicion_scores(race: Race) -> DataFrame:
     ``wrong_route_scans``: checkpoints of other routes at which they were read.
     ``shadowing``: from 0 to 1, how constantly and how tightly one other bib was read along with theirs.
     """
-    runs = materialize(_signs(race), "signs")
-    scored = runs
-    surprises = materialize(_surprises(runs), "surprises")
-    for sign in SIGNS:
-        of_sign = surprises.where(F.col("sign") == sign).select("peers", F.col("value").alias(sign), F.col("surprise").alias(f"{sign}_surprise"))
-        scored = skew_join(scored, of_sign, ["peers", sign])
-
-    total = sum(F.col(f"{sign}_surprise") for sign in SIGNS)
-    strongest = F.greatest(*[F.struct(F.col(f"{sign}_surprise").alias("surprise"), F.lit(sign).alias("sign")) for sign in SIGNS])
-    scored = scored.select(
-        *runs.columns,
+    signs = materialize(_signs(race), "signs")
+    surprises = {sign: F.col(f"{sign}_surprise") for sign in SIGNS}
+    total = sum(surprises.values())
+    strongest = F.greatest(*[F.struct(surprises[sign].alias("surprise"), F.lit(sign).alias("sign")) for sign in SIGNS])
+    scored = _with_surprises(signs).select(
+        *signs.columns,
         F.when(total > 0, strongest["sign"]).alias("main_sign"),
         (-F.round(total * _SCORE_STEPS)).cast("long").alias("steps_down"),
     )
-    return with_rank(materialize(scored, "scores"), ["peers"], "steps_down", "review_rank").select(
-        "runner_id", "bib_number", "peers.route", *SIGNS, (-F.col("steps_down") / _SCORE_STEPS).alias("score"), "main_sign", "review_rank"
+    return (
+        with_rank(materialize(scored, "scores"), ["peers"], "steps_down", "review_rank")
+        .withColumn("score", -F.col("steps_down") / _SCORE_STEPS)
+        .select("runner_id", "bib_number", "peers.route", *SIGNS, "score", "main_sign", "review_rank")
     )
 
 
 def _signs(race: Race) -> DataFrame:
     """One row per sighted runner with all signs. ``peers`` is their route, wrapped so that no route is one too."""
-    sightings = materialize(first_sightings(race), "sightings")
-    roster = with_route_name(race.runners, race.routes, "route").select(*RUN_KEY, "bib_number", "route")
-    stages = with_route_name(race.stages, race.routes, "stage_route").select("stage_id", "stage_type", "stage_route")
-    reads = sightings.select(F.col("member").alias("runner_id"), F.col("site").alias("stage_id"), F.timestamp_millis("ms").alias("passed_at"))
-    reads = reads.join(roster, "runner_id")
-    own_course = reads.join(broadcast_if_small(course_stages(race.stages)), ["stage_id", "route_id"])
-
-    elsewhere = (F.col("stage_type") == CHECKPOINT) & (F.col("stage_route") != F.col("route"))
-    strays = reads.join(broadcast_if_small(stages), "stage_id").groupBy("runner_id").agg(F.count_if(elsewhere).alias("wrong_route_scans"))
-    gaps = with_next_passage(own_course).groupBy(*RUN_KEY).agg(
-        (F.max("position") - F.count("*")).alias("missed_stages"),
-        F.count_if(F.col("next_passed_at") <= F.col("passed_at")).alias("backward_times"),
+    sightings = first_sightings(race)
+    runs = _with_fast_leg(materialize(_runs(race, sightings), "runs"))
+    signs = [F.greatest(sign, F.lit(0)).alias(sign) for sign in SIGNS]
+    accompanied = runs.join(_shadowing(sightings), "runner_id", "left")
+    return accompanied.select("runner_id", "bib_number", F.struct("route").alias("peers"), *signs)
+
+
+def _runs(race: Race, sightings: DataFrame) -> DataFrame:
+    """Per sighted runner: the signs that are counts, and ``log_times`` of their completed legs by course position."""
+    runner = ("runner_id", "route_id", "bib_number", "route")
+    course = course_stages(race.stages).select(F.col("stage_id").alias("checkpoint_id"), "route_id", "position")
+    reads = (
+        sightings.select(F.col("member").alias("runner_id"), F.col("site").alias("checkpoint_id"), "ms")
+        .transform(lookup_join, with_route_name(race.runners, race.routes, "route").select(*runner), ["runner_id"])
+        .transform(with_checkpoint, checkpoint_map(race.stages, race.routes))
+        .join(broadcast_if_small(course), ["checkpoint_id", "route_id"], "left")
     )
-    found = union_all([strays, gaps, _fast_legs(legs_between(own_course)), _shadowing(sightings)])
-    signs = found.groupBy("runner_id").agg(*[F.greatest(F.max(sign), F.lit(0)).alias(sign) for sign in SIGNS])
-    return roster.join(signs, "runner_id").select("runner_id", "bib_number", F.struct("route").alias("peers"), *SIGNS)
-
-
-def _fast_legs(legs: DataFrame) -> DataFrame:
-    """Leg times are compared first with the field's and then with the runner's own, so being fast is no sign."""
-    legs = materialize(legs.select(*RUN_KEY, "from_stage_id", F.log("leg_ms").alias("log_ms")), "legs")
-    usual = legs.groupBy("from_stage_id").agg(F.median(F.round("log_ms", 2)).alias("usual"))
-    against_field = F.col("log_ms") - F.col("usual")
-    residual = against_field - F.median(against_field).over(Window.partitionBy(*RUN_KEY))
-    residuals = skew_join(legs, materialize(usual, "usual-legs"), ["from_stage_id"])
-    residuals = materialize(residuals.select("runner_id", "from_stage_id", F.round(residual, 3).alias("residual")), "residuals")
-    quartile_range = F.percentile("residual", 0.75) - F.percentile("residual", 0.25)
-    spreads = residuals.groupBy("from_stage_id").agg(F.greatest(quartile_range / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD)).alias("spread"))
+    strays_then_course = Window.partitionBy("runner_id").orderBy("position")
+    step_ms = F.when(F.isnotnull("position"), F.lead("ms").over(strays_then_course) - F.col("ms"))
+    is_leg = F.lead("position").over(strays_then_course) == F.col("position") + 1
+    timed_leg = F.when(F.col("is_leg") & (F.col("step_ms") > 0), F.struct("position", F.log("step_ms")))
     return (
-        skew_join(residuals, materialize(spreads, "leg-spreads"), ["from_stage_id"])
-        .groupBy("runner_id")
-        .agg(F.round(F.max(-F.col("residual") / F.col("spread")), 1).alias("fast_leg"))
+        reads.withColumns({"step_ms": step_ms, "is_leg": is_leg})
+        .groupBy(*runner)
+        .agg(
+            (F.max("position") - F.count("position")).alias("missed_stages"),
+            F.count_if(F.col("step_ms") <= 0).alias("backward_times"),
+            F.count_if(is_wrong_route()).alias("wrong_route_scans"),
+            F.map_from_entries(F.collect_list(timed_leg)).alias("log_times"),
+        )
+    )
+
+
+def _with_fast_leg(runs: DataFrame) -> DataFrame:
+    """Leg times are compared first with the field's and then with the runner's own median, so being fast is no sign."""
+    runs = _with_leg_statistic(runs, "log_times", F.median("value"), "usual")
+    against_field = F.transform_values("log_times", lambda leg, log_time: log_time - F.col("usual")[leg])
+    ordered = F.sort_array(F.map_values("against_field"))
+    middle_two = [F.get(ordered, F.shiftright(F.size("against_field") - side, 1)) for side in (0, 1)]
+    runs = (
+        runs.withColumn("against_field", against_field)
+        .withColumn("own", sum(middle_two) / 2)
+        .withColumn("gains", F.transform_values("against_field", lambda _, value: F.col("own") - value))
+    )
+    quartiles = F.percentile("value", [0.25, 0.75])
+    spread = F.greatest((quartiles[1] - quartiles[0]) / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD))
+    deviations = F.map_values(F.transform_values("gains", lambda leg, gain: gain / F.col("spread")[leg]))
+    runs = _with_leg_statistic(runs, "gains", spread, "spread")
+    return runs.withColumn("fast_leg", F.round(F.array_max(deviations), 1))
+
+
+def _with_leg_statistic(runs: DataFrame, by_leg: str, statistic: Column, name: str) -> DataFrame:
+    """Add a map from each leg of the route to a ``statistic`` of the ``value`` that all runs have there in ``by_leg``.
+
+    The values are logarithms rounded to thousandths, so a quantile never holds more than some thousands of them.
+    """
+    per_route = (
+        runs.select("route_id", F.explode(by_leg).alias("leg", "value"))
+        .withColumn("value", F.rint(F.col("value") * 1000) / 1000)
+        .groupBy("route_id", "leg")
+        .agg(statistic.alias(name))
+        .groupBy("route_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("leg", name))).alias(name))
     )
+    return skew_join(runs, materialize(per_route, "leg-statistics"), ["route_id"], "left")
 
 
 def _shadowing(sightings: DataFrame) -> DataFrame:
     constancy = F.col("sites_together") / F.col("sites_shared")
     tightness = 1 - F.col("max_gap_ms") / (TOGETHER.within_ms + 1)
-    return close_pairs(sightings, TOGETHER).select(
-        F.explode(F.array("a", "b")).alias("runner_id"), F.round(constancy * tightness, 2).alias("shadowing")
+    return (
+        close_pairs(sightings, TOGETHER)
+        .withColumn("runner_id", F.explode(F.array("a", "b")))
+        .groupBy("runner_id")
+        .agg(F.round(F.max(constancy * tightness), 2).alias("shadowing"))
     )
 
 
-def _surprises(runs: DataFrame) -> DataFrame:
-    """For each route, sign and value: minus the logarithm of the share of runs with at least that value."""
+def _with_surprises(signs: DataFrame) -> DataFrame:
+    """Add ``<sign>_surprise``: minus the logarithm of the share of the route's runs that have at least that value."""
     distribution = Window.partitionBy("peers", "sign")
     at_least = F.sum("count").over(distribution.orderBy(F.desc("value")))
-    return (
-        runs.unpivot("peers", list(SIGNS), "sign", "value")
+    surprises = materialize(
+        signs.unpivot("peers", list(SIGNS), "sign", "value")
         .groupBy("peers", "sign", "value")
         .count()
-        .select("peers", "sign", "value", F.log(F.sum("count").over(distribution) / at_least).alias("surprise"))
+        .select("sign", "peers", "value", F.log(F.sum("count").over(distribution) / at_least).alias("surprise")),
+        "surprises",
     )
+    for sign in SIGNS:
+        of_sign = surprises.where(F.col("sign") == sign).drop("sign").toDF("peers", sign, f"{sign}_surprise")
+        signs = skew_join(signs, of_sign, ["peers", sign])
+    return signs

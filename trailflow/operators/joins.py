@@ -19,12 +19,34 @@ _SALTED_KEYS = 512
 _SALTS_PER_PARTITION = 4
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether all that a frame is computed from has been measured at ``DIMENSION_BYTES`` or less."""
+    return source_bytes(frame) <= DIMENSION_BYTES
+
+
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
-    """Mark a description of the course (routes, stages, tags) for broadcast if its sources are small.
+    """Mark a description of the course (routes, stages, tags) or the keys of a batch for broadcast if it is small.
 
     A larger one is left to a shuffle join.
     """
-    return F.broadcast(dimension) if source_bytes(dimension) <= DIMENSION_BYTES else dimension
+    return F.broadcast(dimension) if is_small(dimension) else dimension
+
+
+def _within_threshold(frame: DataFrame) -> bool:
+    return source_bytes(frame) <= size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The inner join of ``rows``, which are few per key, and a ``lookup`` that grows with the data.
+
+    A side is broadcast if its sources are within the session's threshold. Spark would not do that by itself for
+    the result of an earlier lookup, which it takes to be as large as the product of the joined sides.
+    """
+    if _within_threshold(lookup):
+        lookup = F.broadcast(lookup)
+    elif _within_threshold(rows):
+        rows = F.broadcast(rows)
+    return rows.join(lookup, list(on))
 
 
 def skew_join(
@@ -40,11 +62,10 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     on = list(on)
-    threshold = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    if source_bytes(lookup) <= threshold:
+    if _within_threshold(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     key_hash = F.xxhash64(*on)
-    hot_hashes = _hot_hashes(rows, key_hash, hot_rows) if source_bytes(rows) > threshold else []
+    hot_hashes = [] if _within_threshold(rows) else _hot_hashes(rows, key_hash, hot_rows)
     if not hot_hashes:
         return rows.join(lookup, on, how)
 

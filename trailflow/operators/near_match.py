@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _around_hole(text: Column, hole_length: int) -> Column:
-    """For each place where ``hole_length`` characters fit, a hash of the text before and the text after them."""
-
-    def signature(place: Column) -> Column:
-        return F.xxhash64(F.left(text, place), F.substr(text, place + hole_length + 1), place)
-
-    last_place = F.length(text) - hole_length
-    return F.when(last_place >= 0, F.transform(F.sequence(F.lit(0), last_place), signature)).otherwise(F.array())
-
-
 def _signatures(texts: DataFrame, column: str) -> DataFrame:
-    text = F.col(column)
-    both = F.concat(_around_hole(text, 0), _around_hole(text, 1))
-    return texts.select(column).dropna().distinct().withColumn("_signature", F.explode(both))
+    """For each character of a text, and for each gap beside one, a hash of what comes before and what comes after."""
+    text, hole = F.col(column), F.col("_hole")
+    before, after = F.left(text, F.shiftright(hole, 1)), F.substr(text, F.shiftright(hole + 1, 1) + 1)
+    return (
+        texts.select(column)
+        .distinct()
+        .withColumn("_hole", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+        .select(column, F.xxhash64(before, after).alias("_signature"))
+    )
 
 
 def one_edit_apart(left: DataFrame, left_column: str, right: DataFrame, right_column: str) -> DataFrame:

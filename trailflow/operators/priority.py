@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def merge_by_priority(
-    candidates: DataFrame, keys: Sequence[str], time: str, priorities: Mapping[str, int]
+    candidates: DataFrame, keys: Sequence[str], time: str, priorities: Mapping[str, int], also: Sequence[Column] = ()
 ) -> DataFrame:
     """Keep one candidate per key: of the highest priority, then with the earliest time, nulls last.
 
     ``candidates`` has the keys, ``time``, ``priority`` and ``copies``, the number of input rows that a candidate
     stands for. ``priorities`` maps the name of each source to its priority. The result has the winner's ``time``
     and ``time_source``, and for each source its earliest time ``<source>_at`` and its count ``<source>_candidates``.
+    ``also`` are further aggregates over the candidates of a key.
 
     The merge is a fixed-width aggregate, so it shrinks a hot key before the shuffle, needs no sort, and works on
     streams as it does on tables.
@@ -28,6 +29,7 @@ def merge_by_priority(
             F.sum(F.when(mine, F.col("copies")).otherwise(0)).alias(f"{source}_candidates")
             for source, mine in is_from.items()
         ],
+        *also,
     )
     return per_source.withColumns(
         {

@@ -6,6 +6,8 @@ members meet at a site if the same sensor saw them at most ``within_ms`` apart.
 Where a sensor sees few members at a time, a join on cells of time lists the meetings, a bounded number for each
 sighting. In a crowd that would be nearly all pairs. So sightings in crowds are joined on ``min_sites`` sites at
 once, which brings together only members who stay close throughout.
+
+The sightings are read several times, so they should come from a stored table.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ from pyspark.sql import functions as F
 from trailflow.operators.joins import skew_join, union_all
 from trailflow.storage import materialize, materialize_counted
 
+# The most selective column leads, because Spark's sorts are fast only as far as the first key tells rows apart.
+_SPOT = ("cell", "sensor", "site")
+
 
 @dataclass(frozen=True)
 class Closeness:
@@ -60,14 +65,13 @@ def _cell(ms: Column, closeness: Closeness) -> Column:
 
 def _mark_crowds(sightings: DataFrame, closeness: Closeness) -> tuple[DataFrame, bool]:
     """Add ``cell``, ``crowded`` and the member's number of ``crowded_sites``, and say if there is any crowd."""
-    spot = ["site", "sensor", "cell"]
-    sightings = materialize(sightings, "sightings").withColumn("cell", _cell(F.col("ms"), closeness))
-    sizes = sightings.where(F.col("sensor").isNotNull()).groupBy(*spot).count()
+    sightings = sightings.withColumn("cell", _cell(F.col("ms"), closeness))
+    sizes = sightings.where(F.col("sensor").isNotNull()).groupBy(*_SPOT).count()
     crowds, crowd_count = materialize_counted(sizes.where(F.col("count") > closeness.crowd_size), "crowds")
     if not crowd_count:
         return sightings.withColumns({"crowded": F.lit(False), "crowded_sites": F.lit(0)}), False
     marked = (
-        skew_join(sightings, crowds, spot, "left")
+        skew_join(sightings, crowds, _SPOT, "left")
         .withColumn("crowded", F.col("count").isNotNull())
         .withColumn("crowded_sites", F.count_if("crowded").over(Window.partitionBy("member")))
     )
@@ -92,7 +96,7 @@ def _quiet_candidates(sightings: DataFrame, closeness: Closeness) -> DataFrame:
     )
     counted_once = F.col("crowded") | (F.col("member") < F.col("other"))
     return (
-        skew_join(sensed, quiet, ["site", "sensor", "cell"])
+        skew_join(sensed, quiet, _SPOT)
         .where(counted_once & (F.abs(F.col("ms") - F.col("other_ms")) <= closeness.within_ms))
         .groupBy(*_as_pair())
         .agg((F.count("*") + F.max(F.least("crowded_sites", "other_crowded_sites"))).alias("at_most"))

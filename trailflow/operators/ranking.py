@@ -117,7 +117,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         .checkpoint()
     )
     sizes = dict(sorted(placed.groupBy("_part").count().collect()))
-    first_numbers = small_frame(spark, list(zip(sizes, accumulate(sizes.values(), initial=1))), "_part int, _first long")
+    first_numbers = list(zip(sizes, accumulate(sizes.values(), initial=1)))
     position = F.col("_id").bitwiseAND((1 << _POSITION_BITS) - 1)
-    numbered = placed.join(F.broadcast(first_numbers), "_part")
+    numbered = placed.join(F.broadcast(small_frame(spark, first_numbers, "_part int, _first long")), "_part")
     return numbered.select((F.col("_first") + position).alias(name), *rows.columns)

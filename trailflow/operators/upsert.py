@@ -1,30 +1,67 @@
-"""Upserts on plain files."""
+"""Appends and upserts on plain files, by numbered batches, so that a batch which is run again counts once."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailflow.operators.joins import broadcast_if_small, join_null_safe, union_all
-from trailflow.storage import SUCCESS_MARKER, exists, join_path, list_names, small_frame, write_table
+from trailflow.operators.joins import broadcast_if_small, is_small, join_null_safe, union_all
+from trailflow.storage import SUCCESS_MARKER, exists, join_path, list_names, small_frame, source_bytes, write_table
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_PART_NAME = re.compile(r"(?P<kind>changes|snapshot)-(?P<last>[0-9]+)(-from-(?P<first>[0-9]+))?")
 
 
 @dataclass(frozen=True)
+class AppendTable:
+    """A Parquet table partitioned by ``batch_no``. A repeated batch replaces its own partition."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Store the rows of a batch."""
+        write_table(rows.select(*StructType.fromDDL(self.schema).names), self._folder(batch_no))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches ``before`` one."""
+        if not exists(self.spark, self.path):
+            return small_frame(self.spark, [], self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, batch_no long").parquet(self.path)
+        return (rows if before is None else rows.where(F.col("batch_no") < before)).drop("batch_no")
+
+    def changes(self, batch_no: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self.spark.read.schema(self.schema).parquet(self._folder(batch_no))
+
+    def _folder(self, batch_no: int) -> str:
+        return join_path(self.path, f"batch_no={batch_no}")
+
+
+class _Part(NamedTuple):
+    """A complete folder, and the batches whose rows it holds."""
+
+    folder: str
+    first: int
+    last: int
+
+
+@dataclass(frozen=True, eq=False)
 class UpsertTable:
-    """A table kept as numbered batches, in which the rows that a batch has for a key replace that key's earlier rows.
+    """A table in which the rows that a batch has for a key replace that key's earlier rows.
+
+    With ``prefer``, they do so only if they come first in that order, which takes no look at the stored rows. In
+    a table without keys, each batch replaces all rows.
 
-    A batch writes only what changed, into a folder of its own that counts once Spark has marked it complete. A
-    stopped batch therefore leaves the last complete table readable, and consumers can follow the ``changes-*``
-    folders as a feed. Every ``snapshot_every`` batches the table is also written whole, so reads stay short.
-    In a table without keys, each batch replaces all rows.
+    A batch goes into a folder of its own that counts once Spark has marked it complete. A stopped batch therefore
+    leaves the last complete table readable, and consumers can follow the ``changes-*`` folders as a feed. When a
+    read would take more than ``snapshot_every`` folders, the recent ones are written again as one ``snapshot-*``.
     """
 
     spark: SparkSession
@@ -33,6 +70,7 @@ class UpsertTable:
     keys: Sequence[str]
     file_format: str = "parquet"
     snapshot_every: int = 20
+    prefer: Sequence[Column | str] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -43,38 +81,91 @@ class UpsertTable:
         """Apply a batch, unless the table already holds this one or a later one."""
         if self.holds(batch_no):
             return
-        write_table(changes.select(*self.columns), self._folder(_CHANGES, batch_no), self.file_format)
-        if len(self._current_parts()) > self.snapshot_every:
-            write_table(self.read(), self._folder(_SNAPSHOT, batch_no), self.file_format)
+        write_table(changes.select(*self.columns), self._folder("changes", batch_no), self.file_format)
+        parts = self._parts()
+        if len(parts) > self.snapshot_every:
+            self._snapshot(parts)
 
     def last_batch(self) -> int | None:
         """The number of the latest complete batch, if there is one."""
-        return max(self._current_parts(), default=None)
+        return max((part.last for part in self._parts()), default=None)
 
     def holds(self, batch_no: int) -> bool:
         """Whether the table has got as far as this batch."""
         last = self.last_batch()
         return last is not None and last >= batch_no
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def changes(self, batch_no: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._load(self._folder("changes", batch_no))
+
+    def history(self) -> DataFrame:
+        """The current rows and some that they have replaced. Reading them takes no shuffle."""
+        return self._versions(self._parts()).drop("_version")
+
+    def read(self, matching: DataFrame | None = None, *, clustered: bool = False) -> DataFrame:
         """The current rows; only those whose key columns occur in ``matching``, if it is given.
 
-        ``matching`` holds some or all of the key columns, and is applied before versions are compared.
+        ``matching`` holds some or all of the key columns, and is applied before any shuffle if it is small. With
+        ``clustered`` the rows come partitioned by its columns, which saves a caller who groups by them a shuffle.
+        """
+        parts = self._parts()
+        versions = self._versions(parts, matching)
+        if clustered:
+            versions = versions.repartition(*matching.columns)
+        if len(parts) < 2:
+            return versions.drop("_version")
+        if matching is None:
+            amended, oldest = self._versions(parts[:-1]).select(*self.keys), self._load(parts[-1].folder)
+            if is_small(amended) and 4 * source_bytes(amended) < source_bytes(oldest):
+                untouched = join_null_safe(oldest, F.broadcast(amended), self.keys, "left_anti")
+                return untouched.unionByName(self._current(self._versions(parts, amended)))
+        return self._current(versions)
+
+    def paired_with(self, offered: DataFrame, matching: DataFrame | None = None) -> DataFrame:
+        """The full outer join of ``offered`` and the latest rows, in one shuffle; both have at most one row per key.
+
+        The table's columns are named ``stored_*``; ``is_offered`` and ``is_stored`` say which sides are present.
+        ``matching`` narrows the table as in :meth:`read`.
         """
-        parts = self._current_parts()
+        renamed = {name: f"stored_{name}" for name in self.columns if name not in self.keys}
+        stored = self._versions(self._parts(), matching).withColumnsRenamed(renamed)
+        offer_first = Window.partitionBy(*self.keys).orderBy(F.desc_nulls_first("_version"))
+        is_offered = F.isnull("_version")
+        latest = {
+            name: F.when(is_offered, F.lead(name).over(offer_first)).otherwise(F.col(name))
+            for name in (*renamed.values(), "_version")
+        }
+        return (
+            union_all([offered, stored])
+            .withColumns({**latest, "is_offered": is_offered, "_position": F.row_number().over(offer_first)})
+            .where(F.col("_position") == 1)
+            .withColumn("is_stored", F.isnotnull("_version"))
+            .drop("_position", "_version")
+        )
+
+    def _versions(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
         if not parts:
-            return small_frame(self.spark, [], self.schema)
-        rows = union_all(self._load(folder).withColumn("_batch", F.lit(number)) for number, folder in parts.items())
-        if matching is not None:
-            rows = join_null_safe(rows, broadcast_if_small(matching.distinct()), matching.columns, "left_semi")
-        if len(parts) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
-        return rows.drop("_batch", "_age")
-
-    def changes(self, batch_no: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._load(self._folder(_CHANGES, batch_no))
+            return small_frame(self.spark, [], f"{self.schema}, _version long")
+        rows = union_all(self._load(part.folder).withColumn("_version", F.lit(part.last)) for part in parts)
+        if matching is None:
+            return rows
+        return join_null_safe(rows, broadcast_if_small(matching.distinct()), matching.columns, "left_semi")
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        best_first = Window.partitionBy(*self.keys).orderBy(*self.prefer, F.desc("_version"))
+        ranked = versions.withColumn("_rank", F.rank().over(best_first))
+        return ranked.where(F.col("_rank") == 1).drop("_rank", "_version")
+
+    def _snapshot(self, parts: Sequence[_Part]) -> None:
+        """An older part is taken in only once the newer ones reach half its size, so a row is rarely rewritten."""
+        sizes = [source_bytes(self._load(part.folder)) for part in parts]
+        taken = 2
+        while taken < len(parts) and sizes[taken] <= 2 * sum(sizes[:taken]):
+            taken += 1
+        reach = f"-from-{parts[taken - 1].first}" if taken < len(parts) else ""
+        folder = self._folder("snapshot", parts[0].last) + reach
+        write_table(self._current(self._versions(parts[:taken])), folder, self.file_format)
 
     def _load(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).format(self.file_format).load(folder)
@@ -82,14 +173,15 @@ class UpsertTable:
     def _folder(self, kind: str, batch_no: int) -> str:
         return join_path(self.path, f"{kind}-{batch_no:010d}")
 
-    def _current_parts(self) -> dict[int, str]:
-        """The complete folders by batch number, back to the latest snapshot."""
-        found = (re.fullmatch(rf"({_CHANGES}|{_SNAPSHOT})-([0-9]+)", name) for name in list_names(self.spark, self.path))
-        parts = {}
-        for batch_no, kind in sorted(((int(match[2]), match[1]) for match in found if match), reverse=True):
-            folder = self._folder(kind, batch_no)
-            if exists(self.spark, join_path(folder, SUCCESS_MARKER)):
-                parts[batch_no] = folder
-                if kind == _SNAPSHOT or not self.keys:
-                    break
+    def _parts(self) -> list[_Part]:
+        """The fewest complete folders that hold all batches, newest first."""
+        found = []
+        for name in filter(None, map(_PART_NAME.fullmatch, list_names(self.spark, self.path))):
+            first = name["last"] if name["kind"] == "changes" else name["first"] or 0
+            found.append(_Part(join_path(self.path, name.string), int(first), int(name["last"])))
+        parts: list[_Part] = []
+        for part in sorted(found, key=lambda part: (-part.last, part.first)):
+            needed = not parts or (self.keys and part.last < parts[-1].first)
+            if needed and exists(self.spark, join_path(part.folder, SUCCESS_MARKER)):
+                parts.append(part)
         return parts

@@ -134,7 +134,8 @@ def ingest(
         lake.begin(BRONZE, route)
     landed = side_by_side(lake.spark, land, opened)
     counts = {
-        route: {source.target_table: landed[source] for source in sources} for route, sources in sources_by_route.items()
+        route: {source.target_table: landed[source] for source in sources}
+        for route, sources in sources_by_route.items()
     }
     for route, tables in counts.items():
         lake.finish(BRONZE, route, tables)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailflow.config import ALL_ROUTES, DEFAULT_EVENT, Event
 from trailflow.plans.lake import GOLD, SILVER, Lake
-from trailflow.race.timelines import ENTRIES_TYPE, bib_timelines
+from trailflow.race.timelines import TIMELINE_SCHEMA, bib_timelines
 from trailflow.storage import write_table
 
 
@@ -35,7 +35,6 @@ def build_gold(
 def read_gold(lake: Lake, route: str, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The published timelines of a route, as ``route``, ``bib`` and ``checkpoints``."""
     lake.require(GOLD, route)
-    schema = f"route string, bib string, checkpoints {ENTRIES_TYPE}"
-    timelines = lake.spark.read.schema(schema).json(lake.folder(GOLD, route))
+    timelines = lake.spark.read.schema(TIMELINE_SCHEMA).json(lake.folder(GOLD, route))
     name = event.route_name(route)
     return timelines if name == ALL_ROUTES else timelines.withColumn("route", F.lit(name))

@@ -1,53 +1,60 @@
-"""Stored tables that take in late data without being built again."""
+"""Stored tables that take in late data without being built again.
+
+A small batch shuffles only the stored rows of the runners it names, and every batch writes only what it changes.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailflow.config import SCANNER
-from trailflow.operators.joins import union_all
 from trailflow.operators.upsert import UpsertTable
 from trailflow.plans.silver import latest_records
-from trailflow.race.merge import CHECKIN_KEY, SILVER_COLUMNS, SILVER_SCHEMA, audited_checkins, silver_checkins
+from trailflow.race.merge import CHECKIN_KEY, SILVER_COLUMNS, SILVER_SCHEMA, kept_checkins, silver_checkins
 from trailflow.sources.json_documents import json_records
 from trailflow.sources.tables import Race
+from trailflow.storage import materialize
 
 # What a stored row has in place of a time source if it stands for a runner without check-ins, or once did.
 _EMPTY, _RETIRED = "empty", "retired"
 
 
+def _last_batch(table: UpsertTable) -> int:
+    last_batch = table.last_batch()
+    if last_batch is None:
+        raise RuntimeError(f"no table has been started at {table.path}")
+    return last_batch
+
+
 class StoredRoster:
     """The registrations, with late entries and amendments applied. Nobody is ever deleted."""
 
     COLUMNS = ("runner_id", "bib_number", "route_id")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "runner_id string, bib_number string, route_id string, change_kind string"
+        schema = "runner_id string, bib_number string, route_id string, original struct<bib: string, route: string>"
         self.table = UpsertTable(spark, path, schema, keys=["runner_id"])
 
     def start(self, runners: DataFrame) -> None:
         """Store the roster that later files amend, unless one is stored already."""
-        self.table.upsert(runners.select(*self.COLUMNS, F.lit("unchanged").alias("change_kind")), batch_no=0)
+        original = F.struct(F.col("bib_number").alias("bib"), F.col("route_id").alias("route"))
+        self.table.upsert(runners.withColumn("original", original), batch_no=0)
 
     def apply(self, runner_files: DataFrame) -> None:
-        """Upsert the last record of each runner in some JSON files. Only rows that differ are written."""
-        last_batch = self.table.last_batch()
-        if last_batch is None:
-            raise RuntimeError(f"no roster has been started at {self.table.path}")
+        """Upsert the last record of each runner in some JSON files."""
+        batch_no = _last_batch(self.table) + 1
         records = latest_records(json_records(runner_files, "runners", self.COLUMNS), "runner_id")
-        stored = self.table.read().toDF("runner_id", "stored_bib", "stored_route", "stored_kind")
-        same = F.equal_null("bib_number", "stored_bib") & F.equal_null("route_id", "stored_route")
-        changes = (
-            records.join(stored, "runner_id", "left")
-            .where(F.isnull("stored_kind") | ~same)
-            .withColumn("change_kind", F.when(F.col("stored_kind") != "inserted", "updated").otherwise("inserted"))
-        )
-        self.table.upsert(changes, last_batch + 1)
+        records = materialize(records.select(*self.COLUMNS), "amendments")
+        same = F.equal_null("bib_number", "stored_bib_number") & F.equal_null("route_id", "stored_route_id")
+        changes = self.table.paired_with(records, records.select("runner_id")).where(~(F.col("is_stored") & same))
+        self.table.upsert(changes.withColumnRenamed("stored_original", "original"), batch_no)
 
     def read(self) -> DataFrame:
-        """The roster; ``change_kind`` says if a runner was ``inserted``, ``updated`` or ``unchanged`` since the start."""
-        return self.table.read()
+        """The roster. ``change_kind`` is ``inserted``, ``updated`` or ``unchanged``, against the starting roster."""
+        same = F.equal_null("bib_number", "original.bib") & F.equal_null("route_id", "original.route")
+        kind = F.when(F.isnull("original"), "inserted").when(same, "unchanged").otherwise("updated")
+        return self.table.read().select(*self.COLUMNS, kind.alias("change_kind"))
 
 
 class IncrementalSilver:
@@ -65,33 +72,22 @@ class IncrementalSilver:
         """Upsert newly uploaded scans. ``race`` gives the roster and the course; its own scans aren't read.
 
         A scan replaces a later or missing scanner time but never a sheet time, and retires its runner's empty row.
+        That row has the key of a scan without checkpoint, and keeps its ``batch_no`` if such a scan has no time.
         """
-        arrived = (
-            audited_checkins(race.with_tables(checkins=scans).with_sheets([]))
-            .dropna(subset=["bib_number", "priority"])
-            .select(*SILVER_COLUMNS, F.lit(True).alias("arrived"))
-            .withColumnRenamed("scanned_at", "arrived_at")
-        )
-        # An empty row has the key of a scan without checkpoint, so both meet here, and all else is equal per key.
-        keyed = (
-            union_all([self.table.read(), arrived])
-            .repartition("runner_id")
-            .groupBy(*(name for name in SILVER_COLUMNS if name != "scanned_at"))
-            .agg(*[F.max(name).alias(name) for name in ("scanned_at", "time_source", "batch_no", "arrived", "arrived_at")])
-            .withColumn("runner_was_scanned", F.max("arrived").over(Window.partitionBy("runner_id")))
-        )
-        source = F.col("time_source")
-        best_time = F.least("scanned_at", "arrived_at")
-        same_time = best_time.eqNullSafe(F.col("scanned_at"))
-        first_scan = F.col("arrived") & (source.isNull() | source.isin(_EMPTY, _RETIRED))
+        if batch_no <= _last_batch(self.table):
+            return
+        arrived = kept_checkins(race.with_tables(checkins=scans).with_sheets([])).where(F.isnotnull("bib_number"))
+        arrived = materialize(arrived.select(*SILVER_COLUMNS), "arrived-scans")
+
+        source, is_offered = F.col("stored_time_source"), F.col("is_offered")
+        same_time = F.equal_null(F.least("scanned_at", "stored_scanned_at"), "stored_scanned_at")
+        first_scan = is_offered & (~F.col("is_stored") | (source == _RETIRED))
         earlier_scan = (source == SCANNER) & ~same_time
-        outgrown = (source == _EMPTY) & F.col("runner_was_scanned")
-        changes = keyed.where(first_scan | earlier_scan | outgrown).withColumns(
-            {
-                "scanned_at": best_time,
-                "time_source": F.when(F.col("arrived"), SCANNER).otherwise(_RETIRED),
-                "batch_no": F.coalesce(F.when(same_time, F.col("batch_no")), F.lit(batch_no)),
-            }
+        changes = (
+            self.table.paired_with(arrived, arrived.select("runner_id"))
+            .where(first_scan | earlier_scan | (source == _EMPTY))
+            .withColumn("time_source", F.when(is_offered, SCANNER).otherwise(_RETIRED))
+            .withColumn("batch_no", F.coalesce(F.when(same_time, F.col("stored_batch_no")), F.lit(batch_no)))
         )
         self.table.upsert(changes, batch_no)
 

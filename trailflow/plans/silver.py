@@ -9,7 +9,7 @@ from trailflow.config import ALL_ROUTES, DEFAULT_EVENT, Event
 from trailflow.operators.ranking import first_per_key
 from trailflow.plans.lake import BRONZE, SILVER, Lake
 from trailflow.race.dimensions import checkpoint_map, runner_roster
-from trailflow.race.merge import SILVER_COLUMNS, audited_checkins, blank_runners_without_bib, route_slice
+from trailflow.race.merge import SILVER_COLUMNS, apply_bib_rule, correction_reason, roster_checkins, route_slice
 from trailflow.race.sheets import LENIENT, MergeRules, sheet_times
 from trailflow.session import side_by_side
 from trailflow.sources.tables import Race
@@ -38,18 +38,17 @@ def build_silver(
 ) -> dict[str, int]:
     """Overwrite ``runners``, ``checkpoints`` and ``checkins`` under ``silver/<route>``, and return their row counts.
 
-    The run merges all scans with the route's own sheets and only then slices, because a scan can move a runner
-    onto the route. ``corrections`` counts the moved and hand-kept check-ins of the slice, during the same pass.
+    The run sees the route's own sheets, but the scans of all runners, because a scan can move a runner onto the
+    route. ``corrections`` counts the moved and hand-kept check-ins of the slice, during the same pass.
     If the rules reject unreal times, those sheet rows go to a fourth table, ``rejected_times``.
     """
     name = race.event.route_name(route)
     race = race.with_sheets(race.event.sheets_for(route))
 
     audit = Observation()
-    checkins = route_slice(audited_checkins(race, rules), "corrected_route", name)
-    checkins = checkins.select(*SILVER_COLUMNS, "time_source", "reason").observe(audit, F.count("reason").alias("rows"))
-    if not rules.keep_runners_without_bib:
-        checkins = route_slice(blank_runners_without_bib(checkins, race), "corrected_route", name)
+    corrected = correction_reason().isNotNull().alias("corrected")
+    checkins = roster_checkins(race, rules, name).select(*SILVER_COLUMNS, "time_source", corrected)
+    checkins = apply_bib_rule(checkins.observe(audit, F.count_if("corrected").alias("rows")), race, rules, name)
     tables = {
         "checkins": checkins.select(*SILVER_COLUMNS, *(["time_source"] if with_time_source else [])),
         "runners": route_slice(runner_roster(race.runners, race.routes), "route", name),

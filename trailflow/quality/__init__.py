@@ -1 +1 @@
-"""Audits: what is wrong with the uploads, the tables, the scanners and the merged times, and what silver did to them."""
+"""Audits: what is wrong with the uploads, tables, scanners and merged times, and what silver did to them."""

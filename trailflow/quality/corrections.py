@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailflow.config import SCANNER
-from trailflow.operators.joins import union_all
+from trailflow.operators.joins import lookup_join, union_all
 from trailflow.race.dimensions import checkpoint_map, runner_roster
-from trailflow.race.merge import CHECKIN_KEY, audited_checkins, merged_times, of_known_runners, sheet_won
+from trailflow.race.merge import (
+    CHECKIN_KEY,
+    correction_note,
+    correction_reason,
+    kept_checkins,
+    merged_times,
+    of_known_runners,
+    sheet_won,
+)
 from trailflow.race.scans import distinct_scans, scan_status, with_checkpoint
 from trailflow.race.sheets import with_reject_reason
 from trailflow.sources.tables import Race
@@ -17,8 +25,8 @@ from trailflow.storage import small_frame
 
 def _corrections(race: Race) -> DataFrame:
     """A correction is reported under the checkpoint's own route, even where that is unknown."""
-    corrected = audited_checkins(race).dropna(subset=["priority", "reason"])
-    return corrected.withColumn("corrected_route", F.col("checkpoint_route"))
+    corrected = kept_checkins(race).withColumn("reason", correction_reason()).where(F.isnotnull("reason"))
+    return corrected.withColumns({"corrected_route": F.col("checkpoint_route"), "correction_note": correction_note()})
 
 
 def correction_report(race: Race) -> DataFrame:
@@ -42,26 +50,28 @@ def scan_status_matrix(race: Race) -> DataFrame:
         .groupBy("runner_id", "checkpoint_route", "at_checkpoint")
         .count()
     )
+    route_total = F.sum("scan_count").over(Window.partitionBy("registered_route"))
     return (
-        per_runner.join(runner_roster(race.runners, race.routes), "runner_id")
+        lookup_join(per_runner, runner_roster(race.runners, race.routes), ["runner_id"])
         .groupBy(
             F.col("route").alias("registered_route"),
             F.col("checkpoint_route").alias("scanned_route"),
             scan_status().alias("scan_status"),
         )
         .agg(F.sum("count").alias("scan_count"), F.count("*").alias("runner_count"))
-        .withColumn("scan_share", F.col("scan_count") / F.sum("scan_count").over(Window.partitionBy("registered_route")))
+        .withColumn("scan_share", F.col("scan_count") / route_total)
     )
 
 
 def merge_audit(race: Race) -> DataFrame:
     """For each runner and checkpoint: the winning source, how many candidates it beat, and the scan it displaced."""
+    from_sheets = sum((F.col(f"{sheet.source}_candidates") for sheet in race.sheets), F.lit(0).cast("long"))
     return of_known_runners(merged_times(race), race).select(
         *CHECKIN_KEY,
         "time_source",
         "scanned_at",
         f"{SCANNER}_candidates",
-        sum((F.col(f"{sheet.source}_candidates") for sheet in race.sheets), F.lit(0).cast("long")).alias("sheet_candidates"),
+        from_sheets.alias("sheet_candidates"),
         F.when(sheet_won(), F.col(f"{SCANNER}_at")).alias("displaced_at"),
     )
 
@@ -91,7 +101,9 @@ def source_reconciliation(race: Race) -> DataFrame:
         F.when(F.col("has_bib"), kept).alias("rows_out"),
     )
     sheet_ledger = (
-        with_reject_reason(race).groupBy("time_source").agg(F.count("*").alias("rows_in"), F.count("reason").alias("rows_dropped"))
+        with_reject_reason(race)
+        .groupBy("time_source")
+        .agg(F.count("*").alias("rows_in"), F.count("reason").alias("rows_dropped"))
     )
     every_source = small_frame(race.spark, [(source,) for source in sources], "time_source string")
     totals = (
@@ -101,6 +113,6 @@ def source_reconciliation(race: Race) -> DataFrame:
         .agg(*[F.sum(name).alias(name) for name in merge_ledger.columns[1:]])
     )
     superseded = F.col("candidates") - F.col("lost_null_bib") - F.col("rows_out")
-    return totals.select(
-        "time_source", "rows_in", "rows_dropped", "candidates", superseded.alias("superseded"), "lost_null_bib", "rows_out"
+    return totals.withColumn("superseded", superseded).select(
+        "time_source", "rows_in", "rows_dropped", "candidates", "superseded", "lost_null_bib", "rows_out"
     )

@@ -21,11 +21,12 @@ def _ordered_checkpoints(race: Race) -> DataFrame:
 
 def _own_silver_times(race: Race) -> DataFrame:
     """The timed silver check-ins at the ordered checkpoints of each runner's own route."""
+    ordered = _ordered_checkpoints(race)
     with_bib = race.runners.where(F.isnotnull("bib_number")).select(*RUN_KEY, "bib_number")
     return (
-        merged_times(race)
+        merged_times(race.with_tables(checkins=race.checkins.join(ordered, "checkpoint_id", "left_semi")))
         .where(F.isnotnull("scanned_at"))
-        .join(_ordered_checkpoints(race), "checkpoint_id")
+        .join(ordered, "checkpoint_id")
         .join(with_bib, list(RUN_KEY))
     )
 
@@ -33,11 +34,16 @@ def _own_silver_times(race: Race) -> DataFrame:
 def missed_checkpoints(race: Race) -> DataFrame:
     """The checkpoints of their route that runners got beyond without any time, and the next one with a time."""
     timed = F.sort_array(F.collect_list(F.struct("sequence_order", "checkpoint_id")))
-    runs = _own_silver_times(race).groupBy(*RUN_KEY, "bib_number").agg(timed.alias("timed"))
+    runs = (
+        _own_silver_times(race)
+        .repartition(*RUN_KEY)
+        .groupBy(*RUN_KEY, "bib_number")
+        .agg(timed.alias("timed"), F.max("sequence_order").alias("furthest"))
+    )
     later = F.filter("timed", lambda other: other["sequence_order"] > F.col("sequence_order"))
     return (
         runs.join(_ordered_checkpoints(race), "route_id")
-        .where(F.col("sequence_order") < F.array_max("timed.sequence_order"))
+        .where(F.col("sequence_order") < F.col("furthest"))
         .where(~F.array_contains("timed.checkpoint_id", F.col("checkpoint_id")))
         .select(
             "runner_id",
@@ -81,7 +87,8 @@ def route_switchers(race: Race, min_stages: int = 2) -> DataFrame:
     runner = Window.partitionBy("runner_id")
     most_first = runner.orderBy(F.desc("stages_on_ran"))
     on_own_route = F.equal_null("ran_route_id", "registered_route_id")
-    sole_top = (F.row_number().over(most_first) == 1) & (F.col("stages_on_ran") > F.lead("stages_on_ran", 1, 0).over(most_first))
+    next_most = F.lead("stages_on_ran", 1, 0).over(most_first)
+    sole_top = (F.row_number().over(most_first) == 1) & (F.col("stages_on_ran") > next_most)
     return (
         per_route.select(
             "runner_id",
@@ -99,7 +106,7 @@ def route_switchers(race: Race, min_stages: int = 2) -> DataFrame:
 def implausible_legs(race: Race, max_ratio: float = 0.5) -> DataFrame:
     """The legs that took less than ``max_ratio`` of the exact median time of everyone who completed them."""
     legs = materialize(completed_legs(race).select("runner_id", *LEG_KEY, "leg_ms"), "legs")
-    medians = exact_median(legs, ["from_stage_id"], "leg_ms").select("from_stage_id", F.col("median").alias("median_ms"))
+    medians = exact_median(legs, ["from_stage_id"], "leg_ms").withColumnRenamed("median", "median_ms")
     return (
         skew_join(legs, materialize(medians, "leg-medians"), ["from_stage_id"])
         .where(F.col("leg_ms") < max_ratio * F.col("median_ms"))

@@ -51,7 +51,7 @@ def upload_lag(checkins: DataFrame, late_after: timedelta = timedelta(minutes=10
 
 
 def _scans_against_sheets(race: Race) -> DataFrame:
-    """Where a sheet time was kept over a valid scan: the first such scan's device, and by how much it is ``ahead_ms``."""
+    """Where a sheet time was kept over valid scans: the first scan's device, and by how much it is ``ahead_ms``."""
     kept = merge_candidates(sheet_candidates(race), race).select(*CHECKIN_KEY, F.col("scanned_at").alias("sheet_at"))
     at_tagged_places = race.checkins.join(broadcast_if_small(tag_checkpoints(race)), "checkpoint_id", "left_semi")
     compared = parse_scans(skew_join(at_tagged_places, materialize(kept, "sheet-times"), CHECKIN_KEY))
@@ -86,3 +86,12 @@ def clock_offsets(race: Race, min_observations: int = 5, tolerance: timedelta =
             (F.abs("median") > millis(tolerance)).alias("needs_reset"),
         )
     )
+
+
+def clock_adjusted_scans(race: Race) -> DataFrame:
+    """Each valid scan of a scanner that needs resetting, with ``adjusted_at``, its time less that clock's error."""
+    wrong_clocks = materialize(clock_offsets(race).where("needs_reset").select("device_id", "offset_ms"), "offsets")
+    columns = (*CHECKIN_KEY, "device_id", "scanned_at", "offset_ms")
+    scans = distinct_scans(skew_join(race.checkins, wrong_clocks, ["device_id"]), *columns)
+    adjusted_at = F.timestamp_micros(F.unix_micros("scanned_at") - (F.col("offset_ms") * 1000).cast("long"))
+    return scans.where(F.isnotnull("scanned_at")).withColumn("adjusted_at", adjusted_at)

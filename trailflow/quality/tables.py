@@ -26,7 +26,7 @@ def dangling_values(race: Race) -> DataFrame:
 
     def dangling(table: str, column: str, target: str, key: str) -> DataFrame:
         values = race.table(table).groupBy(F.col(column).alias("missing_value")).agg(F.count("*").alias("row_count"))
-        missing = values.join(race.table(target).select(F.col(key).alias("missing_value")), "missing_value", "left_anti")
+        missing = values.join(race.table(target), F.col("missing_value") == F.col(key), "left_anti")
         return missing.select(F.lit(f"{table}.{column}").alias("reference_name"), "*")
 
     return union_all(dangling(*foreign_key) for foreign_key in _FOREIGN_KEYS)

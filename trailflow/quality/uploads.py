@@ -16,9 +16,10 @@ _FILE_KEY = ("source_format", "file_path")
 def field_census(json_exports: DataFrame) -> DataFrame:
     """How often each top-level field of each collection occurs with each JSON type, and since when."""
     key = ("target_table", "field_name", "json_type")
-    per_file = json_fields(json_exports, "target_table", "file_path", "uploaded_at").groupBy(*key, "file_path", "uploaded_at")
     return (
-        per_file.count()
+        json_fields(json_exports, "target_table", "file_path", "uploaded_at")
+        .groupBy(*key, "file_path", "uploaded_at")
+        .count()
         .groupBy(*key)
         .agg(
             F.sum("count").alias("record_count"),

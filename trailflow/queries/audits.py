@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailflow.quality import corrections, course_checks, registrations, scanners, tables
+from trailflow.quality import corrections, course_checks, registrations, scanners, sheet_checks, tables
 from trailflow.quality.bib_suggestions import bib_suggestions
 from trailflow.race.sheets import rejected_sheet_rows
 from trailflow.sources.tables import Race, read_table
@@ -42,6 +42,16 @@ def sheet_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
     return store(rejected, join_path(output or new_folder(spark, "sheets"), "quarantine"))
 
 
+def sheet_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected cells for hand-kept rows with an evident slip, such as bib ``1234.0``, tag ``cp 1`` or ``7:30``."""
+    return sheet_checks.proposed_repairs(Race.from_folder(spark, data_dir))
+
+
+def sheet_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bibs that were written down at one place with different times, and which of them silver keeps."""
+    return sheet_checks.conflicting_times(Race.from_folder(spark, data_dir))
+
+
 def sheet_bib_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each mistyped bib in the sheets, the runner with a near-identical one who was scanned there and then."""
     return bib_suggestions(Race.from_folder(spark, data_dir))
@@ -57,6 +67,11 @@ def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanners.clock_offsets(Race.from_folder(spark, data_dir))
 
 
+def clock_adjusted_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scans of the scanners whose clock is wrong, each with the time that a right clock would have given."""
+    return scanners.clock_adjusted_scans(Race.from_folder(spark, data_dir))
+
+
 def device_upload_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scanner's unreadable times and upload delays, with the scans that came late or from the future."""
     return scanners.upload_lag(read_table(spark, data_dir, "checkins"))

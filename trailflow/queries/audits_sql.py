@@ -7,6 +7,7 @@ from trailflow.queries.common_sql import (
     PASSAGES,
     ROSTER,
     SCANS,
+    SHEET_TIMES,
     SILVER_INPUTS,
     kept,
     sessions,
@@ -65,12 +66,41 @@ SELECT sheet, bib, time_text, tag,
             WHEN place_key IS NULL THEN 'unknown_tag' ELSE 'no_checkpoint' END AS reason
 FROM sheet_times LEFT JOIN tag_places USING (sheet, tag) ANTI JOIN candidates USING (row_id)"""
 
+SHEET_REPAIRS_SQL = rf"""WITH {SHEET_TIMES},
+tidied AS (
+    SELECT *, regexp_replace(trim(bib, ' '), '\.0$', '') AS tidy_bib, upper(replace(tag, ' ', '')) AS tidy_tag,
+           regexp_replace(translate(trim(time_text, ' '), '๐๑๒๓๔๕๖๗๘๙', '0123456789'),
+                          '^(\d\d?)[:,]?(\d\d)$', '\1.\2') AS tidy_time,
+           TRY_CAST(split_part(tidy_time, '.', 1) AS BIGINT) AS h,
+           TRY_CAST(rpad(split_part(tidy_time, '.', 2), 2, '0') AS BIGINT) AS m
+    FROM sheet_times),
+repaired AS (
+    SELECT sheet, bib, tag, time_text,
+           if(EXISTS (FROM runners WHERE bib_number = tidy_bib) AND NOT EXISTS (FROM runners WHERE bib_number = bib),
+              tidy_bib, bib) AS repaired_bib,
+           if(EXISTS (FROM tag_places p WHERE p.sheet = t.sheet AND p.tag = tidy_tag)
+              AND NOT EXISTS (FROM tag_places p WHERE p.sheet = t.sheet AND p.tag = t.tag),
+              tidy_tag, tag) AS repaired_tag,
+           if(regexp_full_match(tidy_time, '\d\d?(\.\d?\d?)?') AND h < 24 AND m < 60
+              AND (h <> clock_hours OR m IS DISTINCT FROM clock_minutes), tidy_time, time_text) AS repaired_time_text
+    FROM tidied t)
+SELECT *, count(*) AS row_count FROM repaired
+WHERE bib <> repaired_bib OR tag <> repaired_tag OR time_text <> repaired_time_text GROUP BY ALL"""
+
+SHEET_CONFLICTS_SQL = f"""WITH {SHEET_TIMES}
+SELECT bib, place_key, count(*) AS row_count, count(DISTINCT scanned_at) AS time_count, min(scanned_at) AS earliest_at,
+       max(scanned_at) AS latest_at, first(scanned_at ORDER BY priority DESC, scanned_at) AS kept_at,
+       arg_max(time_source, priority) AS time_source
+FROM sheet_times JOIN tag_places USING (sheet, tag) WHERE bib IS NOT NULL AND scanned_at IS NOT NULL
+GROUP BY ALL HAVING time_count > 1"""
+
 BIB_SUGGESTIONS_SQL = f"""WITH {CANDIDATES},
 unknown AS (
     SELECT DISTINCT sheet, bib, tag, time_text, scanned_at AS written_at, place_key
     FROM sheet_times JOIN tag_places USING (sheet, tag) ANTI JOIN runners ON bib_number = bib WHERE bib IS NOT NULL),
 nearby AS (
-    SELECT sheet, bib, tag, time_text, runner_id, bib_number, min(abs(epoch_ms(scanned_at) - epoch_ms(written_at))) AS gap_ms
+    SELECT sheet, bib, tag, time_text, runner_id, bib_number,
+           min(abs(epoch_ms(scanned_at) - epoch_ms(written_at))) AS gap_ms
     FROM unknown JOIN points USING (place_key) JOIN scans USING (checkpoint_id) JOIN runners USING (runner_id)
     WHERE abs(epoch_ms(scanned_at) - epoch_ms(written_at)) <= 120000 GROUP BY ALL),
 fits AS (
@@ -96,21 +126,28 @@ DEVICE_CLOCK_OFFSETS_SQL = f"""WITH {_SCANS_AGAINST_SHEETS}
 SELECT device_id, count(*) AS observation_count, median(-gap_ms) AS offset_ms, abs(offset_ms) > 90000 AS needs_reset
 FROM compared WHERE device_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 5"""
 
+CLOCK_ADJUSTED_SCANS_SQL = f"""WITH {SCANS}
+SELECT DISTINCT checkin_id, runner_id, checkpoint_id, device_id, scanned_at, offset_ms,
+       scanned_at - to_microseconds(CAST(offset_ms * 1000 AS BIGINT)) AS adjusted_at
+FROM scans JOIN ({DEVICE_CLOCK_OFFSETS_SQL}) USING (device_id) WHERE needs_reset AND scanned_at IS NOT NULL"""
+
 DEVICE_UPLOAD_LAG_SQL = f"""WITH {SCANS},
 lags AS (
     SELECT DISTINCT checkin_id, device_id, epoch_us(created_at) - epoch_us(scanned_at) AS lag_us
     FROM scans WHERE device_id IS NOT NULL)
-SELECT device_id, count(*) AS scan_count, count(*) - count(lag_us) AS invalid_count, median(lag_us) / 1000 AS median_lag_ms,
-       max(lag_us) / 1000 AS max_lag_ms, count(*) FILTER (lag_us > 600000000) AS late_count,
-       count(*) FILTER (lag_us < 0) AS future_count
+SELECT device_id, count(*) AS scan_count, count(*) - count(lag_us) AS invalid_count,
+       median(lag_us) / 1000 AS median_lag_ms, max(lag_us) / 1000 AS max_lag_ms,
+       count(*) FILTER (lag_us > 600000000) AS late_count, count(*) FILTER (lag_us < 0) AS future_count
 FROM lags GROUP BY 1"""
 
 SCAN_BURSTS_SQL = f"""WITH {SCANS},
-taken AS (SELECT DISTINCT * FROM scans WHERE scanned_at IS NOT NULL AND runner_id IS NOT NULL AND checkpoint_id IS NOT NULL)
+taken AS (
+    SELECT DISTINCT * FROM scans WHERE scanned_at IS NOT NULL AND runner_id IS NOT NULL AND checkpoint_id IS NOT NULL)
 {sessions("taken", "runner_id, checkpoint_id", "gap > 30000")}"""
 
 DANGLING_VALUES_SQL = """SELECT reference_name, missing_value, count(*) AS row_count FROM (
-    SELECT 'checkins.runner_id' AS reference_name, runner_id AS missing_value FROM checkins ANTI JOIN runners USING (runner_id)
+    SELECT 'checkins.runner_id' AS reference_name, runner_id AS missing_value
+    FROM checkins ANTI JOIN runners USING (runner_id)
     UNION ALL SELECT 'checkins.checkpoint_id', checkpoint_id FROM checkins ANTI JOIN stages ON stage_id = checkpoint_id
     UNION ALL SELECT 'runners.route_id', route_id FROM runners ANTI JOIN routes USING (route_id)
     UNION ALL SELECT 'stages.route_id', route_id FROM stages ANTI JOIN routes USING (route_id))
@@ -126,7 +163,8 @@ marks AS (
     SELECT runner_id, 'bib ' || bib_number AS mark FROM runners WHERE bib_number <> ''
     UNION ALL SELECT runner_id, 'email ' || lower(trim(email, ' ')) FROM runners WHERE trim(email, ' ') <> ''),
 links AS (SELECT x.runner_id AS a, y.runner_id AS b FROM marks x JOIN marks y USING (mark)),
-reach(runner_id, other) AS (SELECT runner_id, runner_id FROM runners UNION SELECT runner_id, b FROM reach JOIN links ON a = other)
+reach(runner_id, other) AS (
+    SELECT runner_id, runner_id FROM runners UNION SELECT runner_id, b FROM reach JOIN links ON a = other)
 SELECT runner_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY 1"""
 
 _OWN_TIMES = f"""{CANDIDATES},

@@ -95,7 +95,8 @@ course AS (
     FROM stages WHERE route_id IS NOT NULL AND sequence_order IS NOT NULL),
 passages AS (
     SELECT runner_id, bib_number, course.route_id, stage_id, pos, last_pos, distance_km, min(scanned_at) AS passed_at
-    FROM scans JOIN runners USING (runner_id) JOIN course ON stage_id = checkpoint_id AND course.route_id = runners.route_id
+    FROM scans JOIN runners USING (runner_id)
+    JOIN course ON stage_id = checkpoint_id AND course.route_id = runners.route_id
     WHERE scanned_at IS NOT NULL GROUP BY ALL),
 legs AS (
     SELECT runner_id, a.route_id, a.pos, a.stage_id AS from_stage_id, b.stage_id AS to_stage_id,
@@ -109,7 +110,8 @@ net_times AS (
 JSON_RECORDS = """documents AS (
     SELECT *, CASE WHEN json_valid(body) THEN CASE json_type(body)
                   WHEN 'OBJECT' THEN [body::JSON] WHEN 'ARRAY' THEN json_extract(body, '$[*]') END END AS items,
-           coalesce(len(list_filter(items, lambda item: json_type(item) IS DISTINCT FROM 'OBJECT')) = 0, false) AS readable
+           coalesce(len(list_filter(items, lambda item: json_type(item) IS DISTINCT FROM 'OBJECT')) = 0, false)
+               AS readable
     FROM json_exports),
 records AS (
     SELECT file_path, target_table, uploaded_at, unnest(items) AS item, generate_subscripts(items, 1) AS record_no

@@ -4,7 +4,8 @@ from trailflow.queries.common_sql import JSON_RECORDS, last_records, valid_time
 
 JSON_CHECKINS_SQL = f"""WITH {JSON_RECORDS}
 SELECT file_path AS source_file, record_no,
-       CASE WHEN json_type(item, 'id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(item ->> 'id' AS BIGINT) END AS checkin_id,
+       CASE WHEN json_type(item, 'id') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(item ->> 'id' AS BIGINT) END AS checkin_id,
        item ->> 'runner' AS runner_id, item ->> 'checkpoint' AS checkpoint_id, item ->> 'scannedAt' AS scanned_text,
        {valid_time("scanned_text")} AS scanned_at
 FROM records WHERE target_table = 'checkins'"""
@@ -18,10 +19,12 @@ SELECT target_table, field_name,
 FROM fields GROUP BY ALL"""
 
 UPSERTED_ROSTER_SQL = f"""WITH {JSON_RECORDS},
-amended AS (SELECT item ->> 'id' AS id, item ->> 'bibNumber' AS bib, item ->> 'route' AS route FROM {last_records("runners")})
+amended AS (
+    SELECT item ->> 'id' AS id, item ->> 'bibNumber' AS bib, item ->> 'route' AS route FROM {last_records("runners")})
 SELECT coalesce(id, runner_id) AS runner_id, if(id IS NULL, r.bib_number, bib) AS bib_number,
        if(id IS NULL, r.route_id, route) AS route_id,
        CASE WHEN r.runner_id IS NULL THEN 'inserted'
-            WHEN id IS NOT NULL AND (bib IS DISTINCT FROM r.bib_number OR route IS DISTINCT FROM r.route_id) THEN 'updated'
+            WHEN id IS NOT NULL AND (bib IS DISTINCT FROM r.bib_number OR route IS DISTINCT FROM r.route_id)
+            THEN 'updated'
             ELSE 'unchanged' END AS change_kind
 FROM runners r FULL JOIN amended ON id = r.runner_id"""

@@ -17,7 +17,7 @@ from trailflow.plans.incremental import IncrementalSilver
 from trailflow.plans.lake import SILVER, Lake
 from trailflow.plans.silver import build_silver
 from trailflow.race import dimensions, sheets, timelines
-from trailflow.race.merge import published_checkins, silver_checkins
+from trailflow.race.merge import revised_checkins, roster_checkins, silver_checkins
 from trailflow.race.scans import correct_scans
 from trailflow.session import side_by_side
 from trailflow.sources.tables import Race
@@ -104,12 +104,14 @@ def silver_incremental_upsert(
     return table.read()
 
 
-def silver_route_refresh(spark: SparkSession, data_dir: str, output: str | None = None, route: str = "25KM") -> DataFrame:
+def silver_route_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, route: str = "25KM"
+) -> DataFrame:
     """Store silver by route from the scans alone, then renew one route with its sheet, and return the whole table."""
     race = Race.from_folder(spark, data_dir)
     table = CheckinsByRoute(spark, join_path(output or new_folder(spark, "silver"), "checkins"))
     table.replace_all(silver_checkins(race.with_sheets([])))
-    table.replace_route(silver_checkins(race.with_sheets(race.event.sheets_for(route))), route)
+    table.replace_route(silver_checkins(race.with_sheets(race.event.sheets_for(route)), route=route), route)
     return table.read()
 
 
@@ -119,7 +121,9 @@ def silver_sorted_export(spark: SparkSession, data_dir: str, output: str | None
     return export_sorted(checkins, join_path(output or new_folder(spark, "export"), "checkins"))
 
 
-def gold_timelines(spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False) -> DataFrame:
+def gold_timelines(
+    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Build silver and then ``gold/<route>`` for each route, and return the published timelines, one per bib."""
     lake, race = Lake(spark, output or new_folder(spark, "gold")), Race.from_folder(spark, data_dir)
     side_by_side(spark, lambda route: build_silver(lake, race, route), race.event.routes)
@@ -127,19 +131,28 @@ def gold_timelines(spark: SparkSession, data_dir: str, output: str | None = None
     return union_all(read_gold(lake, route) for route in race.event.routes)
 
 
-def runner_timelines(spark: SparkSession, data_dir: str, output: str | None = None, zone: str | None = None) -> DataFrame:
+def gold_all_routes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build ``silver/all`` and ``gold/all``, which also publishes the routes that have no sheet of their own."""
+    lake = Lake(spark, output or new_folder(spark, "gold"))
+    build_silver(lake, Race.from_folder(spark, data_dir))
+    build_gold(lake, ALL_ROUTES)
+    return read_gold(lake, ALL_ROUTES)
+
+
+def runner_timelines(
+    spark: SparkSession, data_dir: str, output: str | None = None, zone: str | None = None
+) -> DataFrame:
     """Write one JSON timeline per runner, so that shared bibs stay apart and runners without scans still appear."""
     race = Race.from_folder(spark, data_dir)
-    nested = timelines.runner_timelines(silver_checkins(race), zone or race.event.zone)
+    nested = timelines.runner_timelines(roster_checkins(race), zone or race.event.zone)
     return store(nested, join_path(output or new_folder(spark, "gold"), "runner_timelines"), "json")
 
 
 def timeline_changes(
     spark: SparkSession, data_dir: str, output: str | None = None, provisional_at: datetime = PROVISIONAL_AT
 ) -> DataFrame:
-    """Find the timelines that late scans and the sheets have changed since the provisional ones, and write them anew."""
-    final = Race.from_folder(spark, data_dir)
-    early_scans = final.checkins.where(F.col("created_at") < instant(provisional_at))
-    provisional = final.with_sheets([]).with_tables(checkins=early_scans)
-    changes = timelines.changed_timelines(published_checkins(provisional), published_checkins(final), final.event.zone)
-    return store(changes, join_path(output or new_folder(spark, "gold"), "changed_timelines"), "json").drop("checkpoints")
+    """Find the timelines that late scans and sheets have changed since the provisional ones, and write them anew."""
+    race = Race.from_folder(spark, data_dir)
+    changes = timelines.changed_timelines(revised_checkins(race, provisional_at), race.event.zone)
+    path = join_path(output or new_folder(spark, "gold"), "changed_timelines")
+    return store(changes, path, "json").drop("checkpoints")

@@ -48,11 +48,13 @@ strict_candidates AS (
     SELECT runner_id, checkpoint_id, scanned_at, priority, time_source FROM candidates WHERE priority = 0
     UNION ALL
     SELECT runner_id, checkpoint_id, TIMESTAMP '2025-12-05 17:00' + to_minutes(h * 60 + m), priority, time_source
-    FROM readings JOIN tag_places USING (sheet, tag) JOIN named_points USING (place_key) JOIN runners ON bib_number = bib
+    FROM readings JOIN tag_places USING (sheet, tag) JOIN named_points USING (place_key)
+    JOIN runners ON bib_number = bib
     WHERE h < 24 AND m < 60 AND checkpoint_route = upper(sheet) || 'M')
 SELECT runner_id, bib_number, checkpoint_id, sequence_order, place_key, scanned_at,
        coalesce(checkpoint_route, route) AS corrected_route, route, time_source
-FROM roster LEFT JOIN {kept(candidates="strict_candidates")} USING (runner_id) LEFT JOIN named_points USING (checkpoint_id)"""
+FROM roster LEFT JOIN {kept(candidates="strict_candidates")} USING (runner_id)
+LEFT JOIN named_points USING (checkpoint_id)"""
 
 SILVER_BY_BATCH_SQL = f"""WITH {SILVER_INPUTS},
 states AS (
@@ -68,11 +70,14 @@ UNION ALL SELECT * FROM {silver("time_source <> 'sheet_10k'")} WHERE corrected_r
 
 SORTED_SILVER_SQL = f"""WITH {SILVER_INPUTS}
 SELECT row_number() OVER (
-           ORDER BY bib_number NULLS FIRST, sequence_order NULLS FIRST, runner_id, checkpoint_id NULLS FIRST) AS row_no, *
+           ORDER BY bib_number NULLS FIRST, sequence_order NULLS FIRST, runner_id, checkpoint_id NULLS FIRST
+       ) AS row_no, *
 FROM {silver()}"""
 
 GOLD_TIMELINES_SQL = f"WITH {SILVER_INPUTS} SELECT * FROM {timelines(silver_slices())}"
 
+ALL_ROUTE_TIMELINES_SQL = f"WITH {SILVER_INPUTS} SELECT * FROM {timelines(silver())}"
+
 RUNNER_TIMELINES_SQL = f"""WITH {SILVER_INPUTS}
 SELECT runner_id, bib_number AS bib, route,
        coalesce(list(struct_pack(checkpointId := checkpoint_id, route := corrected_route,

@@ -15,13 +15,13 @@ from trailflow.storage import join_path, new_folder, store
 
 
 def user_city_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean the uploaded CSV user lists and write ``city_summary``: users and their mean age per city, largest first."""
+    """Clean the uploaded CSV user lists and write ``city_summary``: users and mean age per city, largest first."""
     users = csv_records(read_uploads(spark, data_dir, "user_csv_files"), people.USER_COLUMNS)
     return store(people.city_summary(users), join_path(output or new_folder(spark, "users"), "city_summary"))
 
 
 def logins_per_user_month(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 11) -> DataFrame:
-    """How often each user logged in to the results site during a month; by default the last full one before the race."""
+    """How often each user logged in to the results site in a month; by default the last one before the race."""
     return people.monthly_logins(read_table(spark, data_dir, "access_log"), year, month)
 
 

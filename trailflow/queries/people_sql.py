@@ -9,7 +9,9 @@ def _unquoted(field: str) -> str:
 
 CITY_SUMMARY_SQL = rf"""WITH
 lines AS (SELECT unnest(regexp_split_to_array(body, '\r?\n')[2:]) AS line FROM user_csv_files),
-fields AS (SELECT regexp_extract(line, '^{_CSV_FIELD},{_CSV_FIELD}(?:,{_CSV_FIELD})?', ['name', 'age', 'city']) AS f FROM lines),
+fields AS (
+    SELECT regexp_extract(line, '^{_CSV_FIELD},{_CSV_FIELD}(?:,{_CSV_FIELD})?', ['name', 'age', 'city']) AS f
+    FROM lines),
 users AS (
     SELECT TRY_CAST(regexp_extract({_unquoted("f.age")}, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS age,
            lower(trim({_unquoted("f.city")}, ' ')) AS city
@@ -18,7 +20,8 @@ SELECT city, count(*) AS user_count, ((20 * sum(age) + count(*)) // (2 * count(*
 FROM users WHERE age > 0 AND age < 120 GROUP BY 1"""
 
 MONTHLY_LOGINS_SQL = """SELECT user_id, count(DISTINCT log_id) AS login_count FROM access_log
-WHERE event_name = 'login' AND user_id IS NOT NULL AND logged_at >= TIMESTAMP '2025-11-01' AND logged_at < TIMESTAMP '2025-12-01'
+WHERE event_name = 'login' AND user_id IS NOT NULL
+      AND logged_at >= TIMESTAMP '2025-11-01' AND logged_at < TIMESTAMP '2025-12-01'
 GROUP BY 1"""
 
 AGE_BANDS_SQL = """SELECT runner_id, full_name, city, age, age >= 18 AS is_adult,

@@ -26,7 +26,8 @@ FROM (SELECT *, {AGE_GROUP} AS age_group FROM finishers)
 WHERE gender IS NOT NULL AND age_group IS NOT NULL QUALIFY podium_rank <= 3"""
 
 _SIGHTINGS = f"""{SCANS},
-sightings AS (SELECT * EXCLUDE (route_id) FROM scans JOIN stages ON stage_id = checkpoint_id WHERE scanned_at IS NOT NULL)"""
+sightings AS (
+    SELECT * EXCLUDE (route_id) FROM scans JOIN stages ON stage_id = checkpoint_id WHERE scanned_at IS NOT NULL)"""
 
 LAST_SEEN_SQL = f"""WITH {_SIGHTINGS}
 SELECT runner_id, bib_number,
@@ -79,7 +80,8 @@ holes AS (
            min(p.pos) FILTER (p.pos > c.pos) AS after_pos
     FROM passages p JOIN course c USING (route_id) GROUP BY ALL HAVING bool_and(p.pos <> c.pos))
 SELECT h.runner_id, h.stage_id, b.stage_id AS before_stage_id, a.stage_id AS after_stage_id, b.passed_at AS before_at,
-       (epoch_ms(a.passed_at) - epoch_ms(b.passed_at)) * ((h.distance_km - b.distance_km) / (a.distance_km - b.distance_km))
+       (epoch_ms(a.passed_at) - epoch_ms(b.passed_at))
+           * ((h.distance_km - b.distance_km) / (a.distance_km - b.distance_km))
            AS estimated_ms_after
 FROM holes h JOIN passages b ON b.runner_id = h.runner_id AND b.pos = before_pos
 JOIN passages a ON a.runner_id = h.runner_id AND a.pos = after_pos
@@ -110,7 +112,8 @@ SELECT place_key, slot_start, count(runner_id) AS arrivals,
 FROM slots LEFT JOIN arrived USING (place_key, slot_start) GROUP BY 1, 2"""
 
 LEG_OCCUPANCY_SQL = f"""WITH {PASSAGES},
-steps AS (SELECT from_stage_id, to_stage_id, unnest([entered_at, left_at]) AS moment, unnest([1, -1]) AS step FROM legs),
+steps AS (
+    SELECT from_stage_id, to_stage_id, unnest([entered_at, left_at]) AS moment, unnest([1, -1]) AS step FROM legs),
 levels AS (SELECT *, sum(step) OVER (PARTITION BY from_stage_id ORDER BY moment) AS on_leg FROM steps)
 SELECT from_stage_id, to_stage_id, count(*) FILTER (step = 1) AS runner_count, max(on_leg)::BIGINT AS peak_runners,
        first(moment ORDER BY on_leg DESC, moment) AS peak_at
@@ -121,7 +124,8 @@ first_reads AS (
     SELECT runner_id, stage_id, device_id, epoch_ms(scanned_at) AS ms FROM sightings SEMI JOIN runners USING (runner_id)
     QUALIFY row_number() OVER (PARTITION BY runner_id, stage_id ORDER BY scanned_at, checkin_id) = 1),
 companions AS MATERIALIZED (
-    SELECT a.runner_id AS runner_a, b.runner_id AS runner_b, count(*) AS stages_together, max(abs(a.ms - b.ms)) AS max_gap_ms
+    SELECT a.runner_id AS runner_a, b.runner_id AS runner_b, count(*) AS stages_together,
+           max(abs(a.ms - b.ms)) AS max_gap_ms
     FROM first_reads a JOIN first_reads b USING (stage_id, device_id)
     WHERE a.runner_id < b.runner_id AND abs(a.ms - b.ms) <= 5000 GROUP BY ALL HAVING count(*) >= 3)"""
 

@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def medallion_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Take the uploaded JSON files and workbooks through bronze, silver and gold, and return the published timelines."""
+    """Take the uploaded JSON files and workbooks through bronze, silver and gold, and return the timelines."""
     lake = Lake(spark, output or new_folder(spark, "medallion"))
     Workflow(lake, data_dir, archived_uploads).run(DEFAULT_EVENT.routes)
     return union_all(read_gold(lake, route) for route in DEFAULT_EVENT.routes)

@@ -17,7 +17,8 @@ stored(layer, route, table_name) AS (
     UNION ALL SELECT 'silver', corrected_route, 'checkins' FROM slices
     UNION ALL SELECT 'gold', route, 'timelines' FROM gold),
 expected AS (
-    SELECT unnest(['bronze', 'bronze', 'bronze', 'bronze', 'bronze', 'silver', 'silver', 'silver', 'gold']) AS layer, route,
+    SELECT unnest(['bronze', 'bronze', 'bronze', 'bronze', 'bronze', 'silver', 'silver', 'silver', 'gold']) AS layer,
+           route,
            unnest(['runners', 'routes', 'stages', 'checkins', sheet, 'runners', 'checkpoints', 'checkins', 'timelines'])
                AS table_name
     FROM (VALUES ('10KM', 'excel_10k'), ('25KM', 'excel_25k')) AS published(route, sheet))

@@ -1,20 +1,23 @@
 """One check-in per runner and checkpoint, merged from the scanners and the hand-kept sheets.
 
-Scans are reduced to one row per runner and checkpoint before they meet any other table, and sheet rows to one
-per bib and tag. A tag left lying on a reader, or a bib written a million times, is thus gone before the joins.
+Scans are reduced to one row per runner and checkpoint before they meet the roster, and sheet rows to one per bib
+and tag. A tag left lying on a reader, or a bib written a million times, is thus gone before the large joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailflow.config import ALL_ROUTES, SCANNER, SCANNER_PRIORITY
-from trailflow.functions.times import scan_instant
-from trailflow.operators.joins import broadcast_if_small, skew_join, union_all
+from trailflow.functions.times import instant
+from trailflow.operators.joins import broadcast_if_small, lookup_join, skew_join, union_all
 from trailflow.operators.priority import merge_by_priority
 from trailflow.race.dimensions import checkpoint_map, runner_roster
-from trailflow.race.scans import corrected_route, is_wrong_route, with_checkpoint, wrong_route_note
+from trailflow.race.scans import corrected_route, is_wrong_route, parse_scans, with_checkpoint, wrong_route_note
 from trailflow.race.sheets import LENIENT, MergeRules, bib_holders, sheet_times, tag_checkpoints
 from trailflow.sources.tables import Race
 
@@ -31,12 +34,7 @@ SHEET_NOTE = "Excel Import"
 
 def scanner_candidates(checkins: DataFrame) -> DataFrame:
     """Every scan as a candidate for the merge, whether or not its runner is known."""
-    return checkins.select(
-        *CHECKIN_KEY,
-        F.lit(SCANNER_PRIORITY).alias("priority"),
-        scan_instant("scanned_at").alias("scanned_at"),
-        F.lit(1).cast("long").alias("copies"),
-    )
+    return parse_scans(checkins).withColumns({"priority": F.lit(SCANNER_PRIORITY), "copies": F.lit(1)})
 
 
 def sheet_candidates(race: Race, rules: MergeRules = LENIENT) -> DataFrame:
@@ -54,36 +52,39 @@ def sheet_candidates(race: Race, rules: MergeRules = LENIENT) -> DataFrame:
     )
 
 
-def merge_candidates(candidates: DataFrame, race: Race) -> DataFrame:
+def merge_candidates(
+    candidates: DataFrame, race: Race, keys: Sequence[str] = CHECKIN_KEY, also: Sequence[Column] = ()
+) -> DataFrame:
     """The best candidate per runner and checkpoint, with the columns of :func:`merge_by_priority`."""
     priorities = {SCANNER: SCANNER_PRIORITY} | {sheet.source: sheet.priority for sheet in race.event.sheets}
-    return merge_by_priority(candidates, CHECKIN_KEY, "scanned_at", priorities)
+    return merge_by_priority(candidates, keys, "scanned_at", priorities, also)
 
 
-def merged_times(race: Race, rules: MergeRules = LENIENT) -> DataFrame:
+def merged_times(race: Race, rules: MergeRules = LENIENT, also: Sequence[Column] = ()) -> DataFrame:
     """The merge of all the race's sources. A null checkpoint is one key; scans of unknown runners are still in."""
     sheets = [sheet_candidates(race, rules)] if race.sheets else []
-    return merge_candidates(union_all([scanner_candidates(race.checkins), *sheets]), race)
+    return merge_candidates(union_all([scanner_candidates(race.checkins), *sheets]), race, also=also)
 
 
-def of_known_runners(rows: DataFrame, race: Race) -> DataFrame:
-    """Those of some rows, already reduced to a few per runner, whose runner is registered."""
-    return rows.join(race.runners.select("runner_id"), "runner_id")
+def _merged_for_route(race: Race, rules: MergeRules, foreign_checkpoints: DataFrame) -> DataFrame:
+    """The merge, with all of a runner's candidates at other routes' checkpoints folded into one row ``elsewhere``.
 
+    They matter to the route only in that the runner gets no empty row, so their times aren't parsed or shuffled.
+    """
+    foreign = broadcast_if_small(foreign_checkpoints.select("checkpoint_id", F.lit(True).alias("elsewhere")))
+    blanked = {name: F.when(F.isnull("elsewhere"), F.col(name)) for name in ("checkpoint_id", "scanned_at")}
 
-def audited_checkins(race: Race, rules: MergeRules = LENIENT) -> DataFrame:
-    """Every runner with each of their merged check-ins, or with one row whose ``time_source`` is null.
+    def folded(rows: DataFrame) -> DataFrame:
+        return rows.join(foreign, "checkpoint_id", "left").withColumns(blanked)
 
-    ``reason`` says why a check-in counts as corrected: ``wrong_route``, or the label of the sheet it is from.
-    """
-    checkins = runner_roster(race.runners, race.routes).join(merged_times(race, rules), "runner_id", "left")
-    return with_checkpoint(checkins, checkpoint_map(race.stages, race.routes)).withColumns(
-        {
-            "corrected_route": corrected_route(),
-            "reason": F.when(sheet_won(), F.col("time_source")).when(is_wrong_route(), "wrong_route"),
-            "correction_note": F.when(sheet_won(), SHEET_NOTE).otherwise(wrong_route_note()),
-        }
-    )
+    sheets = [folded(sheet_candidates(race, rules))] if race.sheets else []
+    candidates = union_all([scanner_candidates(folded(race.checkins)), *sheets])
+    return merge_candidates(candidates, race, keys=(*CHECKIN_KEY, "elsewhere"))
+
+
+def of_known_runners(rows: DataFrame, race: Race) -> DataFrame:
+    """Those of some rows, already reduced to a few per runner, whose runner is registered."""
+    return rows.join(race.runners.select("runner_id"), "runner_id")
 
 
 def sheet_won() -> Column:
@@ -91,19 +92,53 @@ def sheet_won() -> Column:
     return F.col("priority") > SCANNER_PRIORITY
 
 
-def blank_runners_without_bib(audited: DataFrame, race: Race) -> DataFrame:
-    """Results are published by bib, so a runner without one keeps a single empty row in place of their check-ins."""
-    without_bib = runner_roster(race.runners, race.routes).where(F.isnull("bib_number"))
-    with_bib = audited.where(F.isnotnull("bib_number")).select(*SILVER_COLUMNS, "time_source")
-    return union_all([with_bib, without_bib.withColumn("corrected_route", F.col("route"))])
+def correction_reason() -> Column:
+    """Why a kept check-in counts as corrected: ``wrong_route``, or the label of the sheet it is from; else null."""
+    return F.when(sheet_won(), F.col("time_source")).when(is_wrong_route(), "wrong_route")
 
 
-def silver_checkins(race: Race, rules: MergeRules = LENIENT) -> DataFrame:
-    """The silver check-ins of all routes, with their ``time_source``. Every runner has at least one row."""
-    audited = audited_checkins(race, rules)
+def correction_note() -> Column:
+    """The audit note of a kept check-in that has a :func:`correction_reason`."""
+    return F.when(sheet_won(), SHEET_NOTE).otherwise(wrong_route_note())
+
+
+def _on_their_routes(checkins: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    return with_checkpoint(checkins, checkpoints).withColumn("corrected_route", corrected_route())
+
+
+def kept_checkins(race: Race, also: Sequence[Column] = ()) -> DataFrame:
+    """The merged check-ins of known runners, with the columns of roster and checkpoint map and ``corrected_route``."""
+    checkins = lookup_join(merged_times(race, also=also), runner_roster(race.runners, race.routes), ["runner_id"])
+    return _on_their_routes(checkins, checkpoint_map(race.stages, race.routes))
+
+
+def roster_checkins(race: Race, rules: MergeRules = LENIENT, route: str = ALL_ROUTES) -> DataFrame:
+    """A route's share of :func:`kept_checkins`, and a row with a null ``time_source`` for runners who have none."""
+    roster, checkpoints = runner_roster(race.runners, race.routes), checkpoint_map(race.stages, race.routes)
+    if route == ALL_ROUTES:
+        checkins = roster.join(merged_times(race, rules), "runner_id", "left")
+    else:
+        merged = _merged_for_route(race, rules, checkpoints.where(F.col("checkpoint_route") != route))
+        checkins = roster.join(merged, "runner_id", "left").where(F.isnull("elsewhere"))
+    return route_slice(_on_their_routes(checkins, checkpoints), "corrected_route", route)
+
+
+def apply_bib_rule(checkins: DataFrame, race: Race, rules: MergeRules, route: str) -> DataFrame:
+    """Turn :func:`roster_checkins` into silver rows with their ``time_source``.
+
+    Results are published by bib, so unless the rules say otherwise a runner without one keeps a single empty row.
+    """
+    checkins = checkins.select(*SILVER_COLUMNS, "time_source")
     if rules.keep_runners_without_bib:
-        return audited.select(*SILVER_COLUMNS, "time_source")
-    return blank_runners_without_bib(audited, race)
+        return checkins
+    without_bib = route_slice(runner_roster(race.runners, race.routes), "route", route).where(F.isnull("bib_number"))
+    empty_rows = without_bib.withColumn("corrected_route", F.col("route"))
+    return union_all([checkins.where(F.isnotnull("bib_number")), empty_rows])
+
+
+def silver_checkins(race: Race, rules: MergeRules = LENIENT, route: str = ALL_ROUTES) -> DataFrame:
+    """The silver check-ins of one route, or of all, in which case every runner has at least one row."""
+    return apply_bib_rule(roster_checkins(race, rules, route), race, rules, route)
 
 
 def route_slice(rows: DataFrame, column: str, route: str) -> DataFrame:
@@ -111,17 +146,19 @@ def route_slice(rows: DataFrame, column: str, route: str) -> DataFrame:
     return rows if route == ALL_ROUTES else rows.where(F.col(column) == route)
 
 
-def published_checkins(race: Race) -> DataFrame:
+def revised_checkins(race: Race, provisional_at: datetime) -> DataFrame:
     """The timed check-ins that the per-route runs publish, where each route sees only its own sheets.
 
-    They come from one pass over the scans, since the merge keeps the earliest time of every source.
+    ``previous_at`` is the time that the scans uploaded before ``provisional_at`` gave alone, if any. The merge keeps
+    the earliest time of every source, so one pass over the scans serves all routes and both points in time.
     """
+    early = F.col("created_at") < instant(provisional_at)
     by_priority = sorted(race.event.sheets, key=lambda sheet: sheet.priority, reverse=True)
     own_sheets = [F.when(F.col("corrected_route") == sheet.route, F.col(f"{sheet.source}_at")) for sheet in by_priority]
     return (
-        audited_checkins(race)
+        kept_checkins(race, also=[F.min(F.when(early, F.col("scanned_at"))).alias("previous_at")])
         .withColumn("scanned_at", F.coalesce(*own_sheets, f"{SCANNER}_at"))
         .where(F.col("corrected_route").isin(*race.event.routes))
         .dropna(subset=["bib_number", "scanned_at"])
-        .select(*SILVER_COLUMNS)
+        .select(*SILVER_COLUMNS, "previous_at")
     )

@@ -46,7 +46,11 @@ def wrong_route_note() -> Column:
 
 def scan_status() -> Column:
     """The status of a scan that has its runner's ``route`` and the columns that :func:`with_checkpoint` adds."""
-    return F.when(~F.col("at_checkpoint"), CHECKPOINT_NOT_FOUND).when(is_wrong_route(), WRONG_ROUTE).otherwise(CORRECT_ROUTE)
+    return (
+        F.when(~F.col("at_checkpoint"), CHECKPOINT_NOT_FOUND)
+        .when(is_wrong_route(), WRONG_ROUTE)
+        .otherwise(CORRECT_ROUTE)
+    )
 
 
 def with_checkpoint(scans: DataFrame, checkpoint_map: DataFrame) -> DataFrame:

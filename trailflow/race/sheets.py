@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailflow.config import Event
+from trailflow.config import Event, Sheet
 from trailflow.functions.clock import ClockReading, lenient_reading, strict_reading
 from trailflow.operators.joins import broadcast_if_small, skew_join, union_all
 from trailflow.race.dimensions import checkpoint_map, checkpoint_places
@@ -39,12 +39,13 @@ def _sheet_rows(race: Race) -> DataFrame:
     if not race.sheets:
         schema = f"{schema_of(SHEET_FIELDS)}, sheet string, time_source string, priority int"
         return small_frame(race.spark, [], schema)
-    return union_all(
-        race.table(sheet.table)
-        .select(*[F.col(field.column).cast(field.type) for field in SHEET_FIELDS])
-        .withColumns({"sheet": F.lit(sheet.name), "time_source": F.lit(sheet.source), "priority": F.lit(sheet.priority)})
-        for sheet in race.sheets
-    )
+    cells = [F.col(field.column).cast(field.type) for field in SHEET_FIELDS]
+
+    def labelled(sheet: Sheet) -> DataFrame:
+        labels = {"sheet": sheet.name, "time_source": sheet.source, "priority": sheet.priority}
+        return race.table(sheet.table).select(*cells, *[F.lit(value).alias(name) for name, value in labels.items()])
+
+    return union_all(map(labelled, race.sheets))
 
 
 def sheet_times(race: Race, rules: MergeRules = LENIENT) -> DataFrame:

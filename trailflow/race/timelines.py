@@ -1,91 +1,92 @@
-"""Nested timelines in local time, as the results site shows them."""
+"""Nested timelines in local time, as the results site shows them.
+
+A timeline is built from merged check-ins, so it has one entry per holder of the bib and checkpoint however often
+a tag was read. Lists don't shrink by being started early, so the narrow rows are shuffled and only then formatted.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailflow.functions.times import local_iso_text
-from trailflow.operators.joins import union_all
 
 ENTRIES_TYPE = "array<struct<checkpointId: string, checkpointAt: string>>"
-TIMELINE_KEY = ("route", "bib")
+TIMELINE_SCHEMA = f"route string, bib string, checkpoints {ENTRIES_TYPE}"
+# The bib leads, because Spark's sorts are fast only as far as the first key tells rows apart.
+TIMELINE_KEY = ("bib", "route")
 
-_ENTRY_ORDER = ("sequence_order", "scanned_at", "checkpoint_id")
+_ENTRY_ORDER = ("sequence_order", "scanned_at")
+# The fields of an entry and the columns they come from. The id is first, and so breaks ties in the order.
 _BIB_ENTRY = {"checkpointId": "checkpoint_id", "checkpointAt": "local_time"}
 _RUNNER_ENTRY = {"checkpointId": "checkpoint_id", "route": "corrected_route", "checkpointAt": "local_time"}
 
 
-def _sortable_entry(fields: Mapping[str, str]) -> Column:
-    """An entry led by what orders it. A row without a time gives null, which ``collect_list`` leaves out."""
-    return F.when(F.isnotnull("scanned_at"), F.struct(*dict.fromkeys([*_ENTRY_ORDER, *fields.values()])))
-
-
-def _in_order(entries: Column, fields: Mapping[str, str]) -> Column:
-    """Sorting inside each list needs no global sort, and doesn't depend on the order in which rows arrive."""
-    return F.transform(
-        F.sort_array(entries), lambda entry: F.struct(*[entry[column].alias(name) for name, column in fields.items()])
-    )
+def _ordered_entries(fields: Mapping[str, str]) -> Column:
+    """An aggregate: the entries of the rows that have a ``local_time``.
 
-
-def _nest(checkins: DataFrame, keys: Sequence[str], fields: Mapping[str, str], local_time: Column) -> DataFrame:
-    """Lists don't shrink by being started early, so the narrow rows are shuffled and only then formatted."""
-    return (
-        checkins.repartition(*keys)
-        .withColumn("local_time", local_time)
-        .groupBy(*keys)
-        .agg(_in_order(F.collect_list(_sortable_entry(fields)), fields).alias("checkpoints"))
-    )
+    Sorting inside each list needs no global sort, and doesn't depend on the order in which rows arrive.
+    """
+    entry = F.struct(*[F.col(column).alias(name) for name, column in fields.items()])
+    sortable = F.when(F.isnotnull("local_time"), F.struct(*_ENTRY_ORDER, entry.alias("entry")))
+    return F.sort_array(F.collect_list(sortable))["entry"].alias("checkpoints")
 
 
-def _by_route_and_bib(checkins: DataFrame) -> DataFrame:
-    timed = checkins.where(F.isnotnull("scanned_at"))
-    return timed.select(F.col("corrected_route").alias("route"), F.col("bib_number").alias("bib"), *_ENTRY_ORDER)
+def _by_timeline(checkins: DataFrame) -> DataFrame:
+    timed = checkins.where(F.isnotnull("scanned_at")).drop("route")
+    return timed.withColumnsRenamed({"corrected_route": "route", "bib_number": "bib"}).repartition(*TIMELINE_KEY)
 
 
-def bib_timelines(checkins: DataFrame, zone: str, *, z_suffix: bool = False) -> DataFrame:
-    """One timeline per ``route`` and ``bib`` that has a timed silver check-in; runners who share a bib merge.
+def bib_timelines(checkins: DataFrame, zone: str, *, z_suffix: bool = False, also: Sequence[Column] = ()) -> DataFrame:
+    """One timeline per ``bib`` and ``route`` that has a timed silver check-in; runners who share a bib merge.
 
     Entries follow the course, then time, then id, with nulls first, so start and finish scans lead the list.
+    ``also`` are further aggregates over a timeline's check-ins.
     """
-    local_time = local_iso_text("scanned_at", zone, z_suffix=z_suffix)
-    return _nest(_by_route_and_bib(checkins), TIMELINE_KEY, _BIB_ENTRY, local_time)
+    return (
+        _by_timeline(checkins)
+        .withColumn("local_time", local_iso_text("scanned_at", zone, z_suffix=z_suffix))
+        .groupBy(*TIMELINE_KEY)
+        .agg(_ordered_entries(_BIB_ENTRY), *also)
+    )
 
 
 def runner_timelines(checkins: DataFrame, zone: str) -> DataFrame:
-    """One timeline per runner over all routes, empty if they have no timed check-in."""
-    named = checkins.withColumnRenamed("bib_number", "bib")
-    return _nest(named, ("runner_id", "bib", "route"), _RUNNER_ENTRY, local_iso_text("scanned_at", zone))
+    """One timeline per runner over all routes. It is empty for a runner without a timed check-in or without a bib."""
+    return (
+        checkins.withColumn("local_time", F.when(F.isnotnull("bib_number"), local_iso_text("scanned_at", zone)))
+        .groupBy("runner_id", F.col("bib_number").alias("bib"), "route")
+        .agg(_ordered_entries(_RUNNER_ENTRY))
+    )
 
 
-def changed_timelines(before: DataFrame, after: DataFrame, zone: str) -> DataFrame:
-    """The bib timelines of the check-ins ``after`` that read differently from those of the check-ins ``before``.
+def changed_timelines(checkins: DataFrame, zone: str) -> DataFrame:
+    """The bib timelines that read differently with ``scanned_at`` than they did with ``previous_at``.
 
-    Entries are compared as published, to the second and as multisets, so a changed time counts once in
-    ``entries_added`` and once in ``entries_removed``. ``change_kind`` is ``new`` or ``changed``.
+    Entries are compared as published, to the second and as multisets. A changed time counts once in
+    ``entries_added`` and once in ``entries_removed``, unless another holder of the bib changes the opposite way.
+    ``change_kind`` is ``new`` or ``changed``.
     """
-    is_after = F.col("is_after")
-    both = union_all(
-        _by_route_and_bib(checkins).withColumn("is_after", F.lit(flag))
-        for checkins, flag in ((before, False), (after, True))
-    )
-    entries = (
-        both.repartition(*TIMELINE_KEY)
-        .withColumn("local_time", local_iso_text("scanned_at", zone))
-        .groupBy(*TIMELINE_KEY, *_BIB_ENTRY.values())
-        .agg(F.count_if(~is_after).alias("had"), F.collect_list(F.when(is_after, _sortable_entry(_BIB_ENTRY))).alias("has"))
-        .withColumn("gain", F.size("has") - F.col("had"))
-    )
+    moved = ~F.equal_null(F.unix_seconds("previous_at"), F.unix_seconds("scanned_at"))
+    present = F.struct("scanned_at", moved.cast("int").alias("gain"))
+    withdrawn = F.struct(F.when(moved, F.col("previous_at")).alias("scanned_at"), F.lit(-1).alias("gain"))
+    equal_entries = Window.partitionBy(*TIMELINE_KEY, "checkpoint_id", F.unix_seconds("scanned_at"))
+    withdrawn_first = equal_entries.orderBy("gain").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        entries.groupBy(*TIMELINE_KEY)
+        _by_timeline(checkins)
+        .select(*TIMELINE_KEY, "checkpoint_id", "sequence_order", F.inline(F.array(present, withdrawn)))
+        .where(F.isnotnull("scanned_at"))
+        .withColumn("added", F.sum("gain").over(withdrawn_first) > 0)
+        .withColumn("local_time", F.when(F.col("gain") >= 0, local_iso_text("scanned_at", zone)))
+        .groupBy(*TIMELINE_KEY)
         .agg(
-            F.when(F.sum("had") == 0, "new").otherwise("changed").alias("change_kind"),
-            F.sum(F.greatest("gain", F.lit(0))).alias("entries_added"),
-            F.sum(F.greatest(-F.col("gain"), F.lit(0))).alias("entries_removed"),
-            F.flatten(F.collect_list("has")).alias("checkpoints"),
+            F.when(F.min("gain") > 0, "new").otherwise("changed").alias("change_kind"),
+            F.count_if("added").alias("entries_added"),
+            (F.count_if("added") - F.sum("gain")).alias("entries_removed"),
+            _ordered_entries(_BIB_ENTRY),
         )
         .where(F.col("entries_added") + F.col("entries_removed") > 0)
-        .withColumn("checkpoints", _in_order(F.col("checkpoints"), _BIB_ENTRY))
+        .select("route", "bib", "change_kind", "entries_added", "entries_removed", "checkpoints")
     )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from trailflow.operators.upsert import UpsertTable
+from trailflow.operators.upsert import AppendTable, UpsertTable
 from trailflow.session import temporary_settings
 from trailflow.sources.schemas import table_schema
 from trailflow.sources.tables import Race
@@ -31,8 +33,29 @@ def read_inbox(spark: SparkSession, folder: str, table: str, max_batch_bytes: in
     return reader.schema(table_schema(table)).parquet(folder)
 
 
+def first_arrivals(stream: DataFrame, columns: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
+    """Each combination of ``columns`` once, in the batch that first brings it, whose time is ``arrived_at``.
+
+    ``dropDuplicates`` would send every copy of a row to one task. This is an aggregate, so copies are folded before
+    the shuffle; a row is new as long as its first and last batch are the same. ``also`` are further aggregates.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*columns)
+        .agg(*also, F.min("_batch_time").alias("arrived_at"), F.max("_batch_time").alias("_last_arrived_at"))
+        .where(F.col("arrived_at") == F.col("_last_arrived_at"))
+        .drop("_last_arrived_at")
+    )
+
+
 class LiveJob(ABC):
-    """A job that reads some tables of a race as streams, the others as they are, and keeps all it has in ``folder``."""
+    """A job that reads some tables of a race as streams, the others as they are, and keeps all it has in ``folder``.
+
+    Each micro-batch reaches the job's tables under its number, so one that Spark repeats after a failure counts once.
+    """
+
+    # Spark's state needs a batch to be computed exactly once. Unless ``_apply`` sees to that, the batch is cached.
+    _caches_batches = True
 
     def __init__(self, race: Race, folder: str) -> None:
         self.race = race
@@ -46,7 +69,12 @@ class LiveJob(ABC):
     def start(self, streams: Streams, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume after a stop. ``trigger`` is passed on to Spark, such as ``availableNow=True``."""
         spark = self.race.spark
-        writer = self._writer(streams).option("checkpointLocation", join_path(self.folder, "checkpoint"))
+        writer = (
+            self._prepare(streams)
+            .writeStream.outputMode("update")
+            .foreachBatch(self._take)
+            .option("checkpointLocation", join_path(self.folder, "checkpoint"))
+        )
         provider_is_chosen = spark.conf.get(_STATE_PROVIDER, None) is not None
         with temporary_settings(spark, {} if provider_is_chosen else _STATE_ON_DISK):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -58,28 +86,6 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored table, as of its last complete batch."""
 
-    @abstractmethod
-    def _writer(self, streams: Streams) -> DataStreamWriter:
-        """The streaming query, ready to start."""
-
-
-class UpsertingJob(LiveJob):
-    """A live job that upserts each micro-batch into its tables under the batch's number.
-
-    A batch that Spark repeats after a failure is skipped by the tables that already hold it, so it counts once.
-    """
-
-    def _table(self, name: str, schema: str, keys: Sequence[str], file_format: str = "parquet") -> UpsertTable:
-        return UpsertTable(self.race.spark, join_path(self.folder, name), schema, keys, file_format)
-
-    def _writer(self, streams: Streams) -> DataStreamWriter:
-        return self._prepare(streams).writeStream.outputMode("update").foreachBatch(self._take)
-
-    def _take(self, batch: DataFrame, batch_no: int) -> None:
-        """Caching runs the stateful part exactly once, however often the tables read the batch, or if none does."""
-        with cached(batch):
-            self._apply(batch, batch_no)
-
     @abstractmethod
     def _prepare(self, streams: Streams) -> DataFrame:
         """The part of the work that runs on the stream itself."""
@@ -87,3 +93,13 @@ class UpsertingJob(LiveJob):
     @abstractmethod
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         """Bring the job's tables up to date with one micro-batch of prepared rows."""
+
+    def _take(self, batch: DataFrame, batch_no: int) -> None:
+        with cached(batch) if self._caches_batches else nullcontext():
+            self._apply(batch, batch_no)
+
+    def _table(self, name: str, schema: str, keys: Sequence[str], **options) -> UpsertTable:
+        return UpsertTable(self.race.spark, join_path(self.folder, name), schema, keys, **options)
+
+    def _log(self, name: str, schema: str) -> AppendTable:
+        return AppendTable(self.race.spark, join_path(self.folder, name), schema)

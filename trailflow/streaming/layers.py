@@ -4,63 +4,58 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from trailflow.operators.joins import join_null_safe, union_all
-from trailflow.operators.upsert import UpsertTable
-from trailflow.race.merge import CHECKIN_KEY, audited_checkins, merged_times, of_known_runners
-from trailflow.race.timelines import ENTRIES_TYPE, TIMELINE_KEY, bib_timelines
+from trailflow.operators.joins import union_all
+from trailflow.race.merge import CHECKIN_KEY, kept_checkins, merged_times, of_known_runners
+from trailflow.race.timelines import TIMELINE_KEY, TIMELINE_SCHEMA, bib_timelines
 from trailflow.sources.json_documents import exports_of, json_records
 from trailflow.sources.tables import Race
-from trailflow.storage import cached, join_path
-from trailflow.streaming.job import LiveJob, Streams, UpsertingJob
+from trailflow.streaming.job import LiveJob, Streams, first_arrivals
 
 
 class LiveBronzeCheckins(LiveJob):
     """Appends the scans of uploaded JSON files to a Parquet table, each distinct record once."""
 
     _RECORD = ("checkin_id", "runner_id", "checkpoint_id", "scanned_at")
-    _SCHEMA = (
-        "checkin_id long, runner_id string, checkpoint_id string, scanned_text string, "
-        "source_file string, ingested_at timestamp"
-    )
+    _caches_batches = False
+
+    def __init__(self, race: Race, folder: str) -> None:
+        super().__init__(race, folder)
+        schema = (
+            "checkin_id long, runner_id string, checkpoint_id string, scanned_text string, "
+            "source_file string, ingested_at timestamp"
+        )
+        self.checkins = self._log("checkins", schema)
 
     @property
     def streamed_tables(self) -> Sequence[str]:
         return ("json_exports",)
 
     def result(self) -> DataFrame:
-        return self.race.spark.read.schema(self._SCHEMA).parquet(join_path(self.folder, "checkins"))
-
-    def _writer(self, streams: Streams) -> DataStreamWriter:
-        return (
-            json_records(exports_of(streams["json_exports"], "checkins"), "checkins", self._RECORD)
-            .select(*self._RECORD, "source_file")
-            .dropDuplicates(list(self._RECORD))
-            .withColumnRenamed("scanned_at", "scanned_text")
-            .withColumn("ingested_at", F.current_timestamp())
-            .writeStream.format("parquet")
-            .option("path", join_path(self.folder, "checkins"))
-        )
+        return self.checkins.read()
 
+    def _prepare(self, streams: Streams) -> DataFrame:
+        records = json_records(exports_of(streams["json_exports"], "checkins"), "checkins", self._RECORD)
+        unseen = first_arrivals(records, self._RECORD, also=[F.min("source_file").alias("source_file")])
+        return unseen.withColumnsRenamed({"scanned_at": "scanned_text", "arrived_at": "ingested_at"})
 
-def _upsert_if_better(offered: DataFrame, table: UpsertTable, demerit: Column, batch_no: int) -> None:
-    """Upsert the offered check-ins that the table lacks, or holds with a greater ``demerit``."""
-    with cached(offered.select(*table.columns)) as offered:
-        stored = table.read(matching=offered.select(*CHECKIN_KEY)).select(*CHECKIN_KEY, demerit.alias("to_beat"))
-        compared = join_null_safe(offered, stored, CHECKIN_KEY, "left")
-        table.upsert(compared.where(F.isnull("to_beat") | (demerit < F.col("to_beat"))), batch_no)
+    def _apply(self, batch: DataFrame, batch_no: int) -> None:
+        self.checkins.append(batch, batch_no)
 
 
-class LivePriorityMerge(UpsertingJob):
-    """Keeps the best time per runner and checkpoint as scans and sheet rows come in, by the rules of silver."""
+class LivePriorityMerge(LiveJob):
+    """Keeps the best time per runner and checkpoint as scans and sheet rows come in, by the rules of silver.
+
+    The table itself prefers the better of two rows, so a batch costs the same however much is stored already.
+    """
 
     def __init__(self, race: Race, folder: str) -> None:
         super().__init__(race, folder)
         schema = "runner_id string, checkpoint_id string, time_source string, scanned_at timestamp, priority int"
-        self.checkins = self._table("checkins", schema, CHECKIN_KEY)
+        best_first = (F.desc("priority"), F.asc_nulls_last("scanned_at"))
+        self.checkins = self._table("checkins", schema, CHECKIN_KEY, prefer=best_first)
 
     @property
     def streamed_tables(self) -> Sequence[str]:
@@ -75,27 +70,26 @@ class LivePriorityMerge(UpsertingJob):
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         arrived = self.race.with_tables(**{name: batch.where(F.col("table") == name) for name in self.streamed_tables})
-        demerit = F.struct((-F.col("priority")).alias("outranked"), F.isnull("scanned_at").alias("untimed"), "scanned_at")
-        best = of_known_runners(merged_times(arrived), arrived)
-        _upsert_if_better(best, self.checkins, demerit, batch_no)
+        self.checkins.upsert(of_known_runners(merged_times(arrived), arrived), batch_no)
 
 
-class LiveTimelines(UpsertingJob):
+class LiveTimelines(LiveJob):
     """Keeps the bib timelines of all routes current from scanner reads.
 
     Each batch publishes the timelines that it changed as JSON lines, in a new ``timelines/changes-*`` folder.
     """
 
-    _TIMELINE = ("corrected_route", "bib_number")
+    _TIMELINE = ("bib_number", "corrected_route")
+    _caches_batches = False
 
     def __init__(self, race: Race, folder: str) -> None:
         super().__init__(race, folder)
-        scan_schema = (
+        schema = (
             "runner_id string, checkpoint_id string, corrected_route string, bib_number string, "
-            "sequence_order long, scanned_at timestamp"
+            "sequence_order long, scanned_at timestamp, batch_no long"
         )
-        self.scans = self._table("scans", scan_schema, (*self._TIMELINE, *CHECKIN_KEY))
-        self.timelines = self._table("timelines", f"route string, bib string, checkpoints {ENTRIES_TYPE}", TIMELINE_KEY, "json")
+        self.scans = self._table("scans", schema, (*self._TIMELINE, *CHECKIN_KEY), prefer=("scanned_at", "batch_no"))
+        self.timelines = self._table("timelines", TIMELINE_SCHEMA, TIMELINE_KEY, file_format="json")
 
     def result(self) -> DataFrame:
         return self.timelines.read()
@@ -104,8 +98,10 @@ class LiveTimelines(UpsertingJob):
         return streams["checkins"].select(*CHECKIN_KEY, "scanned_at")
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = audited_checkins(self.race.with_tables(checkins=batch).with_sheets([]))
-        usable = arrived.dropna(subset=["priority", "scanned_at", *self._TIMELINE])
-        _upsert_if_better(usable, self.scans, F.col("scanned_at"), batch_no)
-        affected = self.scans.read(matching=self.scans.changes(batch_no).select(*self._TIMELINE))
-        self.timelines.upsert(bib_timelines(affected, self.race.event.zone), batch_no)
+        arrived = kept_checkins(self.race.with_tables(checkins=batch).with_sheets([]))
+        usable = arrived.dropna(subset=["scanned_at", *self._TIMELINE])
+        self.scans.upsert(usable.withColumn("batch_no", F.lit(batch_no).cast("long")), batch_no)
+
+        touched = self.scans.read(self.scans.changes(batch_no).select(*self._TIMELINE), clustered=True)
+        timelines = bib_timelines(touched, self.race.event.zone, also=[F.max("batch_no").alias("changed_in")])
+        self.timelines.upsert(timelines.where(F.col("changed_in") == batch_no), batch_no)

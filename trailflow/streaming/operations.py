@@ -9,30 +9,32 @@ from pyspark.sql import functions as F
 
 from trailflow.functions.times import millis, slot_start
 from trailflow.operators.intervals import event_spans, merge_spans
-from trailflow.operators.joins import broadcast_if_small
+from trailflow.operators.joins import broadcast_if_small, lookup_join
 from trailflow.race.dimensions import checkpoint_map, checkpoints, runner_roster
 from trailflow.race.merge import CHECKIN_KEY
 from trailflow.race.scans import is_wrong_route, parse_scans
 from trailflow.sources.tables import Race
-from trailflow.streaming.job import Streams, UpsertingJob
+from trailflow.streaming.job import LiveJob, Streams, first_arrivals
 
 
 def _first_deliveries(checkins: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of the scans with a valid time, leaving out every ``checkin_id`` that the stream has seen before."""
-    scans = parse_scans(checkins).select("checkin_id", "scanned_at", *columns)
-    return scans.dropDuplicates(["checkin_id"]).where(F.isnotnull("scanned_at"))
+    """Some columns of the scans with a valid time, leaving out the copies of those that the stream has seen."""
+    scans = first_arrivals(parse_scans(checkins), ("checkin_id", *columns), [F.min("scanned_at").alias("scanned_at")])
+    return scans.drop("arrived_at").where(F.isnotnull("scanned_at"))
 
 
-class WrongRouteAlerts(UpsertingJob):
+class WrongRouteAlerts(LiveJob):
     """Appends one alert per runner and checkpoint, in the batch that first shows them on another route."""
 
+    _caches_batches = False
+
     def __init__(self, race: Race, folder: str) -> None:
         super().__init__(race, folder)
         schema = (
             "runner_id string, checkpoint_id string, bib_number string, registered_route string, "
             "scanned_route string, checkpoint_name string, checkin_id long"
         )
-        self.alerts = self._table("alerts", schema, CHECKIN_KEY)
+        self.alerts = self._log("alerts", schema)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -46,14 +48,14 @@ class WrongRouteAlerts(UpsertingJob):
             batch.groupBy(*CHECKIN_KEY)
             .agg(F.min("checkin_id").alias("checkin_id"))
             .join(broadcast_if_small(checkpoint_map(race.stages, race.routes)), "checkpoint_id")
-            .join(runner_roster(race.runners, race.routes), "runner_id")
+            .transform(lookup_join, runner_roster(race.runners, race.routes), ["runner_id"])
             .where(is_wrong_route())
             .withColumnsRenamed({"route": "registered_route", "checkpoint_route": "scanned_route"})
         )
-        self.alerts.upsert(strays.join(self.alerts.read(), list(CHECKIN_KEY), "left_anti"), batch_no)
+        self.alerts.append(strays.join(self.alerts.read(before=batch_no), list(CHECKIN_KEY), "left_anti"), batch_no)
 
 
-class CheckpointLoad(UpsertingJob):
+class CheckpointLoad(LiveJob):
     """Counts the scans of each checkpoint in sliding windows of scan time, on time and late apart.
 
     A scan is late if it reached the server more than ``late_after`` after its time. It is counted all the same,
@@ -75,14 +77,10 @@ class CheckpointLoad(UpsertingJob):
             raise ValueError("the window length must be a multiple of its step")
         super().__init__(race, folder)
         self.length, self.step, self.late_after = length, step, late_after
-        self.windows = self._table(
-            "windows", "checkpoint_id string, window_start timestamp, on_time_scans long, late_scans long", self._WINDOW
-        )
-        self.late_scans = self._table(
-            "late_scans",
-            "checkin_id long, runner_id string, checkpoint_id string, scanned_at timestamp, created_at timestamp",
-            ["checkin_id"],
-        )
+        window_schema = "checkpoint_id string, window_start timestamp, on_time_scans long, late_scans long"
+        scan_schema = "checkin_id long, checkpoint_id string, scanned_at timestamp, created_at timestamp"
+        self.windows = self._table("windows", window_schema, self._WINDOW)
+        self.late_scans = self._log("late_scans", f"{scan_schema}, runner_id string")
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -93,7 +91,7 @@ class CheckpointLoad(UpsertingJob):
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         late = F.unix_micros("created_at") - F.unix_micros("scanned_at") > 1000 * millis(self.late_after)
-        self.late_scans.upsert(batch.where(late), batch_no)
+        self.late_scans.append(batch.where(late), batch_no)
 
         window = F.window("slot", f"{millis(self.length)} milliseconds", f"{millis(self.step)} milliseconds")
         added = (
@@ -109,7 +107,7 @@ class CheckpointLoad(UpsertingJob):
         self.windows.upsert(totals.where("touched"), batch_no)
 
 
-class DeviceSessions(UpsertingJob):
+class DeviceSessions(LiveJob):
     """Keeps each scanner's sessions of work, which end at a ``silence`` or a longer one.
 
     A batch is merged with the stored sessions of its devices, so late scans extend sessions or join them.

@@ -7,6 +7,7 @@ fixed width however often a tag is read, and each batch gets the whole run of ev
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,25 +17,31 @@ from trailflow.operators.joins import broadcast_if_small
 from trailflow.race.dimensions import course_stages
 from trailflow.race.passages import RUN_KEY, stage_scans
 from trailflow.sources.tables import Race
-from trailflow.streaming.job import Streams, UpsertingJob
+from trailflow.storage import materialize
+from trailflow.streaming.job import LiveJob, Streams
 
 # The states of a watched passage. Only the last two have ever been alerts.
 PENDING, CLEARED, OVERDUE, WITHDRAWN = "pending", "cleared", "overdue", "withdrawn"
 
 
-class _RunsJob(UpsertingJob):
+class _RunsJob(LiveJob):
     """A job whose batches are runs: ``times`` by course position, and when the server ``last_heard`` of the run."""
 
+    @cached_property
     def _course(self) -> DataFrame:
-        return broadcast_if_small(course_stages(self.race.stages).select("stage_id", "route_id", "position", "last_position"))
+        course = course_stages(self.race.stages).select("stage_id", "route_id", "position", "last_position")
+        return broadcast_if_small(materialize(course, "course"))
+
+    @cached_property
+    def _positions(self) -> range:
+        return range(1, (self._course.agg(F.max("position")).first()[0] or 1) + 1)
 
     def _prepare(self, streams: Streams) -> DataFrame:
-        longest_course = course_stages(self.race.stages).agg(F.max("position")).first()[0] or 1
-        earliest = [F.min(F.when(F.col("position") == index + 1, F.col("scanned_at"))) for index in range(longest_course)]
+        earliest = [F.min(F.when(F.col("position") == position, F.col("scanned_at"))) for position in self._positions]
         return (
             stage_scans(streams["checkins"])
             .where(F.isnotnull("runner_id"))
-            .join(self._course(), "stage_id")
+            .join(self._course, "stage_id")
             .groupBy(*RUN_KEY)
             .agg(F.array(*earliest).alias("times"), F.max("created_at").alias("last_heard"))
         )
@@ -47,7 +54,7 @@ class _RunsJob(UpsertingJob):
             runs.select("*", F.posexplode("times").alias("index", "passed_at"))
             .where(F.isnotnull("passed_at"))
             .withColumn("position", F.col("index") + 1)
-            .join(self._course(), ["route_id", "position"])
+            .join(self._course, ["route_id", "position"])
         )
 
 
@@ -61,17 +68,17 @@ class LiveLeaders(_RunsJob):
     def __init__(self, race: Race, folder: str, places: int = 10) -> None:
         super().__init__(race, folder)
         self.places = places
-        self.runs = self._table("runs", "runner_id string, route_id string, bib_number string, times array<timestamp>", RUN_KEY)
-        self.leaders = self._table(
-            "leaders", "stage_id string, leader_no int, runner_id string, bib_number string, elapsed_ms long", keys=[]
-        )
+        run_schema = "runner_id string, route_id string, bib_number string, times array<timestamp>"
+        leader_schema = "stage_id string, leader_no int, runner_id string, bib_number string, elapsed_ms long"
+        self.runs = self._table("runs", run_schema, RUN_KEY)
+        self.leaders = self._table("leaders", leader_schema, keys=[])
 
     def result(self) -> DataFrame:
         return self.leaders.read()
 
     def _contenders(self, runs: DataFrame) -> DataFrame:
-        elapsed = millis_between(F.col("times")[0], "passed_at").alias("elapsed_ms")
-        return self._passages(runs).select("stage_id", "runner_id", "bib_number", elapsed).where(F.col("elapsed_ms") > 0)
+        timed = self._passages(runs).withColumn("elapsed_ms", millis_between(F.col("times")[0], "passed_at"))
+        return timed.where(F.col("elapsed_ms") > 0).select("stage_id", "runner_id", "bib_number", "elapsed_ms")
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         self.runs.upsert(self._on_own_route(batch), batch_no)
@@ -82,7 +89,7 @@ class LiveLeaders(_RunsJob):
         pool = fresh.unionByName(previous.join(touched, "runner_id", "left_anti"))
         reopened = self._stages_with_setbacks(previous, touched)
         if reopened:
-            routes = self._course().where(F.col("stage_id").isin(reopened)).select("route_id")
+            routes = self._course.where(F.col("stage_id").isin(reopened)).select("route_id")
             everyone = self._contenders(self.runs.read(matching=routes)).where(F.col("stage_id").isin(reopened))
             pool = pool.where(~F.col("stage_id").isin(reopened)).unionByName(everyone)
 
@@ -93,7 +100,7 @@ class LiveLeaders(_RunsJob):
         """The stages at which a leader's net time has grown or gone."""
         now_ms = millis_between(F.col("times")[0], F.element_at("times", F.col("position")))
         still_as_fast = F.coalesce((now_ms > 0) & (now_ms <= F.col("elapsed_ms")), F.lit(False))
-        revisited = touched.join(broadcast_if_small(previous), "runner_id").join(self._course(), "stage_id")
+        revisited = touched.join(broadcast_if_small(previous), "runner_id").join(self._course, "stage_id")
         return [row.stage_id for row in revisited.where(~still_as_fast).select("stage_id").distinct().collect()]
 
 
@@ -112,12 +119,13 @@ class OverdueRunners(_RunsJob):
         self.patience_ms = millis(patience)
         schema = "runner_id string, stage_id string, passed_at timestamp, next_seen_at timestamp, status string"
         self.watch = self._table("watch", schema, self._PASSAGE)
+        self._reviewed_until_ms: int | None = None
 
     def result(self) -> DataFrame:
         return self.watch.read().where(F.col("status") == OVERDUE).drop("status")
 
     def close(self) -> None:
-        """Let every open deadline expire. The stream's batches take the even numbers, which leaves the odd ones free."""
+        """Let every open deadline expire. The stream's batches take the even numbers, and this an odd one."""
         waiting = self.watch.read().where(F.col("status") == PENDING)
         last_batch = self.watch.last_batch()
         if last_batch is not None:
@@ -129,27 +137,35 @@ class OverdueRunners(_RunsJob):
         fresh = (
             self._passages(self._on_own_route(batch))
             .where(F.col("position") < F.col("last_position"))
-            .select(*self._PASSAGE, F.struct("passed_at", next_seen.alias("next_seen_at")).alias("fresh"))
-        )
-        stored = self.watch.read().select(
-            *self._PASSAGE, F.struct("passed_at", "next_seen_at").alias("stored"), F.col("status").alias("was")
+            .select(*self._PASSAGE, "passed_at", next_seen.alias("next_seen_at"))
         )
         now_ms = batch.agg(F.max(F.unix_millis("last_heard"))).first()[0]
+        stored = {name: F.col(f"stored_{name}") for name in ("passed_at", "next_seen_at")}
         current = (
-            fresh.join(stored, list(self._PASSAGE), "full")
-            .withColumn("current", F.coalesce("fresh", "stored"))
-            .select("*", "current.*")
+            self.watch.paired_with(fresh, self._runners_to_review(batch, now_ms))
+            .withColumns({name: F.when(F.col("is_offered"), F.col(name)).otherwise(stored[name]) for name in stored})
             .withColumn("status", self._status(now_ms))
         )
-        is_news = (F.col("status") != F.coalesce("was", F.lit(CLEARED))) | (F.col("current") != F.col("stored"))
+        retimed = F.col("is_stored") & (F.array(*stored) != F.array(*stored.values()))
+        is_news = retimed | (F.col("status") != F.coalesce("stored_status", F.lit(CLEARED)))
         self.watch.upsert(current.where(is_news), 2 * batch_no)
+        self._reviewed_until_ms = now_ms
+
+    def _runners_to_review(self, batch: DataFrame, now_ms: int | None) -> DataFrame | None:
+        """The runners of the batch and those whose deadline has passed since the last; after a restart, everyone."""
+        if self._reviewed_until_ms is None:
+            return None
+        due = self.watch.history().where(self._deadline_ms().between(self._reviewed_until_ms, F.lit(now_ms)))
+        return batch.select("runner_id").union(due.where(F.col("status") == PENDING).select("runner_id"))
+
+    def _deadline_ms(self) -> Column:
+        return F.unix_millis("passed_at") + self.patience_ms
 
     def _status(self, now_ms: int | None) -> Column:
-        deadline_ms = F.unix_millis("passed_at") + self.patience_ms
         seen_ms = F.unix_millis("next_seen_at")
-        alerted = F.col("was").isin(OVERDUE, WITHDRAWN)
+        alerted = F.col("stored_status").isin(OVERDUE, WITHDRAWN)
         return (
-            F.when(seen_ms <= deadline_ms, F.when(alerted, WITHDRAWN).otherwise(CLEARED))
-            .when(alerted | seen_ms.isNotNull() | (deadline_ms < F.lit(now_ms)), OVERDUE)
+            F.when(seen_ms <= self._deadline_ms(), F.when(alerted, WITHDRAWN).otherwise(CLEARED))
+            .when(alerted | seen_ms.isNotNull() | (self._deadline_ms() < F.lit(now_ms)), OVERDUE)
             .otherwise(PENDING)
         )

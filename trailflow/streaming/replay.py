@@ -52,6 +52,7 @@ def _arrival(rows: DataFrame) -> Column:
 def _pack(rows: DataFrame, deliveries: int, folder: str) -> None:
     """Write the rows into one subfolder per delivery."""
     arrival = _arrival(rows)
-    ends = rows.agg(F.percentile_approx(arrival, [(part + 1) / deliveries for part in range(deliveries)], 100)).first()[0]
+    shares = [(part + 1) / deliveries for part in range(deliveries)]
+    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0]
     delivery = sum((F.when(arrival > end, 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
