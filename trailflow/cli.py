@@ -5,12 +5,11 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from trailflow.config import ALL_ROUTES, DEFAULT_EVENT
+from trailflow.config import ALL_ROUTES, DEFAULT_EVENT, Event, Sheet
 from trailflow.plans.bronze import LAYOUTS
 from trailflow.plans.lake import BRONZE, LAYERS, Lake, MissingLayerError
 from trailflow.plans.workflow import Workflow
@@ -22,6 +21,46 @@ WORKFLOW = "workflow"
 log = logging.getLogger(__name__)
 
 
+def add_event_options(parser: argparse.ArgumentParser) -> None:
+    """Add the options that :func:`chosen_event` reads."""
+    parser.add_argument("--day", type=date.fromisoformat, default=DEFAULT_EVENT.day, help="race day, as YYYY-MM-DD")
+    parser.add_argument("--zone", default=DEFAULT_EVENT.zone, help="time zone of the sheets and the timelines")
+    parser.add_argument(
+        "--sheet",
+        action="append",
+        type=_pair,
+        metavar="NAME=ROUTE",
+        help="a hand-kept sheet and its route; repeat it in rising priority (default: 10k=10KM, then 25k=25KM)",
+    )
+
+
+def chosen_event(options: argparse.Namespace) -> Event:
+    """The race that the options describe."""
+    sheets = tuple(Sheet(*sheet, priority) for priority, sheet in enumerate(options.sheet or (), start=1))
+    return Event(options.day, options.zone, sheets or DEFAULT_EVENT.sheets)
+
+
+def add_session_options(parser: argparse.ArgumentParser) -> None:
+    """Add the options that :func:`open_session` reads."""
+    add = parser.add_argument
+    add("--profile", choices=PROFILES, help="session profile (default: local if APP_ENV=local, else cluster)")
+    add("--conf", action="append", type=_pair, metavar="KEY=VALUE", help="a Spark setting; may be repeated")
+
+
+def open_session(options: argparse.Namespace) -> SparkSession:
+    """The session that the options describe. What the jobs report goes to standard error."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("trailflow").setLevel(logging.INFO)
+    return build_session(options.profile, settings=dict(options.conf or ()))
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} has no '='")
+    return name, value
+
+
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     """The options of a call, with step and route in lower case."""
     parser = argparse.ArgumentParser(prog="trailflow", description="Take race timing data from bronze to gold.")
@@ -31,14 +70,13 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     add("--base", required=True, help="folder or URI under which the layers are written")
     add("--source", help="folder or URI of the sources and tag_places (default: the base)")
     add("--layout", choices=LAYOUTS, default="files", help="raw files, tables of uploads, or parsed tables")
-    add("--day", type=date.fromisoformat, default=DEFAULT_EVENT.day, help="race day, as YYYY-MM-DD")
-    add("--zone", default=DEFAULT_EVENT.zone, help="time zone of the sheets and the timelines")
     add("--strict", action="store_true", help="silver: own-route sheet times only, no unreal times, keep all scans")
     add("--single-file", action="store_true", help="gold: write one file per route")
     add("--z-suffix", action="store_true", help="gold: end local times in Z instead of their true offset")
     add("--resume", action="store_true", help=f"{WORKFLOW}: skip the steps that are complete and up to date")
     add("--job-id", help="bronze: stamp every row with this id")
-    add("--profile", choices=PROFILES, help="session profile (default: local if APP_ENV=local, else cluster)")
+    add_event_options(parser)
+    add_session_options(parser)
     return parser.parse_args(argv)
 
 
@@ -48,7 +86,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
         Lake(spark, options.base),
         options.source or options.base,
         layout=LAYOUTS[options.layout],
-        event=replace(DEFAULT_EVENT, day=options.day, zone=options.zone),
+        event=chosen_event(options),
         rules=STRICT if options.strict else LENIENT,
         job_id=options.job_id,
         single_file=options.single_file,
@@ -70,7 +108,5 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
 def main(argv: Sequence[str] | None = None) -> int:
     """Open a session, carry out the call, close the session and return the exit code."""
     options = parse_arguments(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("trailflow").setLevel(logging.INFO)
-    with build_session(options.profile) as spark:
+    with open_session(options) as spark:
         return run(spark, options)

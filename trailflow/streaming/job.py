@@ -14,7 +14,7 @@ from trailflow.operators.upsert import AppendTable, UpsertTable
 from trailflow.session import temporary_settings
 from trailflow.sources.schemas import table_schema
 from trailflow.sources.tables import Race
-from trailflow.storage import cached, join_path
+from trailflow.storage import cached, join_path, make_folder
 
 Streams = Mapping[str, DataFrame]
 
@@ -66,6 +66,13 @@ class LiveJob(ABC):
         """The names of the tables that :meth:`start` wants as streams."""
         return ("checkins",)
 
+    def open_inbox(self, inbox: str) -> Streams:
+        """The job's streams, from the Parquet files that arrive under ``<inbox>/<table>``."""
+        spark = self.race.spark
+        for table in self.streamed_tables:
+            make_folder(spark, join_path(inbox, table))
+        return {table: read_inbox(spark, join_path(inbox, table), table) for table in self.streamed_tables}
+
     def start(self, streams: Streams, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume after a stop. ``trigger`` is passed on to Spark, such as ``availableNow=True``."""
         spark = self.race.spark

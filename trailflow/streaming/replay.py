@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailflow.session import shuffle_partitions, side_by_side, temporary_settings
-from trailflow.storage import exists, join_path, make_folder, move, new_folder, source_bytes
-from trailflow.streaming.job import LiveJob, read_inbox
+from trailflow.storage import exists, join_path, move, new_folder, source_bytes
+from trailflow.streaming.job import LiveJob
 
 _ARRIVAL_COLUMNS = ("created_at", "uploaded_at")
 _SOURCE_BYTES_PER_PARTITION = 16 << 20
@@ -25,9 +25,7 @@ def replay(job: LiveJob, deliveries: int = 3) -> DataFrame:
     folder = new_folder(spark, "replay")
     tables = {name: job.race.table(name) for name in job.streamed_tables}
     side_by_side(spark, lambda name: _pack(tables[name], deliveries, join_path(folder, "waiting", name)), tables)
-    for name in tables:
-        make_folder(spark, join_path(folder, "inbox", name))
-    streams = {name: read_inbox(spark, join_path(folder, "inbox", name), name) for name in tables}
+    streams = job.open_inbox(join_path(folder, "inbox"))
 
     # Every state partition costs files in every batch, and their number is fixed at the first start.
     needed = math.ceil(sum(map(source_bytes, tables.values())) / _SOURCE_BYTES_PER_PARTITION)
