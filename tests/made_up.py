@@ -94,7 +94,9 @@ def workbook(sheets: dict[str, list[list | None]], *, shared: bool = False, part
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     def links(targets: list[tuple[str, str]]) -> str:
-        items = (f'<Relationship Id="r{n}" Type="{office}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{n}" Type="{office}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         package = "http://schemas.openxmlformats.org/package/2006/relationships"
         return f'<Relationships xmlns="{package}">{"".join(items)}</Relationships>'
 
@@ -135,7 +137,8 @@ _BAD_TIMES = (
     "2025-12-06T17:00:00.000Z",
 )
 _BAD_CELLS = (None, "", "DNF", "7:30", "7.x", " 9.1 ", "7.123", "25.99", "-1.30", "830", "๗.๑๐", "8.", "9.-5", "23.6")
-_BAD_BODIES = (None, "", " ", "null", "7", "[1]", '[{"id": "x"}, null]', '[{"id": "x"}, {"id"', '{"id": "x"} tail', "[]")
+_HALF_GOOD_BODIES = ('[{"id": "x"}, null]', '[{"id": "x"}, {"id"', '{"id": "x"} tail')
+_BAD_BODIES = (None, "", " ", "null", "7", "[1]", *_HALF_GOOD_BODIES, "[]")
 
 
 def awkward_race(seed: int) -> dict[str, list[tuple]]:
@@ -201,7 +204,8 @@ def _awkward_scans(rng: random.Random, runners: list[tuple], stages: list[tuple]
         moment = GUN + timedelta(minutes=minute, milliseconds=rng.choice([0, 0, 0, 1, 999, 5000, 5001, 30000, 30001]))
         lag = timedelta(minutes=rng.choice([0, 0, -1, 10, 30, 200, 2000]), microseconds=rng.choice([0, 0, 1]))
         text = scan_text(moment) if rng.random() < (0.92 if stage else 0.4) else rng.choice(_BAD_TIMES)
-        row = (checkin_id, runner, stage, text, rng.choice([1, 1, 1, 1, 2, 2**40, None]), moment + lag, rng.choice([None, " "]))
+        device = rng.choice([1, 1, 1, 1, 2, 2**40, None])
+        row = (checkin_id, runner, stage, text, device, moment + lag, rng.choice([None, " "]))
         scans += [row] * rng.choice([1] * 9 + [3])
     return rng.sample(scans, len(scans))
 
@@ -220,11 +224,13 @@ def _awkward_sheet(rng: random.Random, sheet: str, tables: dict[str, list[tuple]
 
 def _awkward_uploads(rng: random.Random, tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
     amended = [(row[0], rng.choice([row[1], 7, None]), rng.choice([row[2], "a"])) for row in tables["runners"][::3]]
+    registrations = tables["runners"] + amended * 2 + [("late", 5, "a"), (None, 6), ("bare",)]
+    scans = tables["checkins"] + [("8", "tag"), (1.5,), (True,), ()]
     collections = {
         "routes": (("id", "name"), tables["routes"] + [(None, "10KM"), ("c", "10KM")]),
         "stages": (("id", "route", "type", "name", "sequenceOrder"), tables["stages"]),
-        "runners": (("id", "bibNumber", "route"), tables["runners"] + amended * 2 + [("late", 5, "a"), (None, 6), ("bare",)]),
-        "checkins": (("id", "runner", "checkpoint", "scannedAt"), tables["checkins"] + [("8", "tag"), (1.5,), (True,), ()]),
+        "runners": (("id", "bibNumber", "route"), registrations),
+        "checkins": (("id", "runner", "checkpoint", "scannedAt"), scans),
         "Checkins": (("id", "ID", "kit", "flags"), [(1, 2, {"size": "S"}, ["retry"])]),
     }
     bodies = []
@@ -235,10 +241,11 @@ def _awkward_uploads(rng: random.Random, tables: dict[str, list[tuple]]) -> dict
         bodies += [(table, body) for body in [*texts, texts[-1], *_BAD_BODIES, *_BAD_BODIES[-2:]]]
 
     def sheet(name: str, part: int) -> list[list]:
-        return [["Tag", "Remark", "BIB", "Time"], *([tag, "-", bib, time] for bib, time, tag in tables[name][part::2])]
+        rows = tables[f"excel_{name}"][part::2]
+        return [["Tag", "Remark", "BIB", "Time"], *([tag, "-", bib, time] for bib, time, tag in rows)]
 
-    books = [workbook({"25k": sheet("excel_25k", part), "10k": sheet("excel_10k", part)}, shared=not part) for part in (0, 1)]
-    books += [books[0], books[0][:-30], b"BIB,Time,Tag", b"", None, workbook({"10K": sheet("excel_10k", 0)})]
+    books = [workbook({name: sheet(name, part) for name in ("25k", "10k")}, shared=not part) for part in (0, 1)]
+    books += [books[0], books[0][:-30], b"BIB,Time,Tag", b"", None, workbook({"10K": sheet("10k", 0)})]
 
     def uploaded() -> datetime:
         return GUN + timedelta(hours=rng.randrange(4))
@@ -250,18 +257,19 @@ def _awkward_uploads(rng: random.Random, tables: dict[str, list[tuple]]) -> dict
 
 
 def _awkward_site(rng: random.Random) -> dict[str, list[tuple]]:
+    odd_ages = ["", " 31 ", "31.5", "+40", "-3", "n/a", '"22"', "๓๐", "9" * 25]
+    line_ends = [",Lake", ", LAKE ", ",Lake\xa0", ',"Ñu, Upper"', ",ÉTÉ", ",", ',""', ", ", "", ",Hill,surplus"]
+
     def user() -> str:
         name = rng.choice(["Someone", '"One, Some"', '"A ""B"", C"', "", "#1", "back\\"])
-        age = rng.choice([str(rng.randrange(125))] * 5 + ["", " 31 ", "31.5", "+40", "-3", "n/a", '"22"', "๓๐", "9" * 25])
-        city = rng.choice([",Lake", ", LAKE ", ",Lake\xa0", ',"Ñu, Upper"', ",ÉTÉ", ",", ',""', ", ", "", ",Hill,surplus"])
+        age = rng.choice([str(rng.randrange(125))] * 5 + odd_ages)
+        city = rng.choice(line_ends)
         return rng.choice([f"{name},{age}{city}"] * 12 + ["", "short"])
 
     lists = [end.join(["name,age,city", *(user() for _ in range(150))]) + end for end in ("\n", "\r\n")]
     edges = [datetime(2025, month, 1) + timedelta(microseconds=step) for month in (11, 12) for step in (-1, 0)]
-    log = [
-        (line, rng.choice([1, 1, 2, 3, None]), rng.choice(["login", "login", "LOGIN", None]), rng.choice([*edges, None]))
-        for line in range(200)
-    ]
+    users, events = [1, 1, 2, 3, None], ["login", "login", "LOGIN", None]
+    log = [(line, rng.choice(users), rng.choice(events), rng.choice([*edges, None])) for line in range(200)]
     return {
         "user_csv_files": [(f"users/{n}.csv", GUN, body) for n, body in enumerate([*lists, None, "", "name,age,city"])],
         "access_log": log + log[::4],

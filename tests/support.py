@@ -63,9 +63,10 @@ def _alike(left, right) -> bool:
 
 def assert_same_rows(actual, expected) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
+    sizes = f"got {len(actual)} rows, wanted {len(expected)}"
     for got, wanted in zip(actual, expected):
-        assert got == wanted or _alike(got, wanted), f"got {got}, wanted {wanted} ({len(actual)} and {len(expected)} rows)"
-    assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
+        assert got == wanted or _alike(got, wanted), f"got {got}, wanted {wanted}; {sizes}"
+    assert len(actual) == len(expected), sizes
 
 
 def physical_plan(frame: DataFrame) -> str:

@@ -10,7 +10,7 @@ import pytest
 from tests.made_up import arrow_table
 from tests.support import rows_of, run_sql, table_rows
 from trailflow.queries import audits, results
-from trailflow.queries.common_sql import CHECKPOINTS, PASSAGES, SCANS
+from trailflow.queries.results_sql import EXACT_PLACE_VISITORS_SQL, SORTED_LEG_TIMES_SQL
 
 
 @pytest.fixture(params=["race_dir", "awkward_dir", "empty_dir"])
@@ -19,19 +19,13 @@ def data_dir(request) -> str:
 
 
 def test_visitors_per_place_and_hour(spark, data_dir):
-    statement = f"""WITH {SCANS}, {CHECKPOINTS}
-        SELECT place_key, date_trunc('hour', scanned_at) AS hour_start, count(*), count(DISTINCT runner_id)
-        FROM scans JOIN points USING (checkpoint_id)
-        WHERE scanned_at IS NOT NULL AND runner_id IS NOT NULL AND place_key IS NOT NULL
-        GROUP BY CUBE (place_key, hour_start) HAVING count(*) > 0"""
-    exact = {row[:3]: row[3] for row in rows_of(run_sql(data_dir, statement))}
+    exact = {row[:3]: row[3] for row in rows_of(run_sql(data_dir, EXACT_PLACE_VISITORS_SQL))}
     estimated = {row[:3]: row[3] for row in rows_of(results.approx_place_visitors(spark, data_dir))}
     assert estimated == pytest.approx(exact, rel=0.03)
 
 
 def test_leg_percentiles_are_real_times_near_their_position(spark, data_dir):
-    statement = f"WITH {PASSAGES} SELECT from_stage_id, to_stage_id, count(*), list(leg_ms ORDER BY leg_ms) FROM legs GROUP BY ALL"
-    exact = {row[:3]: row[3] for row in rows_of(run_sql(data_dir, statement))}
+    exact = {row[:3]: row[3] for row in rows_of(run_sql(data_dir, SORTED_LEG_TIMES_SQL))}
     estimated = {row[:3]: row[3:] for row in rows_of(results.approx_leg_percentiles(spark, data_dir))}
     assert estimated.keys() == exact.keys()
     for leg, times in exact.items():

@@ -12,24 +12,13 @@ from tests.made_up import scan, small_course, write_tables
 from tests.support import assert_same_rows, rows_of, run_sql
 from trailflow.models.forecasts import forecast_dropouts, forecast_finish_times
 from trailflow.queries import learning
-from trailflow.queries.common_sql import PASSAGES
+from trailflow.queries.learning_sql import FORECAST_OUTCOMES_SQL, LEG_SHARES_SQL, SHADOWING_SQL
 from trailflow.sources.tables import Race
 
-STARTERS = f"""WITH {PASSAGES}
-    SELECT l.runner_id, l.route_id, nullif(greatest(epoch_ms(passed_at) - epoch_ms(entered_at), 0), 0) AS actual_ms,
-           passed_at IS NULL AS dropped_out
-    FROM legs l LEFT JOIN passages p ON p.runner_id = l.runner_id AND p.pos = last_pos WHERE l.pos = 1"""
-
-LEG_SHARES = f"""WITH {PASSAGES}
-    SELECT runner_id, list(share ORDER BY pos)
-    FROM (SELECT *, leg_ms / sum(leg_ms) OVER (PARTITION BY runner_id) AS share FROM legs)
-    JOIN routes USING (route_id) JOIN (SELECT DISTINCT route_id, last_pos FROM course) USING (route_id)
-    WHERE route_name = '25KM' AND leg_ms <= 3 * 3600000 GROUP BY runner_id, last_pos HAVING count(*) = last_pos - 1"""
-
 
 def test_finish_forecast_beats_the_median_of_the_route(spark, race_dir):
     forecast = forecast_finish_times(Race.from_folder(spark, race_dir))
-    starters = run_sql(race_dir, STARTERS)
+    starters = run_sql(race_dir, FORECAST_OUTCOMES_SQL)
     scores = forecast.scores.toArrow()
     assert_same_rows(scores.select(["runner_id", "actual_ms"]), starters.select(["runner_id", "actual_ms"]))
 
@@ -43,7 +32,8 @@ def test_finish_forecast_beats_the_median_of_the_route(spark, race_dir):
 def test_dropout_risk_ranks_well_and_is_calibrated(spark, race_dir):
     forecast = forecast_dropouts(Race.from_folder(spark, race_dir))
     scores = forecast.scores.toArrow()
-    assert_same_rows(scores.drop_columns("risk"), run_sql(race_dir, STARTERS).select(["runner_id", "dropped_out"]))
+    starters = run_sql(race_dir, FORECAST_OUTCOMES_SQL)
+    assert_same_rows(scores.drop_columns("risk"), starters.select(["runner_id", "dropped_out"]))
 
     rows = scores.to_pandas()
     wins = np.sign(np.subtract.outer(rows.risk[rows.dropped_out].to_numpy(), rows.risk[~rows.dropped_out].to_numpy()))
@@ -55,12 +45,13 @@ def test_dropout_risk_ranks_well_and_is_calibrated(spark, race_dir):
 @pytest.mark.parametrize("forecast", [forecast_finish_times, forecast_dropouts])
 def test_awkward_runners_get_a_score_that_their_own_outcome_does_not_move(spark, awkward_dir, forecast):
     race = Race.from_folder(spark, awkward_dir)
-    starters = rows_of(run_sql(awkward_dir, STARTERS))
+    starters = rows_of(run_sql(awkward_dir, FORECAST_OUTCOMES_SQL))
     finisher = next(runner for runner, _, actual_ms, _ in starters if actual_ms)
     their_finish = F.equal_null("runner_id", F.lit(finisher)) & F.col("checkpoint_id").endswith("finish")
 
     scores = {row[0]: row[2] for row in rows_of(forecast(race).scores)}
-    without = {row[0]: row[2] for row in rows_of(forecast(race.with_tables(checkins=race.checkins.where(~their_finish))).scores)}
+    unfinished = race.with_tables(checkins=race.checkins.where(~their_finish))
+    without = {row[0]: row[2] for row in rows_of(forecast(unfinished).scores)}
     assert scores.keys() == {row[0] for row in starters}
     assert all(0 < score < float("inf") for score in scores.values())
     assert without[finisher] == pytest.approx(scores[finisher], rel=1e-6) and without != pytest.approx(scores, rel=1e-6)
@@ -76,7 +67,7 @@ def test_a_race_that_nobody_has_finished_yet_still_gets_scores(spark, tmp_path,
 
 def test_pacing_styles_are_tight_clusters(spark, race_dir):
     rows = rows_of(learning.pacing_clusters(spark, race_dir))
-    assert_same_rows([row[:2] for row in rows], run_sql(race_dir, LEG_SHARES))
+    assert_same_rows([row[:2] for row in rows], run_sql(race_dir, LEG_SHARES_SQL))
 
     shares, cluster = np.array([row[1] for row in rows]), np.array([row[2] for row in rows])
     assert set(cluster) == {0, 1, 2, 3}
@@ -88,7 +79,7 @@ def test_pacing_styles_are_tight_clusters(spark, race_dir):
 
 def test_pacing_styles_of_two_routes_with_one_name(spark, awkward_dir):
     rows = rows_of(learning.pacing_clusters(spark, awkward_dir))
-    assert_same_rows([row[:2] for row in rows], run_sql(awkward_dir, LEG_SHARES))
+    assert_same_rows([row[:2] for row in rows], run_sql(awkward_dir, LEG_SHARES_SQL))
     assert len({len(row[1]) for row in rows}) == 2 and {row[2] for row in rows} <= {0, 1, 2, 3}
 
 
@@ -122,9 +113,9 @@ def test_planted_offenders_head_the_review_list_and_a_fast_runner_does_not(spark
 
 
 def test_every_sighted_runner_gets_a_suspicion_score(spark, awkward_dir):
-    sighted = f"""WITH {PASSAGES} SELECT DISTINCT runner_id
-        FROM scans JOIN runners USING (runner_id) JOIN stages ON stage_id = checkpoint_id WHERE scanned_at IS NOT NULL"""
     ranking = learning.suspicious_runner_scores(spark, awkward_dir).toPandas()
-    assert_same_rows([(runner,) for runner in ranking.runner_id], run_sql(awkward_dir, sighted))
+    shadowing = dict(rows_of(run_sql(awkward_dir, SHADOWING_SQL)))
+    assert sorted(ranking.runner_id) == sorted(shadowing) and any(shadowing.values())
+    assert dict(zip(ranking.runner_id, ranking.shadowing)) == pytest.approx(shadowing, abs=0.0051)
     expected_rank = ranking.groupby("route", dropna=False).score.rank(method="min", ascending=False)
     assert (ranking.score >= 0).all() and (ranking.review_rank == expected_rank).all()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import statistics
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
@@ -18,12 +19,12 @@ from tests.support import assert_same_rows, physical_plan, rows_of
 from trailflow.operators.components import connected_components
 from trailflow.operators.intervals import peak_overlap, sessionize
 from trailflow.operators.inversions import count_passes, weighted_passes
-from trailflow.operators.joins import broadcast_if_small, skew_join
+from trailflow.operators.joins import broadcast_if_small, lookup_join, skew_join
 from trailflow.operators.near_match import one_edit_apart
 from trailflow.operators.priority import merge_by_priority
 from trailflow.operators.proximity import Closeness, close_links, close_pairs
 from trailflow.operators.ranking import exact_median, number_rows, with_rank
-from trailflow.operators.upsert import UpsertTable
+from trailflow.operators.upsert import AppendTable, UpsertTable
 from trailflow.session import temporary_settings
 from trailflow.storage import small_frame
 
@@ -80,11 +81,20 @@ def test_only_small_dimensions_are_broadcast(spark):
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 
+@pytest.mark.parametrize(
+    ("row_count", "lookup_count", "join"),
+    [(10**9, 9, "BuildRight"), (9, 10**9, "BuildLeft"), (10**9, 10**9, "SortMergeJoin")],
+)
+def test_a_lookup_broadcasts_whichever_side_is_small(spark, row_count, lookup_count, join):
+    assert join in physical_plan(lookup_join(spark.range(row_count), spark.range(lookup_count), ["id"]))
+
+
 @pytest.fixture(scope="module")
 def measurements() -> list[tuple]:
     rng = random.Random(0)
     edges = [0, 0, 0, -1, 65535, 65536, -65536, -65537, 2**50, None]
-    rows = [(rng.choice(["hot", "hot", "b", None]), rng.choice([*edges, rng.randrange(-10**6, 10**6)])) for _ in range(400)]
+    keys = ["hot", "hot", "b", None]
+    rows = [(rng.choice(keys), rng.choice([*edges, rng.randrange(-(10**6), 10**6)])) for _ in range(400)]
     return rows + [("one", 5), ("apart", -70000), ("apart", 70001), ("nulls", None)]
 
 
@@ -101,7 +111,8 @@ def test_ranks_count_the_smaller_values_of_the_group(spark, measurements):
 def test_medians_are_exact(spark, measurements):
     groups = grouped(row for row in measurements if None not in row)
     expected = [(key, float(statistics.median(values)), len(values)) for key, values in groups.items()]
-    assert_same_rows(exact_median(small_frame(spark, measurements, "key string, value long"), ["key"], "value"), expected)
+    rows = small_frame(spark, measurements, "key string, value long")
+    assert_same_rows(exact_median(rows, ["key"], "value"), expected)
 
 
 def test_row_numbers_run_on_across_partitions(spark):
@@ -127,10 +138,11 @@ def test_the_highest_priority_wins_and_then_the_earliest_time(spark):
 
 def test_sessions_break_only_at_longer_gaps(spark):
     times = [-61, -31, -1, -1, 29, 60, 200, *range(1000, 2000, 30)]
-    events = small_frame(spark, [("k", at(ms)) for ms in times] + [("k", None), ("idle", None)], "key string, t timestamp")
+    events = [("k", at(ms)) for ms in times] + [("k", None), ("idle", None)]
+    sessions = [(-61, 29, 5), (60, 60, 1), (200, 200, 1), (1000, 1990, 34)]
     assert_same_rows(
-        sessionize(events, ["key"], "t", max_gap_ms=30),
-        [("k", at(-61), at(29), 5), ("k", at(60), at(60), 1), ("k", at(200), at(200), 1), ("k", at(1000), at(1990), 34)],
+        sessionize(small_frame(spark, events, "key string, t timestamp"), ["key"], "t", max_gap_ms=30),
+        [("k", at(first), at(last), count) for first, last, count in sessions],
     )
 
 
@@ -143,7 +155,8 @@ def test_peak_overlap_counts_starts_but_not_ends(spark):
     for key, group in grouped(spans).items():
         peak, earliest = max((sum(low <= start < high for low, high in group), -start) for start, _ in group)
         expected.append((key, len(group), peak, at(-earliest)))
-    intervals = small_frame(spark, [(key, *map(at, span)) for key, span in spans], "key string, a timestamp, b timestamp")
+    rows = [(key, *map(at, span)) for key, span in spans]
+    intervals = small_frame(spark, rows, "key string, a timestamp, b timestamp")
     assert_same_rows(peak_overlap(intervals, ["key"], "a", "b"), expected)
 
 
@@ -158,7 +171,10 @@ def test_passes_within_a_strip(points):
 @pytest.mark.parametrize("strip_rows", [10_000, 8])
 def test_passes_across_strips_with_a_mass_start(spark, strip_rows):
     rng = random.Random(0)
-    points = [(rng.choice("aaaab"), n, rng.choice([5, rng.randrange(40)]), rng.choice([9, rng.randrange(40)])) for n in range(1500)]
+    points = [
+        (rng.choice("aaaab"), n, rng.choice([5, rng.randrange(40)]), rng.choice([9, rng.randrange(40)]))
+        for n in range(1500)
+    ]
     expected = [
         (
             *point,
@@ -175,7 +191,8 @@ def test_passes_across_strips_with_a_mass_start(spark, strip_rows):
 def test_components_of_a_chain_a_star_and_scattered_links(spark, remainder_links):
     rng = random.Random(0)
     links = [(f"c{n:03}", f"c{n + 1:03}") for n in range(60)] + [("hub", f"s{n}") for n in range(100)]
-    links += [(f"r{rng.randrange(90)}", f"r{rng.randrange(90)}") for _ in range(50)] + [("", "x"), ("x", ""), ("y", "y")]
+    links += [(f"r{rng.randrange(90)}", f"r{rng.randrange(90)}") for _ in range(50)]
+    links += [("", "x"), ("x", ""), ("y", "y")]
     found = connected_components(small_frame(spark, links, "a string, b string"), remainder_links=remainder_links)
     assert_same_rows(found, components_of(links))
 
@@ -197,8 +214,9 @@ def test_texts_one_edit_apart(spark):
 @pytest.fixture(scope="module")
 def sightings() -> list[tuple]:
     rng = random.Random(0)
+    sensors = [1, 1, 1, 2, None]
     scattered = [
-        (f"m{member:03}", site, rng.choice([1, 1, 1, 2, None]), rng.choice([rng.randrange(-9, 9), rng.randrange(-40, 40)]))
+        (f"m{member:03}", site, rng.choice(sensors), rng.choice([rng.randrange(-9, 9), rng.randrange(-40, 40)]))
         for member in range(150)
         for site in "abcde"
         if rng.random() < 0.9
@@ -255,7 +273,8 @@ class TestUpsertTable:
         table = UpsertTable(spark, str(tmp_path), self.SCHEMA, ["key"])
         self.upsert(table, 0, ("a", 1))
         unmarked = small_frame(spark, [("a", 99), ("b", 99)], self.SCHEMA).write
-        unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/changes-0000000001")
+        unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        unmarked.parquet(f"{tmp_path}/changes-0000000001")
         assert_same_rows(table.read(), [("a", 1)])
         self.upsert(table, 1, ("a", 2))
         assert_same_rows(table.read(), [("a", 2)])
@@ -267,3 +286,46 @@ class TestUpsertTable:
         assert_same_rows(table.read(), [("same", 3), *((f"k{n}", n) for n in range(4))])
         folders = {path.split("/")[-2] for path in table.read().inputFiles()}
         assert folders == {"snapshot-0000000002", "changes-0000000003"}
+
+    def test_a_large_table_is_neither_rewritten_nor_shuffled_for_small_batches(self, spark, tmp_path):
+        table = UpsertTable(spark, str(tmp_path), self.SCHEMA, ["key"], snapshot_every=3)
+        expected = {f"k{number}": number for number in range(5000)} | {None: 0}
+        self.upsert(table, 0, *expected.items())
+        for batch_no in range(1, 7):
+            changes = dict.fromkeys([None, f"k{batch_no}", f"new{batch_no}"], -batch_no)
+            self.upsert(table, batch_no, *changes.items())
+            expected |= changes
+        assert_same_rows(table.read(), expected.items())
+        folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+        assert "changes-0000000000" in folders and len(folders) <= 3
+        assert re.search("BroadcastHashJoin .* LeftAnti", physical_plan(table.read()))
+
+    def test_a_preferred_row_outlasts_later_ones_and_snapshots(self, spark, tmp_path):
+        least_first = [F.asc_nulls_last("value")]
+        table = UpsertTable(spark, str(tmp_path), self.SCHEMA, ["key"], snapshot_every=2, prefer=least_first)
+        for batch_no, values in enumerate([(5, None, 1), (3, 7, 1), (4, None, 1), (None, 8, 1)]):
+            self.upsert(table, batch_no, *zip(["a", "b", None], values))
+        assert_same_rows(table.read(), [("a", 3), ("b", 7), (None, 1)])
+
+    def test_offered_rows_are_paired_with_the_latest_stored_ones(self, spark, tmp_path):
+        table = UpsertTable(spark, str(tmp_path), self.SCHEMA, ["key"])
+        self.upsert(table, 0, ("both", 1), ("stored", 1), (None, 1))
+        self.upsert(table, 1, ("both", 2), ("stored", 2), (None, None))
+        paired = table.paired_with(small_frame(spark, [("both", 3), ("offered", 3), (None, None)], self.SCHEMA))
+        assert_same_rows(
+            paired.select("key", "value", "stored_value", "is_offered", "is_stored"),
+            [
+                ("both", 3, 2, True, True),
+                ("stored", None, 2, False, True),
+                ("offered", 3, None, True, False),
+                (None, None, None, True, True),
+            ],
+        )
+
+
+def test_a_repeated_append_replaces_its_own_rows(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path / "log"), "value long")
+    assert table.read().count() == 0
+    for batch_no, value in [(0, 1), (1, 2), (1, 3)]:
+        table.append(small_frame(spark, [(value,)], "value long"), batch_no)
+    assert rows_of(table.read()) == [(1,), (3,)] and rows_of(table.read(before=1)) == [(1,)]

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import physical_plan
 from trailflow.queries import audits, ingestion, layers, people, results
-from trailflow.race.merge import silver_checkins
+from trailflow.race.merge import revised_checkins, silver_checkins
 from trailflow.sources.tables import Race
 
 
@@ -25,6 +25,14 @@ def silver(spark, data_dir):
     return silver_checkins(Race.from_folder(spark, data_dir))
 
 
+def silver_of_one_route(spark, data_dir):
+    return silver_checkins(Race.from_folder(spark, data_dir), route="10KM")
+
+
+def provisional_and_final(spark, data_dir):
+    return revised_checkins(Race.from_folder(spark, data_dir), layers.PROVISIONAL_AT)
+
+
 def operators_above(plan: str, table: str) -> list[list[str]]:
     """For each scan of a table, the lines of the operators that its rows go through, from the scan upwards."""
     lines = [(re.search(r"[A-Z]", line).start(), line) for line in plan.splitlines()]
@@ -43,6 +51,8 @@ def operators_above(plan: str, table: str) -> list[list[str]]:
     "job",
     [
         silver,
+        silver_of_one_route,
+        provisional_and_final,
         audits.correction_report,
         audits.merged_scans_audit,
         audits.source_reconciliation,
@@ -75,7 +85,8 @@ def test_scans_are_read_once_and_reduced_before_their_first_shuffle(large, small
 
 def test_the_month_of_logins_is_filtered_in_the_scan(large, small_dir):
     ((scan, *_),) = operators_above(physical_plan(people.logins_per_user_month(large, small_dir)), "access_log")
-    assert all(pushed in scan for pushed in ("EqualTo(event_name,login)", "GreaterThanOrEqual(logged_at", "LessThan(logged_at"))
+    for pushed in ("EqualTo(event_name,login)", "GreaterThanOrEqual(logged_at", "LessThan(logged_at"):
+        assert pushed in scan
 
 
 def test_podiums_are_cut_before_the_shuffle(large, small_dir):

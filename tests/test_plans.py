@@ -21,7 +21,7 @@ from tests.support import assert_same_rows, rows_of, run_sql
 from trailflow import cli
 from trailflow.plans.bronze import Source, ingest, parsed_tables
 from trailflow.plans.exports import CheckinsByRoute
-from trailflow.plans.incremental import IncrementalSilver
+from trailflow.plans.incremental import IncrementalSilver, StoredRoster
 from trailflow.plans.lake import Lake, MissingLayerError
 from trailflow.plans.silver import build_silver
 from trailflow.plans.workflow import Workflow
@@ -30,7 +30,7 @@ from trailflow.race.merge import silver_checkins
 from trailflow.session import temporary_settings
 from trailflow.sources.schemas import COLLECTIONS
 from trailflow.sources.tables import Race
-from trailflow.storage import materialize, shared_folder
+from trailflow.storage import materialize, shared_folder, small_frame
 
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -58,17 +58,16 @@ def test_the_command_line_takes_raw_files_to_published_timelines(tmp_path):
         records = [dict(zip((field.raw_name for field in fields), row)) for row in tables[table]]
         (tmp_path / f"{table}.json").write_text(json.dumps(records, indent=2), encoding="utf-8-sig")
     header = ["BIB", "Time", "Tag"]
-    (tmp_path / "times.xlsx").write_bytes(workbook({"10k": [header, [10, 8.5, "CP1"]], "25k": [header, [9, 9.05, "CP2"]]}))
-    (tmp_path / "tag_places.csv").write_text("\n".join(map(",".join, [("sheet", "tag", "place_key"), *tables["tag_places"]])))
+    sheets = {"10k": [header, [10, 8.5, "CP1"]], "25k": [header, [9, 9.05, "CP2"]]}
+    (tmp_path / "times.xlsx").write_bytes(workbook(sheets))
+    (tmp_path / "tag_places.csv").write_text("\n".join(["sheet,tag,place_key", *map(",".join, tables["tag_places"])]))
 
     # The package is put on the path of the calling process only, so tasks must get their helpers from it.
-    package_parent = str(Path(trailflow.__file__).parents[1])
-    launch = f"import runpy, sys; sys.path.insert(0, {package_parent!r}); runpy.run_module('trailflow', run_name='__main__')"
-    arguments = ["WORKFLOW", "10km,25KM", "--base", tmp_path.as_uri(), "--single-file"]
+    root = str(Path(trailflow.__file__).parents[1])
+    launch = f"import runpy, sys; sys.path.insert(0, {root!r}); runpy.run_module('trailflow', {{}}, '__main__')"
+    command = [sys.executable, "-c", launch, "WORKFLOW", "10km,25KM", "--base", tmp_path.as_uri(), "--single-file"]
     environment = {**os.environ, "APP_ENV": "local", "TZ": "America/New_York", "PYTHONPATH": ""}
-    done = subprocess.run(
-        [sys.executable, "-c", launch, *arguments], env=environment, cwd=tmp_path, capture_output=True, text=True, timeout=300
-    )
+    done = subprocess.run(command, env=environment, cwd=tmp_path, capture_output=True, text=True, timeout=300)
     assert done.returncode == 0, done.stderr
     assert "gold 10km: 2 timelines" in done.stderr
 
@@ -86,7 +85,8 @@ def test_the_command_line_takes_raw_files_to_published_timelines(tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("call", "cause"), [("silver 10km", "missing"), ("gold all", "missing"), ("publish 10km", "unknown step"), ("bronze ..", "folder")]
+    ("call", "cause"),
+    [("silver 10km", "missing"), ("gold all", "missing"), ("publish 10km", "unknown step"), ("bronze ..", "folder")],
 )
 def test_a_refused_call_reports_why_and_writes_nothing(spark, course_dir, tmp_path, caplog, call, cause):
     base = tmp_path / "lake"
@@ -98,7 +98,11 @@ def test_a_refused_call_reports_why_and_writes_nothing(spark, course_dir, tmp_pa
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
-    [(("avro", "runners"), "unknown format"), (("EXCEL", "excel_10k"), "sheet name"), (("json", "prizes"), "no schema")],
+    [
+        (("avro", "runners"), "unknown format"),
+        (("EXCEL", "excel_10k"), "sheet name"),
+        (("json", "prizes"), "no schema"),
+    ],
 )
 def test_a_faulty_source_is_refused(arguments, complaint):
     with pytest.raises(ValueError, match=complaint):
@@ -193,6 +197,19 @@ def test_applying_the_runner_files_again_changes_nothing(spark, awkward_dir, tmp
     assert rows_of(ingestion.roster_upsert(spark, awkward_dir, str(tmp_path))) == once
 
 
+def test_a_runner_who_is_amended_back_counts_as_unchanged(spark, course_dir, tmp_path):
+    roster = StoredRoster(spark, str(tmp_path / "roster"))
+    roster.start(Race.from_folder(spark, course_dir).runners)
+
+    def changed_after(**bibs: int) -> dict[str, str]:
+        body = json.dumps([{"id": runner, "bibNumber": bib, "route": "short"} for runner, bib in bibs.items()])
+        roster.apply(small_frame(spark, [("a", GUN, body)], "file_path string, uploaded_at timestamp, body string"))
+        return {runner: kind for runner, *_, kind in rows_of(roster.read()) if kind != "unchanged"}
+
+    assert changed_after(ann=77, cy=11, late=5) == {"ann": "updated", "late": "inserted"}
+    assert changed_after(ann=10, late=6) == {"late": "inserted"}
+
+
 def test_a_batch_of_scans_writes_only_what_it_changes(spark, course_dir, tmp_path):
     race = Race.from_folder(spark, course_dir)
     silver = IncrementalSilver(spark, str(tmp_path / "silver"))

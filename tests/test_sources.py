@@ -28,6 +28,7 @@ from trailflow.sources.xlsx import number_text, read_rows
 from trailflow.storage import small_frame
 
 HEADINGS = ("BIB", "Time", "Tag")
+CELL = re.compile(r'<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(.*?)</c>', re.S)
 
 
 @pytest.fixture(params=["race_dir", "awkward_dir"])
@@ -36,7 +37,8 @@ def data_dir(request) -> str:
 
 
 def bodies(spark, *texts):
-    return small_frame(spark, [(text, GUN, text) for text in texts], "file_path string, uploaded_at timestamp, body string")
+    files = [(text, GUN, text) for text in texts]
+    return small_frame(spark, files, "file_path string, uploaded_at timestamp, body string")
 
 
 def records_in(body: str | None) -> list[dict] | None:
@@ -59,9 +61,12 @@ def rows_by_pattern(content: bytes | None) -> list[tuple] | None:
     rows = []
     for sheet, link in re.findall(r'<sheet name="(10k|25k)"[^>]*r:id="(\w+)"', part["workbook.xml"]):
         cells = {}
-        for column, row, kind, xml in re.findall(r'<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(.*?)</c>', part[target[link]], re.S):
+        for column, row, kind, xml in CELL.findall(part[target[link]]):
             text = re.sub(r"<[^>]*>", "", xml)
-            text = shared[int(text)] if kind == "s" else text if kind else np.format_float_positional(float(text), trim="-")
+            if kind == "s":
+                text = shared[int(text)]
+            elif not kind:
+                text = np.format_float_positional(float(text), trim="-")
             cells[int(row), column] = html.unescape(text) or None
         column_of = {text: column for (row, column), text in cells.items() if row == 1}
         for row in {row for row, _ in cells} - {1}:
@@ -89,7 +94,8 @@ def test_only_one_object_or_one_array_of_objects_is_readable(spark):
 def test_a_value_of_the_wrong_type_costs_only_itself(spark):
     values = ["7", '"7"', "7.0", "1e3", "true", "null", '{"a": 1}', "[7]", "9" * 20, '{"a": 1, "a": 2}']
     body = "[" + ",".join(f'{{"age": {value}, "id": "r", "bibNumber": 120, "Route": "x"}}' for value in values) + "]"
-    records = json_records(bodies(spark, body), "runners").select("record_no", "age", "runner_id", "bib_number", "route_id")
+    columns = ("record_no", "age", "runner_id", "bib_number", "route_id")
+    records = json_records(bodies(spark, body), "runners").select(*columns)
     assert_same_rows(records, [(n, 7 if n == 1 else None, "r", "120", None) for n in range(1, len(values) + 1)])
 
 
@@ -137,8 +143,9 @@ def test_number_text_is_plain_and_identifies_the_number(value):
 
 
 def test_columns_are_found_by_heading_and_rows_keep_their_numbers():
-    sheet = [["Tag", "time", "BIB", "BIB"], None, ["CP1", "ignored", 8.45, "ignored"], [None, "only here"], [None, None, 120]]
-    found = read_rows(workbook({"10k": sheet, "25k": [None, list(HEADINGS), ["no header in row 1"]]}), ["10k", "25k"], HEADINGS)
+    rows = [None, ["CP1", "ignored", 8.45, "ignored"], [None, "only here"], [None, None, 120]]
+    sheets = {"10k": [["Tag", "time", "BIB", "BIB"], *rows], "25k": [None, list(HEADINGS), ["no header in row 1"]]}
+    found = read_rows(workbook(sheets), ["10k", "25k"], HEADINGS)
     assert found == [("10k", 3, ["8.45", None, "CP1"]), ("10k", 5, ["120", None, None])]
 
 
@@ -218,7 +225,8 @@ def test_files_give_the_timelines_of_their_parsed_tables(spark, data_dir, tmp_pa
     def last_by_id(rows: list[tuple]) -> list[tuple]:
         return list({row[0]: row for row in rows if row[0] is not None}.values())
 
-    sheet_rows = [row for file in table_rows(data_dir, "workbooks") for row in rows_by_pattern(file["file_bytes"]) or []]
+    books = table_rows(data_dir, "workbooks")
+    sheet_rows = [row for file in books for row in rows_by_pattern(file["file_bytes"]) or []]
     runners = last_by_id(parsed("runners", "id", "bibNumber", "route"))
     tables = write_tables(
         tmp_path,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,14 +13,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests.made_up import GUN, arrow_table, scan, small_course, write_tables
 from tests.support import assert_same_rows, rows_of, run_sql, table_rows
-from trailflow.operators.upsert import UpsertTable
+from trailflow.operators.upsert import AppendTable, UpsertTable
 from trailflow.queries import live, live_sql
-from trailflow.queries.common_sql import CHECKPOINTS, NAMED_CHECKPOINTS, ROSTER
 from trailflow.queries.ingestion_sql import JSON_CHECKINS_SQL
 from trailflow.session import temporary_settings
 from trailflow.sources.tables import Race
 from trailflow.streaming.job import LiveJob, read_inbox
-from trailflow.streaming.layers import LivePriorityMerge, LiveTimelines
+from trailflow.streaming.layers import LiveBronzeCheckins, LivePriorityMerge, LiveTimelines
 from trailflow.streaming.operations import CheckpointLoad, DeviceSessions, WrongRouteAlerts
 from trailflow.streaming.progress import LiveLeaders, OverdueRunners
 
@@ -92,10 +92,7 @@ def test_every_distinct_record_is_landed_once_from_a_file_that_holds_it(spark, a
 
 
 def test_every_stray_runner_gets_one_alert_from_one_of_their_scans(spark, awkward_dir):
-    strays = f"""WITH {ROSTER}, {CHECKPOINTS}, {NAMED_CHECKPOINTS}
-        SELECT runner_id, checkpoint_id, bib_number, route, checkpoint_route, checkpoint_name, checkin_id
-        FROM checkins JOIN roster USING (runner_id) JOIN named_points USING (checkpoint_id) WHERE route <> checkpoint_route"""
-    possible = set(rows_of(run_sql(awkward_dir, strays)))
+    possible = set(rows_of(run_sql(awkward_dir, live_sql.WRONG_ROUTE_SCANS_SQL)))
     alerts = rows_of(live.stream_wrong_route_alerts(spark, awkward_dir))
     assert_same_rows([row[:2] for row in alerts], {row[:2] for row in possible})
     assert set(alerts) <= possible
@@ -163,3 +160,50 @@ def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_scans(race, tmp_pa
     deliver(job, scan(4, "ann", "s2", 60, lag=500))
     assert statuses() == {("ann", "s0"): "withdrawn", ("cy", "s0"): "cleared", ("cy", "s1"): "overdue"}
     assert rows_of(job.result()) == [("cy", "s1", minutes(120), None)]
+
+
+def test_a_job_that_keeps_running_raises_alerts_for_runners_who_are_in_no_batch(race, tmp_path):
+    job = OverdueRunners(race, str(tmp_path))
+    query = job.start(job.open_inbox(str(tmp_path / "inbox")))
+
+    def overdue_after(*scans: tuple) -> list[tuple]:
+        pq.write_table(arrow_table("checkins", scans), tmp_path / "upload")
+        (tmp_path / "upload").rename(tmp_path / f"inbox/checkins/{scans[0][0]}.parquet")
+        query.processAllAvailable()
+        return rows_of(job.result().select("runner_id"))
+
+    try:
+        assert overdue_after(scan(1, "ann", "s0", 0), scan(2, "cy", "s0", 30)) == []
+        assert overdue_after(scan(3, "bo", "l0", 120)) == []
+        assert overdue_after(scan(4, "bo", "l1", 121)) == [("ann",)]
+        assert overdue_after(scan(5, "ann", "s2", 100, lag=60)) == [("cy",)]
+    finally:
+        query.stop()
+
+
+def test_a_crash_after_an_append_lands_no_record_twice(race, tmp_path, monkeypatch):
+    job = LiveBronzeCheckins(race, str(tmp_path))
+    deliver(job, json_exports=[("a.json", "checkins", GUN, '[{"id": 1}, {"id": 1}, {}]')])
+    append = AppendTable.append
+
+    def append_and_crash(*arguments):
+        append(*arguments)
+        raise OSError("a crash that is made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        patch.setattr(AppendTable, "append", append_and_crash)
+        deliver(job, json_exports=[("b.json", "checkins", GUN, '[{"id": 1}, {"id": 2}, {}]')])
+    deliver(job, json_exports=[("c.json", "checkins", GUN, '{"id": 2}')])
+    landed = race.spark.read.parquet(str(tmp_path / "checkins"))
+    assert_same_rows(landed.select("checkin_id", "source_file"), [(None, "a.json"), (1, "a.json"), (2, "b.json")])
+
+
+def test_a_table_of_many_files_is_replayed_from_where_it_lies(spark, awkward_dir, tmp_path):
+    tables = shutil.copytree(awkward_dir, tmp_path / "tables", ignore=shutil.ignore_patterns("checkins.*"))
+    scans = pq.read_table(Path(awkward_dir, "checkins.parquet"))
+    pq.write_to_dataset(scans, tables / "checkins.parquet", max_rows_per_file=150, row_group_size=150)
+
+    overdue = live.stream_overdue_runners(spark, str(tables), str(tmp_path / "live"))
+    assert_same_rows(overdue, run_sql(awkward_dir, live_sql.OVERDUE_PASSAGES_SQL))
+    batches = list((tmp_path / "live/checkpoint/sources/0").glob("[0-9]"))
+    assert len(batches) == 3 and all(str(tables) in batch.read_text() for batch in batches)

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailflow.analytics.companions import TOGETHER, first_sightings
+from trailflow.operators.components import connected_components
 from trailflow.operators.joins import broadcast_if_small, lookup_join, skew_join
-from trailflow.operators.proximity import close_pairs
+from trailflow.operators.proximity import close_links
 from trailflow.operators.ranking import with_rank
 from trailflow.race.dimensions import checkpoint_map, course_stages, with_route_name
 from trailflow.race.scans import is_wrong_route, with_checkpoint
@@ -33,7 +34,8 @@ def suspicion_scores(race: Race) -> DataFrame:
     ``missed_stages``: stages of their course before the furthest one reached at which they weren't read.
     ``backward_times``: passages that are not later than the one before.
     ``wrong_route_scans``: checkpoints of other routes at which they were read.
-    ``shadowing``: from 0 to 1, how constantly and how tightly one other bib was read along with theirs.
+    ``shadowing``: one over the number of others in their pack of companions, and 0 without any. It is highest for
+    two bibs that keep to themselves, as when one person carries both.
     """
     signs = materialize(_signs(race), "signs")
     surprises = {sign: F.col(f"{sign}_surprise") for sign in SIGNS}
@@ -55,9 +57,13 @@ def _signs(race: Race) -> DataFrame:
     """One row per sighted runner with all signs. ``peers`` is their route, wrapped so that no route is one too."""
     sightings = first_sightings(race)
     runs = _with_fast_leg(materialize(_runs(race, sightings), "runs"))
+    packs = connected_components(close_links(sightings, TOGETHER)).withColumnRenamed("node", "runner_id")
     signs = [F.greatest(sign, F.lit(0)).alias(sign) for sign in SIGNS]
-    accompanied = runs.join(_shadowing(sightings), "runner_id", "left")
-    return accompanied.select("runner_id", "bib_number", F.struct("route").alias("peers"), *signs)
+    return (
+        runs.join(packs, "runner_id", "left")
+        .withColumn("shadowing", F.round(1 / (F.col("size") - 1), 2))
+        .select("runner_id", "bib_number", F.struct("route").alias("peers"), *signs)
+    )
 
 
 def _runs(race: Race, sightings: DataFrame) -> DataFrame:
@@ -120,17 +126,6 @@ def _with_leg_statistic(runs: DataFrame, by_leg: str, statistic: Column, name: s
     return skew_join(runs, materialize(per_route, "leg-statistics"), ["route_id"], "left")
 
 
-def _shadowing(sightings: DataFrame) -> DataFrame:
-    constancy = F.col("sites_together") / F.col("sites_shared")
-    tightness = 1 - F.col("max_gap_ms") / (TOGETHER.within_ms + 1)
-    return (
-        close_pairs(sightings, TOGETHER)
-        .withColumn("runner_id", F.explode(F.array("a", "b")))
-        .groupBy("runner_id")
-        .agg(F.round(F.max(constancy * tightness), 2).alias("shadowing"))
-    )
-
-
 def _with_surprises(signs: DataFrame) -> DataFrame:
     """Add ``<sign>_surprise``: minus the logarithm of the share of the route's runs that have at least that value."""
     distribution = Window.partitionBy("peers", "sign")

@@ -153,9 +153,10 @@ class UpsertTable:
         return join_null_safe(rows, broadcast_if_small(matching.distinct()), matching.columns, "left_semi")
 
     def _current(self, versions: DataFrame) -> DataFrame:
+        """A filter on a rank would make Spark sort before the shuffle too, in vain, as a file holds one version."""
         best_first = Window.partitionBy(*self.keys).orderBy(*self.prefer, F.desc("_version"))
-        ranked = versions.withColumn("_rank", F.rank().over(best_first))
-        return ranked.where(F.col("_rank") == 1).drop("_rank", "_version")
+        compared = versions.withColumn("_best", F.first("_version").over(best_first))
+        return compared.where(F.col("_version") == F.col("_best")).drop("_best", "_version")
 
     def _snapshot(self, parts: Sequence[_Part]) -> None:
         """An older part is taken in only once the newer ones reach half its size, so a row is rarely rewritten."""

@@ -1,4 +1,4 @@
-"""The live jobs, each fed the stored race in several deliveries, with a stop and a resume between them."""
+"""The live jobs, each fed the stored race in several batches by :func:`trailflow.streaming.replay.replay`."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from trailflow.streaming.replay import replay
 
 
 def _replayed(job: type[LiveJob], spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    return replay(job(Race.from_folder(spark, data_dir), output or new_folder(spark, "live")))
+    return replay(job(Race.from_folder(spark, data_dir), output or new_folder(spark, "live")), data_dir)
 
 
 def stream_bronze_checkins(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The final tables of the jobs in :mod:`trailflow.queries.live`, in SQL, where arrival order leaves nothing open."""
+"""The final tables of the jobs in :mod:`trailflow.queries.live`, in SQL; for alerts, all that could be raised."""
 
 from trailflow.queries.common_sql import (
     CANDIDATES,
@@ -37,3 +37,8 @@ OVERDUE_PASSAGES_SQL = f"""WITH {PASSAGES}
 SELECT p.runner_id, p.stage_id, p.passed_at, min(n.passed_at) AS next_seen_at
 FROM passages p LEFT JOIN passages n ON n.runner_id = p.runner_id AND n.pos > p.pos AND n.passed_at > p.passed_at
 WHERE p.pos < p.last_pos GROUP BY ALL HAVING next_seen_at IS NULL OR next_seen_at > p.passed_at + INTERVAL 2 HOUR"""
+
+WRONG_ROUTE_SCANS_SQL = f"""WITH {SILVER_INPUTS}
+SELECT runner_id, checkpoint_id, bib_number, route AS registered_route, checkpoint_route AS scanned_route,
+       checkpoint_name, checkin_id
+FROM checkins JOIN roster USING (runner_id) JOIN named_points USING (checkpoint_id) WHERE route <> checkpoint_route"""

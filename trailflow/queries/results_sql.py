@@ -1,4 +1,4 @@
-"""What the exact jobs in :mod:`trailflow.queries.results` compute, in SQL."""
+"""What the jobs in :mod:`trailflow.queries.results` compute or estimate, in SQL."""
 
 from trailflow.queries.common_sql import AGE_GROUP, CHECKPOINTS, PASSAGES, SCANS, SILVER_INPUTS, silver
 
@@ -138,3 +138,14 @@ RUNNING_GROUPS_SQL = f"""WITH RECURSIVE {_COMPANIONS},
 links AS (SELECT unnest([runner_a, runner_b]) AS a, unnest([runner_b, runner_a]) AS b FROM companions),
 reach(runner_id, other) AS (SELECT a, a FROM links UNION SELECT runner_id, b FROM reach JOIN links ON a = other)
 SELECT runner_id, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY 1"""
+
+EXACT_PLACE_VISITORS_SQL = f"""WITH {SCANS}, {CHECKPOINTS}
+SELECT place_key, date_trunc('hour', scanned_at) AS hour_start, count(*) AS scan_rows,
+       count(DISTINCT runner_id) AS runners
+FROM scans JOIN points USING (checkpoint_id)
+WHERE scanned_at IS NOT NULL AND runner_id IS NOT NULL AND place_key IS NOT NULL
+GROUP BY CUBE (place_key, hour_start) HAVING count(*) > 0"""
+
+SORTED_LEG_TIMES_SQL = f"""WITH {PASSAGES}
+SELECT from_stage_id, to_stage_id, count(*) AS runner_count, list(leg_ms ORDER BY leg_ms) AS times
+FROM legs GROUP BY ALL"""

@@ -24,6 +24,7 @@ _COMMON_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -50,6 +51,8 @@ def build_session(
         chosen |= {
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.files.openCostInBytes": "1MB",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.enabled": "false",
         }
     spark = SparkSession.builder.appName("trailflow").config(map=chosen | dict(settings or {})).getOrCreate()

@@ -40,6 +40,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The number of files and folders that match a glob."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, location = _locate(spark, folder)

@@ -18,6 +18,8 @@ from trailflow.storage import cached, join_path, make_folder
 
 Streams = Mapping[str, DataFrame]
 
+BATCH_BYTES = 256 << 30
+
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # State grows with the race, so it is kept on disk rather than on the heap, and checkpointed as a change log.
 _STATE_ON_DISK = {
@@ -27,10 +29,13 @@ _STATE_ON_DISK = {
 }
 
 
-def read_inbox(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = 16 << 30) -> DataFrame:
-    """Stream the Parquet files that appear anywhere under ``folder``, with the declared schema of ``table``."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
-    return reader.schema(table_schema(table)).parquet(folder)
+def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files that appear anywhere under ``folder``, with the declared schema of ``table``.
+
+    A backlog is worked off in batches of ``files_per_batch`` files, or else of ``BATCH_BYTES``.
+    """
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.options(recursiveFileLookup=True, **pace).schema(table_schema(table)).parquet(folder)
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:

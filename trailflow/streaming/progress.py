@@ -11,13 +11,14 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from trailflow.functions.times import millis, millis_between
 from trailflow.operators.joins import broadcast_if_small
 from trailflow.race.dimensions import course_stages
 from trailflow.race.passages import RUN_KEY, stage_scans
 from trailflow.sources.tables import Race
-from trailflow.storage import materialize
+from trailflow.storage import cached, materialize
 from trailflow.streaming.job import LiveJob, Streams
 
 # The states of a watched passage. Only the last two have ever been alerts.
@@ -121,6 +122,10 @@ class OverdueRunners(_RunsJob):
         self.watch = self._table("watch", schema, self._PASSAGE)
         self._reviewed_until_ms: int | None = None
 
+    def start(self, streams: Streams, **trigger: str | bool) -> StreamingQuery:
+        self._reviewed_until_ms = None
+        return super().start(streams, **trigger)
+
     def result(self) -> DataFrame:
         return self.watch.read().where(F.col("status") == OVERDUE).drop("status")
 
@@ -132,31 +137,34 @@ class OverdueRunners(_RunsJob):
             self.watch.upsert(waiting.withColumn("status", F.lit(OVERDUE)), last_batch | 1)
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
+        """Review the batch's runners and those whose deadline has passed since the last; after a start, everyone."""
+        now_ms = batch.agg(F.max(F.unix_millis("last_heard"))).first()[0]
+        if self._reviewed_until_ms is None:
+            self.watch.upsert(self._news(batch, now_ms), 2 * batch_no)
+        else:
+            expired = self._deadline_ms().between(self._reviewed_until_ms, F.lit(now_ms))
+            due = self.watch.history().where(expired & (F.col("status") == PENDING))
+            with cached(batch.select("runner_id").union(due.select("runner_id"))) as runners:
+                self.watch.upsert(self._news(batch, now_ms, runners), 2 * batch_no)
+        self._reviewed_until_ms = now_ms
+
+    def _news(self, runs: DataFrame, now_ms: int | None, runners: DataFrame | None = None) -> DataFrame:
+        """The watched passages, of some ``runners`` or of all, whose times or status change by these runs and clock."""
         further_along = F.slice("times", F.col("position") + 1, F.size("times"))
         next_seen = F.array_min(F.filter(further_along, lambda seen_at: seen_at > F.col("passed_at")))
         fresh = (
-            self._passages(self._on_own_route(batch))
+            self._passages(self._on_own_route(runs))
             .where(F.col("position") < F.col("last_position"))
             .select(*self._PASSAGE, "passed_at", next_seen.alias("next_seen_at"))
         )
-        now_ms = batch.agg(F.max(F.unix_millis("last_heard"))).first()[0]
         stored = {name: F.col(f"stored_{name}") for name in ("passed_at", "next_seen_at")}
-        current = (
-            self.watch.paired_with(fresh, self._runners_to_review(batch, now_ms))
+        retimed = F.col("is_stored") & (F.array(*stored) != F.array(*stored.values()))
+        return (
+            self.watch.paired_with(fresh, runners)
             .withColumns({name: F.when(F.col("is_offered"), F.col(name)).otherwise(stored[name]) for name in stored})
             .withColumn("status", self._status(now_ms))
+            .where(retimed | (F.col("status") != F.coalesce("stored_status", F.lit(CLEARED))))
         )
-        retimed = F.col("is_stored") & (F.array(*stored) != F.array(*stored.values()))
-        is_news = retimed | (F.col("status") != F.coalesce("stored_status", F.lit(CLEARED)))
-        self.watch.upsert(current.where(is_news), 2 * batch_no)
-        self._reviewed_until_ms = now_ms
-
-    def _runners_to_review(self, batch: DataFrame, now_ms: int | None) -> DataFrame | None:
-        """The runners of the batch and those whose deadline has passed since the last; after a restart, everyone."""
-        if self._reviewed_until_ms is None:
-            return None
-        due = self.watch.history().where(self._deadline_ms().between(self._reviewed_until_ms, F.lit(now_ms)))
-        return batch.select("runner_id").union(due.where(F.col("status") == PENDING).select("runner_id"))
 
     def _deadline_ms(self) -> Column:
         return F.unix_millis("passed_at") + self.patience_ms

@@ -8,34 +8,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailflow.session import shuffle_partitions, side_by_side, temporary_settings
-from trailflow.storage import exists, join_path, move, new_folder, source_bytes
-from trailflow.streaming.job import LiveJob
+from trailflow.sources.tables import read_table, table_path
+from trailflow.storage import count_matches, exists, join_path, move, new_folder, source_bytes
+from trailflow.streaming.job import BATCH_BYTES, LiveJob, read_inbox
 
 _ARRIVAL_COLUMNS = ("created_at", "uploaded_at")
 _SOURCE_BYTES_PER_PARTITION = 16 << 20
+# A delivery comes from few input splits. Short row groups let all cores read it nonetheless.
+_ROW_GROUP_BYTES = 4 << 20
 
 
-def replay(job: LiveJob, deliveries: int = 3) -> DataFrame:
-    """Feed a new job all rows of its race, unchanged and in order of arrival, and return its final table.
+def replay(job: LiveJob, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Feed a new job all rows of the tables in ``data_dir``, unchanged, and return its final table.
 
-    The rows come in ``deliveries`` parts of about equal size. The job is stopped after each part and resumed
-    from its checkpoint for the next, as a scheduler would run it.
+    A table of many files is streamed from where it lies, in ``deliveries`` batches or more. One of few files is
+    first cut into that many parts by order of arrival; the job is then stopped after each part and resumed from
+    its checkpoint for the next, as a scheduler would run it.
     """
     spark = job.race.spark
     folder = new_folder(spark, "replay")
-    tables = {name: job.race.table(name) for name in job.streamed_tables}
-    side_by_side(spark, lambda name: _pack(tables[name], deliveries, join_path(folder, "waiting", name)), tables)
-    streams = job.open_inbox(join_path(folder, "inbox"))
+    tables = {name: read_table(spark, data_dir, name) for name in job.streamed_tables}
+    streams, to_cut = dict(job.open_inbox(join_path(folder, "inbox"))), []
+    for name, rows in tables.items():
+        files = count_matches(spark, join_path(table_path(data_dir, name), "*.parquet"))
+        if files < 2 * deliveries:
+            to_cut.append(name)
+        else:
+            batches = max(deliveries, source_bytes(rows) / BATCH_BYTES)
+            streams[name] = read_inbox(spark, table_path(data_dir, name), name, math.ceil(files / batches))
+    side_by_side(spark, lambda name: _cut(tables[name], deliveries, join_path(folder, "waiting", name)), to_cut)
 
     # Every state partition costs files in every batch, and their number is fixed at the first start.
     needed = math.ceil(sum(map(source_bytes, tables.values())) / _SOURCE_BYTES_PER_PARTITION)
     partitions = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, needed))
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        for delivery in range(deliveries):
-            for name in tables:
-                packed = join_path(folder, "waiting", name, f"delivery={delivery}")
-                if exists(spark, packed):
-                    move(spark, packed, join_path(folder, "inbox", name, f"delivery-{delivery}"))
+        for delivery in range(deliveries if to_cut else 1):
+            for name in to_cut:
+                part = join_path(folder, "waiting", name, f"delivery={delivery}")
+                if exists(spark, part):
+                    move(spark, part, join_path(folder, "inbox", name, f"delivery-{delivery}"))
             job.start(streams, availableNow=True).awaitTermination()
     job.close()
     return job.result()
@@ -47,10 +58,11 @@ def _arrival(rows: DataFrame) -> Column:
     return F.unix_millis(stamps[0]) if stamps else F.hash(*rows.columns)
 
 
-def _pack(rows: DataFrame, deliveries: int, folder: str) -> None:
+def _cut(rows: DataFrame, deliveries: int, folder: str) -> None:
     """Write the rows into one subfolder per delivery."""
     arrival = _arrival(rows)
     shares = [(part + 1) / deliveries for part in range(deliveries)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0]
     delivery = sum((F.when(arrival > end, 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
+    writer = rows.withColumn("delivery", delivery).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("delivery").parquet(folder)
