@@ -36,6 +36,12 @@ def test_a_result_is_shown_with_its_schema_and_uncut(spark, data_dir, capsys):
     assert "correction_note: string" in shown and "CORRECTED:registered=25KM,scanned=10KM,checkpoint=CP1: Ford" in shown
 
 
+def test_the_workflow_shows_its_corrections_on_request(spark, data_dir, tmp_path, capsys):
+    call = ["workflow", "10km", "--source", data_dir, "--layout", "tables", "--base", str(tmp_path), "--preview", "5"]
+    assert cli.run(spark, cli.parse_arguments(call)) == 0
+    assert "CORRECTED:registered=25KM,scanned=10KM,checkpoint=CP1: Ford" in capsys.readouterr().out
+
+
 def test_a_result_is_saved_but_never_over_something_else(spark, data_dir, tmp_path):
     target = str(tmp_path / "roster")
     options = job_command.parse_arguments(["runner_roster", "--data", data_dir, "--save", target, "--format", "csv"])

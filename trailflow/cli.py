@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 
 from trailflow.config import ALL_ROUTES, DEFAULT_EVENT, Event, Sheet
 from trailflow.plans.bronze import LAYOUTS
-from trailflow.plans.lake import BRONZE, LAYERS, Lake, MissingLayerError
+from trailflow.plans.lake import BRONZE, LAYERS, SILVER, Lake, MissingLayerError
 from trailflow.plans.workflow import Workflow
+from trailflow.quality.corrections import correction_report
 from trailflow.race.sheets import LENIENT, STRICT
 from trailflow.session import PROFILES, build_session
 
@@ -71,6 +72,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     add("--source", help="folder or URI of the sources and tag_places (default: the base)")
     add("--layout", choices=LAYOUTS, default="files", help="raw files, tables of uploads, or parsed tables")
     add("--strict", action="store_true", help="silver: own-route sheet times only, no unreal times, keep all scans")
+    add("--preview", type=int, metavar="ROWS", help="silver: afterwards, show this many of the run's corrections")
     add("--single-file", action="store_true", help="gold: write one file per route")
     add("--z-suffix", action="store_true", help="gold: end local times in Z instead of their true offset")
     add("--resume", action="store_true", help=f"{WORKFLOW}: skip the steps that are complete and up to date")
@@ -98,6 +100,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
             workflow.run(routes, resume=options.resume)
         else:
             workflow.run_layer(options.step, routes)
+        if options.preview and options.step in (SILVER, WORKFLOW):
+            for route in routes:
+                correction_report(workflow.landed_race(route), workflow.rules).show(options.preview, truncate=False)
     except Exception as cause:
         unforeseen = not isinstance(cause, (MissingLayerError, ValueError))
         log.error("step %s failed for route %s: %s", options.step, options.route, cause, exc_info=unforeseen)

@@ -21,7 +21,9 @@ from trailflow.functions.numbers import PLAUSIBLE_AGES, clip, strictly_between
 from trailflow.functions.times import millis_between
 from trailflow.models.metrics import area_under_roc, median_relative_error
 from trailflow.operators.joins import broadcast_if_small, union_all
-from trailflow.race.passages import RUN_KEY, passages
+from trailflow.race.dimensions import course_stages
+from trailflow.race.passages import RUN_KEY
+from trailflow.race.scans import parse_scans
 from trailflow.session import side_by_side
 from trailflow.sources.tables import Race
 from trailflow.storage import materialize
@@ -79,23 +81,29 @@ def _reported(name: str, scores: DataFrame, quality: dict[str, float | None]) ->
 
 
 def _starters(race: Race, folds: int) -> DataFrame:
-    """The runners who completed the first leg of their course, with what became of them and their ``fold``."""
+    """The runners who completed the first leg of their course, with what became of them and their ``fold``.
 
-    def passed(position: Column | int) -> Column:
-        return F.min(F.when(F.col("position") == position, F.col("passed_at")))
-
-    finished_at = passed(F.col("last_position"))
-    total_ms = millis_between(passed(1), finished_at)
+    Only three stages of each course matter, so one aggregate over the scans there yields a row per run.
+    """
+    positions = {"started_at": F.lit(1), "split_at": F.lit(2), "finished_at": F.col("last_position")}
+    stages = course_stages(race.stages).where(F.col("position").isin(*positions.values()))
+    at_stages = race.checkins.join(broadcast_if_small(stages), F.col("checkpoint_id") == F.col("stage_id"))
+    passed = [F.min(F.when(F.col("position") == at, F.col("scanned_at"))).alias(name) for name, at in positions.items()]
+    total_ms = millis_between("started_at", "finished_at")
     return (
-        passages(race, "age", "gender")
-        .groupBy(*RUN_KEY, "age", "gender", "last_position")
-        .agg(
-            millis_between(passed(1), passed(2)).alias("first_leg_ms"),
+        parse_scans(at_stages)
+        .groupBy(*RUN_KEY)
+        .agg(*passed, F.max("last_position").alias("last_position"))
+        .select(
+            *RUN_KEY,
+            "last_position",
+            millis_between("started_at", "split_at").alias("first_leg_ms"),
             F.when(total_ms > 0, total_ms).alias("actual_ms"),
-            finished_at.isNull().alias("dropped_out"),
+            F.isnull("finished_at").alias("dropped_out"),
+            F.pmod(F.xxhash64("runner_id"), F.lit(folds)).cast("int").alias("fold"),
         )
         .where(F.col("first_leg_ms") > 0)
-        .withColumn("fold", F.pmod(F.xxhash64("runner_id"), F.lit(folds)).cast("int"))
+        .join(race.runners.select(*RUN_KEY, "age", "gender"), list(RUN_KEY))
     )
 
 

@@ -49,6 +49,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     return rows.join(lookup, list(on))
 
 
+def prefilter(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Leave out the rows that match nothing in ``lookup``, but only if that takes no shuffle.
+
+    This is for rows that are aggregated next and joined to ``lookup`` afterwards, when no key is hot any more.
+    """
+    return rows.join(F.broadcast(lookup), list(on), "left_semi") if _within_threshold(lookup) else rows
+
+
 def skew_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, hot_rows: int = _HOT_KEY_ROWS
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trailflow.config import ALL_ROUTES, DEFAULT_EVENT, Event
 from trailflow.plans.lake import GOLD, SILVER, Lake
 from trailflow.race.timelines import TIMELINE_SCHEMA, bib_timelines
-from trailflow.storage import write_table
+from trailflow.storage import write_counted
 
 
 def build_gold(
@@ -27,7 +27,7 @@ def build_gold(
         timelines = timelines.repartition(1)
 
     lake.begin(GOLD, route)
-    counts = {"timelines": write_table(timelines, lake.folder(GOLD, route), "json")}
+    counts = {"timelines": write_counted(timelines, lake.folder(GOLD, route), "json")}
     lake.finish(GOLD, route, counts)
     return counts
 

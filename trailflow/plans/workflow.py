@@ -16,7 +16,7 @@ from trailflow.plans.lake import BRONZE, GOLD, LAYERS, SILVER, Lake
 from trailflow.plans.silver import build_silver, load_bronze
 from trailflow.race.sheets import LENIENT, MergeRules
 from trailflow.session import side_by_side
-from trailflow.sources.tables import read_tag_places
+from trailflow.sources.tables import Race, read_tag_places
 from trailflow.storage import list_names
 
 Counts = dict[str, dict[str, int]]
@@ -60,9 +60,12 @@ class Workflow:
             counts[layer] = self.run_layer(layer, due)
         return counts
 
+    def landed_race(self, route: str) -> Race:
+        """The race as the bronze of a route holds it. Silver is built from it, and any audit can be run on it."""
+        return load_bronze(self.lake, route, read_tag_places(self.lake.spark, self.source_folder), self.event)
+
     def _silver(self, route: str) -> dict[str, int]:
-        race = load_bronze(self.lake, route, read_tag_places(self.lake.spark, self.source_folder), self.event)
-        return build_silver(self.lake, race, route, self.rules)
+        return build_silver(self.lake, self.landed_race(route), route, self.rules)
 
     def _gold(self, route: str) -> dict[str, int]:
         return build_gold(self.lake, route, self.event, single_file=self.single_file, z_suffix=self.z_suffix)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailflow.functions.times import scan_instant
-from trailflow.operators.joins import broadcast_if_small, skew_join
+from trailflow.operators.joins import broadcast_if_small, prefilter, skew_join
 from trailflow.operators.near_match import one_edit_apart
 from trailflow.race.dimensions import checkpoint_places
 from trailflow.race.sheets import bib_holders, sheet_times
@@ -52,12 +52,13 @@ def _scanned_around(race: Race, runners: DataFrame, within_minutes: int) -> Data
     Sheet times are whole minutes, so only the first and the last scan of a minute can be the nearest to one.
     """
     scan_ms = F.unix_millis(scan_instant("scanned_at"))
-    scans = skew_join(race.checkins.select("runner_id", "checkpoint_id", "scanned_at"), runners, ["runner_id"])
     per_minute = (
-        scans.join(broadcast_if_small(checkpoint_places(race.stages)), "checkpoint_id")
+        prefilter(race.checkins, runners, ["runner_id"])
+        .join(broadcast_if_small(checkpoint_places(race.stages)), "checkpoint_id")
         .withColumn("ms", scan_ms)
-        .groupBy("runner_id", "suggested_bib", "place_key", F.floor(F.col("ms") / _MINUTE_MS).alias("scan_minute"))
+        .groupBy("runner_id", "place_key", F.floor(F.col("ms") / _MINUTE_MS).alias("scan_minute"))
         .agg(F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"))
+        .join(runners, "runner_id")
     )
     around = F.sequence(F.col("scan_minute") - within_minutes, F.col("scan_minute") + within_minutes)
     gap = F.least(*[F.abs(F.col(edge) - F.col("minute") * _MINUTE_MS) for edge in ("first_ms", "last_ms")])

@@ -18,26 +18,26 @@ from trailflow.race.merge import (
     sheet_won,
 )
 from trailflow.race.scans import distinct_scans, scan_status, with_checkpoint
-from trailflow.race.sheets import with_reject_reason
+from trailflow.race.sheets import LENIENT, MergeRules, with_reject_reason
 from trailflow.sources.tables import Race
 from trailflow.storage import small_frame
 
 
-def _corrections(race: Race) -> DataFrame:
+def _corrections(race: Race, rules: MergeRules) -> DataFrame:
     """A correction is reported under the checkpoint's own route, even where that is unknown."""
-    corrected = kept_checkins(race).withColumn("reason", correction_reason()).where(F.isnotnull("reason"))
+    corrected = kept_checkins(race, rules).withColumn("reason", correction_reason()).where(F.isnotnull("reason"))
     return corrected.withColumns({"corrected_route": F.col("checkpoint_route"), "correction_note": correction_note()})
 
 
-def correction_report(race: Race) -> DataFrame:
+def correction_report(race: Race, rules: MergeRules = LENIENT) -> DataFrame:
     """The kept check-ins that were moved to another route or came from a sheet, each with its note."""
-    return _corrections(race).select(*CHECKIN_KEY, "bib_number", "correction_note", "corrected_route")
+    return _corrections(race, rules).select(*CHECKIN_KEY, "bib_number", "correction_note", "corrected_route")
 
 
-def correction_summary(race: Race) -> DataFrame:
+def correction_summary(race: Race, rules: MergeRules = LENIENT) -> DataFrame:
     """The corrections and their runners, counted by route and reason."""
     return (
-        _corrections(race)
+        _corrections(race, rules)
         .groupBy("corrected_route", "reason")
         .agg(F.count("*").alias("correction_count"), F.count_distinct("runner_id").alias("runner_count"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailflow.functions.text import clean_key
 from trailflow.operators.components import connected_components
-from trailflow.operators.joins import skew_join
+from trailflow.operators.joins import prefilter, skew_join
 from trailflow.sources.tables import Race
 from trailflow.storage import materialize
 
@@ -17,7 +17,7 @@ def bib_conflicts(race: Race) -> DataFrame:
     holders = race.runners.select("runner_id", "bib_number", "route_id").where(F.isnotnull("bib_number"))
     shared = holders.groupBy("bib_number").count().where(F.col("count") > 1)
     rivals = materialize(skew_join(holders, shared, ["bib_number"], "left_semi"), "bib-holders")
-    their_scans = skew_join(race.checkins.select("runner_id"), rivals.select("runner_id"), ["runner_id"], "left_semi")
+    their_scans = prefilter(race.checkins.select("runner_id"), rivals, ["runner_id"])
     return (
         rivals.join(their_scans.distinct().withColumn("scanned", F.lit(True)), "runner_id", "left")
         .groupBy("bib_number")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trailflow.functions.times import millis, millis_between
 from trailflow.operators.intervals import sessionize
-from trailflow.operators.joins import broadcast_if_small, skew_join
+from trailflow.operators.joins import broadcast_if_small, prefilter, skew_join
 from trailflow.operators.ranking import exact_median
 from trailflow.race.merge import CHECKIN_KEY, merge_candidates, sheet_candidates
 from trailflow.race.scans import distinct_scans, parse_scans
@@ -53,10 +53,16 @@ def upload_lag(checkins: DataFrame, late_after: timedelta = timedelta(minutes=10
 def _scans_against_sheets(race: Race) -> DataFrame:
     """Where a sheet time was kept over valid scans: the first scan's device, and by how much it is ``ahead_ms``."""
     kept = merge_candidates(sheet_candidates(race), race).select(*CHECKIN_KEY, F.col("scanned_at").alias("sheet_at"))
+    kept = materialize(kept, "sheet-times")
     at_tagged_places = race.checkins.join(broadcast_if_small(tag_checkpoints(race)), "checkpoint_id", "left_semi")
-    compared = parse_scans(skew_join(at_tagged_places, materialize(kept, "sheet-times"), CHECKIN_KEY))
     scan = F.when(F.isnotnull("scanned_at"), F.struct("scanned_at", "checkin_id", "device_id"))
-    first_scans = compared.groupBy(*CHECKIN_KEY, "sheet_at").agg(F.min(scan).alias("scan")).where(F.isnotnull("scan"))
+    first_scans = (
+        parse_scans(prefilter(at_tagged_places, kept, CHECKIN_KEY))
+        .groupBy(*CHECKIN_KEY)
+        .agg(F.min(scan).alias("scan"))
+        .where(F.isnotnull("scan"))
+        .join(kept, list(CHECKIN_KEY))
+    )
     ahead = millis_between("sheet_at", "scan.scanned_at")
     return materialize(first_scans.select("checkpoint_id", "scan.device_id", ahead.alias("ahead_ms")), "sheet-gaps")
 

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailflow.config import ALL_ROUTES
+from trailflow.config import ALL_ROUTES, DEFAULT_EVENT
 from trailflow.functions.times import instant
 from trailflow.operators.joins import union_all
 from trailflow.plans.exports import CheckinsByRoute, export_sorted
@@ -70,11 +70,13 @@ def silver_all_routes(spark: SparkSession, data_dir: str, output: str | None = N
     return lake.read(SILVER, ALL_ROUTES, "checkins")
 
 
-def silver_by_route(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def silver_by_route(
+    spark: SparkSession, data_dir: str, output: str | None = None, routes: Sequence[str] = DEFAULT_EVENT.routes
+) -> DataFrame:
     """Build ``silver/<route>`` for each route from the scans and its own sheet, and return the slices' check-ins."""
     lake, race = Lake(spark, output or new_folder(spark, "silver")), Race.from_folder(spark, data_dir)
-    side_by_side(spark, lambda route: build_silver(lake, race, route), race.event.routes)
-    return union_all(lake.read(SILVER, route, "checkins") for route in race.event.routes)
+    side_by_side(spark, lambda route: build_silver(lake, race, route), routes)
+    return union_all(lake.read(SILVER, route, "checkins") for route in routes)
 
 
 def silver_strict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -122,13 +124,17 @@ def silver_sorted_export(spark: SparkSession, data_dir: str, output: str | None
 
 
 def gold_timelines(
-    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    routes: Sequence[str] = DEFAULT_EVENT.routes,
+    single_file: bool = False,
 ) -> DataFrame:
     """Build silver and then ``gold/<route>`` for each route, and return the published timelines, one per bib."""
     lake, race = Lake(spark, output or new_folder(spark, "gold")), Race.from_folder(spark, data_dir)
-    side_by_side(spark, lambda route: build_silver(lake, race, route), race.event.routes)
-    side_by_side(spark, lambda route: build_gold(lake, route, single_file=single_file), race.event.routes)
-    return union_all(read_gold(lake, route) for route in race.event.routes)
+    side_by_side(spark, lambda route: build_silver(lake, race, route), routes)
+    side_by_side(spark, lambda route: build_gold(lake, route, single_file=single_file), routes)
+    return union_all(read_gold(lake, route) for route in routes)
 
 
 def gold_all_routes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

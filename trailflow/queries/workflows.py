@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +22,13 @@ DRILL_CALLS = ("silver 10km", "", "BRONZE 10km", "gold 10km", "silver 10KM", "go
 log = logging.getLogger(__name__)
 
 
-def medallion_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def medallion_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, routes: Sequence[str] = DEFAULT_EVENT.routes
+) -> DataFrame:
     """Take the uploaded JSON files and workbooks through bronze, silver and gold, and return the timelines."""
     lake = Lake(spark, output or new_folder(spark, "medallion"))
-    Workflow(lake, data_dir, archived_uploads).run(DEFAULT_EVENT.routes)
-    return union_all(read_gold(lake, route) for route in DEFAULT_EVENT.routes)
+    Workflow(lake, data_dir, archived_uploads).run(routes)
+    return union_all(read_gold(lake, route) for route in routes)
 
 
 class _DrillStop(Exception):

@@ -106,9 +106,9 @@ def _on_their_routes(checkins: DataFrame, checkpoints: DataFrame) -> DataFrame:
     return with_checkpoint(checkins, checkpoints).withColumn("corrected_route", corrected_route())
 
 
-def kept_checkins(race: Race, also: Sequence[Column] = ()) -> DataFrame:
+def kept_checkins(race: Race, rules: MergeRules = LENIENT, also: Sequence[Column] = ()) -> DataFrame:
     """The merged check-ins of known runners, with the columns of roster and checkpoint map and ``corrected_route``."""
-    checkins = lookup_join(merged_times(race, also=also), runner_roster(race.runners, race.routes), ["runner_id"])
+    checkins = lookup_join(merged_times(race, rules, also), runner_roster(race.runners, race.routes), ["runner_id"])
     return _on_their_routes(checkins, checkpoint_map(race.stages, race.routes))
 
 

@@ -40,7 +40,7 @@ def with_records(files: DataFrame, record_type: str) -> DataFrame:
         & F.forall(records, lambda record: record.isNotNull())
     )
     return (
-        files.withColumn("_lone_object", F.ltrim(body, F.lit(" \t\r\n")).startswith("{"))
+        files.withColumn("_lone_object", body.rlike(r"\A[ \t\r\n]*+\{"))
         .withColumn("_parsed", parsed)
         .select(*files.columns, F.when(readable, records).alias("records"))
     )

@@ -20,6 +20,7 @@ _DAMAGE = (
     zlib.error,
     LZMAError,
     ElementTree.ParseError,
+    ArithmeticError,
     EOFError,
     LookupError,
     OSError,

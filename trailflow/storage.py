@@ -112,16 +112,16 @@ def source_bytes(frame: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> int:
+def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Overwrite the table at ``path``, and have Spark mark it complete."""
+    writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.format(file_format).save(path)
+
+
+def write_counted(rows: DataFrame, path: str, file_format: str = "parquet") -> int:
     """Overwrite the table at ``path`` and return its number of rows, counted during the write."""
     written = Observation()
-    (
-        rows.observe(written, F.count("*").alias("rows"))
-        .write.mode("overwrite")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .format(file_format)
-        .save(path)
-    )
+    write_table(rows.observe(written, F.count("*").alias("rows")), path, file_format)
     return written.get["rows"]
 
 
@@ -131,23 +131,23 @@ def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).format(file_format).load(path)
 
 
-def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, with the number of rows."""
-    spark = rows.sparkSession
-    scratch = new_folder(spark, f"scratch-{purpose}")
-    count = write_table(rows, scratch)
-    file_system, location = _locate(spark, scratch)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(scratch), count
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table under the shared folder, for plans that read them several times.
 
     The table cuts the lineage, survives lost executors and has a known size for choosing joins. Its folder is
     made here for this call alone, and goes away when the application ends.
     """
-    return materialize_counted(rows, purpose)[0]
+    scratch = new_folder(rows.sparkSession, f"scratch-{purpose}")
+    stored = store(rows, scratch)
+    file_system, location = _locate(rows.sparkSession, scratch)
+    file_system.deleteOnExit(location)
+    return stored
+
+
+def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, with the number of rows."""
+    written = Observation()
+    return materialize(rows.observe(written, F.count("*").alias("rows")), purpose), written.get["rows"]
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from trailflow.race.merge import CHECKIN_KEY, kept_checkins, merged_times, of_kn
 from trailflow.race.timelines import TIMELINE_KEY, TIMELINE_SCHEMA, bib_timelines
 from trailflow.sources.json_documents import exports_of, json_records
 from trailflow.sources.tables import Race
+from trailflow.storage import cached
 from trailflow.streaming.job import LiveJob, Streams, first_arrivals
 
 
@@ -51,6 +52,8 @@ class LivePriorityMerge(LiveJob):
     The table itself prefers the better of two rows, so a batch costs the same however much is stored already.
     """
 
+    _caches_batches = False
+
     def __init__(self, race: Race, folder: str) -> None:
         super().__init__(race, folder)
         schema = "runner_id string, checkpoint_id string, time_source string, scanned_at timestamp, priority int"
@@ -70,7 +73,8 @@ class LivePriorityMerge(LiveJob):
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         arrived = self.race.with_tables(**{name: batch.where(F.col("table") == name) for name in self.streamed_tables})
-        self.checkins.upsert(of_known_runners(merged_times(arrived), arrived), batch_no)
+        with cached(merged_times(arrived).select(*self.checkins.columns)) as best:
+            self.checkins.upsert(of_known_runners(best, self.race), batch_no)
 
 
 class LiveTimelines(LiveJob):

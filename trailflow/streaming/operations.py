@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trailflow.functions.times import millis, slot_start
 from trailflow.operators.intervals import event_spans, merge_spans
-from trailflow.operators.joins import broadcast_if_small, lookup_join
+from trailflow.operators.joins import broadcast_if_small, is_small, lookup_join, prefilter
 from trailflow.race.dimensions import checkpoint_map, checkpoints, runner_roster
 from trailflow.race.merge import CHECKIN_KEY
 from trailflow.race.scans import is_wrong_route, parse_scans
@@ -52,7 +52,10 @@ class WrongRouteAlerts(LiveJob):
             .where(is_wrong_route())
             .withColumnsRenamed({"route": "registered_route", "checkpoint_route": "scanned_route"})
         )
-        self.alerts.append(strays.join(self.alerts.read(before=batch_no), list(CHECKIN_KEY), "left_anti"), batch_no)
+        raised = self.alerts.read(before=batch_no)
+        if not is_small(raised):
+            raised = prefilter(raised, batch, CHECKIN_KEY)
+        self.alerts.append(strays.join(raised, list(CHECKIN_KEY), "left_anti"), batch_no)
 
 
 class CheckpointLoad(LiveJob):

@@ -31,7 +31,7 @@ class _RunsJob(LiveJob):
     @cached_property
     def _course(self) -> DataFrame:
         course = course_stages(self.race.stages).select("stage_id", "route_id", "position", "last_position")
-        return broadcast_if_small(materialize(course, "course"))
+        return materialize(course, "course")
 
     @cached_property
     def _positions(self) -> range:
@@ -42,7 +42,7 @@ class _RunsJob(LiveJob):
         return (
             stage_scans(streams["checkins"])
             .where(F.isnotnull("runner_id"))
-            .join(self._course, "stage_id")
+            .join(broadcast_if_small(self._course), "stage_id")
             .groupBy(*RUN_KEY)
             .agg(F.array(*earliest).alias("times"), F.max("created_at").alias("last_heard"))
         )
@@ -55,7 +55,7 @@ class _RunsJob(LiveJob):
             runs.select("*", F.posexplode("times").alias("index", "passed_at"))
             .where(F.isnotnull("passed_at"))
             .withColumn("position", F.col("index") + 1)
-            .join(self._course, ["route_id", "position"])
+            .join(broadcast_if_small(self._course), ["route_id", "position"])
         )
 
 
@@ -101,7 +101,7 @@ class LiveLeaders(_RunsJob):
         """The stages at which a leader's net time has grown or gone."""
         now_ms = millis_between(F.col("times")[0], F.element_at("times", F.col("position")))
         still_as_fast = F.coalesce((now_ms > 0) & (now_ms <= F.col("elapsed_ms")), F.lit(False))
-        revisited = touched.join(broadcast_if_small(previous), "runner_id").join(self._course, "stage_id")
+        revisited = touched.join(broadcast_if_small(previous.join(self._course, "stage_id")), list(RUN_KEY))
         return [row.stage_id for row in revisited.where(~still_as_fast).select("stage_id").distinct().collect()]
 
 
