@@ -9,7 +9,7 @@ from trailflow.operators.components import connected_components
 from trailflow.operators.joins import broadcast_if_small
 from trailflow.operators.proximity import Closeness, close_links, close_pairs
 from trailflow.race.merge import of_known_runners
-from trailflow.race.passages import stage_scans
+from trailflow.race.scans import first_reads
 from trailflow.sources.tables import Race
 from trailflow.storage import materialize
 
@@ -18,15 +18,9 @@ TOGETHER = Closeness(within_ms=5000, min_sites=3)
 
 def first_sightings(race: Race) -> DataFrame:
     """Each known runner's earliest valid read at each known stage, stored as the proximity search takes them."""
-    read = F.struct(F.unix_millis("scanned_at").alias("ms"), "checkin_id", "device_id")
-    earliest = (
-        stage_scans(race.checkins)
-        .groupBy("runner_id", "stage_id")
-        .agg(F.min(F.when(F.isnotnull("scanned_at"), read)).alias("read"))
-        .where(F.isnotnull("read"))
-        .join(broadcast_if_small(race.stages.select("stage_id")), "stage_id")
-    )
-    sightings = of_known_runners(earliest, race).select("runner_id", "stage_id", "read.device_id", "read.ms")
+    known_stages = broadcast_if_small(race.stages.select(F.col("stage_id").alias("checkpoint_id")))
+    reads = of_known_runners(first_reads(race.checkins).join(known_stages, "checkpoint_id"), race)
+    sightings = reads.select("runner_id", "checkpoint_id", "device_id", F.unix_millis("scanned_at"))
     return materialize(sightings.toDF("member", "site", "sensor", "ms"), "sightings")
 
 

@@ -42,7 +42,7 @@ class Closeness:
 def close_pairs(sightings: DataFrame, closeness: Closeness) -> DataFrame:
     """One row per close pair ``a`` < ``b``, with ``sites_together``, ``sites_shared`` and ``max_gap_ms``."""
     sightings, has_crowds = _mark_crowds(sightings, closeness)
-    candidates = _quiet_candidates(sightings, closeness)
+    candidates = _quiet_candidates(sightings, closeness, has_crowds)
     if has_crowds:
         candidates = candidates.union(_crowd_pairs(_tracks(sightings, closeness), closeness)).distinct()
     return _compare(candidates, sightings, closeness)
@@ -51,7 +51,7 @@ def close_pairs(sightings: DataFrame, closeness: Closeness) -> DataFrame:
 def close_links(sightings: DataFrame, closeness: Closeness) -> DataFrame:
     """Links (``a``, ``b``) that connect the same members as :func:`close_pairs`, without all the pairs of a pack."""
     sightings, has_crowds = _mark_crowds(sightings, closeness)
-    candidates = _quiet_candidates(sightings, closeness)
+    candidates = _quiet_candidates(sightings, closeness, has_crowds)
     if not has_crowds:
         return candidates
     confirmed = _compare(candidates, sightings, closeness).select("a", "b")
@@ -82,10 +82,14 @@ def _as_pair() -> list[Column]:
     return [F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")]
 
 
-def _quiet_candidates(sightings: DataFrame, closeness: Closeness) -> DataFrame:
-    """Pairs that meet outside crowds, often enough to be close if they also met in every crowd they could have."""
+def _quiet_candidates(sightings: DataFrame, closeness: Closeness, has_crowds: bool) -> DataFrame:
+    """Pairs that meet outside crowds, often enough to be close if they also met in every crowd they could have.
+
+    A quiet sighting finds the later ones within its reach. It looks back only for crowds, which don't look at all.
+    """
     sensed = sightings.where(F.col("sensor").isNotNull())
-    reach = F.sequence(*(_cell(F.col("ms") + side * closeness.within_ms, closeness) for side in (-1, 1)))
+    sides = (-1 if has_crowds else 0, 1)
+    reach = F.sequence(*(_cell(F.col("ms") + side * closeness.within_ms, closeness) for side in sides))
     quiet = sensed.where(~F.col("crowded")).select(
         "site",
         "sensor",
@@ -94,10 +98,11 @@ def _quiet_candidates(sightings: DataFrame, closeness: Closeness) -> DataFrame:
         F.col("ms").alias("other_ms"),
         F.col("crowded_sites").alias("other_crowded_sites"),
     )
-    counted_once = F.col("crowded") | (F.col("member") < F.col("other"))
+    later_by = F.col("ms") - F.col("other_ms")
+    counted_once = F.col("crowded") | (later_by > 0) | ((later_by == 0) & (F.col("member") < F.col("other")))
     return (
         skew_join(sensed, quiet, _SPOT)
-        .where(counted_once & (F.abs(F.col("ms") - F.col("other_ms")) <= closeness.within_ms))
+        .where(counted_once & (F.abs(later_by) <= closeness.within_ms))
         .groupBy(*_as_pair())
         .agg((F.count("*") + F.max(F.least("crowded_sites", "other_crowded_sites"))).alias("at_most"))
         .where(F.col("at_most") >= closeness.min_sites)

@@ -13,6 +13,7 @@ from trailflow.race.merge import SILVER_COLUMNS, apply_bib_rule, correction_reas
 from trailflow.race.sheets import LENIENT, MergeRules, sheet_times
 from trailflow.session import side_by_side
 from trailflow.sources.tables import Race
+from trailflow.storage import materialize
 
 _REGISTER_KEYS = {"runners": "runner_id", "routes": "route_id", "stages": "stage_id"}
 
@@ -25,11 +26,14 @@ def latest_records(records: DataFrame, key: str) -> DataFrame:
 
 def load_bronze(lake: Lake, route: str, tag_places: DataFrame, event: Event = DEFAULT_EVENT) -> Race:
     """The race as a route's bronze folder holds it. Where files amended a runner, route or stage, the last counts."""
-    names = lake.require(BRONZE, route).counts
-    tables = side_by_side(lake.spark, lambda table: lake.read(BRONZE, route, table), names)
-    for table, key in _REGISTER_KEYS.items():
-        if "record_no" in tables[table].columns:
-            tables[table] = latest_records(tables[table], key)
+
+    def load(table: str) -> DataFrame:
+        rows = lake.read(BRONZE, route, table)
+        if table in _REGISTER_KEYS and "record_no" in rows.columns:
+            return materialize(latest_records(rows, _REGISTER_KEYS[table]), table)
+        return rows
+
+    tables = side_by_side(lake.spark, load, lake.require(BRONZE, route).counts)
     return Race.from_frames(tables | {"tag_places": tag_places}, event)
 
 

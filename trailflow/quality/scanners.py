@@ -12,7 +12,7 @@ from trailflow.operators.intervals import sessionize
 from trailflow.operators.joins import broadcast_if_small, prefilter, skew_join
 from trailflow.operators.ranking import exact_median
 from trailflow.race.merge import CHECKIN_KEY, merge_candidates, sheet_candidates
-from trailflow.race.scans import distinct_scans, parse_scans
+from trailflow.race.scans import distinct_scans, first_reads
 from trailflow.race.sheets import tag_checkpoints
 from trailflow.sources.tables import Race
 from trailflow.storage import materialize
@@ -55,16 +55,9 @@ def _scans_against_sheets(race: Race) -> DataFrame:
     kept = merge_candidates(sheet_candidates(race), race).select(*CHECKIN_KEY, F.col("scanned_at").alias("sheet_at"))
     kept = materialize(kept, "sheet-times")
     at_tagged_places = race.checkins.join(broadcast_if_small(tag_checkpoints(race)), "checkpoint_id", "left_semi")
-    scan = F.when(F.isnotnull("scanned_at"), F.struct("scanned_at", "checkin_id", "device_id"))
-    first_scans = (
-        parse_scans(prefilter(at_tagged_places, kept, CHECKIN_KEY))
-        .groupBy(*CHECKIN_KEY)
-        .agg(F.min(scan).alias("scan"))
-        .where(F.isnotnull("scan"))
-        .join(kept, list(CHECKIN_KEY))
-    )
-    ahead = millis_between("sheet_at", "scan.scanned_at")
-    return materialize(first_scans.select("checkpoint_id", "scan.device_id", ahead.alias("ahead_ms")), "sheet-gaps")
+    compared = first_reads(prefilter(at_tagged_places, kept, CHECKIN_KEY)).join(kept, list(CHECKIN_KEY))
+    ahead = millis_between("sheet_at", "scanned_at")
+    return materialize(compared.select("checkpoint_id", "device_id", ahead.alias("ahead_ms")), "sheet-gaps")
 
 
 def sheet_scanner_gaps(race: Race, disputed_above: timedelta = timedelta(minutes=5)) -> DataFrame:

@@ -6,6 +6,8 @@ change route on the day. Either way the scan is believed, and the check-in moves
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,20 @@ def distinct_scans(checkins: DataFrame, *columns: str) -> DataFrame:
     return parse_scans(checkins).select("checkin_id", *columns).distinct()
 
 
+def first_reads(checkins: DataFrame) -> DataFrame:
+    """Per ``runner_id`` and ``checkpoint_id``, the earliest valid ``scanned_at`` and the ``device_id`` of that scan.
+
+    Ties go to the smallest id. Time and id are packed into one decimal, because for a struct Spark would sort.
+    """
+    time_then_id = F.unix_millis("scanned_at").cast("decimal(15,0)") * F.lit(Decimal(1 << 64)) + F.col("checkin_id")
+    return (
+        parse_scans(checkins)
+        .groupBy("runner_id", "checkpoint_id")
+        .agg(F.min("scanned_at").alias("scanned_at"), F.min_by("device_id", time_then_id).alias("device_id"))
+        .where(F.isnotnull("scanned_at"))
+    )
+
+
 def is_wrong_route() -> Column:
     """Whether ``route`` and ``checkpoint_route`` are both known and differ; never null."""
     return F.coalesce(F.col("checkpoint_route") != F.col("route"), F.lit(False))
