@@ -99,6 +99,13 @@ def test_a_value_of_the_wrong_type_costs_only_itself(spark):
     assert_same_rows(records, [(n, 7 if n == 1 else None, "r", "120", None) for n in range(1, len(values) + 1)])
 
 
+def test_an_upload_time_without_a_zone_is_utc_in_any_session(spark):
+    times = ["2025-12-06T00:00:00.000Z", "2025-12-06T07:00:00+07:00", "2025-12-06 00:00:00", "soon"]
+    files = bodies(spark, json.dumps([{"createdAt": time} for time in times]))
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert_same_rows(json_records(files, "checkins").select("created_at"), [(GUN,)] * 3 + [(None,)])
+
+
 def test_a_repeated_field_counts_once_with_its_last_value(spark):
     fields = json_fields(bodies(spark, '{"a": 1, "b": 1.5, "a": "x", "A": null, "": [], "c": {"d": true}, "e": false}'))
     expected = {"a": "string", "b": "number", "A": "null", "": "array", "c": "object", "e": "boolean"}

@@ -65,7 +65,8 @@ def skew_join(
     A lookup within the session's broadcast threshold is broadcast. Beyond it, a sample of ``rows`` names the keys
     with about ``hot_rows`` rows or more; their rows are spread over many tasks, and each task gets a copy of the
     matching lookup rows. The sample decides only where rows meet, never whether they do. It is taken by a job of
-    its own, so ``rows`` should be cheap to read twice.
+    its own, so ``rows`` should be cheap to read twice. Sizes are taken from the sources, so a side that multiplies
+    its rows many times belongs in ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")

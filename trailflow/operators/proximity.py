@@ -178,7 +178,7 @@ def _crowd_pairs(tracks: DataFrame, closeness: Closeness) -> DataFrame:
         F.xxhash64("path", "target").alias("key"), F.col("member").alias("other"), F.col("times").alias("other_times")
     )
     return (
-        skew_join(tracks.select(F.xxhash64("path", "box").alias("key"), "member", "times"), probes, ["key"])
+        skew_join(probes, tracks.select(F.xxhash64("path", "box").alias("key"), "member", "times"), ["key"])
         .where(_within_reach(range(closeness.min_sites), closeness) & (F.col("member") != F.col("other")))
         .select(*_as_pair())
     )

@@ -15,6 +15,7 @@ from trailflow.sources.schemas import Field, fields_of
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _NUMBER_TYPES = ("long", "double")
+_ZONE_SUFFIX = r":.*(Z|[+-][0-9:]+)\z"
 
 
 def with_records(files: DataFrame, record_type: str) -> DataFrame:
@@ -82,6 +83,8 @@ def _typed(field: Field) -> Column:
         value = F.when(F.schema_of_variant(value) == "BIGINT", value)
     elif field.type == "double":
         value = F.when(json_type(value) == "number", value)
+    elif field.type == "timestamp":
+        value = F.when(value.rlike(_ZONE_SUFFIX), value).otherwise(F.concat(value, F.lit("Z")))
     return value.try_cast(field.type).alias(field.column)
 
 
@@ -89,7 +92,8 @@ def json_records(files: DataFrame, table: str, columns: Sequence[str] | None = N
     """One row per record of every readable file, with the table's declared columns, or only the given ones.
 
     ``source_file``, ``uploaded_at`` and ``record_no``, counted from 1, say where it came from. A field that is
-    missing, null, or no number where one is declared gives null; a number in a text field gives its digits.
+    missing, null, or no number where one is declared gives null; a number in a text field gives its digits. A time
+    without a zone is UTC.
     """
     fields = [field for field in fields_of(table) if columns is None or field.column in columns]
     return _explode_records(with_records(files, _record_type(fields)), "file_path", "uploaded_at").select(

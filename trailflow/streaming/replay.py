@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trailflow.session import shuffle_partitions, side_by_side, temporary_settings
 from trailflow.sources.tables import read_table, table_path
-from trailflow.storage import count_matches, exists, join_path, move, new_folder, source_bytes
+from trailflow.storage import count_matches, join_path, move, new_folder, source_bytes
 from trailflow.streaming.job import BATCH_BYTES, LiveJob, read_inbox
 
 _ARRIVAL_COLUMNS = ("created_at", "uploaded_at")
@@ -44,9 +44,8 @@ def replay(job: LiveJob, data_dir: str, deliveries: int = 3) -> DataFrame:
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         for delivery in range(deliveries if to_cut else 1):
             for name in to_cut:
-                part = join_path(folder, "waiting", name, f"delivery={delivery}")
-                if exists(spark, part):
-                    move(spark, part, join_path(folder, "inbox", name, f"delivery-{delivery}"))
+                part = f"{name}/delivery-{delivery}"
+                move(spark, join_path(folder, "waiting", part), join_path(folder, "inbox", part))
             job.start(streams, availableNow=True).awaitTermination()
     job.close()
     return job.result()
@@ -63,6 +62,10 @@ def _cut(rows: DataFrame, deliveries: int, folder: str) -> None:
     arrival = _arrival(rows)
     shares = [(part + 1) / deliveries for part in range(deliveries)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0]
-    delivery = sum((F.when(arrival > end, 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0))
-    writer = rows.withColumn("delivery", delivery).write.option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.partitionBy("delivery").parquet(folder)
+    ends_passed = sum((F.when(arrival > end, 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0))
+
+    def write(delivery: int) -> None:
+        writer = rows.where(ends_passed == delivery).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(join_path(folder, f"delivery-{delivery}"))
+
+    side_by_side(rows.sparkSession, write, range(deliveries))
