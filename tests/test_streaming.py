@@ -198,6 +198,19 @@ def test_a_crash_after_an_append_lands_no_record_twice(race, tmp_path, monkeypat
     assert_same_rows(landed.select("checkin_id", "source_file"), [(None, "a.json"), (1, "a.json"), (2, "b.json")])
 
 
+def test_tables_without_their_checkpoint_are_refused(race, tmp_path):
+    deliver(DeviceSessions(race, str(tmp_path / "whole")), scan(1, "ann", "s1", 0))
+    shutil.copytree(tmp_path / "whole/sessions", tmp_path / "partial/sessions")
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        deliver(DeviceSessions(race, str(tmp_path / "partial")), scan(2, "ann", "s1", 30))
+
+
+def test_a_second_replay_into_the_same_folder_counts_nothing_twice(spark, awkward_dir, tmp_path):
+    live.stream_checkpoint_load(spark, awkward_dir, str(tmp_path))
+    again = live.stream_checkpoint_load(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(again, run_sql(awkward_dir, live_sql.CHECKPOINT_LOAD_SQL))
+
+
 def test_a_table_of_many_files_is_replayed_from_where_it_lies(spark, awkward_dir, tmp_path):
     tables = shutil.copytree(awkward_dir, tmp_path / "tables", ignore=shutil.ignore_patterns("checkins.*"))
     scans = pq.read_table(Path(awkward_dir, "checkins.parquet"))

@@ -14,7 +14,7 @@ from trailflow.operators.upsert import AppendTable, UpsertTable
 from trailflow.session import temporary_settings
 from trailflow.sources.schemas import table_schema
 from trailflow.sources.tables import Race
-from trailflow.storage import cached, join_path, make_folder
+from trailflow.storage import cached, exists, join_path, make_folder
 
 Streams = Mapping[str, DataFrame]
 
@@ -65,6 +65,7 @@ class LiveJob(ABC):
     def __init__(self, race: Race, folder: str) -> None:
         self.race = race
         self.folder = folder
+        self._table_paths: list[str] = []
 
     @property
     def streamed_tables(self) -> Sequence[str]:
@@ -80,12 +81,14 @@ class LiveJob(ABC):
 
     def start(self, streams: Streams, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume after a stop. ``trigger`` is passed on to Spark, such as ``availableNow=True``."""
-        spark = self.race.spark
+        spark, checkpoint = self.race.spark, join_path(self.folder, "checkpoint")
+        if not exists(spark, checkpoint) and any(exists(spark, path) for path in self._table_paths):
+            raise RuntimeError(f"{self.folder} has tables but no checkpoint, so new batches would be taken for old")
         writer = (
             self._prepare(streams)
             .writeStream.outputMode("update")
             .foreachBatch(self._take)
-            .option("checkpointLocation", join_path(self.folder, "checkpoint"))
+            .option("checkpointLocation", checkpoint)
         )
         provider_is_chosen = spark.conf.get(_STATE_PROVIDER, None) is not None
         with temporary_settings(spark, {} if provider_is_chosen else _STATE_ON_DISK):
@@ -111,7 +114,12 @@ class LiveJob(ABC):
             self._apply(batch, batch_no)
 
     def _table(self, name: str, schema: str, keys: Sequence[str], **options) -> UpsertTable:
-        return UpsertTable(self.race.spark, join_path(self.folder, name), schema, keys, **options)
+        return UpsertTable(self.race.spark, self._table_path(name), schema, keys, **options)
 
     def _log(self, name: str, schema: str) -> AppendTable:
-        return AppendTable(self.race.spark, join_path(self.folder, name), schema)
+        return AppendTable(self.race.spark, self._table_path(name), schema)
+
+    def _table_path(self, name: str) -> str:
+        path = join_path(self.folder, name)
+        self._table_paths.append(path)
+        return path
