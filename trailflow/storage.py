@@ -32,6 +32,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, so that it means the same in every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of a folder; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
@@ -102,6 +114,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), "trailflow", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder under the shared folder, which goes away when the application ends."""
+    scratch = new_folder(spark, f"scratch-{purpose}")
+    file_system, location = _locate(spark, scratch)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return scratch
+
+
 def source_bytes(frame: DataFrame) -> int:
     """The total size of the files and caches that ``frame`` is computed from; huge if one is of unknown size.
 
@@ -137,11 +158,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     The table cuts the lineage, survives lost executors and has a known size for choosing joins. Its folder is
     made here for this call alone, and goes away when the application ends.
     """
-    scratch = new_folder(rows.sparkSession, f"scratch-{purpose}")
-    stored = store(rows, scratch)
-    file_system, location = _locate(rows.sparkSession, scratch)
-    file_system.deleteOnExit(location)
-    return stored
+    return store(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
