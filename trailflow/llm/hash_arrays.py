@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from trailflow.llm.arrays import bucket_of, mix, narrow, offsets_of, sort_rows
-from trailflow.llm.shared_files import new_file
+from trailflow.task_files import new_file
 
 _NEIGHBOUR_BITS = 4
 

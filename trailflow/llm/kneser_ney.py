@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from trailflow.llm.arrays import expand, hash_rows, narrow, sort_rows
 from trailflow.llm.corpus import texts_of
 from trailflow.llm.hash_arrays import MappedTable, by_shard, write_shard
-from trailflow.llm.shared_files import mounted_path
 from trailflow.llm.words import Words, text_blocks
 from trailflow.operators.ranking import number_rows
 from trailflow.session import shuffle_partitions
 from trailflow.storage import folder_bytes, join_path, materialize, qualified, read_text, scratch_folder, write_text
+from trailflow.task_files import mounted_path
 
 ORDER = 3
 SHARD_TOKENS = 1_000_000

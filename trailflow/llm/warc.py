@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trailflow.llm.corpus import whole_text
-from trailflow.llm.shared_files import new_file, open_file
 from trailflow.llm.warc_records import (
     RECORD_END,
     DamagedArchive,
@@ -40,6 +39,7 @@ from trailflow.llm.warc_records import (
 from trailflow.operators.joins import broadcast_if_small, join_null_safe, skew_join
 from trailflow.session import shuffle_partitions
 from trailflow.storage import make_folder, materialize, materialize_counted, qualified
+from trailflow.task_files import new_file, open_file
 
 MIN_REVISIT_BYTES = 100
 INDEX_SUFFIX = ".idx"
