@@ -57,7 +57,8 @@ _AMBIGUOUS = {
 # Harmless forms that the generators propose.
 _LOOK_ALIKES = (
     *("##:##:##", "20##-0#-1#T1#:##:##", "0#.0#.20##", "0#/1#/19##", "0#-1#-20##", "0.##########", "###.#########"),
-    *("978-#-##-######-#", "978##########", "#.#.#.#.#", "3##.4##.##.7##", "19## 19## 20## 20##", "### ### #### ### ##"),
+    *("978-#-##-######-#", "978" + "#" * 10, "#.#.#.#.#", "3##.4##.##.7##"),
+    *("19## 19## 20## 20##", "### ### #### ### ##"),
     *("%%%%%%%%-%%%%-4%%%-a%%%-%%%%%%%%%%%%", "~@#.##.#", "~@~", "~ @ ~", "~ @ #.##", "~::%%%", "~: ~~", "~=~_~"),
     *("https://~.org/~/####", "~_~_~_20##", "~-~-~-##", "^^##^^^^^^^^^^", "AB" + "#" * 14, "~: ######", "~ = ~.~()"),
 )
