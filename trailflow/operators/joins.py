@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -16,7 +18,7 @@ DIMENSION_BYTES = 10 << 20
 _SAMPLE_FRACTION = 0.002
 _HOT_KEY_ROWS = 50_000
 _SALTED_KEYS = 512
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_TASK = 4
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -63,10 +65,10 @@ def skew_join(
     """Join ``rows``, of which a large share may have one key, to a ``lookup`` that grows with the data.
 
     A lookup within the session's broadcast threshold is broadcast. Beyond it, a sample of ``rows`` names the keys
-    with about ``hot_rows`` rows or more; their rows are spread over many tasks, and each task gets a copy of the
-    matching lookup rows. The sample decides only where rows meet, never whether they do. It is taken by a job of
-    its own, so ``rows`` should be cheap to read twice. Sizes are taken from the sources, so a side that multiplies
-    its rows many times belongs in ``rows``.
+    with about ``hot_rows`` rows or more; their rows are spread over tasks in proportion to their number, and each
+    task gets a copy of the matching lookup rows. The sample decides only where rows meet, never whether they do. It
+    is taken by a job of its own, so ``rows`` should be cheap to read twice and hold only the columns that are needed.
+    Sizes are taken from the sources, so a side that multiplies its rows many times belongs in ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
@@ -74,22 +76,27 @@ def skew_join(
     if _within_threshold(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     key_hash = F.xxhash64(*on)
-    hot_hashes = [] if _within_threshold(rows) else _hot_hashes(rows, key_hash, hot_rows)
-    if not hot_hashes:
+    salts_by_hash = {} if _within_threshold(rows) else _salts_of_hot_keys(rows, key_hash, hot_rows)
+    if not salts_by_hash:
         return rows.join(lookup, on, how)
 
-    salts = F.when(key_hash.isin(hot_hashes), _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    # The input partition separates even exact copies of a row, and unlike a random number it survives a retry.
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    is_hot = key_hash.isin(list(salts_by_hash))
+    table = F.create_map(*(F.lit(number).cast("long") for entry in salts_by_hash.items() for number in entry))
+    # A row's content spreads one split, and its partition spreads exact copies. Unlike chance, both survive a retry.
+    hashable = [f"`{name}`" for name, data_type in rows.dtypes if not re.search(r"\b(map<|variant\b)", data_type)]
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), table[key_hash])).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(is_hot, table[key_hash] - 1).otherwise(0))
+    copies = lookup.withColumn("_salt", F.explode(salts))
+    return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column, hot_rows: int) -> list[int]:
+def _salts_of_hot_keys(rows: DataFrame, key_hash: Column, hot_rows: int) -> dict[int, int]:
+    """By the hash of each hot key, into how many parts its rows are cut: a few for every ``hot_rows`` of them."""
     fraction = min(1.0, _SAMPLE_FRACTION * _HOT_KEY_ROWS / hot_rows)
     sampled = rows.sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
     hottest = sampled.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(_SALTED_KEYS)
-    return [row.key_hash for row in hottest.collect()]
+    tasks = shuffle_partitions(rows.sparkSession)
+    return {key: math.ceil(_SALTS_PER_TASK * min(tasks, n / fraction / hot_rows)) for key, n in hottest.collect()}
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -15,6 +15,9 @@ from trailflow.sources.schemas import SHEET_FIELDS, schema_of
 from trailflow.sources.tables import Race
 from trailflow.storage import small_frame
 
+_BUNDLE_ROWS = 256
+_HOT_BUNDLES = 1000
+
 
 @dataclass(frozen=True)
 class MergeRules:
@@ -81,12 +84,19 @@ def bib_holders(race: Race) -> DataFrame:
 
 
 def sheet_scans(race: Race, rules: MergeRules = LENIENT) -> DataFrame:
-    """One check-in per timed sheet row, per holder of its bib and per checkpoint of its tag."""
-    timed = sheet_times(race, rules).where(F.isnotnull("clock_minutes"))
+    """One check-in per timed sheet row, per holder of its bib and per checkpoint of its tag.
+
+    Equal rows meet the roster as a few bundles, and are multiplied out only afterwards.
+    """
+    timed = sheet_times(race, rules).where(F.isnotnull("clock_minutes") & F.isnotnull("bib"))
+    bundles = timed.groupBy("bib", "sheet", "tag", "priority", "scanned_at").count()
+    bundles = bundles.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(_BUNDLE_ROWS))))
+    copies = F.sequence("first", F.least("count", F.col("first") + _BUNDLE_ROWS - 1))
     targets = tag_checkpoints(race, rules).join(checkpoint_map(race.stages, race.routes), "checkpoint_id")
     return (
-        skew_join(timed, bib_holders(race), ["bib"])
+        skew_join(bundles, bib_holders(race), ["bib"], hot_rows=_HOT_BUNDLES)
         .join(broadcast_if_small(targets), ["sheet", "tag"])
+        .withColumn("copy", F.explode(copies))
         .select(
             "runner_id",
             F.col("bib").alias("bib_number"),
