@@ -4,8 +4,9 @@ A sighting has a ``member``, a ``site``, a ``sensor`` and a time ``ms``; a membe
 members meet at a site if the same sensor saw them at most ``within_ms`` apart.
 
 Where a sensor sees few members at a time, a join on cells of time lists the meetings, a bounded number for each
-sighting. In a crowd that would be nearly all pairs. So sightings in crowds are joined on ``min_sites`` sites at
-once, which brings together only members who stay close throughout.
+sighting. In a crowd that would be nearly all pairs. So sightings in crowds are joined on two sites at once. Sites get
+one colour fewer than a close pair has meetings, so two of those share a colour, and no other two sites need a key.
+Each row carries the member's whole run, and a pair comes out of the join once, at the first of its keys.
 
 The sightings are read several times, so they should come from a stored table.
 """
@@ -13,18 +14,19 @@ The sightings are read several times, so they should come from a stored table.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import product
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailflow.operators.joins import skew_join, union_all
+from trailflow.operators.components import connected_components
+from trailflow.operators.joins import skew_join
 from trailflow.storage import materialize, materialize_counted
 
 # The most selective column leads, because Spark's sorts are fast only as far as the first key tells rows apart.
 _SPOT = ("cell", "sensor", "site")
+# The work of a crowd grows with the square of its size, so far fewer rows than usual make a key hot.
+_HOT_CROWD = 1000
 
 
 @dataclass(frozen=True)
@@ -42,10 +44,13 @@ class Closeness:
 def close_pairs(sightings: DataFrame, closeness: Closeness) -> DataFrame:
     """One row per close pair ``a`` < ``b``, with ``sites_together``, ``sites_shared`` and ``max_gap_ms``."""
     sightings, has_crowds = _mark_crowds(sightings, closeness)
-    candidates = _quiet_candidates(sightings, closeness, has_crowds)
+    runs = _runs(sightings, closeness)
+    candidates = _with_runs(_quiet_candidates(sightings, closeness, has_crowds), runs)
     if has_crowds:
-        candidates = candidates.union(_crowd_pairs(_tracks(sightings, closeness), closeness)).distinct()
-    return _compare(candidates, sightings, closeness)
+        by_crowds_alone = _is_close_in_crowds(closeness)
+        in_crowds = crowd_candidates(runs, closeness).where(by_crowds_alone)
+        candidates = candidates.where(~by_crowds_alone).unionByName(in_crowds)
+    return _compare(candidates, closeness)
 
 
 def close_links(sightings: DataFrame, closeness: Closeness) -> DataFrame:
@@ -54,8 +59,11 @@ def close_links(sightings: DataFrame, closeness: Closeness) -> DataFrame:
     candidates = _quiet_candidates(sightings, closeness, has_crowds)
     if not has_crowds:
         return candidates
-    confirmed = _compare(candidates, sightings, closeness).select("a", "b")
-    return confirmed.union(_crowd_links(_tracks(sightings, closeness), closeness))
+    runs = _runs(sightings, closeness)
+    confirmed = _compare(_with_runs(candidates, runs), closeness).select("a", "b")
+    in_crowds = runs.withColumn("run", F.filter("run", lambda stop: stop["crowded"]))
+    in_crowds = in_crowds.where(F.size("run") >= closeness.min_sites)
+    return confirmed if in_crowds.isEmpty() else confirmed.union(_crowd_links(in_crowds, closeness))
 
 
 def _cell(ms: Column, closeness: Closeness) -> Column:
@@ -68,7 +76,7 @@ def _mark_crowds(sightings: DataFrame, closeness: Closeness) -> tuple[DataFrame,
     sightings = sightings.withColumn("cell", _cell(F.col("ms"), closeness))
     sizes = sightings.where(F.col("sensor").isNotNull()).groupBy(*_SPOT).count()
     crowds, crowd_count = materialize_counted(sizes.where(F.col("count") > closeness.crowd_size), "crowds")
-    if not crowd_count:
+    if not crowd_count or closeness.min_sites < 2:
         return sightings.withColumns({"crowded": F.lit(False), "crowded_sites": F.lit(0)}), False
     marked = (
         skew_join(sightings, crowds, _SPOT, "left")
@@ -110,103 +118,120 @@ def _quiet_candidates(sightings: DataFrame, closeness: Closeness, has_crowds: bo
     )
 
 
-def _compare(candidates: DataFrame, sightings: DataFrame, closeness: Closeness) -> DataFrame:
-    """Compare the two members of each candidate pair at every site they share, and keep the close pairs."""
+def _runs(sightings: DataFrame, closeness: Closeness) -> DataFrame:
+    """Each member's ``run``: their sightings, in the same order of colour and site as everybody else's."""
+    colour = F.pmod(F.xxhash64("site"), F.lit(max(1, closeness.min_sites - 1))).alias("colour")
+    run = F.sort_array(F.collect_list(F.struct(colour, "site", "sensor", "ms", "crowded")))
+    runs = sightings.repartition("member").groupBy("member").agg(run.alias("run"))
+    return materialize(runs.where(F.size("run") >= closeness.min_sites), "runs")
 
-    def side(name: str) -> DataFrame:
-        return sightings.select("member", "site", "sensor", "ms").toDF(name, "site", f"sensor_{name}", f"ms_{name}")
 
-    gap = F.abs(F.col("ms_a") - F.col("ms_b"))
-    meeting_gap = F.when((F.col("sensor_a") == F.col("sensor_b")) & (gap <= closeness.within_ms), gap)
-    return (
-        materialize(candidates, "close-candidates")
-        .join(side("a"), "a")
-        .join(side("b"), ["b", "site"])
-        .groupBy("a", "b")
-        .agg(
-            F.count(meeting_gap).alias("sites_together"),
-            F.count("*").alias("sites_shared"),
-            F.max(meeting_gap).alias("max_gap_ms"),
-        )
-        .where(F.col("sites_together") >= closeness.min_sites)
+def _by_site() -> Column:
+    return F.map_from_arrays("run.site", "run").alias("theirs")
+
+
+def _with_runs(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the ``run`` of ``a``, and that of ``b`` as a map by site, ``theirs``."""
+    pairs = materialize(pairs, "close-candidates")
+    return pairs.join(runs.toDF("a", "run"), "a").join(runs.select(F.col("member").alias("b"), _by_site()), "b")
+
+
+def _meeting_gap(stop: Column, closeness: Closeness) -> Column:
+    """The time between a sighting and the one in ``theirs`` at the same site; null unless they meet."""
+    other = F.col("theirs")[stop["site"]]
+    gap = F.abs(stop["ms"] - other["ms"])
+    return F.when((gap <= closeness.within_ms) & (stop["sensor"] == other["sensor"]), gap)
+
+
+def _crowd_meetings(stops: Column | str, closeness: Closeness) -> Column:
+    def meets(stop: Column) -> Column:
+        return stop["crowded"] & _meeting_gap(stop, closeness).isNotNull() & F.col("theirs")[stop["site"]]["crowded"]
+
+    return F.filter(stops, meets)
+
+
+def _is_close_in_crowds(closeness: Closeness) -> Column:
+    return F.size(_crowd_meetings("run", closeness)) >= closeness.min_sites
+
+
+def _compare(candidates: DataFrame, closeness: Closeness) -> DataFrame:
+    """Compare the two runs in each row at every site they share, and keep the close pairs."""
+    gaps = F.array_compact(F.transform("run", lambda stop: _meeting_gap(stop, closeness)))
+    compared = candidates.withColumn("gaps", gaps).select(
+        "a",
+        "b",
+        F.size("gaps").cast("long").alias("sites_together"),
+        F.size(F.array_intersect("run.site", F.map_keys("theirs"))).cast("long").alias("sites_shared"),
+        F.array_max("gaps").alias("max_gap_ms"),
     )
+    return compared.where(F.col("sites_together") >= closeness.min_sites)
 
 
-def _tracks(sightings: DataFrame, closeness: Closeness) -> DataFrame:
-    """One row per member and choice of ``min_sites`` of their sightings in crowds.
+def _keyed(runs: DataFrame, closeness: Closeness) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``key``: two sightings in crowds that have one colour, and their cells of time.
 
-    ``path`` names the sites and sensors, ``times`` holds the times there, and ``box`` cuts those into steps so
-    short that all members with the same path and box are close.
+    ``b`` stands in its own cells. ``a`` looks into all within its reach, and brings the sightings ``before`` its
+    second one.
     """
-    chosen = (
-        sightings.where("crowded")
-        .groupBy("member")
-        .agg(F.sort_array(F.collect_list(F.struct("site", "sensor", "ms"))).alias("rest"))
-        .where(F.size("rest") >= closeness.min_sites)
-    )
-    stops = [f"stop_{index}" for index in range(closeness.min_sites)]
-    for stop in stops:
-        chosen = chosen.select("*", F.posexplode("rest").alias("index", stop))
-        chosen = chosen.withColumn("rest", F.slice("rest", F.col("index") + 2, F.size("rest"))).drop("index")
-    times = [F.col(f"{stop}.ms") for stop in stops]
-    path = [F.col(f"{stop}.{field}").alias(f"{stop}_{field}") for stop in stops for field in ("site", "sensor")]
-    tracks = chosen.select(
-        "member",
-        F.struct(*path).alias("path"),
-        F.array(*times).alias("times"),
-        F.array(*[F.floor(ms / (closeness.within_ms + 1)) for ms in times]).alias("box"),
+    first, second = F.col("first"), F.col("second")
+    stops = (
+        runs.where(F.size(F.filter("run", lambda stop: stop["crowded"])) >= closeness.min_sites)
+        .select("*", F.posexplode("run").alias("index", "second"))
+        .withColumn("before", F.slice("run", 1, F.col("index")))
+        .withColumn("first", F.explode("before"))
+        .where(first["crowded"] & second["crowded"] & (first["colour"] == second["colour"]))
     )
-    return materialize(tracks, "crowd-tracks")
 
+    def key(cells: list[Column]) -> Column:
+        parts = [*cells, *(stop[name] for stop in (first, second) for name in ("site", "sensor"))]
+        return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
 
-def _boxes_ahead(closeness: Closeness, *, with_own: bool) -> Column:
-    """One row for each box that touches ``box`` and sorts after it, so that two boxes are compared only once."""
-    own = (0,) * closeness.min_sites
-    moves = [move for move in product((-1, 0, 1), repeat=len(own)) if move > own or (with_own and move == own)]
-    moved = [F.array(*[F.col("box")[axis] + step for axis, step in enumerate(move)]) for move in moves]
-    return F.explode(F.array(*moved))
+    def cells(*sides: int) -> list[Column]:
+        return [_cell(stop["ms"] + side * closeness.within_ms, closeness) for stop, side in zip((first, second), sides)]
 
+    reach = F.array_distinct(F.array(*(key(cells(*sides)) for sides in product((-1, 1), repeat=2))))
+    probes = stops.select(F.col("member").alias("a"), "run", "before", first, second, F.explode(reach).alias("key"))
+    return probes, stops.select(F.col("member").alias("b"), _by_site(), key(cells(0, 0)).alias("key"))
 
-def _within_reach(axes: range, closeness: Closeness) -> Column:
-    gaps = (F.abs(F.col("times")[axis] - F.col("other_times")[axis]) for axis in axes)
-    return reduce(and_, (gap <= closeness.within_ms for gap in gaps), F.lit(True))
 
+def crowd_candidates(runs: DataFrame, closeness: Closeness) -> DataFrame:
+    """One row for each pair that meets in two crowds of one colour, however many more it meets in."""
+    probes, holders = _keyed(runs, closeness)
+    holders = materialize(holders, "crowd-keys")
+    meets_at_key = F.size(_crowd_meetings(F.array("first", "second"), closeness)) == 2
+    colours_before = F.array(_crowd_meetings("before", closeness)["colour"])
+    is_first_key = F.forall(colours_before, lambda colours: F.array_distinct(colours) == colours)
+    met = skew_join(probes, holders, ["key"], hot_rows=_HOT_CROWD)
+    return met.where((F.col("a") < F.col("b")) & is_first_key & meets_at_key).select("a", "b", "run", "theirs")
 
-def _crowd_pairs(tracks: DataFrame, closeness: Closeness) -> DataFrame:
-    """The pairs that are close through meetings in crowds alone. Boxes meet by hash, so they are candidates only."""
-    probes = tracks.withColumn("target", _boxes_ahead(closeness, with_own=True)).select(
-        F.xxhash64("path", "target").alias("key"), F.col("member").alias("other"), F.col("times").alias("other_times")
-    )
-    return (
-        skew_join(probes, tracks.select(F.xxhash64("path", "box").alias("key"), "member", "times"), ["key"])
-        .where(_within_reach(range(closeness.min_sites), closeness) & (F.col("member") != F.col("other")))
-        .select(*_as_pair())
-    )
 
+def _crowd_links(runs: DataFrame, closeness: Closeness) -> DataFrame:
+    """Tie up the packs that need no comparison, and then compare only members of different ones."""
+    packs = materialize(connected_components(_sure_links(runs, closeness)).toDF("member", "pack", "size"), "packs")
+    stand_ins = runs.join(packs, "member", "left").select(F.coalesce("pack", "member").alias("member"), "run")
+    probes, holders = _keyed(materialize(stand_ins.distinct(), "pack-runs"), closeness)
+    others = skew_join(probes, holders.select("key", "b").distinct(), ["key"]).where(F.col("a") < F.col("b"))
+    is_same_holder = (F.col("key") == F.col("their_key")) & (F.col("b") == F.col("their_pack"))
+    holders = holders.withColumnsRenamed({"key": "their_key", "b": "their_pack"})
+    touching = others.join(holders, is_same_holder & _is_close_in_crowds(closeness), "left_semi")
+    inside = packs.where(F.col("pack") != F.col("member")).select("pack", "member")
+    return touching.select("a", "b").distinct().union(inside)
 
-def _crowd_links(tracks: DataFrame, closeness: Closeness) -> DataFrame:
-    """Tie all members of a box to one of them, and two touching boxes by one link if any two members are close."""
-    hubs = materialize(tracks.groupBy("path", "box").agg(F.min("member").alias("other")), "crowd-hubs")
 
-    # Of tracks that differ only in their last time, the earliest and the latest reach whatever the others do.
-    last = closeness.min_sites - 1
-    outline = tracks.groupBy("path", "box", F.slice("times", 1, last).alias("leading")).agg(
-        F.min(F.col("times")[last]).alias("low"), F.max(F.col("times")[last]).alias("high")
-    )
-    others = outline.toDF("other_path", "other_box", "other_times", "other_low", "other_high")
-    close = (
-        (F.col("path") == F.col("other_path"))
-        & (F.col("target") == F.col("other_box"))
-        & _within_reach(range(last), closeness)
-        & (F.greatest(F.col("other_low") - F.col("high"), F.col("low") - F.col("other_high")) <= closeness.within_ms)
-    )
-    touching = (
-        outline.withColumnRenamed("leading", "times")
-        .withColumn("target", _boxes_ahead(closeness, with_own=False))
-        .join(others, close, "left_semi")
-        .select("path", "box", "target")
-        .distinct()
+def _sure_links(runs: DataFrame, closeness: Closeness) -> DataFrame:
+    """Members who share a short step of time at ``min_sites`` sites in a row are close, and are tied to one of them.
+
+    A second grid of steps, shifted by half, joins the parts of a pack that the first one cuts through.
+    """
+    step = closeness.within_ms + 1
+
+    def place(stop: Column) -> Column:
+        return F.struct(F.floor((stop["ms"] + F.col("shift")) / step).alias("step"), stop["site"], stop["sensor"])
+
+    boxes = (
+        runs.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("run") - closeness.min_sites + 1)))
+        .withColumn("shift", F.explode(F.lit([0, step // 2])))
+        .select("member", "shift", F.transform(F.slice("run", F.col("start"), closeness.min_sites), place).alias("box"))
     )
-    between_boxes = touching.join(hubs, ["path", "box"]).join(hubs.toDF("path", "target", "member"), ["path", "target"])
-    inside_boxes = skew_join(tracks, hubs, ["path", "box"]).where(F.col("member") != F.col("other"))
-    return union_all(links.select(*_as_pair()) for links in (inside_boxes, between_boxes)).distinct()
+    hubs = boxes.groupBy("box", "shift").agg(F.min("member").alias("hub"))
+    return skew_join(boxes, materialize(hubs, "crowd-hubs"), ["box", "shift"]).select("hub", "member").distinct()
