@@ -112,10 +112,41 @@ def test_planted_offenders_head_the_review_list_and_a_fast_runner_does_not(spark
     assert len(ranking) == len(runs)
 
 
+def ranking_of(spark, folder, runs: dict[str, dict[int, float]]):
+    reads = [(runner, f"p{stage}", minute) for runner, times in runs.items() for stage, minute in times.items()]
+    data_dir = write_tables(
+        folder,
+        routes=small_course()["routes"],
+        stages=[(f"p{n}", "long", "checkpoint", f"Place {n}", n) for n in range(7)],
+        runners=[(runner, runner, "long") for runner in runs],
+        checkins=[scan(number, *read) for number, read in enumerate(reads)],
+    )
+    return learning.suspicious_runner_scores(spark, data_dir).toPandas().set_index("runner_id")
+
+
+def test_a_cut_past_a_checkpoint_ranks_far_above_a_missed_read(spark, tmp_path):
+    rng, runs = random.Random(0), {}
+    for runner in [*(f"plain{n}" for n in range(200)), "cutter", "unread"]:
+        runs[runner] = dict(enumerate(np.cumsum([rng.uniform(0, 600), *(rng.uniform(28, 32) for _ in range(6))])))
+    del runs["cutter"][3], runs["unread"][3]
+    runs["cutter"] |= {stage: runs["cutter"][stage] - 55 for stage in (4, 5, 6)}
+    ranking = ranking_of(spark, tmp_path, runs)
+    assert ranking.review_rank["cutter"] == 1 and ranking.score["cutter"] > 2 * ranking.score["unread"]
+
+
+def test_a_carried_bib_is_found_inside_a_pack_of_300(spark, tmp_path):
+    rng = random.Random(0)
+    runs = {f"r{n}": {stage: 30 * stage + rng.uniform(0, 4) / 60 for stage in range(7)} for n in range(299)}
+    runs["carried"] = {stage: minute + rng.uniform(0, 0.1) / 60 for stage, minute in runs["r0"].items()}
+    ranking = ranking_of(spark, tmp_path, runs)
+    assert ranking[ranking.review_rank <= 2].main_sign.to_dict() == {"r0": "lockstep", "carried": "lockstep"}
+    assert list(ranking.shadowing.unique()) == [1 / 299]
+
+
 def test_every_sighted_runner_gets_a_suspicion_score(spark, awkward_dir):
     ranking = learning.suspicious_runner_scores(spark, awkward_dir).toPandas()
     shadowing = dict(rows_of(run_sql(awkward_dir, SHADOWING_SQL)))
     assert sorted(ranking.runner_id) == sorted(shadowing) and any(shadowing.values())
-    assert dict(zip(ranking.runner_id, ranking.shadowing)) == pytest.approx(shadowing, abs=0.0051)
+    assert dict(zip(ranking.runner_id, ranking.shadowing)) == pytest.approx(shadowing)
     expected_rank = ranking.groupby("route", dropna=False).score.rank(method="min", ascending=False)
     assert (ranking.score >= 0).all() and (ranking.review_rank == expected_rank).all()

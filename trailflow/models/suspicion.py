@@ -7,6 +7,8 @@ Li et al., IEEE TKDE 2022). That needs no labels or weights, and says for each r
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,22 +22,31 @@ from trailflow.race.scans import is_wrong_route, with_checkpoint
 from trailflow.sources.tables import Race
 from trailflow.storage import materialize
 
-SIGNS = ("fast_leg", "missed_stages", "backward_times", "wrong_route_scans", "shadowing")
+SIGNS = ("fast_leg", "missed_stages", "backward_times", "wrong_route_scans", "shadowing", "lockstep")
 
 _NORMAL_QUARTILE_RANGE = 1.349
 _LEAST_SPREAD = 0.02
 _SCORE_STEPS = 1000
+# Legs vary by up to so many standard deviations for no reason, and nobody is this many times as fast as the field.
+_ORDINARY_DEVIATIONS = 3
+_IMPOSSIBLE_SPEED = 3
+# Two bibs on one person are read within this time, with fewer than so many other reads between them.
+_CARRIED_MS = 500
+_CARRIED_READS = 64
 
 
 def suspicion_scores(race: Race) -> DataFrame:
     """Every sighted runner with their signs, a ``score``, its ``main_sign`` and a ``review_rank`` on the route.
 
-    ``fast_leg``: standard deviations by which their best leg beats what the field and their other legs predict.
+    ``fast_leg``: standard deviations, from three up, by which their best stretch between two passages beats what
+    the field and their other stretches predict. One that bridges missed stages is held against the sum of its legs.
     ``missed_stages``: stages of their course before the furthest one reached at which they weren't read.
     ``backward_times``: passages that are not later than the one before.
     ``wrong_route_scans``: checkpoints of other routes at which they were read.
     ``shadowing``: one over the number of others in their pack of companions, and 0 without any. It is highest for
-    two bibs that keep to themselves, as when one person carries both.
+    two bibs that keep to themselves.
+    ``lockstep``: how nearly at the same instant one other bib was read throughout, from 0 at half a second apart
+    to 1. It shows one person with two bibs also in the middle of a large pack.
     """
     signs = materialize(_signs(race), "signs")
     surprises = {sign: F.col(f"{sign}_surprise") for sign in SIGNS}
@@ -58,16 +69,49 @@ def _signs(race: Race) -> DataFrame:
     sightings = first_sightings(race)
     runs = _with_fast_leg(materialize(_runs(race, sightings), "runs"))
     packs = connected_components(close_links(sightings, TOGETHER)).withColumnRenamed("node", "runner_id")
+    packs = materialize(packs, "packs")
+    in_packs = sightings.join(packs, F.col("member") == F.col("runner_id"), "left_semi")
     signs = [F.greatest(sign, F.lit(0)).alias(sign) for sign in SIGNS]
     return (
         runs.join(packs, "runner_id", "left")
-        .withColumn("shadowing", F.round(1 / (F.col("size") - 1), 2))
+        .join(_lockstep(in_packs), "runner_id", "left")
+        .withColumn("shadowing", 1 / (F.col("size") - 1))
         .select("runner_id", "bib_number", F.struct("route").alias("peers"), *signs)
     )
 
 
+def _lockstep(sightings: DataFrame) -> DataFrame:
+    """The ``lockstep`` of each runner who had the same bib among the nearest reads at all stages, or all but one.
+
+    A read is paired only with the few that follow it on its scanner, so a pack costs its size and not its pairs.
+    """
+    scanner = ("site", "sensor")
+    among_ties = F.row_number().over(Window.partitionBy("ms", *scanner).orderBy("member"))
+    following = Window.partitionBy(*scanner, F.floor(F.col("ms") / 60_000)).orderBy("ms", "member")
+    nearest = F.collect_list(F.struct("member", "ms", "stages")).over(following.rowsBetween(1, _CARRIED_READS))
+    pairs = (
+        sightings.withColumn("stages", F.count("*").over(Window.partitionBy("member")))
+        .withColumn("among_ties", among_ties)
+        .where(F.isnotnull("sensor") & (F.col("among_ties") <= _CARRIED_READS))
+        .withColumn("nearest", nearest)
+        .withColumn("other", F.explode(F.filter("nearest", lambda other: other["ms"] < F.col("ms") + _CARRIED_MS)))
+        .groupBy(F.least("member", "other.member").alias("a"), F.greatest("member", "other.member").alias("b"))
+        .agg(
+            F.count("*").alias("together"),
+            F.max(F.least("stages", "other.stages")).alias("stages"),
+            F.max(F.col("other.ms") - F.col("ms")).alias("gap_ms"),
+        )
+        .where(F.col("together") >= F.greatest(F.col("stages") - 1, F.lit(TOGETHER.min_sites)))
+    )
+    partners = pairs.withColumn("runner_id", F.explode(F.array("a", "b"))).groupBy("runner_id")
+    return partners.agg(F.round(1 - F.min("gap_ms") / _CARRIED_MS, 3).alias("lockstep"))
+
+
 def _runs(race: Race, sightings: DataFrame) -> DataFrame:
-    """Per sighted runner: the signs that are counts, and ``log_times`` of their completed legs by course position."""
+    """Per sighted runner: the signs that are counts, and the ``log_times`` between their passages.
+
+    These go by the course position at which a stretch begins, and ``lengths`` says how many legs it has.
+    """
     runner = ("runner_id", "route_id", "bib_number", "route")
     course = course_stages(race.stages).select(F.col("stage_id").alias("checkpoint_id"), "route_id", "position")
     reads = (
@@ -78,36 +122,48 @@ def _runs(race: Race, sightings: DataFrame) -> DataFrame:
     )
     strays_then_course = Window.partitionBy("runner_id").orderBy("position")
     step_ms = F.when(F.isnotnull("position"), F.lead("ms").over(strays_then_course) - F.col("ms"))
-    is_leg = F.lead("position").over(strays_then_course) == F.col("position") + 1
-    timed_leg = F.when(F.col("is_leg") & (F.col("step_ms") > 0), F.struct("position", F.log("step_ms")))
+    legs = F.lead("position").over(strays_then_course) - F.col("position")
+
+    def by_stretch(value: Column) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(F.col("step_ms") > 0, F.struct("position", value))))
+
     return (
-        reads.withColumns({"step_ms": step_ms, "is_leg": is_leg})
+        reads.withColumns({"step_ms": step_ms, "legs": legs})
         .groupBy(*runner)
         .agg(
             (F.max("position") - F.count("position")).alias("missed_stages"),
             F.count_if(F.col("step_ms") <= 0).alias("backward_times"),
             F.count_if(is_wrong_route()).alias("wrong_route_scans"),
-            F.map_from_entries(F.collect_list(timed_leg)).alias("log_times"),
+            by_stretch(F.log("step_ms")).alias("log_times"),
+            by_stretch(F.col("legs")).alias("lengths"),
         )
     )
 
 
 def _with_fast_leg(runs: DataFrame) -> DataFrame:
     """Leg times are compared first with the field's and then with the runner's own median, so being fast is no sign."""
+
+    def along(statistic: str, start: Column) -> Column:
+        return F.transform(F.sequence(start, start + F.col("lengths")[start] - 1), lambda leg: F.col(statistic)[leg])
+
+    def log_ratio(start: Column, log_time: Column) -> Column:
+        return log_time - F.log(F.aggregate(along("usual", start), F.lit(0.0), lambda total, leg: total + F.exp(leg)))
+
     runs = _with_leg_statistic(runs, "log_times", F.median("value"), "usual")
-    against_field = F.transform_values("log_times", lambda leg, log_time: log_time - F.col("usual")[leg])
+    against_field = F.map_filter(F.transform_values("log_times", log_ratio), lambda _, ratio: ratio.isNotNull())
     ordered = F.sort_array(F.map_values("against_field"))
     middle_two = [F.get(ordered, F.shiftright(F.size("against_field") - side, 1)) for side in (0, 1)]
     runs = (
         runs.withColumn("against_field", against_field)
-        .withColumn("own", sum(middle_two) / 2)
+        .withColumn("own", F.greatest(sum(middle_two) / 2, F.lit(-math.log(_IMPOSSIBLE_SPEED))))
         .withColumn("gains", F.transform_values("against_field", lambda _, value: F.col("own") - value))
     )
     quartiles = F.percentile("value", [0.25, 0.75])
     spread = F.greatest((quartiles[1] - quartiles[0]) / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD))
-    deviations = F.map_values(F.transform_values("gains", lambda leg, gain: gain / F.col("spread")[leg]))
+    deviations = F.transform_values("gains", lambda start, gain: gain / F.array_max(along("spread", start)))
+    striking = F.filter(F.map_values(deviations), lambda deviation: deviation >= _ORDINARY_DEVIATIONS)
     runs = _with_leg_statistic(runs, "gains", spread, "spread")
-    return runs.withColumn("fast_leg", F.round(F.array_max(deviations), 1))
+    return runs.withColumn("fast_leg", F.round(F.array_max(striking), 1))
 
 
 def _with_leg_statistic(runs: DataFrame, by_leg: str, statistic: Column, name: str) -> DataFrame:
@@ -116,7 +172,8 @@ def _with_leg_statistic(runs: DataFrame, by_leg: str, statistic: Column, name: s
     The values are logarithms rounded to thousandths, so a quantile never holds more than some thousands of them.
     """
     per_route = (
-        runs.select("route_id", F.explode(by_leg).alias("leg", "value"))
+        runs.select("route_id", "lengths", F.explode(by_leg).alias("leg", "value"))
+        .where(F.col("lengths")[F.col("leg")] == 1)
         .withColumn("value", F.rint(F.col("value") * 1000) / 1000)
         .groupBy("route_id", "leg")
         .agg(statistic.alias(name))
