@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from trailflow.session import temporary_settings
+
+# Hadoop leaves vectored reads out of its statistics.
+COUNTED_READS = {"parquet.hadoop.vectored.io.enabled": "false"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -71,3 +76,15 @@ def assert_same_rows(actual, expected) -> None:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How much Spark reads from local files during an action."""
+
+    def total() -> int:
+        return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    with temporary_settings(spark, COUNTED_READS):
+        before = total()
+        action()
+        return total() - before

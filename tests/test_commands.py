@@ -75,6 +75,15 @@ def test_a_live_view_catches_up_resumes_and_is_closed(spark, data_dir, tmp_path)
     assert overdue_after(scan(2, "ann", "s1", 30), "--final") == [("s1",)]
 
 
+def test_a_job_reads_sheet_times_on_the_day_and_in_the_zone_that_it_is_given(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, **small_course(), excel_10k=[("10", "8.5", "CP1")])
+    race = ["--data", data_dir, "--day", "2026-07-04", "--zone", "Europe/Berlin"]
+    job_command.run(spark, job_command.parse_arguments(["sheet_clock_times", *race]))
+    assert "2026-07-04 06:50:00" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        job_command.parse_arguments(["city_age_stats", *race])
+
+
 def test_options_describe_another_race_and_session():
     call = "--base lake --day 2026-03-29 --zone Europe/Berlin --sheet half=21KM --sheet full=42KM --conf a.b=c=d"
     options = cli.parse_arguments(call.split())

@@ -95,6 +95,7 @@ def test_only_the_exact_form_of_a_real_instant_is_a_scan_time(evaluate):
 @pytest.mark.parametrize(
     ("zone", "moment", "text"),
     [
+        (DEFAULT_EVENT.zone, "1900-01-01T00:00:00.000Z", "1900-01-01T07:00:00+07:00"),
         ("Asia/Bangkok", "2025-12-06T01:50:00.999Z", "2025-12-06T08:50:00+07:00"),
         ("Asia/Bangkok", "2025-03-08T19:30:00.000Z", "2025-03-09T02:30:00+07:00"),
         ("America/St_Johns", "2025-12-06T01:50:00.000Z", "2025-12-05T22:20:00-03:30"),
@@ -145,7 +146,7 @@ def test_a_mean_exactly_between_two_tenths_goes_up(spark):
 
 
 def test_routes_are_named_in_any_case_and_see_their_own_sheets():
-    assert [DEFAULT_EVENT.route_name(name) for name in ("10km", "all", "42km")] == ["10KM", "ALL", "42KM"]
-    assert [len(DEFAULT_EVENT.sheets_for(name)) for name in ("10km", "all", "42km")] == [1, 2, 0]
+    seen = [[sheet.name for sheet in DEFAULT_EVENT.sheets_for(route)] for route in ("10km", "all", "42km")]
+    assert seen == [["10k"], ["10k", "25k"], ["25k"]]
     with pytest.raises(ValueError, match="distinct"):
         Event(date(2025, 1, 1), "UTC", (Sheet("a", "A", 1), Sheet("b", "B", 1)))

@@ -16,10 +16,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows_of
+from trailflow.operators import proximity
 from trailflow.operators.components import connected_components
 from trailflow.operators.intervals import peak_overlap, sessionize
 from trailflow.operators.inversions import count_passes, weighted_passes
 from trailflow.operators.joins import broadcast_if_small, lookup_join, skew_join
+from trailflow.operators.lookups import narrowed, write_by_key
 from trailflow.operators.near_match import one_edit_apart
 from trailflow.operators.priority import merge_by_priority
 from trailflow.operators.proximity import Closeness, close_links, close_pairs
@@ -70,6 +72,14 @@ def test_skew_join_spreads_even_exact_copies(spark):
     assert sum(sizes) == 4000 and max(sizes) <= 1500
 
 
+def test_skew_join_spreads_one_split_and_copies_the_lookup_by_the_size_of_the_key(spark):
+    one_split = spark.range(4000, numPartitions=1).withColumn("key", F.when(F.col("id") >= 0, 7))
+    with temporary_settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "50"}):
+        joined = skew_join(one_split, small_frame(spark, [(7,)], "key int"), ["key"], hot_rows=1000)
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 1000 and len(sizes) <= 20
+
+
 def test_skew_join_refuses_joins_that_would_repeat_lookup_rows(spark):
     with pytest.raises(ValueError, match="repeat"):
         skew_join(spark.range(1), spark.range(1), ["id"], "full")
@@ -252,6 +262,21 @@ def test_a_pack_is_linked_without_its_pairs(spark):
     assert_same_rows(components_of(links), components_of(pair[:2] for pair in brute_force_pairs(pack, Closeness(5, 3))))
 
 
+def test_a_pack_over_eight_sites_gives_one_candidate_row_per_pair(spark, monkeypatch):
+    pack = [(f"m{member:02}", site, 1, member * ord(site) % 4000) for member in range(60) for site in "abcdefgh"]
+    find, found = proximity.crowd_candidates, []
+    monkeypatch.setattr(proximity, "crowd_candidates", lambda *given: found.append(find(*given)) or found[-1])
+    rows = small_frame(spark, pack, "member string, site string, sensor long, ms long")
+    assert close_pairs(rows, Closeness(5000, 3)).count() == found[0].count() == 60 * 59 // 2
+
+
+@pytest.mark.parametrize("wanted", [[], [None, 5], range(0, 300_000, 400), range(2000)])
+def test_a_narrowed_table_holds_every_wanted_key(spark, tmp_path, wanted):
+    write_by_key(spark.range(300_000).select(F.nullif("id", F.lit(1)).alias("key")), str(tmp_path), "key")
+    table, keys = spark.read.parquet(str(tmp_path)), small_frame(spark, [(key,) for key in wanted], "key long")
+    assert narrowed(table, keys, "key").count() == (len(wanted) if len(wanted) < 2000 else 300_000)
+
+
 class TestUpsertTable:
     SCHEMA = "key string, value long"
 
@@ -328,4 +353,4 @@ def test_a_repeated_append_replaces_its_own_rows(spark, tmp_path):
     assert table.read().count() == 0
     for batch_no, value in [(0, 1), (1, 2), (1, 3)]:
         table.append(small_frame(spark, [(value,)], "value long"), batch_no)
-    assert rows_of(table.read()) == [(1,), (3,)] and rows_of(table.read(before=1)) == [(1,)]
+    assert rows_of(table.read()) == [(1,), (3,)]

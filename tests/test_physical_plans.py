@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tests.support import physical_plan
+from trailflow.config import DEFAULT_EVENT
 from trailflow.queries import audits, ingestion, layers, people, results
 from trailflow.race.merge import revised_checkins, silver_checkins
 from trailflow.sources.tables import Race
@@ -30,7 +31,7 @@ def silver_of_one_route(spark, data_dir):
 
 
 def provisional_and_final(spark, data_dir):
-    return revised_checkins(Race.from_folder(spark, data_dir), layers.PROVISIONAL_AT)
+    return revised_checkins(Race.from_folder(spark, data_dir), DEFAULT_EVENT.midnight + layers.PROVISIONAL_AT)
 
 
 def operators_above(plan: str, table: str) -> list[list[str]]:

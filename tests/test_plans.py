@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import os
+import random
 import subprocess
 import sys
 from datetime import timedelta
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 
 import trailflow
 from tests.made_up import GUN, scan, small_course, workbook, write_tables
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, bytes_read, rows_of, run_sql
 from trailflow import cli
-from trailflow.plans.bronze import Source, ingest, parsed_tables
+from trailflow.config import DEFAULT_EVENT
+from trailflow.plans.bronze import Source, ingest, parsed_tables, raw_files
 from trailflow.plans.exports import CheckinsByRoute
+from trailflow.plans.gold import read_gold
 from trailflow.plans.incremental import IncrementalSilver, StoredRoster
 from trailflow.plans.lake import Lake, MissingLayerError
 from trailflow.plans.silver import build_silver
@@ -141,9 +144,10 @@ def test_resume_repeats_only_what_is_incomplete_or_outdated(spark, course_dir, t
     assert untouched.items() <= files_under(tmp_path / "lake").items()
 
 
-def test_silver_writes_its_three_tables_and_counts_them(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("routes", [["ALL"], ["ALL", "10km"]])
+def test_silver_writes_its_three_tables_and_counts_them(spark, awkward_dir, tmp_path, routes):
     lake = Lake(spark, str(tmp_path))
-    counts = build_silver(lake, Race.from_folder(spark, awkward_dir))
+    counts = build_silver(lake, Race.from_folder(spark, awkward_dir), routes)["ALL"]
     statements = {
         "runners": layers_sql.RUNNER_ROSTER_SQL,
         "checkpoints": layers_sql.CHECKPOINT_MAP_SQL,
@@ -159,12 +163,56 @@ def test_silver_writes_its_three_tables_and_counts_them(spark, awkward_dir, tmp_
 def test_a_slice_holds_only_its_route_and_needs_no_sheet(spark, course_dir, tmp_path):
     lake = Lake(spark, str(tmp_path))
     full = Race.from_folder(spark, course_dir)
-    build_silver(lake, Race.from_frames({name: full.table(name) for name in COLLECTIONS}), "25km")
+    build_silver(lake, Race.from_frames({name: full.table(name) for name in COLLECTIONS}), ["25km"])
     assert rows_of(lake.read("silver", "25KM", "runners")) == [("bo", "9", "25KM"), ("di", None, "25KM")]
     assert [row[0] for row in rows_of(lake.read("silver", "25KM", "checkpoints"))] == ["l1", "l2"]
     assert rows_of(lake.read("silver", "25KM", "checkins")) == [("di", None, None, None, None, None, "25KM", "25KM")]
 
 
+def test_several_routes_read_the_scans_once(spark, tmp_path):
+    rng = random.Random(0)
+    scans = [(number, "ann", "s1", rng.randbytes(500).hex()) for number in range(3000)]
+    data_dir = write_tables(tmp_path, **small_course(), checkins=scans)
+    size = (tmp_path / "checkins.parquet").stat().st_size
+    assert 0.9 * size < bytes_read(spark, lambda: layers.gold_timelines(spark, data_dir)) < 1.5 * size
+
+
+def test_a_workbook_is_opened_once_for_all_its_sheets(spark, tmp_path):
+    sheets = {"10k": [["BIB"], ["1"]], "25k": [["BIB"], ["2"], ["3"]]}
+    size = (tmp_path / "times.xlsx").write_bytes(workbook(sheets, parts={"photo": random.Random(0).randbytes(10**6)}))
+    sources, counts = {"all": raw_files(str(tmp_path), DEFAULT_EVENT.sheets)[-2:]}, {}
+    assert size <= bytes_read(spark, lambda: counts.update(ingest(Lake(spark, str(tmp_path)), sources))) < 1.5 * size
+    assert counts == {"all": {"excel_10k": 1, "excel_25k": 2}}
+
+
+def test_routes_are_found_by_name_and_gold_for_all_renews_each(spark, tmp_path, caplog):
+    course = small_course()
+    course["routes"] += [("kids", "Kids Run"), ("late", "kids run")]
+    course["runners"] += [("eve", "5", "kids"), ("fay", "6", "late")]
+    scans = [scan(number, runner, None, 5) for number, runner in enumerate(["ann", "eve", "fay"])]
+    where = ["--base", str(tmp_path), "--source", write_tables(tmp_path / "tables", **course, checkins=scans)]
+    for call in (["bronze", "all,KIDS RUN,10kn"], ["silver", "all,KIDS RUN,10kn"], ["gold", "ALL"]):
+        assert cli.run(spark, cli.parse_arguments([*call, *where, "--layout", "tables"])) == 0
+
+    lake = Lake(spark, str(tmp_path))
+    assert rows_of(read_gold(lake, "kids run").select("route", "bib")) == [("Kids Run", "5")]
+    assert "no route is named 10kn" in caplog.text and lake.read("silver", "10kn", "runners").count() == 6
+    assert sorted(folder.name for folder in (tmp_path / "gold").iterdir()) == ["all", "kids run"]
+
+
+def test_strict_gold_publishes_runners_without_a_bib_one_by_one(spark, tmp_path):
+    course = small_course()
+    course["runners"] += [("ed", None, "long")]
+    scans = [scan(1, "di", "l1", 30), scan(2, "di", "l2", 90), scan(3, "ed", "l1", 31), scan(4, "bo", "l1", 32)]
+    call = ["workflow", "25km", "--strict", "--base", write_tables(tmp_path, **course, checkins=scans)]
+    assert cli.run(spark, cli.parse_arguments([*call, "--layout", "tables"])) == 0
+    published = read_gold(Lake(spark, str(tmp_path)), "25km", with_runner_id=True)
+    assert_same_rows(
+        published.select("bib", "runner_id", "checkpoints.checkpointId"),
+        [("9", None, ("l1",)), (None, "di", ("l1", "l2")), (None, "ed", ("l1",))],
+    )
+
+
 def test_strict_silver_keeps_the_times_it_rejects(spark, course_dir, tmp_path):
     layers.silver_strict(spark, course_dir, str(tmp_path))
     assert rows_of(spark.read.parquet(str(tmp_path / "silver/all/rejected_times"))) == [("10k", "10", "7.x", "CP1")]

@@ -30,6 +30,7 @@ STATEMENTS = {
     ingestion.json_checkins_read: ingestion_sql.JSON_CHECKINS_SQL,
     ingestion.json_field_census: ingestion_sql.JSON_FIELD_CENSUS_SQL,
     ingestion.roster_upsert: ingestion_sql.UPSERTED_ROSTER_SQL,
+    ingestion.roster_history: ingestion_sql.ROSTER_HISTORY_SQL,
     layers.checkpoint_map: layers_sql.CHECKPOINT_MAP_SQL,
     layers.runner_roster: layers_sql.RUNNER_ROSTER_SQL,
     layers.corrected_scans: layers_sql.CORRECTED_SCANS_SQL,
@@ -47,6 +48,7 @@ STATEMENTS = {
     layers.timeline_changes: layers_sql.TIMELINE_CHANGES_SQL,
     workflows.medallion_restart: workflows_sql.STORED_ROW_COUNTS_SQL,
     workflows.step_entry_point: workflows_sql.CALL_OUTCOMES_SQL,
+    workflows.route_dispatch: workflows_sql.ROUTE_OUTCOMES_SQL,
     audits.correction_report: audits_sql.CORRECTION_REPORT_SQL,
     audits.correction_summary: audits_sql.CORRECTION_SUMMARY_SQL,
     audits.scan_status_matrix: audits_sql.SCAN_STATUS_MATRIX_SQL,
@@ -68,6 +70,7 @@ STATEMENTS = {
     audits.backward_times: audits_sql.BACKWARD_TIMES_SQL,
     audits.route_switchers: audits_sql.ROUTE_SWITCHERS_SQL,
     audits.implausible_legs: audits_sql.IMPLAUSIBLE_LEGS_SQL,
+    audits.cutoff_breaches: audits_sql.CUTOFF_BREACHES_SQL,
     results.route_results: results_sql.ROUTE_RESULTS_SQL,
     results.age_group_podiums: results_sql.AGE_GROUP_PODIUMS_SQL,
     results.runner_last_seen: results_sql.LAST_SEEN_SQL,
@@ -97,6 +100,7 @@ STATEMENTS = {
 }
 WITHOUT_STATEMENT = (
     ingestion.bronze_ingest,
+    ingestion.bronze_rescued_values,
     ingestion.workbook_sheet_rows,
     ingestion.source_file_quarantine,
     workflows.medallion_from_files,

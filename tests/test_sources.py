@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from tests.made_up import GUN, workbook, write_tables
 from tests.support import assert_same_rows, physical_plan, rows_of, run_sql, table_rows
-from trailflow.queries import ingestion, workflows
+from trailflow.plans.bronze import ingest, raw_files
+from trailflow.plans.lake import Lake
+from trailflow.queries import ingestion, people, workflows
 from trailflow.queries.layers_sql import GOLD_TIMELINES_SQL
 from trailflow.session import temporary_settings
 from trailflow.sources.csv_documents import csv_records
-from trailflow.sources.json_documents import json_fields, json_records, with_readability
+from trailflow.sources.json_documents import json_fields, json_files, json_records, with_readability
+from trailflow.sources.json_text import read_records, split_array
 from trailflow.sources.tables import read_uploads
 from trailflow.sources.xlsx import number_text, read_rows
 from trailflow.storage import small_frame
@@ -113,8 +116,107 @@ def test_a_repeated_field_counts_once_with_its_last_value(spark):
 
 
 def test_a_name_repeated_inside_a_nested_object_does_not_hide_its_file(spark):
-    fields = json_fields(bodies(spark.newSession(), '[{"kit": {"size": "S", "size": "M"}}, {"id": 1}]'))
+    session = spark.newSession()
+    settings_before = session.conf.getAll
+    fields = json_fields(bodies(session, '[{"kit": {"size": "S", "size": "M"}}, {"id": 1}]'))
     assert_same_rows(fields, [("kit", "object"), ("id", "number")])
+    assert session.conf.getAll == settings_before
+
+
+def test_no_file_is_lost_for_its_size_or_depth_and_all_readers_agree(spark, tmp_path):
+    long_text, deep_list = json.dumps("x" * 20_000_001), "[" * 50_000 + "]" * 50_000
+    extremes = {"note": long_text, "deep": deep_list, "big": "9" * 5000, "n" * 50_001: "1"}
+    files = [
+        (f"{number}.json", "checkins", GUN, f'[{{"id": 1, "{name}": {value}}}, {{"id": 2}}]')
+        for number, (name, value) in enumerate(extremes.items())
+    ]
+    data_dir = write_tables(tmp_path / "tables", json_exports=files)
+
+    rescued = ingestion.bronze_rescued_values(spark, data_dir, str(tmp_path))
+    assert_same_rows(rescued.select("field_name", "value_json"), list(extremes.items())[1:])
+    landed = Lake(spark, str(tmp_path)).read("bronze", "all", "checkins")
+    assert landed.agg(F.count("checkin_id"), F.max(F.length("note"))).first() == (8, 20_000_001)
+    assert rows_of(ingestion.source_file_quarantine(spark, data_dir).select("verdict")) == [("ok",)] * 4
+    census = ingestion.json_field_census(spark, data_dir).select("field_name", "json_type", "record_count")
+    assert_same_rows(census, [("id", "number", 8), *zip(extremes, ("string", "array", "number", "number"), [1] * 4)])
+
+
+JSON_PIECES = [*"[]{},: ", '"a"', '"\\\\"', '"\\",]"', '{"a":', "{}", "{},", "1", "-0.5e1", "01", "null", '"']
+json_values = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.text(',"\\[]{}é'),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(',"\\]a'), inner, max_size=3),
+)
+json_bodies = (
+    st.lists(st.dictionaries(st.text(',"\\]a'), json_values, max_size=3), max_size=5).map(json.dumps)
+    | json_values.map(json.dumps)
+    | st.lists(st.sampled_from(JSON_PIECES), max_size=7).map(lambda pieces: f"[{''.join(pieces)}]")
+)
+
+
+@given(json_bodies, st.integers(1, 9))
+@settings(database=None, deadline=None, max_examples=600)
+def test_a_body_has_the_same_records_read_by_tokens_and_cut_into_pieces(body, piece_bytes):
+    expected, found = records_in(body), read_records(body)
+    assert expected == (
+        found and [{k: v[1:] if v[0] == '"' else json.loads(v) for k, v in record.items()} for record in found]
+    )
+    pieces = split_array(io.BytesIO(body.encode()), piece_bytes)
+    pieces = [(before, records_in(piece.decode())) for before, piece in pieces]
+    if expected is None:
+        assert any(records is None for _, records in pieces)
+    else:
+        assert [item for before, records in pieces for item in enumerate(records, before)] == list(enumerate(expected))
+
+
+def test_large_files_are_streamed_in_pieces_and_count_only_as_a_whole(spark, tmp_path):
+    body = json.dumps([{"id": number, "note": '},{"\\'} for number in range(1, 301)], indent=1)
+    for name, text in {"large one.json": body, "cut.json": body[:-40], "small.json": '{"id": 1}'}.items():
+        (tmp_path / name).write_text(text, encoding="utf-8-sig")
+    files = json_files(spark, str(tmp_path), whole_file_bytes=1000)
+    assert files.agg(F.max(F.length("body"))).first()[0] < 1100
+    file_name = F.substring_index("source_file", "/", -1)
+    records = json_records(files, "checkins").select(file_name, "record_no", "checkin_id")
+    assert_same_rows(records, [("small.json", 1, 1), *(("large one.json", number, number) for number in range(1, 301))])
+
+
+def test_a_collection_may_come_in_many_files_and_folders(spark, tmp_path):
+    (tmp_path / "runners/late").mkdir(parents=True)
+    for name in ("runners.json", "runners-2.json", "runners/late/3.json", "routes.json"):
+        (tmp_path / name).write_text('{"id": "x"}')
+    counts = ingest(Lake(spark, str(tmp_path)), {"all": raw_files(str(tmp_path), [])[:2]})
+    assert counts == {"all": {"runners": 3, "routes": 1}}
+
+
+def test_a_numeric_bib_is_its_plain_decimal_text(spark):
+    bibs = {"12345678.0": "12345678", "1.2E2": "120", "100.00": "100", "7.50": "7.5", "1e-7": "0.0000001"}
+    bibs |= {'"1.0"': "1.0", "9" * 45: "9" * 45}
+    files = bodies(spark, *(f'{{"bibNumber": {written}}}' for written in bibs))
+    assert_same_rows(json_records(files, "runners").select("bib_number"), [(bib,) for bib in bibs.values()])
+
+
+def test_bronze_keeps_what_fits_no_declared_column(spark, tmp_path):
+    runners = '[{"age": 7, "bibNumber": 1.5}, {"id": 5, "age": "7", "kit": {"n": [1]}, "Age": null}, {"age": 7.0}]'
+    stage = '{"id": "s", "distanceKm": "[4]", "x": 1, "x": 2}'
+    sheet = [["BIB", "Remark", None, "Remark"], [10, "old", 2.5, 'said "hi"'], [None, "no data row"]]
+    data_dir = write_tables(
+        tmp_path,
+        json_exports=[("r.json", "runners", GUN, runners), ("s.json", "stages", GUN, stage)],
+        workbooks=[("w.xlsx", GUN, workbook({"25k": sheet}))],
+    )
+    assert_same_rows(
+        ingestion.bronze_rescued_values(spark, data_dir),
+        [
+            ("runners", "r.json", 2, "id", "wrong_type", "5"),
+            ("runners", "r.json", 2, "age", "wrong_type", '"7"'),
+            ("runners", "r.json", 2, "kit", "undeclared", '{"n":[1]}'),
+            ("runners", "r.json", 2, "Age", "undeclared", "null"),
+            ("runners", "r.json", 3, "age", "wrong_type", "7.0"),
+            ("stages", "s.json", 1, "distanceKm", "wrong_type", '"[4]"'),
+            ("stages", "s.json", 1, "x", "undeclared", "2"),
+            ("excel_25k", "w.xlsx", 2, "C", "undeclared", '"2.5"'),
+            ("excel_25k", "w.xlsx", 2, "Remark", "undeclared", '"said \\"hi\\""'),
+        ],
+    )
 
 
 def test_only_a_table_with_too_few_splits_is_dealt_out_by_file(spark, tmp_path):
@@ -131,6 +233,33 @@ def test_csv_lines(spark):
     assert_same_rows(csv_records(bodies(spark, body, None, ""), ("a", "b")), expected)
 
 
+def test_a_line_counts_however_many_surplus_fields_and_quotes_it_has(spark):
+    surplus, quotes = ",x" * 21_000, '""' * 50_000
+    body = f'a,b\n1,2{surplus}\n"{quotes}",4{surplus}\n"open,5'
+    assert_same_rows(csv_records(bodies(spark, body), ("a", "b")), [("1", "2"), ('"' * 50_000, "4"), ('"open', "5")])
+
+
+def test_ordinary_csv_files_are_landed_in_splits_with_a_verdict_on_each_line(spark, tmp_path):
+    (tmp_path / "in/a b+").mkdir(parents=True)
+    (tmp_path / "in/long.csv").write_text("name,age,city\n" + "Al,30,Lake\n" * 300)
+    lines = ["name,age,city", '"Bo, Jr.", +41 , LAKE ', "  ", "name,age,city", "Cy", f"Di,{'9' * 30},Hill", "Ed,0"]
+    (tmp_path / "in/a b+/x.csv").write_bytes("\r\n".join(lines).encode())
+    odd = [
+        ("Bo, Jr.", " +41 ", " LAKE ", 41, "ok"),
+        ("name", "age", "city", None, "bad_age"),
+        ("Cy", None, None, None, "missing_age"),
+        ("Di", "9" * 30, "Hill", None, "out_of_range"),
+        ("Ed", "0", None, None, "out_of_range"),
+    ]
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        landed = people.csv_folder_ingest(spark, str(tmp_path / "in"), str(tmp_path))
+    assert_same_rows(landed, [("long.csv", "Al", "30", "Lake", 30, "ok")] * 300 + [("a b+/x.csv", *row) for row in odd])
+    assert rows_of(spark.read.parquet(str(tmp_path / "city_summary"))) == [("lake", 301, 30.0)]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 4
+    one_file = people.csv_folder_ingest(spark, str(tmp_path / "in/long.csv"))
+    assert rows_of(one_file.groupBy("source_file").count()) == [("long.csv", 300)]
+
+
 cell_texts = st.text(st.characters(exclude_categories=["Cc", "Cs", "Cn"], exclude_characters="_"), max_size=6)
 
 
@@ -138,7 +267,7 @@ cell_texts = st.text(st.characters(exclude_categories=["Cc", "Cs", "Cn"], exclud
 @settings(database=None, deadline=None)
 def test_text_cells_come_back_unchanged(rows, shared):
     content = workbook({"other": [["BIB"], ["1"]], "10k": [list(HEADINGS), *rows]}, shared=shared)
-    expected = [("10k", n, [cell or None for cell in row]) for n, row in enumerate(rows, 2) if any(row)]
+    expected = [("10k", n, [cell or None for cell in row], {}) for n, row in enumerate(rows, 2) if any(row)]
     assert read_rows(content, ["10k"], HEADINGS) == expected
 
 
@@ -153,7 +282,8 @@ def test_columns_are_found_by_heading_and_rows_keep_their_numbers():
     rows = [None, ["CP1", "ignored", 8.45, "ignored"], [None, "only here"], [None, None, 120]]
     sheets = {"10k": [["Tag", "time", "BIB", "BIB"], *rows], "25k": [None, list(HEADINGS), ["no header in row 1"]]}
     found = read_rows(workbook(sheets), ["10k", "25k"], HEADINGS)
-    assert found == [("10k", 3, ["8.45", None, "CP1"]), ("10k", 5, ["120", None, None])]
+    assert [row[:3] for row in found] == [("10k", 3, ["8.45", None, "CP1"]), ("10k", 5, ["120", None, None])]
+    assert [row[3] for row in found] == [{"time": "ignored", "BIB": "ignored"}, {}]
 
 
 def test_cells_as_other_programs_write_them():
@@ -161,7 +291,7 @@ def test_cells_as_other_programs_write_them():
     rich = '<c t="inlineStr"><is><r><t>1</t></r><r><t>2_x000D_</t></r><rPh><t>aid</t></rPh></is></c>'
     xml = f'<worksheet><row>{header}</row><row>{rich}<c><f>A1</f><v>1E-7</v></c><c t="b"><v>1</v></c></row></worksheet>'
     content = workbook({"10k": []}, parts={"xl/worksheets/sheet1.xml": xml})
-    assert read_rows(content, ["10k"], HEADINGS) == [("10k", 2, ["12\r", "0.0000001", "TRUE"])]
+    assert read_rows(content, ["10k"], HEADINGS) == [("10k", 2, ["12\r", "0.0000001", "TRUE"], {})]
 
 
 @pytest.mark.parametrize("part", ["xl/workbook.xml", "xl/sharedStrings.xml", "xl/worksheets/sheet1.xml"])
@@ -177,7 +307,7 @@ def test_no_damage_to_the_bytes_raises(data):
     content = bytearray(workbook({"10k": [["BIB"], ["1"]]}, shared=True))
     for place in data.draw(st.lists(st.integers(0, len(content) - 1), max_size=4)):
         content[place] = data.draw(st.integers(0, 255))
-    assert read_rows(bytes(content), ["10k"], ["BIB"]) in (None, [("10k", 2, ["1"])])
+    assert read_rows(bytes(content), ["10k"], ["BIB"]) in (None, [("10k", 2, ["1"], {})])
 
 
 def test_workbook_rows_agree_with_a_second_reading(spark, data_dir):

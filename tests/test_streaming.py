@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import shutil
-from datetime import timedelta
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, timedelta
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -181,6 +184,36 @@ def test_a_job_that_keeps_running_raises_alerts_for_runners_who_are_in_no_batch(
         query.stop()
 
 
+def test_any_upload_moves_the_clock_and_none_sets_it_back(race, tmp_path):
+    def overdue_after(*scans: tuple) -> list[tuple]:
+        job = OverdueRunners(race, str(tmp_path))
+        deliver(job, *scans)
+        return rows_of(job.result().select("runner_id"))
+
+    assert overdue_after(scan(1, "ann", "s0", 0), scan(2, "bo", "l0", 100), scan(3, None, "s1", 121)) == [("ann",)]
+    assert overdue_after(scan(4, "cy", "unknown", 221)) == [("ann",), ("bo",)]
+    assert overdue_after(scan(5, "cy", "s0", 50)) == [("ann",), ("bo",), ("cy",)]
+
+
+def test_alerts_are_raised_while_the_stream_is_silent(race, tmp_path):
+    job = OverdueRunners(race, str(tmp_path))
+    deliver(job, scan(1, "ann", "s0", 0), scan(2, "cy", "s0", 30))
+    job.review(minutes(121).replace(tzinfo=UTC))
+    assert rows_of(job.result().select("runner_id")) == [("ann",)]
+
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(job.follow, job.open_inbox(str(tmp_path / "inbox")), "1 second", timedelta(seconds=1))
+        give_up = time.monotonic() + 120
+        while job.result().count() < 2 and time.monotonic() < give_up and not following.done():
+            time.sleep(0.5)
+        for query in race.spark.streams.active:
+            query.stop()
+        following.result()
+    assert rows_of(job.result().select("runner_id")) == [("ann",), ("cy",)]
+    deliver(job, scan(3, "ann", "s2", 60, lag=500))
+    assert rows_of(job.result().select("runner_id")) == [("cy",)]
+
+
 def test_a_crash_after_an_append_lands_no_record_twice(race, tmp_path, monkeypatch):
     job = LiveBronzeCheckins(race, str(tmp_path))
     deliver(job, json_exports=[("a.json", "checkins", GUN, '[{"id": 1}, {"id": 1}, {}]')])
@@ -211,12 +244,23 @@ def test_a_second_replay_into_the_same_folder_counts_nothing_twice(spark, awkwar
     assert_same_rows(again, run_sql(awkward_dir, live_sql.CHECKPOINT_LOAD_SQL))
 
 
-def test_a_table_of_many_files_is_replayed_from_where_it_lies(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("files", [2, 8])
+def test_a_partitioned_table_is_replayed_in_place_with_a_stop(spark, awkward_dir, tmp_path, monkeypatch, files):
     tables = shutil.copytree(awkward_dir, tmp_path / "tables", ignore=shutil.ignore_patterns("checkins.*"))
     scans = pq.read_table(Path(awkward_dir, "checkins.parquet"))
-    pq.write_to_dataset(scans, tables / "checkins.parquet", max_rows_per_file=150, row_group_size=150)
+    scans = scans.append_column("day", pc.bit_wise_and(scans["checkin_id"], files - 1))
+    pq.write_to_dataset(scans, tables / "checkins.parquet", partition_cols=["day"])
+
+    def batches() -> list[Path]:
+        return list((tmp_path / "live/checkpoint/sources/0").glob("[0-9]"))
+
+    def note_and_start(*arguments, **trigger):
+        resumed_after.append(len(batches()))
+        return start(*arguments, **trigger)
 
+    start, resumed_after = LiveJob.start, []
+    monkeypatch.setattr(LiveJob, "start", note_and_start)
     overdue = live.stream_overdue_runners(spark, str(tables), str(tmp_path / "live"))
     assert_same_rows(overdue, run_sql(awkward_dir, live_sql.OVERDUE_PASSAGES_SQL))
-    batches = list((tmp_path / "live/checkpoint/sources/0").glob("[0-9]"))
-    assert len(batches) == 3 and all(str(tables) in batch.read_text() for batch in batches)
+    assert resumed_after == [0, 1]
+    assert len(batches()) == min(files, 3) and all(str(tables) in batch.read_text() for batch in batches())

@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from tests.made_up import GUN, scan, small_course, write_tables
 from tests.support import assert_same_rows
-from trailflow.queries import audits, layers
+from trailflow.queries import audits, ingestion, layers, results
 
 
 def minutes(count: float):
@@ -88,3 +88,120 @@ def test_all_scans_of_a_fast_scanner_are_set_back(spark, tmp_path):
     )
     adjusted = audits.clock_adjusted_scans(spark, data_dir).select("checkin_id", "adjusted_at")
     assert_same_rows(adjusted, [(n, minutes(30 + n)) for n in (1, 3, 5, 7, 9, 10)])
+
+
+def test_a_conflict_names_a_kept_time_only_if_silver_has_one(spark, tmp_path):
+    course = small_course()
+    course["tag_places"] += [("10k", "CP9", "Nowhere")]
+    sheet = [(bib, clock, tag) for bib, tag in (("?", "CP1"), ("10", "CP9")) for clock in ("7.1", "7.2")]
+    conflicts = audits.sheet_conflicts(spark, write_tables(tmp_path, **course, excel_10k=sheet))
+    assert_same_rows(conflicts.select("bib", "kept_at", "time_source"), [("?", None, None), ("10", None, None)])
+
+
+def test_clocks_are_set_right_without_bias_and_also_without_a_sheet(spark, tmp_path):
+    # Everyone passes half a minute after the minute that is written down, and an upload takes six seconds.
+    clocks = {0: (0, "s1"), 1: (7, "s1"), 2: (420, "s2"), 3: (-25 * 365 * 1440, "s2")}
+    scans = [
+        scan(n, f"r{n}", stage, 30.5 + n + error, device=n % 4, lag=0.1 - error)
+        for n in range(20)
+        for error, stage in [clocks[n % 4]]
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        **small_course() | {"runners": [(f"r{n}", str(n), "short") for n in range(20)]},
+        checkins=[*scans, scan(99, "r0", "s2", 90, device=9, lag=3 * 1440)],
+        excel_10k=[(str(n), f"7.{30 + n}", "CP1") for n in range(20)],
+    )
+    adjusted = audits.clock_adjusted_scans(spark, data_dir).select("checkin_id", "adjusted_at", "evidence")
+    evidence = {1: "sheets", 2: "server", 3: "server"}
+    assert_same_rows(adjusted, [(n, minutes(30.5 + n), evidence[n % 4]) for n in range(20) if n % 4])
+
+
+def test_every_copy_of_a_sheet_row_gives_its_check_ins(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **small_course(), excel_10k=[("10", "7.1", "CP1")] * 513 + [("11", "8", "CP1")])
+    counts = layers.sheet_scans(spark, data_dir).groupBy("runner_id", "checkpoint_id").count()
+    assert_same_rows(counts, [("ann", "s1", 513), ("ann", "l1", 513), ("cy", "s1", 1), ("cy", "l1", 1)])
+
+
+def test_every_row_is_accounted_for(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        **small_course(),
+        checkins=[scan(1, "ann", "s0", 0), scan(2, "ann", "s1", 30), scan(3, "di", "l1", 32), scan(4, "who", "s1", 9)],
+        excel_10k=[("10", "7.4", "CP1"), ("11", "7.4", "CP1"), ("10", "7.x", "CP1")],
+        excel_25k=[("10", "7.5", "CP1"), ("77", "7.5", "CP2")],
+    )
+    assert_same_rows(
+        audits.source_reconciliation(spark, data_dir),
+        [("scanner", 4, 1, 3, 1, 1, 1), ("sheet_10k", 3, 1, 4, 2, 0, 2), ("sheet_25k", 2, 1, 2, 0, 0, 2)],
+    )
+
+
+def test_a_mistyped_bib_is_matched_to_the_nearest_scan_of_a_similar_one(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        **small_course(),
+        checkins=[scan(1, "ann", "s1", 32), scan(2, "cy", "l1", 29.5), scan(3, "bo", "s1", 30)],
+        excel_10k=[("12", "7.3", "CP1"), ("12", "7.35", "CP1"), ("10", "7.3", "CP1"), ("345", "7.3", "CP1")],
+    )
+    suggestion = ("10k", "12", "CP1", "7.3", "cy", "11", 30_000, 2)
+    assert_same_rows(audits.sheet_bib_suggestions(spark, data_dir), [suggestion])
+
+
+def test_missed_stages_are_timed_by_their_share_of_the_distance(spark, tmp_path):
+    scans = [scan(1, "bo", "l0", 0), scan(2, "bo", "l3", 250), scan(3, "ann", "s0", 9), scan(4, "ann", "s2", 9)]
+    assert_same_rows(
+        results.estimated_passages(spark, write_tables(tmp_path, **small_course(), checkins=scans)),
+        [("bo", "l1", "l0", "l3", GUN, 40 * 60_000.0), ("bo", "l2", "l0", "l3", GUN, 150 * 60_000.0)],
+    )
+
+
+def test_a_switch_takes_two_stages_and_no_tie(spark, tmp_path):
+    reads = {"ann": ["s0", "l1", "l2"], "bo": ["s1", "s1"], "cy": ["s0", "s1", "l1", "l2"]}
+    scans = [(runner, stage) for runner, stages in reads.items() for stage in stages]
+    data_dir = write_tables(tmp_path, **small_course(), checkins=[scan(n, *read, n) for n, read in enumerate(scans)])
+    assert_same_rows(audits.route_switchers(spark, data_dir), [("ann", "short", "long", 2, 1)])
+
+
+def test_the_funnel_counts_a_runner_at_every_stage_before_their_furthest(spark, tmp_path):
+    scans = [scan(1, "ann", "s0", 0), scan(2, "ann", "s2", 70), scan(3, "cy", "s1", 30), scan(4, "bo", "l0", None)]
+    funnel = results.course_funnel(spark, write_tables(tmp_path, **small_course(), checkins=scans))
+    short = [("s0", 2, 1, 2, 0, 0.5), ("s1", 2, 1, 2, 1, 0.5), ("s2", 2, 1, 1, 1, 1.0)]
+    assert_same_rows(funnel.drop("route_id", "sequence_order"), short + [(f"l{n}", 2, 0, 0, 0, None) for n in range(4)])
+
+
+def test_the_matrix_shows_merged_times_seven_hours_ahead_in_any_year(spark, tmp_path):
+    scans = [scan(1, "ann", "s1", 30), scan(2, "bo", "l2", 90.5), (3, "cy", "s1", "1900-01-01T00:00:00.000Z")]
+    data_dir = write_tables(tmp_path, **small_course(), checkins=scans, excel_10k=[("10", "7.4", "CP1")])
+    assert_same_rows(
+        results.split_matrix(spark, data_dir).select("runner_id", "cp1", "cp2"),
+        [("ann", "07:40:00", None), ("bo", None, "08:30:30"), ("cy", "07:00:00", None), ("di", None, None)],
+    )
+
+
+def test_a_cutoff_runs_from_the_own_start_and_is_not_breached_on_the_dot(spark, tmp_path):
+    reads = [("ann", "s0", 10), ("ann", "s1", 70), ("cy", "s1", 99)]
+    reads += [("bo", "l0", 0), ("bo", "l1", 61), ("bo", "l3", 376)]
+    data_dir = write_tables(tmp_path, **small_course(), checkins=[scan(n, *read) for n, read in enumerate(reads)])
+    assert_same_rows(
+        audits.cutoff_breaches(spark, data_dir).drop("runner_id", "bib_number"),
+        [("l1", minutes(61), 3600, 60_000, True, True), ("l3", minutes(376), 22_500, 60_000, False, False)],
+    )
+
+
+def test_a_scan_belongs_to_the_registration_in_force_when_it_was_made(spark, tmp_path):
+    uploads = [("a", 10, 10), ("b", 20, 76), ("c", 20, 77), ("d", 40, 10)]
+    files = [
+        (name, "runners", minutes(minute), json.dumps({"id": "ann", "bibNumber": bib, "route": "short"}))
+        for name, minute, bib in uploads
+    ]
+    scans = [scan(1, "ann", "s0", 19), scan(2, "ann", None, 20), scan(3, "ann", "s1", 39), scan(4, "ann", "s1", None)]
+    data_dir = write_tables(tmp_path, **small_course(), checkins=scans * 2, json_exports=files)
+    assert_same_rows(
+        ingestion.roster_history(spark, data_dir).where("runner_id = 'ann'").drop("runner_id", "route_id"),
+        [
+            (1, "10", None, minutes(20), None, 1),
+            (2, "77", minutes(20), minutes(40), "c", 2),
+            (3, "10", minutes(40), None, "d", 0),
+        ],
+    )

@@ -8,12 +8,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailflow.functions.numbers import ADULT_AGE, AGE_CUTS, AGE_LABELS, PLAUSIBLE_AGES, band
-from trailflow.functions.text import whole_number
+from trailflow.functions.numbers import ADULT_AGE, AGE_CUTS, AGE_LABELS, PLAUSIBLE_AGES, band, strictly_between
+from trailflow.functions.text import is_whole_number, whole_number
 from trailflow.operators.summaries import clean_and_summarise, count_in_period
 
 # The columns of a user list.
-USER_COLUMNS = ("name", "age", "city")
+USER_COLUMNS = ("name", "age_text", "city")
 
 
 def with_age_bands(people: DataFrame, cuts: Sequence[int] = AGE_CUTS, labels: Sequence[str] = AGE_LABELS) -> DataFrame:
@@ -31,9 +31,25 @@ def city_age_stats(people: DataFrame) -> DataFrame:
     )
 
 
+def with_age_verdicts(users: DataFrame) -> DataFrame:
+    """Add the ``verdict`` on each ``age_text``, and the ``age`` if that is ``ok``.
+
+    The others are ``missing_age``, ``bad_age`` for what is no integer, and ``out_of_range``.
+    """
+    number = whole_number("age_text")
+    age = F.when(strictly_between(number, *PLAUSIBLE_AGES), number)
+    verdict = (
+        F.when(F.isnotnull("age"), "ok")
+        .when(F.isnull("age_text"), "missing_age")
+        .when(is_whole_number("age_text"), "out_of_range")
+        .otherwise("bad_age")
+    )
+    return users.withColumn("age", age).withColumn("verdict", verdict)
+
+
 def city_summary(users: DataFrame) -> DataFrame:
-    """Per cleaned city, largest first: the number and mean age of the users whose age text is a plausible integer."""
-    summary = clean_and_summarise(users.withColumn("age", whole_number("age")), "city", "age", *PLAUSIBLE_AGES)
+    """Per cleaned city, largest first: the number and mean age of the users with a plausible ``age``."""
+    summary = clean_and_summarise(users, "city", "age", *PLAUSIBLE_AGES)
     return summary.toDF("city", "user_count", "avg_age").orderBy(F.desc("user_count"), "city")
 
 

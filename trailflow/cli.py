@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 def add_event_options(parser: argparse.ArgumentParser) -> None:
     """Add the options that :func:`chosen_event` reads."""
     parser.add_argument("--day", type=date.fromisoformat, default=DEFAULT_EVENT.day, help="race day, as YYYY-MM-DD")
-    parser.add_argument("--zone", default=DEFAULT_EVENT.zone, help="time zone of the sheets and the timelines")
+    parser.add_argument("--zone", default=DEFAULT_EVENT.zone, help="region or offset of the sheets and the timelines")
     parser.add_argument(
         "--sheet",
         action="append",
@@ -93,6 +93,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
         job_id=options.job_id,
         single_file=options.single_file,
         z_suffix=options.z_suffix,
+        listed_routes_only=True,
     )
     routes = options.route.split(",")
     try:

@@ -36,7 +36,7 @@ class Sheet:
 
 @dataclass(frozen=True)
 class Event:
-    """One race. Sheet times are clock readings on ``day`` in ``zone``."""
+    """One race. Sheet times are clock readings on ``day`` in ``zone``, a region or an offset like ``+07:00``."""
 
     day: date
     zone: str
@@ -50,26 +50,29 @@ class Event:
     @property
     def midnight(self) -> datetime:
         """The instant at which race day begins."""
-        return datetime.combine(self.day, time(), ZoneInfo(self.zone))
+        zone = datetime.strptime(self.zone, "%z").tzinfo if self.zone[:1] in "+-" else ZoneInfo(self.zone)
+        return datetime.combine(self.day, time(), zone)
 
     @property
     def routes(self) -> tuple[str, ...]:
         """The routes that have a sheet; these are published unless others are asked for."""
         return tuple(dict.fromkeys(sheet.route for sheet in self.sheets))
 
-    def route_name(self, argument: str) -> str:
-        """The route meant by an argument in any case: a route with a sheet, else the argument in upper case."""
-        return next((route for route in self.routes if route.lower() == argument.lower()), argument.upper())
-
     def sheets_for(self, route: str) -> tuple[Sheet, ...]:
-        """The sheets that a run for ``route`` sees: its own, or all of them for ``ALL``."""
-        name = self.route_name(route)
-        return tuple(sheet for sheet in self.sheets if name in (ALL_ROUTES, sheet.route))
+        """The sheets that a run for ``route``, in any case, sees: all for ``ALL``, and otherwise its own.
+
+        A route without any gets the sheet of highest priority, whose marshals note everyone who passes them.
+        """
+        if route.lower() == ALL_ROUTES.lower():
+            return self.sheets
+        own = tuple(sheet for sheet in self.sheets if sheet.route.lower() == route.lower())
+        return own or tuple(sorted(self.sheets, key=lambda sheet: sheet.priority)[-1:])
 
 
-# Day, zone and sheets of the race that the jobs assume unless they are given another.
+# Day, zone and sheets of the race that the jobs assume unless they are given another. The zone is a fixed
+# offset, because a region would print the time of a scanner reset to 1900 by the rules of that year.
 DEFAULT_EVENT = Event(
     day=date(2025, 12, 6),
-    zone="Asia/Bangkok",
+    zone="+07:00",
     sheets=(Sheet("10k", "10KM", 1), Sheet("25k", "25KM", 2)),
 )

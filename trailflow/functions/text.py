@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WHOLE_NUMBER = r"\A *([+-]?[0-9]+) *\z"
+
 
 def place_of(stage_name: Column | str) -> Column:
     """The place in a stage name: what follows the last colon, or the whole name, without outer spaces."""
@@ -16,6 +18,11 @@ def clean_key(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
+def is_whole_number(text: Column | str) -> Column:
+    """Whether a text is an integer of any length in ASCII digits, with an optional sign and outer spaces."""
+    return F.regexp_like(text, F.lit(_WHOLE_NUMBER))
+
+
 def whole_number(text: Column | str) -> Column:
     """The integer written in ASCII digits with an optional sign and outer spaces; null for anything else."""
-    return F.regexp_extract(text, r"\A *([+-]?[0-9]+) *\z", 1).try_cast("long")
+    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("long")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailflow.operators.joins import broadcast_if_small, is_small, join_null_safe, union_all
+from trailflow.operators.lookups import narrowed, write_by_key
 from trailflow.storage import SUCCESS_MARKER, exists, join_path, list_names, small_frame, source_bytes, write_table
 
 _PART_NAME = re.compile(r"(?P<kind>changes|snapshot)-(?P<last>[0-9]+)(-from-(?P<first>[0-9]+))?")
@@ -29,12 +30,11 @@ class AppendTable:
         """Store the rows of a batch."""
         write_table(rows.select(*StructType.fromDDL(self.schema).names), self._folder(batch_no))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches ``before`` one."""
+    def read(self) -> DataFrame:
+        """All rows."""
         if not exists(self.spark, self.path):
             return small_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, batch_no long").parquet(self.path)
-        return (rows if before is None else rows.where(F.col("batch_no") < before)).drop("batch_no")
+        return self.spark.read.schema(f"{self.schema}, batch_no long").parquet(self.path).drop("batch_no")
 
     def changes(self, batch_no: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -62,6 +62,9 @@ class UpsertTable:
     A batch goes into a folder of its own that counts once Spark has marked it complete. A stopped batch therefore
     leaves the last complete table readable, and consumers can follow the ``changes-*`` folders as a feed. When a
     read would take more than ``snapshot_every`` folders, the recent ones are written again as one ``snapshot-*``.
+
+    A Parquet table that is ``sorted_by_key`` lays out every folder by its first key. Reading a few values of that key
+    then skips nearly all of it.
     """
 
     spark: SparkSession
@@ -71,6 +74,7 @@ class UpsertTable:
     file_format: str = "parquet"
     snapshot_every: int = 20
     prefer: Sequence[Column | str] = ()
+    sorted_by_key: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -81,7 +85,7 @@ class UpsertTable:
         """Apply a batch, unless the table already holds this one or a later one."""
         if self.holds(batch_no):
             return
-        write_table(changes.select(*self.columns), self._folder("changes", batch_no), self.file_format)
+        self._write(changes.select(*self.columns), self._folder("changes", batch_no))
         parts = self._parts()
         if len(parts) > self.snapshot_every:
             self._snapshot(parts)
@@ -150,6 +154,8 @@ class UpsertTable:
         rows = union_all(self._load(part.folder).withColumn("_version", F.lit(part.last)) for part in parts)
         if matching is None:
             return rows
+        if self.sorted_by_key and self.keys[0] in matching.columns:
+            rows = narrowed(rows, matching, self.keys[0])
         return join_null_safe(rows, broadcast_if_small(matching.distinct()), matching.columns, "left_semi")
 
     def _current(self, versions: DataFrame) -> DataFrame:
@@ -166,7 +172,13 @@ class UpsertTable:
             taken += 1
         reach = f"-from-{parts[taken - 1].first}" if taken < len(parts) else ""
         folder = self._folder("snapshot", parts[0].last) + reach
-        write_table(self._current(self._versions(parts[:taken])), folder, self.file_format)
+        self._write(self._current(self._versions(parts[:taken])), folder)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.sorted_by_key:
+            write_by_key(rows, folder, self.keys[0])
+        else:
+            write_table(rows, folder, self.file_format)
 
     def _load(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).format(self.file_format).load(folder)

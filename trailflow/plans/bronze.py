@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,12 @@ from trailflow.functions.times import instant
 from trailflow.plans.lake import BRONZE, Lake
 from trailflow.session import side_by_side
 from trailflow.sources.csv_documents import CSV_OPTIONS
-from trailflow.sources.files import archived_files, binary_files, text_files
-from trailflow.sources.json_documents import exports_of, json_records
+from trailflow.sources.files import archived_files, listed_files
+from trailflow.sources.json_documents import exports_of, json_files, json_records
 from trailflow.sources.schemas import COLLECTIONS, fields_of, table_schema
 from trailflow.sources.tables import table_path
 from trailflow.sources.workbooks import workbook_rows
-from trailflow.storage import join_path
+from trailflow.storage import join_path, materialize
 
 
 @dataclass(frozen=True)
@@ -47,22 +48,24 @@ class Source:
             raise ValueError("only JSON files and workbooks can be read from an archive of uploads")
         fields_of(self.target_table)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The declared columns of the target table, and ``source_file``."""
-        return _READERS[self.format.lower()](spark, self)
+    @property
+    def files(self) -> Source:
+        """What is opened and parsed for this source. It is the same for all sheets of the same workbooks."""
+        return replace(self, target_table="excel_*", sheet_name="*") if self.format.lower() == "excel" else self
 
 
 def _read_json(spark: SparkSession, source: Source) -> DataFrame:
     if source.archived:
         files = exports_of(archived_files(spark, source.path, "json_exports"), source.target_table)
     else:
-        files = text_files(spark, source.path)
+        files = json_files(spark, source.path)
     return json_records(files, source.target_table)
 
 
-def _read_excel(spark: SparkSession, source: Source) -> DataFrame:
-    files = archived_files(spark, source.path, "workbooks") if source.archived else binary_files(spark, source.path)
-    return workbook_rows(files, [source.sheet_name]).drop("sheet")
+def _read_excel(spark: SparkSession, *sheets: Source) -> DataFrame:
+    path = sheets[0].path
+    files = archived_files(spark, path, "workbooks") if sheets[0].archived else listed_files(spark, path)
+    return workbook_rows(files, [source.sheet_name for source in sheets])
 
 
 def _read_csv(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,9 +82,9 @@ _READERS = {"json": _read_json, "excel": _read_excel, "csv": _read_csv, "parquet
 
 
 def raw_files(folder: str, sheets: Sequence[Sheet]) -> list[Source]:
-    """The sources in a folder that holds ``<collection>.json`` and any number of ``.xlsx`` workbooks."""
+    """The sources in a folder of ``.xlsx`` workbooks and JSON files: ``<collection>*.json`` or ``<collection>/*``."""
     return [
-        *(Source(join_path(folder, f"{table}.json"), "json", table) for table in COLLECTIONS),
+        *(Source(join_path(folder, f"{{{table},{table}*.json}}"), "json", table) for table in COLLECTIONS),
         *(Source(join_path(folder, "*.xlsx"), "excel", sheet.table, sheet.name) for sheet in sheets),
     ]
 
@@ -109,19 +112,26 @@ def ingest(
 ) -> dict[str, dict[str, int]]:
     """Overwrite ``bronze/<route>/<table>`` for every source of every route, and return the row counts.
 
-    Nothing is cleaned. Each table gets one ``ingested_at``, and ``job_id`` if there is one. A source that several
-    routes share is parsed once; the other routes copy the landed table.
+    Nothing is cleaned, and what does not fit a raw file's declared columns is kept in ``rescued``. Each table gets
+    one ``ingested_at``, and ``job_id`` if there is one. Every file is parsed once: a workbook for all its sheets,
+    and a source that several routes share for the first of them, whose table the others copy.
     """
-    routes_by_source = defaultdict(list)
+    routes_by_source, sources_by_files = defaultdict(list), defaultdict(list)
     for route, sources in sources_by_route.items():
         if len({source.target_table for source in sources}) < len(sources):
             raise ValueError(f"two sources of route {route} have the same target table")
         for source in sources:
             routes_by_source[source].append(route)
-    opened = {source: source.read(lake.spark) for source in routes_by_source}
+    for source in routes_by_source:
+        sources_by_files[source.files].append(source)
 
-    def land(source: Source) -> int:
-        rows = opened[source].withColumn("ingested_at", instant(datetime.now(UTC)))
+    def read(files: Source) -> DataFrame:
+        return _READERS[files.format.lower()](lake.spark, *sources_by_files[files])
+
+    def land_table(source: Source, rows: DataFrame) -> int:
+        if "sheet" in rows.columns:
+            rows = rows.where(F.col("sheet") == source.sheet_name).drop("sheet")
+        rows = rows.withColumn("ingested_at", instant(datetime.now(UTC)))
         if job_id is not None:
             rows = rows.withColumn("job_id", F.lit(job_id))
         first, *others = routes_by_source[source]
@@ -130,13 +140,22 @@ def ingest(
             lake.write(lake.read(BRONZE, first, source.target_table), BRONZE, route, source.target_table)
         return count
 
+    def land(files: Source) -> dict[Source, int]:
+        sources = sources_by_files[files]
+        rows = materialize(opened[files], "sheets") if len(sources) > 1 else opened[files]
+        return side_by_side(lake.spark, lambda source: land_table(source, rows), sources)
+
+    opened = side_by_side(lake.spark, read, sources_by_files)
     for route in sources_by_route:
         lake.begin(BRONZE, route)
     landed = side_by_side(lake.spark, land, opened)
     counts = {
-        route: {source.target_table: landed[source] for source in sources}
+        route: {source.target_table: landed[source.files][source] for source in sources}
         for route, sources in sources_by_route.items()
     }
+    # Routes share a run only if their tables of one name are copies, so that silver may read any one of them.
+    are_copies = len({source.target_table for source in routes_by_source}) == len(routes_by_source)
+    run_id = uuid.uuid4().hex if are_copies else None
     for route, tables in counts.items():
-        lake.finish(BRONZE, route, tables)
+        lake.finish(BRONZE, route, tables, run_id=run_id)
     return counts

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailflow.config import ALL_ROUTES, DEFAULT_EVENT, Event
+from trailflow.config import DEFAULT_EVENT, Event
 from trailflow.plans.lake import GOLD, SILVER, Lake
 from trailflow.race.timelines import TIMELINE_SCHEMA, bib_timelines
 from trailflow.storage import write_counted
@@ -16,25 +16,29 @@ def build_gold(
 ) -> dict[str, int]:
     """Overwrite ``gold/<route>`` from the route's silver check-ins, and return the number of timelines.
 
-    A line holds ``bib`` and ``checkpoints``; for ``ALL`` it also names its ``route``. ``single_file`` sends the
-    finished lines through one task, so it suits only routes whose timelines one machine can write.
+    A line holds ``bib``, or ``runner_id`` for a runner without one, and ``checkpoints``. Unless silver is sliced to
+    one route, it also names its ``route``. ``single_file`` sends the finished lines through one task, so it suits
+    only routes whose timelines one machine can write.
     """
-    lake.require(SILVER, route)
+    name = lake.require(SILVER, route).route_name
     timelines = bib_timelines(lake.read(SILVER, route, "checkins"), event.zone, z_suffix=z_suffix)
-    if event.route_name(route) != ALL_ROUTES:
+    if name is not None:
         timelines = timelines.drop("route")
     if single_file:
         timelines = timelines.repartition(1)
 
     lake.begin(GOLD, route)
     counts = {"timelines": write_counted(timelines, lake.folder(GOLD, route), "json")}
-    lake.finish(GOLD, route, counts)
+    lake.finish(GOLD, route, counts, name)
     return counts
 
 
-def read_gold(lake: Lake, route: str, event: Event = DEFAULT_EVENT) -> DataFrame:
-    """The published timelines of a route, as ``route``, ``bib`` and ``checkpoints``."""
-    lake.require(GOLD, route)
-    timelines = lake.spark.read.schema(TIMELINE_SCHEMA).json(lake.folder(GOLD, route))
-    name = event.route_name(route)
-    return timelines if name == ALL_ROUTES else timelines.withColumn("route", F.lit(name))
+def read_gold(lake: Lake, route: str, *, with_runner_id: bool = False) -> DataFrame:
+    """The published timelines of a route, as ``route``, ``bib`` and ``checkpoints``.
+
+    ``with_runner_id`` adds whose a timeline without a bib is. Only the strict rules publish such timelines.
+    """
+    name = lake.require(GOLD, route).route_name
+    schema = f"{TIMELINE_SCHEMA}, runner_id string" if with_runner_id else TIMELINE_SCHEMA
+    timelines = lake.spark.read.schema(schema).json(lake.folder(GOLD, route))
+    return timelines if name is None else timelines.withColumn("route", F.lit(name))

@@ -1,6 +1,7 @@
 """Stored tables that take in late data without being built again.
 
-A small batch shuffles only the stored rows of the runners it names, and every batch writes only what it changes.
+They are laid out by runner, so a small batch reads little more than the stored rows of the runners it names. Every
+batch writes only what it changes.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ class StoredRoster:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "runner_id string, bib_number string, route_id string, original struct<bib: string, route: string>"
-        self.table = UpsertTable(spark, path, schema, keys=["runner_id"])
+        self.table = UpsertTable(spark, path, schema, keys=["runner_id"], sorted_by_key=True)
 
     def start(self, runners: DataFrame) -> None:
         """Store the roster that later files amend, unless one is stored already."""
@@ -61,7 +62,8 @@ class IncrementalSilver:
     """The silver check-ins of all routes, equal after each batch of scans to a full run over all received so far."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = UpsertTable(spark, path, f"{SILVER_SCHEMA}, time_source string, batch_no int", CHECKIN_KEY)
+        schema = f"{SILVER_SCHEMA}, time_source string, batch_no int"
+        self.table = UpsertTable(spark, path, schema, CHECKIN_KEY, sorted_by_key=True)
 
     def start(self, race: Race, batch_no: int = 1) -> None:
         """Build the table from all runners, the sheets and the scans that ``race`` holds so far."""
@@ -76,8 +78,8 @@ class IncrementalSilver:
         """
         if batch_no <= _last_batch(self.table):
             return
-        arrived = kept_checkins(race.with_tables(checkins=scans).with_sheets([])).where(F.isnotnull("bib_number"))
-        arrived = materialize(arrived.select(*SILVER_COLUMNS), "arrived-scans")
+        arrived = kept_checkins(race.for_runners(scans).with_tables(checkins=scans).with_sheets([]))
+        arrived = materialize(arrived.where(F.isnotnull("bib_number")).select(*SILVER_COLUMNS), "arrived-scans")
 
         source, is_offered = F.col("stored_time_source"), F.col("is_offered")
         same_time = F.equal_null(F.least("scanned_at", "stored_scanned_at"), "stored_scanned_at")

@@ -11,12 +11,13 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailflow.storage import join_path, read_text, write_counted, write_text
+from trailflow.storage import join_path, list_names, read_text, write_counted, write_text
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LAYERS = (BRONZE, SILVER, GOLD)
 
 _LAYER_BEFORE = {SILVER: BRONZE, GOLD: SILVER}
+_FOLDER_NAME = re.compile(r"[^\W_][^/\\:*?\[\]{}]*")
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +28,15 @@ class MissingLayerError(RuntimeError):
 
 @dataclass(frozen=True)
 class Receipt:
-    """Proof that a step ran to its end: what it counted, and which run of the layer before it read."""
+    """Proof that a step ran to its end: what it counted, and which run of the layer before it read.
+
+    ``route_name`` is the route to which the step's rows are sliced, if they are.
+    """
 
     run_id: str
     input_run_id: str | None
     counts: dict[str, int]
+    route_name: str | None = None
 
 
 @dataclass(frozen=True)
@@ -64,6 +69,12 @@ class Lake:
         except json.JSONDecodeError:
             return None
 
+    def sliced_routes(self, layer: str) -> list[str]:
+        """The folders of a layer that are complete and hold the slice of one route."""
+        folders = filter(_FOLDER_NAME.fullmatch, list_names(self.spark, join_path(self.base, layer)))
+        receipts = {name: self.receipt(layer, name) for name in folders}
+        return [name for name, receipt in receipts.items() if receipt and receipt.route_name is not None]
+
     def require(self, layer: str, route: str) -> Receipt:
         """The receipt of a step that must be complete."""
         receipt = self.receipt(layer, route)
@@ -80,9 +91,16 @@ class Lake:
         """Void a step's receipt, ahead of its first write."""
         write_text(self.spark, self._receipt_path(layer, route), "")
 
-    def finish(self, layer: str, route: str, counts: Mapping[str, int]) -> None:
+    def finish(
+        self,
+        layer: str,
+        route: str,
+        counts: Mapping[str, int],
+        route_name: str | None = None,
+        run_id: str | None = None,
+    ) -> None:
         """Record and report that a step is complete."""
-        receipt = Receipt(uuid.uuid4().hex, self._input_run_id(layer, route), dict(counts))
+        receipt = Receipt(run_id or uuid.uuid4().hex, self._input_run_id(layer, route), dict(counts), route_name)
         write_text(self.spark, self._receipt_path(layer, route), json.dumps(asdict(receipt)))
         log.info("%s %s: %s", layer, route.lower(), ", ".join(f"{count} {name}" for name, count in counts.items()))
 
@@ -96,6 +114,6 @@ class Lake:
 
 def _folder_name(route: str) -> str:
     """Route folders get overwritten, so a route must not be able to name any other folder."""
-    if not re.fullmatch(r"[^\W_][^/\\:*?\[\]{}]*", route):
+    if not _FOLDER_NAME.fullmatch(route):
         raise ValueError(f"{route!r} cannot name a route's folder")
     return route.lower()

@@ -1,7 +1,10 @@
-"""Silver: the roster, the checkpoint map and the corrected, merged check-ins of one route or of all."""
+"""Silver: the roster, the checkpoint map and the corrected, merged check-ins of single routes or of all."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from trailflow.config import ALL_ROUTES, DEFAULT_EVENT, Event
 from trailflow.operators.ranking import first_per_key
 from trailflow.plans.lake import BRONZE, SILVER, Lake
 from trailflow.race.dimensions import checkpoint_map, runner_roster
-from trailflow.race.merge import SILVER_COLUMNS, apply_bib_rule, correction_reason, roster_checkins, route_slice
+from trailflow.race.merge import Run, apply_bib_rule, checkins_of_runs, route_slice
 from trailflow.race.sheets import LENIENT, MergeRules, sheet_times
 from trailflow.session import side_by_side
 from trailflow.sources.tables import Race
@@ -17,6 +20,8 @@ from trailflow.storage import materialize
 
 _REGISTER_KEYS = {"runners": "runner_id", "routes": "route_id", "stages": "stage_id"}
 
+log = logging.getLogger(__name__)
+
 
 def latest_records(records: DataFrame, key: str) -> DataFrame:
     """The last record of each id, by upload time, then file, then position. Records without an id are left out."""
@@ -24,46 +29,76 @@ def latest_records(records: DataFrame, key: str) -> DataFrame:
     return first_per_key(records.where(F.isnotnull(key)), [key], newest_first)
 
 
-def load_bronze(lake: Lake, route: str, tag_places: DataFrame, event: Event = DEFAULT_EVENT) -> Race:
-    """The race as a route's bronze folder holds it. Where files amended a runner, route or stage, the last counts."""
+def load_bronze(lake: Lake, routes: Sequence[str], tag_places: DataFrame, event: Event = DEFAULT_EVENT) -> Race:
+    """The race as the bronze folders of some routes hold it, which one run must have landed together.
+
+    Where files amended a runner, route or stage, the last record counts.
+    """
+    folder_of = {table: route for route in routes for table in lake.require(BRONZE, route).counts}
 
     def load(table: str) -> DataFrame:
-        rows = lake.read(BRONZE, route, table)
+        rows = lake.read(BRONZE, folder_of[table], table).drop("rescued")
         if table in _REGISTER_KEYS and "record_no" in rows.columns:
             return materialize(latest_records(rows, _REGISTER_KEYS[table]), table)
         return rows
 
-    tables = side_by_side(lake.spark, load, lake.require(BRONZE, route).counts)
-    return Race.from_frames(tables | {"tag_places": tag_places}, event)
+    return Race.from_frames(side_by_side(lake.spark, load, folder_of) | {"tag_places": tag_places}, event)
+
+
+def select_routes(routes: DataFrame, arguments: Sequence[str], declared: Sequence[str] = ()) -> dict[str, str | None]:
+    """The route name that each argument spells in any case; of several, the smallest.
+
+    ``declared`` names count whether or not ``routes`` has them. ``ALL`` selects no one route. Nor does an unknown
+    name, which is warned about.
+    """
+    names = {name.lower(): name for name in declared} | {ALL_ROUTES.lower(): None}
+    if sought := [argument.lower() for argument in arguments if argument.lower() not in names]:
+        spellings = routes.groupBy(F.lower("route_name").alias("spelling")).agg(F.min("route_name"))
+        names |= dict(spellings.where(F.col("spelling").isin(sought)).collect())
+    for argument in sought:
+        if argument not in names:
+            log.warning("no route is named %s, so its silver keeps the rows of all routes", argument)
+    return {argument: names.get(argument.lower()) for argument in arguments}
 
 
 def build_silver(
-    lake: Lake, race: Race, route: str = ALL_ROUTES, rules: MergeRules = LENIENT, *, with_time_source: bool = False
-) -> dict[str, int]:
-    """Overwrite ``runners``, ``checkpoints`` and ``checkins`` under ``silver/<route>``, and return their row counts.
+    lake: Lake,
+    race: Race,
+    routes: Sequence[str] = (ALL_ROUTES,),
+    rules: MergeRules = LENIENT,
+    *,
+    with_time_source: bool = False,
+    listed_routes_only: bool = False,
+) -> dict[str, dict[str, int]]:
+    """Overwrite ``runners``, ``checkpoints`` and ``checkins`` under each ``silver/<route>``, and return row counts.
 
-    The run sees the route's own sheets, but the scans of all runners, because a scan can move a runner onto the
+    A run sees the route's own sheets, but the scans of all runners, because a scan can move a runner onto the
     route. ``corrections`` counts the moved and hand-kept check-ins of the slice, during the same pass.
     If the rules reject unreal times, those sheet rows go to a fourth table, ``rejected_times``.
+
+    Routes are found by :func:`select_routes`. Those of the event's sheets always are, unless ``listed_routes_only``.
     """
-    name = race.event.route_name(route)
-    race = race.with_sheets(race.event.sheets_for(route))
-
-    audit = Observation()
-    corrected = correction_reason().isNotNull().alias("corrected")
-    checkins = roster_checkins(race, rules, name).select(*SILVER_COLUMNS, "time_source", corrected)
-    checkins = apply_bib_rule(checkins.observe(audit, F.count_if("corrected").alias("rows")), race, rules, name)
-    tables = {
-        "checkins": checkins.select(*SILVER_COLUMNS, *(["time_source"] if with_time_source else [])),
-        "runners": route_slice(runner_roster(race.runners, race.routes), "route", name),
-        "checkpoints": route_slice(checkpoint_map(race.stages, race.routes), "checkpoint_route", name),
-    }
-    if rules.real_times_only:
-        rejected = sheet_times(race, rules).where(F.isnull("clock_minutes"))
-        tables["rejected_times"] = rejected.select("sheet", "bib", "time_text", "tag")
-
-    lake.begin(SILVER, route)
-    counts = side_by_side(lake.spark, lambda table: lake.write(tables[table], SILVER, route, table), tables)
-    counts["corrections"] = audit.get["rows"]
-    lake.finish(SILVER, route, counts)
-    return counts
+    names = select_routes(race.routes, routes, () if listed_routes_only else race.event.routes)
+    runs = {route: Run(name or ALL_ROUTES, race.event.sheets_for(route)) for route, name in names.items()}
+    checkins_by_route = checkins_of_runs(race, rules, runs)
+
+    def write(route: str) -> dict[str, int]:
+        (name, sheets), audit = runs[route], Observation()
+        checkins = checkins_by_route[route].observe(audit, F.count_if("corrected").alias("rows"))
+        checkins = apply_bib_rule(checkins, race, rules, name)
+        tables = {
+            "checkins": checkins if with_time_source else checkins.drop("time_source"),
+            "runners": route_slice(runner_roster(race.runners, race.routes), "route", name),
+            "checkpoints": route_slice(checkpoint_map(race.stages, race.routes), "checkpoint_route", name),
+        }
+        if rules.real_times_only:
+            rejected = sheet_times(race.with_sheets(sheets), rules).where(F.isnull("clock_minutes"))
+            tables["rejected_times"] = rejected.select("sheet", "bib", "time_text", "tag")
+
+        lake.begin(SILVER, route)
+        counts = side_by_side(lake.spark, lambda table: lake.write(tables[table], SILVER, route, table), tables)
+        counts["corrections"] = audit.get["rows"]
+        lake.finish(SILVER, route, counts, names[route])
+        return counts
+
+    return side_by_side(lake.spark, write, runs)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailflow.config import DEFAULT_EVENT, Event
+from trailflow.config import ALL_ROUTES, DEFAULT_EVENT, Event
 from trailflow.operators.joins import union_all
 from trailflow.plans.bronze import Layout, ingest, raw_files
 from trailflow.plans.gold import build_gold, read_gold
@@ -37,9 +38,13 @@ class Workflow:
     job_id: str | None = None
     single_file: bool = False
     z_suffix: bool = False
+    listed_routes_only: bool = False
 
     def run_layer(self, layer: str, routes: Sequence[str]) -> Counts:
-        """Run one layer for all ``routes`` side by side, and return its row counts by route."""
+        """Run one layer for all ``routes`` side by side, and return its row counts by route.
+
+        Gold for ``ALL`` also renews the gold of every single route that has a complete silver.
+        """
         routes = list(dict.fromkeys(route.lower() for route in routes))
         if layer == BRONZE:
             sources = {route: self.layout(self.source_folder, self.event.sheets_for(route)) for route in routes}
@@ -47,7 +52,7 @@ class Workflow:
         steps = {SILVER: self._silver, GOLD: self._gold}
         if layer not in steps:
             raise ValueError(f"unknown step {layer!r}; the layers are {', '.join(LAYERS)}")
-        return side_by_side(self.lake.spark, steps[layer], routes)
+        return steps[layer](routes)
 
     def run(self, routes: Sequence[str], *, resume: bool = False) -> dict[str, Counts]:
         """Run all layers and return their counts. A layer starts only once the one before has succeeded everywhere.
@@ -60,15 +65,29 @@ class Workflow:
             counts[layer] = self.run_layer(layer, due)
         return counts
 
-    def landed_race(self, route: str) -> Race:
+    def landed_race(self, *routes: str) -> Race:
         """The race as the bronze of a route holds it. Silver is built from it, and any audit can be run on it."""
-        return load_bronze(self.lake, route, read_tag_places(self.lake.spark, self.source_folder), self.event)
+        return load_bronze(self.lake, routes, read_tag_places(self.lake.spark, self.source_folder), self.event)
 
-    def _silver(self, route: str) -> dict[str, int]:
-        return build_silver(self.lake, self.landed_race(route), route, self.rules)
+    def _silver(self, routes: Sequence[str]) -> Counts:
+        """Routes whose bronze was landed together have the same scans, and share one merge of them."""
+        routes_by_landing = defaultdict(list)
+        for route in routes:
+            routes_by_landing[self.lake.require(BRONZE, route).run_id].append(route)
+        counts = {}
+        for together in routes_by_landing.values():
+            race = self.landed_race(*together)
+            counts |= build_silver(self.lake, race, together, self.rules, listed_routes_only=self.listed_routes_only)
+        return counts
 
-    def _gold(self, route: str) -> dict[str, int]:
-        return build_gold(self.lake, route, self.event, single_file=self.single_file, z_suffix=self.z_suffix)
+    def _gold(self, routes: Sequence[str]) -> Counts:
+        def publish(route: str) -> dict[str, int]:
+            return build_gold(self.lake, route, self.event, single_file=self.single_file, z_suffix=self.z_suffix)
+
+        if ALL_ROUTES.lower() in routes:
+            self.lake.require(SILVER, ALL_ROUTES)
+            routes = dict.fromkeys([*routes, *self.lake.sliced_routes(SILVER)])
+        return side_by_side(self.lake.spark, publish, routes)
 
 
 def stored_tables(lake: Lake, layer: str, route: str) -> dict[str, DataFrame]:
@@ -100,3 +119,31 @@ def landed_files(lake: Lake, routes: Sequence[str]) -> DataFrame:
     return landed.groupBy("route", "table_name", "source_file").agg(
         F.count("*").alias("row_count"), F.max("ingested_at").alias("ingested_at")
     )
+
+
+def rescued_values(lake: Lake, route: str) -> DataFrame:
+    """Every value that a route's bronze keeps beside its declared columns, with the record or sheet row it is from."""
+    return union_all(
+        rows.withColumnRenamed("row_no", "record_no").select(
+            F.lit(table).alias("table_name"), "source_file", "record_no", F.inline("rescued")
+        )
+        for table, rows in stored_tables(lake, BRONZE, route).items()
+    )
+
+
+def route_outcomes(lake: Lake, arguments: Sequence[str]) -> DataFrame:
+    """For each route argument: the ``route`` that it selected, whether it was ``warned`` about, and its stored rows."""
+    tables = {"runner_rows": "runners", "checkpoint_rows": "checkpoints", "checkin_rows": "checkins"}
+
+    def counted(argument: str) -> DataFrame:
+        name = lake.require(SILVER, argument).route_name
+        warned = name is None and argument.lower() != ALL_ROUTES.lower()
+        stored = {column: lake.read(SILVER, argument, table) for column, table in tables.items()}
+        stored |= {} if warned else {"timeline_rows": read_gold(lake, argument)}
+        counts = union_all(rows.agg(F.count("*").alias(column)) for column, rows in stored.items())
+        labels = {"route_argument": F.lit(argument), "route": F.lit(name).cast("string"), "warned": F.lit(warned)}
+        return counts.withColumns(labels | ({"timeline_rows": F.lit(None).cast("long")} if warned else {}))
+
+    totals = [F.max(column).alias(column) for column in (*tables, "timeline_rows")]
+    counts = union_all(side_by_side(lake.spark, counted, arguments).values())
+    return counts.groupBy("route_argument", "route", "warned").agg(*totals)

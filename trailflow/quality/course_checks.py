@@ -10,7 +10,7 @@ from trailflow.operators.joins import broadcast_if_small, skew_join
 from trailflow.operators.ranking import exact_median
 from trailflow.race.dimensions import checkpoints
 from trailflow.race.merge import merged_times
-from trailflow.race.passages import LEG_KEY, RUN_KEY, completed_legs, first_scans
+from trailflow.race.passages import LEG_KEY, RUN_KEY, along_course, completed_legs, first_scans, net_times, passages
 from trailflow.sources.tables import Race
 from trailflow.storage import materialize
 
@@ -112,3 +112,22 @@ def implausible_legs(race: Race, max_ratio: float = 0.5) -> DataFrame:
         .where(F.col("leg_ms") < max_ratio * F.col("median_ms"))
         .select(*legs.columns, "median_ms", (F.col("leg_ms") / F.col("median_ms")).alias("time_ratio"))
     )
+
+
+def cutoff_breaches(race: Race, seconds_per_km: float = 900) -> DataFrame:
+    """The passages that come after a stage's cut-off: its distance at the slowest allowed pace, from the own start.
+
+    ``over_ms`` is the excess, ``first_breach`` marks a runner's first along the course, and ``went_on`` says whether
+    they passed a further stage afterwards.
+    """
+    further_along = along_course().rowsBetween(1, Window.unboundedFollowing)
+    went_on = F.coalesce(F.max("passed_at").over(further_along) > F.col("passed_at"), F.lit(False))
+    limit_seconds = F.when(F.col("distance_km") > 0, F.round(F.col("distance_km") * seconds_per_km).try_cast("long"))
+    first_breach = (F.row_number().over(along_course()) == 1).alias("first_breach")
+    return (
+        net_times(passages(race, "bib_number"))
+        .withColumns({"went_on": went_on, "limit_seconds": limit_seconds})
+        .withColumn("over_ms", F.col("elapsed_ms") - F.try_multiply("limit_seconds", F.lit(1000)))
+        .where(F.col("over_ms") > 0)
+        .select("runner_id", "stage_id", "bib_number", "passed_at", "limit_seconds", "over_ms", first_breach, "went_on")
+    )

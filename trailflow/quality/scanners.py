@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailflow.functions.times import millis, millis_between
 from trailflow.operators.intervals import sessionize
-from trailflow.operators.joins import broadcast_if_small, prefilter, skew_join
-from trailflow.operators.ranking import exact_median
+from trailflow.operators.joins import broadcast_if_small, prefilter, skew_join, union_all
+from trailflow.operators.ranking import exact_median, first_per_key
 from trailflow.race.merge import CHECKIN_KEY, merge_candidates, sheet_candidates
 from trailflow.race.scans import distinct_scans, first_reads
 from trailflow.race.sheets import tag_checkpoints
 from trailflow.sources.tables import Race
 from trailflow.storage import materialize
 
+CLOCK_TOLERANCE = timedelta(seconds=90)
+
 _MICROSECOND_BUCKET_BITS = 22
 
 
@@ -73,7 +75,7 @@ def sheet_scanner_gaps(race: Race, disputed_above: timedelta = timedelta(minutes
     return medians.join(extremes, "checkpoint_id")
 
 
-def clock_offsets(race: Race, min_observations: int = 5, tolerance: timedelta = timedelta(seconds=90)) -> DataFrame:
+def clock_offsets(race: Race, min_observations: int = 5, tolerance: timedelta = CLOCK_TOLERANCE) -> DataFrame:
     """Each scanner's clock error, as the median lead of its times over the hand-kept times of the same passages."""
     return (
         exact_median(_scans_against_sheets(race), ["device_id"], "ahead_ms")
@@ -87,10 +89,33 @@ def clock_offsets(race: Race, min_observations: int = 5, tolerance: timedelta =
     )
 
 
-def clock_adjusted_scans(race: Race) -> DataFrame:
-    """Each valid scan of a scanner that needs resetting, with ``adjusted_at``, its time less that clock's error."""
-    wrong_clocks = materialize(clock_offsets(race).where("needs_reset").select("device_id", "offset_ms"), "offsets")
-    columns = (*CHECKIN_KEY, "device_id", "scanned_at", "offset_ms")
-    scans = distinct_scans(skew_join(race.checkins, wrong_clocks, ["device_id"]), *columns)
+def clock_adjusted_scans(
+    race: Race, tolerance: timedelta = CLOCK_TOLERANCE, longest_delay: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """Each valid scan of a scanner with a wrong clock, with ``adjusted_at``, its time less the error ``offset_ms``.
+
+    The ``evidence`` is the ``sheets`` if the scanner's median lead over them is beyond the tolerance. Otherwise it
+    is the ``server``, if the median scan lies that far after its own upload, or further before it than any delay
+    explains. A clock that is only somewhat slow looks like a late upload, so sheets alone can show it.
+
+    Marshals drop the seconds and uploads take a moment, so each lead counts from the one that sound scanners show.
+    """
+    scans = distinct_scans(race.checkins, *CHECKIN_KEY, "device_id", "scanned_at", "created_at")
+    scans = materialize(scans.dropna(subset=["device_id", "scanned_at"]), "device-scans")
+    ahead_of_server = scans.select("device_id", millis_between("created_at", "scanned_at").alias("lead_ms"))
+    lead, limit = F.col("lead_ms"), millis(tolerance)
+
+    def errors(evidence: str, leads: DataFrame, is_wrong: Column) -> DataFrame:
+        leads = materialize(leads.toDF("device_id", "lead_ms"), "clock-leads")
+        usual = leads.where(F.abs(lead) <= limit).agg(F.median(lead)).first()[0] or 0.0
+        found = leads.where(is_wrong).withColumns({"offset_ms": lead - usual, "evidence": F.lit(evidence)})
+        return found.drop("lead_ms")
+
+    by_sheets = errors("sheets", clock_offsets(race).select("device_id", "offset_ms"), F.abs(lead) > limit)
+    medians = exact_median(ahead_of_server, ["device_id"], "lead_ms").select("device_id", "median")
+    by_server = errors("server", medians, (lead > limit) | (lead < -millis(longest_delay)))
+    wrong_clocks = first_per_key(union_all([by_sheets, by_server]), ["device_id"], [F.col("evidence") != "sheets"])
     adjusted_at = F.timestamp_micros(F.unix_micros("scanned_at") - (F.col("offset_ms") * 1000).cast("long"))
-    return scans.where(F.isnotnull("scanned_at")).withColumn("adjusted_at", adjusted_at)
+    return skew_join(scans, wrong_clocks, ["device_id"]).select(
+        "checkin_id", *CHECKIN_KEY, "device_id", "scanned_at", "offset_ms", adjusted_at.alias("adjusted_at"), "evidence"
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailflow.functions.clock import lenient_reading, repaired_cell, strict_reading
 from trailflow.operators.joins import broadcast_if_small, skew_join
+from trailflow.race.dimensions import checkpoint_places
 from trailflow.race.merge import merge_candidates
 from trailflow.race.sheets import bib_holders, sheet_times
 from trailflow.sources.tables import Race
@@ -16,7 +17,10 @@ _CELLS = ("bib", "tag", "time_text")
 
 
 def conflicting_times(race: Race) -> DataFrame:
-    """The bibs and places for which the sheets give several times, with their range and the one that silver keeps."""
+    """The bibs and places for which the sheets give several times, with their range and the one that silver keeps.
+
+    Silver keeps none, so ``kept_at`` and ``time_source`` are null, if nobody holds the bib or no checkpoint is there.
+    """
     distinct_times = (
         sheet_times(race)
         .where(F.isnotnull("bib"))
@@ -32,10 +36,17 @@ def conflicting_times(race: Race) -> DataFrame:
         "latest_at": F.max("scanned_at"),
     }
     also = [aggregate.alias(name) for name, aggregate in spread.items()]
+    held = bib_holders(race).select("bib", F.lit(True).alias("is_held")).distinct()
+    staffed = checkpoint_places(race.stages).select("place_key", F.lit(True).alias("is_staffed")).distinct()
+    is_kept = F.col("is_held") & F.col("is_staffed")
+    kept = {"kept_at": F.when(is_kept, F.col("scanned_at")), "time_source": F.when(is_kept, F.col("time_source"))}
     return (
         merge_candidates(distinct_times, race, ("bib", "place_key"), also)
         .where(F.col("time_count") > 1)
-        .select("bib", "place_key", *spread, F.col("scanned_at").alias("kept_at"), "time_source")
+        .join(held, "bib", "left")
+        .join(broadcast_if_small(staffed), "place_key", "left")
+        .withColumns(kept)
+        .select("bib", "place_key", *spread, *kept)
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +40,14 @@ def _with_content(json_exports: DataFrame, workbooks: DataFrame) -> DataFrame:
     ).drop("body", "file_bytes")
 
 
-def file_verdicts(json_exports: DataFrame, workbooks: DataFrame) -> DataFrame:
+def file_verdicts(json_exports: DataFrame, workbooks: DataFrame, sheets: Sequence[str]) -> DataFrame:
     """Every file with its size and a verdict: ``empty``, ``unreadable``, ``duplicate`` (of which file), or ``ok``.
 
-    Contents are read once and compared by SHA-256, so only digests are shuffled.
+    A file is unreadable exactly if bronze, reading these ``sheets``, would pass it over. Contents are read once and
+    compared by SHA-256, so only digests are shuffled.
     """
-    checked = _with_content(with_readability(json_exports), workbooks.withColumn("readable", is_workbook("file_bytes")))
-    files = checked.select(
+    workbooks = workbooks.withColumn("readable", is_workbook("file_bytes", sheets))
+    files = _with_content(with_readability(json_exports), workbooks).select(
         *_FILE_KEY,
         "uploaded_at",
         "readable",

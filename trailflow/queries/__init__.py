@@ -1,6 +1,7 @@
 """Every job as a function of ``(spark, data_dir)`` that returns its result as a DataFrame.
 
 ``data_dir`` holds the input tables as ``<table>.parquet``. Jobs that write also take ``output``; without it they
-write to a new folder under ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in plain DuckDB
-SQL, with no regard for scale, and the tests hold each job to its statement.
+write to a new folder under ``spark.checkpoint.dir``. ``event`` gives the day, zone and sheets of the race. The
+``*_sql`` modules state the same results in plain DuckDB SQL, with no regard for scale, and the tests hold each job to
+its statement.
 """

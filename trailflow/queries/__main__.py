@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailflow.cli import add_session_options, open_session
+from trailflow.cli import add_event_options, add_session_options, chosen_event, open_session
+from trailflow.config import DEFAULT_EVENT
 from trailflow.queries import audits, ingestion, layers, learning, live, people, results, workflows
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -35,16 +36,22 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     add("--save", help="write the result to this new folder or URI instead of showing it")
     add("--format", choices=("parquet", "json", "csv"), default="parquet", help="file format for --save")
     add("--rows", type=int, default=20, help="how many rows to show")
+    add_event_options(parser)
     add_session_options(parser)
     options = parser.parse_args(argv)
-    if options.output and "output" not in inspect.signature(JOBS[options.job]).parameters:
+    accepted = inspect.signature(JOBS[options.job]).parameters
+    if chosen_event(options) != DEFAULT_EVENT and "event" not in accepted:
+        parser.error(f"{options.job} takes no --day, --zone or --sheet")
+    if options.output and "output" not in accepted:
         parser.error(f"{options.job} writes no tables of its own; use --save to keep its result")
     return options
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Carry out a call in an open session."""
-    result = JOBS[options.job](spark, options.data, **({"output": options.output} if options.output else {}))
+    job, offered = JOBS[options.job], {"output": options.output, "event": chosen_event(options)}
+    accepted = inspect.signature(job).parameters
+    result = job(spark, options.data, **{name: value for name, value in offered.items() if name in accepted})
     if options.save:
         result.write.format(options.format).option("header", True).save(options.save)
     else:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailflow.config import DEFAULT_EVENT, Event
 from trailflow.quality import corrections, course_checks, registrations, scanners, sheet_checks, tables
 from trailflow.quality.bib_suggestions import bib_suggestions
 from trailflow.race.sheets import rejected_sheet_rows
@@ -11,65 +12,67 @@ from trailflow.sources.tables import Race, read_table
 from trailflow.storage import join_path, new_folder, store
 
 
-def correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def correction_report(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Every kept check-in that was moved to another route or came from a sheet, with a note that says so."""
-    return corrections.correction_report(Race.from_folder(spark, data_dir))
+    return corrections.correction_report(Race.from_folder(spark, data_dir, event))
 
 
-def correction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def correction_summary(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Corrections by route and reason, which tells true wrong-route scans from mere sheet imports."""
-    return corrections.correction_summary(Race.from_folder(spark, data_dir))
+    return corrections.correction_summary(Race.from_folder(spark, data_dir, event))
 
 
-def scan_status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_status_matrix(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Which routes get confused with which: scans by registered route, scanned route and status."""
-    return corrections.scan_status_matrix(Race.from_folder(spark, data_dir))
+    return corrections.scan_status_matrix(Race.from_folder(spark, data_dir, event))
 
 
-def merged_scans_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_scans_audit(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """For each runner and checkpoint, which source won the merge and what it displaced."""
-    return corrections.merge_audit(Race.from_folder(spark, data_dir))
+    return corrections.merge_audit(Race.from_folder(spark, data_dir, event))
 
 
-def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_reconciliation(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """A ledger per source that accounts for every row between bronze and silver."""
-    return corrections.source_reconciliation(Race.from_folder(spark, data_dir))
+    return corrections.source_reconciliation(Race.from_folder(spark, data_dir, event))
 
 
-def sheet_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sheet_rejects(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """Write the hand-kept rows that silver drops to the table ``quarantine``, with reasons, for marshals to repair."""
-    rejected = rejected_sheet_rows(Race.from_folder(spark, data_dir))
+    rejected = rejected_sheet_rows(Race.from_folder(spark, data_dir, event))
     return store(rejected, join_path(output or new_folder(spark, "sheets"), "quarantine"))
 
 
-def sheet_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_repairs(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Corrected cells for hand-kept rows with an evident slip, such as bib ``1234.0``, tag ``cp 1`` or ``7:30``."""
-    return sheet_checks.proposed_repairs(Race.from_folder(spark, data_dir))
+    return sheet_checks.proposed_repairs(Race.from_folder(spark, data_dir, event))
 
 
-def sheet_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_conflicts(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The bibs that were written down at one place with different times, and which of them silver keeps."""
-    return sheet_checks.conflicting_times(Race.from_folder(spark, data_dir))
+    return sheet_checks.conflicting_times(Race.from_folder(spark, data_dir, event))
 
 
-def sheet_bib_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_bib_suggestions(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """For each mistyped bib in the sheets, the runner with a near-identical one who was scanned there and then."""
-    return bib_suggestions(Race.from_folder(spark, data_dir))
+    return bib_suggestions(Race.from_folder(spark, data_dir, event))
 
 
-def sheet_scanner_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_scanner_gaps(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Per checkpoint, how far the hand-kept times that silver prefers lie from the scanner times."""
-    return scanners.sheet_scanner_gaps(Race.from_folder(spark, data_dir))
+    return scanners.sheet_scanner_gaps(Race.from_folder(spark, data_dir, event))
 
 
-def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_clock_offsets(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Each scanner's clock error, measured against the hand-kept times, and whether it needs resetting."""
-    return scanners.clock_offsets(Race.from_folder(spark, data_dir))
+    return scanners.clock_offsets(Race.from_folder(spark, data_dir, event))
 
 
-def clock_adjusted_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+def clock_adjusted_scans(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The scans of the scanners whose clock is wrong, each with the time that a right clock would have given."""
-    return scanners.clock_adjusted_scans(Race.from_folder(spark, data_dir))
+    return scanners.clock_adjusted_scans(Race.from_folder(spark, data_dir, event))
 
 
 def device_upload_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +85,9 @@ def scan_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanners.scan_bursts(read_table(spark, data_dir, "checkins"))
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The ids in scans, runners and stages that point to nothing, and how many rows hold each."""
-    return tables.dangling_values(Race.from_folder(spark, data_dir))
+    return tables.dangling_values(Race.from_folder(spark, data_dir, event))
 
 
 def approx_hot_scan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,16 +95,16 @@ def approx_hot_scan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.frequent_values(read_table(spark, data_dir, "checkins"), ("runner_id", "checkpoint_id", "device_id"))
 
 
-def approx_bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_bronze_profile(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Nulls, blanks, lengths and estimated distinct values of the text columns of runners, scans and sheets."""
-    race = Race.from_folder(spark, data_dir)
+    race = Race.from_folder(spark, data_dir, event)
     names = ("runners", "checkins", *(sheet.table for sheet in race.sheets))
     return tables.text_profile({name: race.table(name) for name in names})
 
 
-def bib_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def bib_conflicts(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The bibs that several runners hold, which multiply sheet times and merge timelines."""
-    return registrations.bib_conflicts(Race.from_folder(spark, data_dir))
+    return registrations.bib_conflicts(Race.from_folder(spark, data_dir, event))
 
 
 def registration_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,21 +112,28 @@ def registration_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return registrations.registration_clusters(read_table(spark, data_dir, "runners"))
 
 
-def missed_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_checkpoints(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The checkpoints that runners got beyond without a scanner or sheet time."""
-    return course_checks.missed_checkpoints(Race.from_folder(spark, data_dir))
+    return course_checks.missed_checkpoints(Race.from_folder(spark, data_dir, event))
 
 
-def backward_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def backward_times(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The silver times that run backwards along the course, as bad clocks and unreadable cells make them."""
-    return course_checks.backward_times(Race.from_folder(spark, data_dir))
+    return course_checks.backward_times(Race.from_folder(spark, data_dir, event))
 
 
-def route_switchers(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_switchers(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The runners who really ran another route, as opposed to those with one stray scan."""
-    return course_checks.route_switchers(Race.from_folder(spark, data_dir))
+    return course_checks.route_switchers(Race.from_folder(spark, data_dir, event))
 
 
-def implausible_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def implausible_legs(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The legs run in less than half the field's median time, which points to a shortcut or a bad clock."""
-    return course_checks.implausible_legs(Race.from_folder(spark, data_dir))
+    return course_checks.implausible_legs(Race.from_folder(spark, data_dir, event))
+
+
+def cutoff_breaches(
+    spark: SparkSession, data_dir: str, seconds_per_km: float = 900, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
+    """The runners who passed a stage after its cut-off, where they first did, and whether they still went on."""
+    return course_checks.cutoff_breaches(Race.from_folder(spark, data_dir, event), seconds_per_km)

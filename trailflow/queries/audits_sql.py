@@ -87,12 +87,16 @@ repaired AS (
 SELECT *, count(*) AS row_count FROM repaired
 WHERE bib <> repaired_bib OR tag <> repaired_tag OR time_text <> repaired_time_text GROUP BY ALL"""
 
-SHEET_CONFLICTS_SQL = f"""WITH {SHEET_TIMES}
-SELECT bib, place_key, count(*) AS row_count, count(DISTINCT scanned_at) AS time_count, min(scanned_at) AS earliest_at,
-       max(scanned_at) AS latest_at, first(scanned_at ORDER BY priority DESC, scanned_at) AS kept_at,
-       arg_max(time_source, priority) AS time_source
-FROM sheet_times JOIN tag_places USING (sheet, tag) WHERE bib IS NOT NULL AND scanned_at IS NOT NULL
-GROUP BY ALL HAVING time_count > 1"""
+SHEET_CONFLICTS_SQL = f"""WITH {CANDIDATES},
+in_silver AS (
+    SELECT DISTINCT bib_number AS bib, place_key, scanned_at AS kept_at, time_source
+    FROM {kept()} JOIN points USING (checkpoint_id) WHERE priority > 0),
+conflicts AS (
+    SELECT bib, place_key, count(*) AS row_count, count(DISTINCT scanned_at) AS time_count,
+           min(scanned_at) AS earliest_at, max(scanned_at) AS latest_at
+    FROM sheet_times JOIN tag_places USING (sheet, tag) WHERE bib IS NOT NULL AND scanned_at IS NOT NULL
+    GROUP BY ALL HAVING time_count > 1)
+SELECT * FROM conflicts LEFT JOIN in_silver USING (bib, place_key)"""
 
 BIB_SUGGESTIONS_SQL = f"""WITH {CANDIDATES},
 unknown AS (
@@ -126,10 +130,19 @@ DEVICE_CLOCK_OFFSETS_SQL = f"""WITH {_SCANS_AGAINST_SHEETS}
 SELECT device_id, count(*) AS observation_count, median(-gap_ms) AS offset_ms, abs(offset_ms) > 90000 AS needs_reset
 FROM compared WHERE device_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 5"""
 
-CLOCK_ADJUSTED_SCANS_SQL = f"""WITH {SCANS}
-SELECT DISTINCT checkin_id, runner_id, checkpoint_id, device_id, scanned_at, offset_ms,
-       scanned_at - to_microseconds(CAST(offset_ms * 1000 AS BIGINT)) AS adjusted_at
-FROM scans JOIN ({DEVICE_CLOCK_OFFSETS_SQL}) USING (device_id) WHERE needs_reset AND scanned_at IS NOT NULL"""
+CLOCK_ADJUSTED_SCANS_SQL = f"""WITH {SCANS},
+timed AS (SELECT DISTINCT * FROM scans WHERE scanned_at IS NOT NULL AND device_id IS NOT NULL),
+leads AS (
+    SELECT device_id, offset_ms AS lead_ms, 'sheets' AS evidence FROM ({DEVICE_CLOCK_OFFSETS_SQL})
+    UNION ALL SELECT device_id, median(epoch_ms(scanned_at) - epoch_ms(created_at)), 'server' FROM timed GROUP BY 1),
+usual AS (SELECT evidence, coalesce(median(lead_ms) FILTER (abs(lead_ms) <= 90000), 0) AS ms FROM leads GROUP BY 1),
+errors AS (
+    SELECT device_id, lead_ms - ms AS offset_ms, evidence FROM leads JOIN usual USING (evidence)
+    WHERE lead_ms > 90000 OR lead_ms < if(evidence = 'sheets', -90000, -7 * 86400000)
+    QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY evidence = 'sheets' DESC) = 1)
+SELECT checkin_id, runner_id, checkpoint_id, device_id, scanned_at, offset_ms,
+       scanned_at - to_microseconds(CAST(offset_ms * 1000 AS BIGINT)) AS adjusted_at, evidence
+FROM timed JOIN errors USING (device_id)"""
 
 DEVICE_UPLOAD_LAG_SQL = f"""WITH {SCANS},
 lags AS (
@@ -201,3 +214,14 @@ IMPLAUSIBLE_LEGS_SQL = f"""WITH {PASSAGES}
 SELECT runner_id, from_stage_id, to_stage_id, leg_ms, median_ms, leg_ms / median_ms AS time_ratio
 FROM legs JOIN (SELECT from_stage_id, median(leg_ms) AS median_ms FROM legs GROUP BY 1) USING (from_stage_id)
 WHERE leg_ms < median_ms / 2"""
+
+CUTOFF_BREACHES_SQL = f"""WITH {PASSAGES},
+late AS (
+    SELECT p.*, TRY_CAST(round(distance_km * 900) AS BIGINT) AS limit_seconds,
+           elapsed_ms - 1000 * limit_seconds AS over_ms
+    FROM passages p JOIN net_times USING (runner_id, stage_id) WHERE distance_km > 0 AND over_ms > 0)
+SELECT runner_id, stage_id, bib_number, passed_at, limit_seconds, over_ms,
+       pos = min(pos) OVER (PARTITION BY runner_id) AS first_breach,
+       EXISTS (FROM passages q WHERE q.runner_id = late.runner_id AND q.pos > late.pos AND q.passed_at > late.passed_at)
+           AS went_on
+FROM late"""

@@ -5,27 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailflow.config import DEFAULT_EVENT
+from trailflow.config import ALL_ROUTES, DEFAULT_EVENT, Event
 from trailflow.functions.times import scan_instant
 from trailflow.plans.bronze import archived_uploads
 from trailflow.plans.incremental import StoredRoster
 from trailflow.plans.lake import BRONZE, Lake
-from trailflow.plans.workflow import Workflow, landed_files
+from trailflow.plans.workflow import Workflow, landed_files, rescued_values
 from trailflow.quality.uploads import field_census, file_verdicts, quarantined_files
+from trailflow.race.history import REGISTRATION, registration_versions, with_scan_counts
 from trailflow.sources.json_documents import exports_of, json_records
 from trailflow.sources.tables import read_table, read_uploads
 from trailflow.sources.workbooks import workbook_rows
 from trailflow.storage import join_path, new_folder, store, write_table
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def bronze_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """Land the uploaded JSON collections and each route's workbook sheet under ``bronze/<route>/<table>``.
 
     Returns, from the landed tables, how many rows each source file gave to each table and when.
     """
     lake = Lake(spark, output or new_folder(spark, "bronze"))
-    Workflow(lake, data_dir, archived_uploads).run_layer(BRONZE, DEFAULT_EVENT.routes)
-    return landed_files(lake, DEFAULT_EVENT.routes)
+    Workflow(lake, data_dir, archived_uploads, event).run_layer(BRONZE, event.routes)
+    return landed_files(lake, event.routes)
+
+
+def bronze_rescued_values(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
+    """Land all uploads under ``bronze/all``, and list every value that is kept beside the declared columns.
+
+    Those are the JSON fields and sheet cells that no column is declared for, and the fields of the wrong type.
+    """
+    lake = Lake(spark, output or new_folder(spark, "bronze"))
+    Workflow(lake, data_dir, archived_uploads, event).run_layer(BRONZE, [ALL_ROUTES])
+    return rescued_values(lake, ALL_ROUTES)
 
 
 def json_checkins_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,17 +62,19 @@ def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_census(read_uploads(spark, data_dir, "json_exports"))
 
 
-def workbook_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_sheet_rows(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The bib, time and tag of every filled row in the race's sheets of all readable workbooks."""
-    sheets = [sheet.name for sheet in DEFAULT_EVENT.sheets]
-    return workbook_rows(read_uploads(spark, data_dir, "workbooks"), sheets).drop("uploaded_at")
+    sheets = [sheet.name for sheet in event.sheets]
+    return workbook_rows(read_uploads(spark, data_dir, "workbooks"), sheets).drop("uploaded_at", "rescued")
 
 
-def source_file_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def source_file_quarantine(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """A verdict on every upload. Those that are empty, unreadable or sent twice go to the table ``quarantine``."""
     output = output or new_folder(spark, "uploads")
     uploads = read_uploads(spark, data_dir, "json_exports"), read_uploads(spark, data_dir, "workbooks")
-    verdicts = store(file_verdicts(*uploads), join_path(output, "verdicts"))
+    verdicts = store(file_verdicts(*uploads, [sheet.name for sheet in event.sheets]), join_path(output, "verdicts"))
     write_table(quarantined_files(verdicts, *uploads), join_path(output, "quarantine"))
     return verdicts
 
@@ -68,3 +85,12 @@ def roster_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     roster.start(read_table(spark, data_dir, "runners"))
     roster.apply(exports_of(read_uploads(spark, data_dir, "json_exports"), "runners"))
     return roster.read()
+
+
+def roster_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every version of each registration with its period, and count the scans made under each version."""
+    files = exports_of(read_uploads(spark, data_dir, "json_exports"), "runners")
+    amendments = json_records(files, "runners", REGISTRATION)
+    versions = registration_versions(read_table(spark, data_dir, "runners"), amendments)
+    history = store(versions, join_path(output or new_folder(spark, "roster"), "roster_history"))
+    return with_scan_counts(history, read_table(spark, data_dir, "checkins"))

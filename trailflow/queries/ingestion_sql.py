@@ -1,6 +1,6 @@
 """What the jobs in :mod:`trailflow.queries.ingestion` compute from JSON, in SQL."""
 
-from trailflow.queries.common_sql import JSON_RECORDS, last_records, valid_time
+from trailflow.queries.common_sql import JSON_RECORDS, SCANS, last_records, valid_time
 
 JSON_CHECKINS_SQL = f"""WITH {JSON_RECORDS}
 SELECT file_path AS source_file, record_no,
@@ -28,3 +28,22 @@ SELECT coalesce(id, runner_id) AS runner_id, if(id IS NULL, r.bib_number, bib) A
             THEN 'updated'
             ELSE 'unchanged' END AS change_kind
 FROM runners r FULL JOIN amended ON id = r.runner_id"""
+
+ROSTER_HISTORY_SQL = f"""WITH {JSON_RECORDS}, {SCANS},
+states AS (
+    SELECT runner_id, bib_number, route_id, NULL::TIMESTAMP AS valid_from, NULL::VARCHAR AS source_file FROM runners
+    UNION ALL
+    SELECT item ->> 'id', item ->> 'bibNumber', item ->> 'route', uploaded_at, file_path
+    FROM records WHERE target_table = 'runners' AND (item ->> 'id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY item ->> 'id', uploaded_at ORDER BY file_path DESC, record_no DESC) = 1),
+changes AS (
+    SELECT * FROM states QUALIFY [bib_number, route_id] IS DISTINCT FROM lag([bib_number, route_id]) OVER (
+        PARTITION BY runner_id ORDER BY valid_from NULLS FIRST)),
+versions AS (
+    SELECT runner_id, row_number() OVER w AS version_no, bib_number, route_id, valid_from,
+           lead(valid_from) OVER w AS valid_to, source_file
+    FROM changes WINDOW w AS (PARTITION BY runner_id ORDER BY valid_from NULLS FIRST))
+SELECT v.*, count(DISTINCT checkin_id) FILTER (
+           scanned_at >= coalesce(valid_from, '-infinity') AND scanned_at < coalesce(valid_to, 'infinity')
+       ) AS scan_count
+FROM versions v LEFT JOIN scans USING (runner_id) GROUP BY ALL"""

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailflow.config import ALL_ROUTES, DEFAULT_EVENT
+from trailflow.config import ALL_ROUTES, DEFAULT_EVENT, Event
 from trailflow.functions.times import instant
 from trailflow.operators.joins import union_all
 from trailflow.plans.exports import CheckinsByRoute, export_sorted
@@ -23,83 +23,97 @@ from trailflow.session import side_by_side
 from trailflow.sources.tables import Race
 from trailflow.storage import join_path, new_folder, store
 
-# When the scans received so far were taken into silver: twice during the race, and at the end of race day.
-UPLOAD_CUTOFFS = tuple(datetime(2025, 12, 6, hour, tzinfo=UTC) for hour in (1, 4, 17))
-# When provisional timelines were published: noon, local time.
-PROVISIONAL_AT = datetime(2025, 12, 6, 5, tzinfo=UTC)
+# The local times of race day at which the scans received so far were taken into silver.
+UPLOAD_CUTOFFS = tuple(timedelta(hours=hour) for hour in (8, 11, 24))
+# The local time at which provisional timelines were published.
+PROVISIONAL_AT = timedelta(hours=12)
 
 
-def checkpoint_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkpoint_map(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Every checkpoint with its route's name and its place, which is what links routes and sheets."""
-    race = Race.from_folder(spark, data_dir)
+    race = Race.from_folder(spark, data_dir, event)
     return dimensions.checkpoint_map(race.stages, race.routes)
 
 
-def runner_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def runner_roster(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Every registration with its bib and its route's name."""
-    race = Race.from_folder(spark, data_dir)
+    race = Race.from_folder(spark, data_dir, event)
     return dimensions.runner_roster(race.runners, race.routes)
 
 
-def corrected_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+def corrected_scans(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Every read of a known runner, classified, and moved to the checkpoint's route where that is another one."""
-    race = Race.from_folder(spark, data_dir)
+    race = Race.from_folder(spark, data_dir, event)
     roster = dimensions.runner_roster(race.runners, race.routes)
     return correct_scans(race.checkins, roster, dimensions.checkpoint_map(race.stages, race.routes))
 
 
-def sheet_clock_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_clock_times(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Every hand-kept row with the hours and minutes read from its ``H.MM`` cell, and that time as an instant."""
-    rows = sheets.sheet_times(Race.from_folder(spark, data_dir))
+    rows = sheets.sheet_times(Race.from_folder(spark, data_dir, event))
     return rows.select("sheet", "bib", "tag", "time_text", "clock_hours", "clock_minutes", "scanned_at")
 
 
-def sheet_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_scans(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The check-ins that the hand-kept rows stand for, before they are merged with the scans."""
-    return sheets.sheet_scans(Race.from_folder(spark, data_dir))
+    return sheets.sheet_scans(Race.from_folder(spark, data_dir, event))
 
 
-def silver_all_routes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def silver_all_routes(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """Build ``silver/all`` from the scans and both sheets, and return its check-ins.
 
     There is one row per runner and checkpoint, with sheet times ahead of scanner times and wrong-route scans moved,
     and one empty row for each runner who has no check-in or no bib.
     """
     lake = Lake(spark, output or new_folder(spark, "silver"))
-    build_silver(lake, Race.from_folder(spark, data_dir))
+    build_silver(lake, Race.from_folder(spark, data_dir, event))
     return lake.read(SILVER, ALL_ROUTES, "checkins")
 
 
 def silver_by_route(
-    spark: SparkSession, data_dir: str, output: str | None = None, routes: Sequence[str] = DEFAULT_EVENT.routes
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    routes: Sequence[str] = (),
+    *,
+    event: Event = DEFAULT_EVENT,
 ) -> DataFrame:
     """Build ``silver/<route>`` for each route from the scans and its own sheet, and return the slices' check-ins."""
-    lake, race = Lake(spark, output or new_folder(spark, "silver")), Race.from_folder(spark, data_dir)
-    side_by_side(spark, lambda route: build_silver(lake, race, route), routes)
+    lake, routes = Lake(spark, output or new_folder(spark, "silver")), routes or event.routes
+    build_silver(lake, Race.from_folder(spark, data_dir, event), routes)
     return union_all(lake.read(SILVER, route, "checkins") for route in routes)
 
 
-def silver_strict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def silver_strict(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """Build ``silver/all`` under the strict rules, and return its check-ins with the source of each time.
 
     Sheet times count on their own route only, cells that are no real time go to ``rejected_times``, and runners
     without a bib keep their scans.
     """
     lake = Lake(spark, output or new_folder(spark, "silver"))
-    build_silver(lake, Race.from_folder(spark, data_dir), rules=sheets.STRICT, with_time_source=True)
+    build_silver(lake, Race.from_folder(spark, data_dir, event), rules=sheets.STRICT, with_time_source=True)
     return lake.read(SILVER, ALL_ROUTES, "checkins")
 
 
 def silver_incremental_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoffs: Sequence[datetime] = UPLOAD_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoffs: Sequence[timedelta] = UPLOAD_CUTOFFS,
+    *,
+    event: Event = DEFAULT_EVENT,
 ) -> DataFrame:
     """Build silver from the scans uploaded before the first cutoff, then upsert the later ones batch by batch.
 
     Returns the stored check-ins, which equal a full run's, each with the batch that brought it.
     """
-    race = Race.from_folder(spark, data_dir)
+    race = Race.from_folder(spark, data_dir, event)
     table = IncrementalSilver(spark, join_path(output or new_folder(spark, "silver"), "checkins"))
-    before = [F.col("created_at") < instant(cutoff) for cutoff in cutoffs] + [F.lit(True)]
+    before = [F.col("created_at") < instant(event.midnight + cutoff) for cutoff in cutoffs] + [F.lit(True)]
     table.start(race.with_tables(checkins=race.checkins.where(before[0])))
     for index in range(1, len(before)):
         table.add_scans(race, race.checkins.where(before[index] & ~before[index - 1]), batch_no=index + 1)
@@ -107,19 +121,21 @@ def silver_incremental_upsert(
 
 
 def silver_route_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, route: str = "25KM"
+    spark: SparkSession, data_dir: str, output: str | None = None, route: str = "25KM", *, event: Event = DEFAULT_EVENT
 ) -> DataFrame:
     """Store silver by route from the scans alone, then renew one route with its sheet, and return the whole table."""
-    race = Race.from_folder(spark, data_dir)
+    race = Race.from_folder(spark, data_dir, event)
     table = CheckinsByRoute(spark, join_path(output or new_folder(spark, "silver"), "checkins"))
     table.replace_all(silver_checkins(race.with_sheets([])))
     table.replace_route(silver_checkins(race.with_sheets(race.event.sheets_for(route)), route=route), route)
     return table.read()
 
 
-def silver_sorted_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def silver_sorted_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """Export all silver check-ins as numbered rows in one order: by bib as text, then along the course."""
-    checkins = silver_checkins(Race.from_folder(spark, data_dir))
+    checkins = silver_checkins(Race.from_folder(spark, data_dir, event))
     return export_sorted(checkins, join_path(output or new_folder(spark, "export"), "checkins"))
 
 
@@ -127,38 +143,52 @@ def gold_timelines(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    routes: Sequence[str] = DEFAULT_EVENT.routes,
+    routes: Sequence[str] = (),
     single_file: bool = False,
+    *,
+    event: Event = DEFAULT_EVENT,
 ) -> DataFrame:
     """Build silver and then ``gold/<route>`` for each route, and return the published timelines, one per bib."""
-    lake, race = Lake(spark, output or new_folder(spark, "gold")), Race.from_folder(spark, data_dir)
-    side_by_side(spark, lambda route: build_silver(lake, race, route), routes)
-    side_by_side(spark, lambda route: build_gold(lake, route, single_file=single_file), routes)
+    lake, routes = Lake(spark, output or new_folder(spark, "gold")), routes or event.routes
+    build_silver(lake, Race.from_folder(spark, data_dir, event), routes)
+    side_by_side(spark, lambda route: build_gold(lake, route, event, single_file=single_file), routes)
     return union_all(read_gold(lake, route) for route in routes)
 
 
-def gold_all_routes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def gold_all_routes(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """Build ``silver/all`` and ``gold/all``, which also publishes the routes that have no sheet of their own."""
     lake = Lake(spark, output or new_folder(spark, "gold"))
-    build_silver(lake, Race.from_folder(spark, data_dir))
-    build_gold(lake, ALL_ROUTES)
+    build_silver(lake, Race.from_folder(spark, data_dir, event))
+    build_gold(lake, ALL_ROUTES, event)
     return read_gold(lake, ALL_ROUTES)
 
 
 def runner_timelines(
-    spark: SparkSession, data_dir: str, output: str | None = None, zone: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    zone: str | None = None,
+    *,
+    event: Event = DEFAULT_EVENT,
 ) -> DataFrame:
     """Write one JSON timeline per runner, so that shared bibs stay apart and runners without scans still appear."""
-    race = Race.from_folder(spark, data_dir)
-    nested = timelines.runner_timelines(roster_checkins(race), zone or race.event.zone)
+    race = Race.from_folder(spark, data_dir, event)
+    nested = timelines.runner_timelines(roster_checkins(race), zone or event.zone)
     return store(nested, join_path(output or new_folder(spark, "gold"), "runner_timelines"), "json")
 
 
 def timeline_changes(
-    spark: SparkSession, data_dir: str, output: str | None = None, provisional_at: datetime = PROVISIONAL_AT
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    provisional_at: timedelta = PROVISIONAL_AT,
+    *,
+    event: Event = DEFAULT_EVENT,
 ) -> DataFrame:
     """Find the timelines that late scans and sheets have changed since the provisional ones, and write them anew."""
-    race = Race.from_folder(spark, data_dir)
-    changes = timelines.changed_timelines(revised_checkins(race, provisional_at), race.event.zone)
+    race = Race.from_folder(spark, data_dir, event)
+    changes = timelines.changed_timelines(revised_checkins(race, event.midnight + provisional_at), event.zone)
     path = join_path(output or new_folder(spark, "gold"), "changed_timelines")
     return store(changes, path, "json").drop("checkpoints")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailflow.config import DEFAULT_EVENT, Event
 from trailflow.models import pacing
 from trailflow.models.forecasts import forecast_dropouts, forecast_finish_times
 from trailflow.models.pace_ratings import pace_ratings
@@ -11,26 +12,28 @@ from trailflow.models.suspicion import suspicion_scores
 from trailflow.sources.tables import Race
 
 
-def runner_pace_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def runner_pace_ratings(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Each runner's pace apart from the difficulty of their legs, so that partial runs compare fairly."""
-    return pace_ratings(Race.from_folder(spark, data_dir))
+    return pace_ratings(Race.from_folder(spark, data_dir, event))
 
 
-def finish_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def finish_time_forecast(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Each runner's finish time as foreseen after their first leg. The held-out error and its baseline are logged."""
-    return forecast_finish_times(Race.from_folder(spark, data_dir)).scores
+    return forecast_finish_times(Race.from_folder(spark, data_dir, event)).scores
 
 
-def dropout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropout_risk(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Each runner's risk of not finishing, as seen after their first leg. The held-out area under ROC is logged."""
-    return forecast_dropouts(Race.from_folder(spark, data_dir)).scores
+    return forecast_dropouts(Race.from_folder(spark, data_dir, event)).scores
 
 
-def pacing_clusters(spark: SparkSession, data_dir: str, route: str = "25KM") -> DataFrame:
+def pacing_clusters(
+    spark: SparkSession, data_dir: str, route: str = "25KM", *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """The complete runs of a route, sorted into four styles by how they divide their time among the legs."""
-    return pacing.pacing_clusters(Race.from_folder(spark, data_dir), route)
+    return pacing.pacing_clusters(Race.from_folder(spark, data_dir, event), route)
 
 
-def suspicious_runner_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_runner_scores(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Every sighted runner, ranked for the referees by odd splits, missed stages, stray scans and shadowing bibs."""
-    return suspicion_scores(Race.from_folder(spark, data_dir))
+    return suspicion_scores(Race.from_folder(spark, data_dir, event))

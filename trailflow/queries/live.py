@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailflow.config import DEFAULT_EVENT, Event
 from trailflow.sources.tables import Race
 from trailflow.storage import new_folder
 from trailflow.streaming.job import LiveJob
@@ -13,45 +14,61 @@ from trailflow.streaming.progress import LiveLeaders, OverdueRunners
 from trailflow.streaming.replay import replay
 
 
-def _replayed(job: type[LiveJob], spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    return replay(job(Race.from_folder(spark, data_dir), output or new_folder(spark, "live")), data_dir)
+def _replayed(job: type[LiveJob], spark: SparkSession, data_dir: str, output: str | None, event: Event) -> DataFrame:
+    return replay(job(Race.from_folder(spark, data_dir, event), output or new_folder(spark, "live")), data_dir)
 
 
-def stream_bronze_checkins(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_bronze_checkins(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """Land scan files as they are uploaded, storing each record once even if files are sent again."""
-    return _replayed(LiveBronzeCheckins, spark, data_dir, output)
+    return _replayed(LiveBronzeCheckins, spark, data_dir, output, event)
 
 
-def stream_priority_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_priority_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """Merge live scans and sheet rows into one table of the best time per runner and checkpoint."""
-    return _replayed(LivePriorityMerge, spark, data_dir, output)
+    return _replayed(LivePriorityMerge, spark, data_dir, output, event)
 
 
-def stream_live_timelines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_live_timelines(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """Keep every bib's timeline current from the scans, publishing the changed ones after each batch."""
-    return _replayed(LiveTimelines, spark, data_dir, output)
+    return _replayed(LiveTimelines, spark, data_dir, output, event)
 
 
-def stream_wrong_route_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_wrong_route_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """Alert the marshals, once, when a runner is scanned at another route's checkpoint."""
-    return _replayed(WrongRouteAlerts, spark, data_dir, output)
+    return _replayed(WrongRouteAlerts, spark, data_dir, output, event)
 
 
-def stream_checkpoint_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_checkpoint_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """Count each checkpoint's scans in 15-minute windows that start every five, and set late uploads aside."""
-    return _replayed(CheckpointLoad, spark, data_dir, output)
+    return _replayed(CheckpointLoad, spark, data_dir, output, event)
 
 
-def stream_device_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_device_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """Follow when each scanner was at work; ten minutes of silence end a session."""
-    return _replayed(DeviceSessions, spark, data_dir, output)
+    return _replayed(DeviceSessions, spark, data_dir, output, event)
 
 
-def stream_live_leaders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_live_leaders(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """Keep the ten fastest runners at every stage, revised as late scans arrive."""
-    return _replayed(LiveLeaders, spark, data_dir, output)
+    return _replayed(LiveLeaders, spark, data_dir, output, event)
 
 
-def stream_overdue_runners(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_overdue_runners(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, event: Event = DEFAULT_EVENT
+) -> DataFrame:
     """Raise an alert for every passage after which the runner wasn't seen further along within two hours."""
-    return _replayed(OverdueRunners, spark, data_dir, output)
+    return _replayed(OverdueRunners, spark, data_dir, output, event)

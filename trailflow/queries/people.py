@@ -5,19 +5,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailflow.analytics import people
 from trailflow.functions.numbers import AGE_CUTS, AGE_LABELS
 from trailflow.operators.summaries import parents_with_children
-from trailflow.sources.csv_documents import csv_records
+from trailflow.sources.csv_documents import csv_file_records, csv_records
 from trailflow.sources.tables import read_table, read_uploads
-from trailflow.storage import join_path, new_folder, store
+from trailflow.storage import join_path, new_folder, store, write_table
 
 
 def user_city_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the uploaded CSV user lists and write ``city_summary``: users and mean age per city, largest first."""
     users = csv_records(read_uploads(spark, data_dir, "user_csv_files"), people.USER_COLUMNS)
-    return store(people.city_summary(users), join_path(output or new_folder(spark, "users"), "city_summary"))
+    summary = people.city_summary(people.with_age_verdicts(users))
+    return store(summary, join_path(output or new_folder(spark, "users"), "city_summary"))
+
+
+def csv_folder_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Land an ordinary CSV user list, or a folder of them, as ``users`` and ``quarantine``, and summarise the cities.
+
+    ``source`` is that file or folder. Lines without a usable age go to the quarantine. Returns the lines of both
+    tables with their verdicts.
+    """
+    output = output or new_folder(spark, "users")
+    lines = people.with_age_verdicts(csv_file_records(spark, source, people.USER_COLUMNS))
+    users = store(lines.where(F.isnotnull("age")), join_path(output, "users"))
+    refused = store(lines.where(F.isnull("age")), join_path(output, "quarantine"))
+    write_table(people.city_summary(users), join_path(output, "city_summary"))
+    return users.unionByName(refused)
 
 
 def logins_per_user_month(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 11) -> DataFrame:

@@ -5,84 +5,85 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailflow.analytics import companions, flow, results, splits
+from trailflow.config import DEFAULT_EVENT, Event
 from trailflow.sources.tables import Race
 
 
-def route_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_results(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The result list: each finisher's net time, rank on the route and by gender, and gap to the winner."""
-    return results.route_results(Race.from_folder(spark, data_dir))
+    return results.route_results(Race.from_folder(spark, data_dir, event))
 
 
-def age_group_podiums(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_group_podiums(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The prize list: the first three places of each route, gender and age group."""
-    return results.age_group_podiums(Race.from_folder(spark, data_dir))
+    return results.age_group_podiums(Race.from_folder(spark, data_dir, event))
 
 
-def runner_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def runner_last_seen(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The safety list: whether each runner finished, is still out or was never seen, and where last."""
-    return results.last_seen(Race.from_folder(spark, data_dir))
+    return results.last_seen(Race.from_folder(spark, data_dir, event))
 
 
-def participation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def participation_cube(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Registrations, turnout and finishers by route, gender and age group, with every subtotal."""
-    return results.participation_cube(Race.from_folder(spark, data_dir))
+    return results.participation_cube(Race.from_folder(spark, data_dir, event))
 
 
-def leg_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def leg_splits(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Each runner's time and pace between neighbouring stages of their course."""
-    return splits.leg_splits(Race.from_folder(spark, data_dir))
+    return splits.leg_splits(Race.from_folder(spark, data_dir, event))
 
 
-def stage_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_positions(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Each runner's standing at every stage, and the places gained or lost on the way there."""
-    return splits.stage_positions(Race.from_folder(spark, data_dir))
+    return splits.stage_positions(Race.from_folder(spark, data_dir, event))
 
 
-def leg_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
+def leg_overtakes(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """How many others each runner overtook on each leg, and how many overtook them."""
-    return splits.leg_overtakes(Race.from_folder(spark, data_dir))
+    return splits.leg_overtakes(Race.from_folder(spark, data_dir, event))
 
 
-def split_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_matrix(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The officials' wide table: each runner's merged local time at the six tagged checkpoints."""
-    return splits.split_matrix(Race.from_folder(spark, data_dir))
+    return splits.split_matrix(Race.from_folder(spark, data_dir, event))
 
 
-def estimated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimated_passages(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Interpolated times that fill the holes which missed reads leave in a run."""
-    return splits.estimated_passages(Race.from_folder(spark, data_dir))
+    return splits.estimated_passages(Race.from_folder(spark, data_dir, event))
 
 
-def course_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_funnel(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """How many runners got how far along each route, where they stopped, and how reliably each stage read them."""
-    return flow.course_funnel(Race.from_folder(spark, data_dir))
+    return flow.course_funnel(Race.from_folder(spark, data_dir, event))
 
 
-def place_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_throughput(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Arrivals at each place in every quarter of an hour of race day, over all routes."""
-    return flow.place_throughput(Race.from_folder(spark, data_dir))
+    return flow.place_throughput(Race.from_folder(spark, data_dir, event))
 
 
-def approx_place_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_place_visitors(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """Estimated distinct tags per place and hour, with totals per place, per hour and overall."""
-    return flow.place_visitors(Race.from_folder(spark, data_dir))
+    return flow.place_visitors(Race.from_folder(spark, data_dir, event))
 
 
-def leg_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def leg_occupancy(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The worst crowding on each leg, and when it happened."""
-    return flow.leg_occupancy(Race.from_folder(spark, data_dir))
+    return flow.leg_occupancy(Race.from_folder(spark, data_dir, event))
 
 
-def approx_leg_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_leg_percentiles(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The estimated spread of times on each leg, for cut-offs and pace charts."""
-    return flow.leg_percentiles(Race.from_folder(spark, data_dir))
+    return flow.leg_percentiles(Race.from_folder(spark, data_dir, event))
 
 
-def companion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def companion_pairs(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The pairs of runners whom one scanner read at most five seconds apart, at three stages or more."""
-    return companions.companion_pairs(Race.from_folder(spark, data_dir))
+    return companions.companion_pairs(Race.from_folder(spark, data_dir, event))
 
 
-def running_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_groups(spark: SparkSession, data_dir: str, *, event: Event = DEFAULT_EVENT) -> DataFrame:
     """The packs that ran together, found by following companions of companions."""
-    return companions.running_groups(Race.from_folder(spark, data_dir))
+    return companions.running_groups(Race.from_folder(spark, data_dir, event))

@@ -1,4 +1,4 @@
-"""The whole workflow, and two drills that show on real data that it can be restarted and driven step by step."""
+"""The whole workflow, and drills that show on real data that it can be restarted and driven step by step."""
 
 from __future__ import annotations
 
@@ -8,29 +8,56 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trailflow import cli
-from trailflow.config import DEFAULT_EVENT
+from trailflow.config import ALL_ROUTES, DEFAULT_EVENT, Event
 from trailflow.operators.joins import union_all
 from trailflow.plans.bronze import archived_uploads, parsed_tables
 from trailflow.plans.gold import read_gold
-from trailflow.plans.lake import GOLD, SILVER, Lake
-from trailflow.plans.workflow import Workflow, inventory
+from trailflow.plans.lake import BRONZE, GOLD, SILVER, Lake
+from trailflow.plans.workflow import Workflow, inventory, route_outcomes
 from trailflow.storage import new_folder, small_frame
 
 # Calls that come too early, lean on the defaults, vary in case, name no step, and repeat an earlier one.
 DRILL_CALLS = ("silver 10km", "", "BRONZE 10km", "gold 10km", "silver 10KM", "gold 10km", "publish 10km", "bronze 10km")
+# Every route at once, the two with a sheet, one without, and a slip of the finger.
+ROUTE_ARGUMENTS = ("all", "10km", "25km", "1_5km", "10kn")
 
 log = logging.getLogger(__name__)
 
 
 def medallion_from_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, routes: Sequence[str] = DEFAULT_EVENT.routes
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    routes: Sequence[str] = (),
+    *,
+    event: Event = DEFAULT_EVENT,
 ) -> DataFrame:
     """Take the uploaded JSON files and workbooks through bronze, silver and gold, and return the timelines."""
-    lake = Lake(spark, output or new_folder(spark, "medallion"))
-    Workflow(lake, data_dir, archived_uploads).run(routes)
+    lake, routes = Lake(spark, output or new_folder(spark, "medallion")), routes or event.routes
+    Workflow(lake, data_dir, archived_uploads, event).run(routes)
     return union_all(read_gold(lake, route) for route in routes)
 
 
+def route_dispatch(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    arguments: Sequence[str] = ROUTE_ARGUMENTS,
+    *,
+    event: Event = DEFAULT_EVENT,
+) -> DataFrame:
+    """Build bronze and silver for any route arguments and gold once for all, and count what each argument got.
+
+    An argument selects the route that it spells in any case. One that selects none is warned about and keeps all
+    rows, and it gets no timelines.
+    """
+    lake = Lake(spark, output or new_folder(spark, "routes"))
+    workflow = Workflow(lake, data_dir, parsed_tables, event, listed_routes_only=True)
+    for layer, routes in ((BRONZE, [ALL_ROUTES, *arguments]), (SILVER, [ALL_ROUTES, *arguments]), (GOLD, [ALL_ROUTES])):
+        workflow.run_layer(layer, routes)
+    return route_outcomes(lake, arguments)
+
+
 class _DrillStop(Exception):
     """The failure that the restart drill brings about."""
 

@@ -1,6 +1,6 @@
 """What the drills in :mod:`trailflow.queries.workflows` must find, in SQL."""
 
-from trailflow.queries.common_sql import SILVER_INPUTS, silver_slices, timelines
+from trailflow.queries.common_sql import SILVER_INPUTS, silver, silver_slices, timelines
 
 _STORED = f"""{SILVER_INPUTS}, slices AS MATERIALIZED {silver_slices()}, gold AS {timelines("slices")}"""
 
@@ -35,3 +35,21 @@ SELECT * FROM (VALUES
     (6, 'gold', '10km', 0, (SELECT count(*) FROM gold WHERE route = '10KM')),
     (7, 'publish', '10km', 1, NULL),
     (8, 'bronze', '10km', 0, (SELECT count(*) FROM checkins))) AS calls(call_no, step, route, exit_code, row_count)"""
+
+
+def _outcome(argument: str, condition: str) -> str:
+    is_all = argument == "all"
+    return f"""(WITH chosen AS (SELECT min(route_name) AS name FROM routes
+                                WHERE lower(route_name) = '{argument}' AND NOT {is_all}),
+    run AS MATERIALIZED (FROM {silver(condition)}, chosen WHERE name IS NULL OR corrected_route = name)
+    SELECT '{argument}' AS route_argument, name AS route, name IS NULL AND NOT {is_all} AS warned,
+           (SELECT count(*) FROM roster WHERE name IS NULL OR roster.route = name) AS runner_rows,
+           (SELECT count(*) FROM named_points WHERE name IS NULL OR checkpoint_route = name) AS checkpoint_rows,
+           (SELECT count(*) FROM run) AS checkin_rows,
+           if(warned, NULL, (SELECT count(*) FROM {timelines("run")})) AS timeline_rows
+    FROM chosen)"""
+
+
+ROUTE_OUTCOMES_SQL = f"""WITH {SILVER_INPUTS}
+{_outcome("all", "true")} UNION ALL {_outcome("10km", "priority <> 2")} UNION ALL {_outcome("25km", "priority <> 1")}
+UNION ALL {_outcome("1_5km", "priority <> 1")} UNION ALL {_outcome("10kn", "priority <> 1")}"""

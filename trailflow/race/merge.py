@@ -6,13 +6,14 @@ and tag. A tag left lying on a reader, or a bib written a million times, is thus
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailflow.config import ALL_ROUTES, SCANNER, SCANNER_PRIORITY
+from trailflow.config import ALL_ROUTES, SCANNER, SCANNER_PRIORITY, Sheet
 from trailflow.functions.times import instant
 from trailflow.operators.joins import broadcast_if_small, lookup_join, skew_join, union_all
 from trailflow.operators.priority import merge_by_priority
@@ -20,6 +21,7 @@ from trailflow.race.dimensions import checkpoint_map, runner_roster
 from trailflow.race.scans import corrected_route, is_wrong_route, parse_scans, with_checkpoint, wrong_route_note
 from trailflow.race.sheets import LENIENT, MergeRules, bib_holders, sheet_times, tag_checkpoints
 from trailflow.sources.tables import Race
+from trailflow.storage import materialize
 
 SILVER_SCHEMA = (
     "runner_id string, bib_number string, checkpoint_id string, sequence_order long, place_key string, "
@@ -123,6 +125,63 @@ def roster_checkins(race: Race, rules: MergeRules = LENIENT, route: str = ALL_RO
     return route_slice(_on_their_routes(checkins, checkpoints), "corrected_route", route)
 
 
+class Run(NamedTuple):
+    """One run of silver: the route that it is sliced to, or ``ALL``, and the sheets that it sees."""
+
+    route: str
+    sheets: Sequence[Sheet]
+
+
+def checkins_of_runs(race: Race, rules: MergeRules, runs: Mapping[str, Run]) -> dict[str, DataFrame]:
+    """:func:`roster_checkins` for each run, with silver's columns, ``time_source`` and whether it is ``corrected``.
+
+    The merge keeps the earliest time of every source. So for several runs the scans are read, merged and joined to
+    the roster once, and each run picks its own sources from that stored merge without a further shuffle.
+    """
+    race = race.with_sheets(dict.fromkeys(sheet for run in runs.values() for sheet in run.sheets))
+    if len(runs) == 1:
+        ((name, run),) = runs.items()
+        corrected = correction_reason().isNotNull().alias("corrected")
+        return {name: roster_checkins(race, rules, run.route).select(*SILVER_COLUMNS, "time_source", corrected)}
+
+    roster, checkpoints = runner_roster(race.runners, race.routes), checkpoint_map(race.stages, race.routes)
+    merged = _on_their_routes(roster.join(merged_times(race, rules), "runner_id", "left"), checkpoints)
+    shares = {f"share_{index}": _share_of_run(run) for index, run in enumerate(runs.values())}
+    merged = merged.withColumns(shares).select(*SILVER_COLUMNS, is_wrong_route().alias("moved"), *shares)
+    merged = materialize(merged.drop("scanned_at").dropna(how="all", subset=list(shares)), "merge")
+    return {name: _checkins_of_share(merged, F.col(share)) for name, share in zip(runs, shares)}
+
+
+def _share_of_run(run: Run) -> Column:
+    """The time and source that a merged row has in a run; null if the run has no use for the row.
+
+    Of a runner who has no candidate in the run, one row gets a share without a source, and becomes their empty row.
+    """
+    sources = [sheet.source for sheet in sorted(run.sheets, key=lambda sheet: sheet.priority, reverse=True)] + [SCANNER]
+
+    def share(source: Column, scanned_at: Column) -> Column:
+        return F.struct(source.alias("time_source"), scanned_at.alias("scanned_at"))
+
+    def is_on_route(column: str) -> Column:
+        return F.lit(True) if run.route == ALL_ROUTES else F.col(column) == run.route
+
+    offers = [F.when(F.col(f"{name}_candidates") > 0, share(F.lit(name), F.col(f"{name}_at"))) for name in sources]
+    candidates, runner = sum(F.col(f"{name}_candidates") for name in sources), Window.partitionBy("runner_id")
+    is_unseen = F.coalesce(F.max(candidates).over(runner), F.lit(0)) == 0
+    is_chosen = F.col("checkpoint_id").eqNullSafe(F.max("checkpoint_id").over(runner))
+    empty = F.when(is_unseen & is_chosen & is_on_route("route"), share(F.lit(None), F.lit(None)))
+    return empty.when(is_on_route("corrected_route"), F.coalesce(*offers))
+
+
+def _checkins_of_share(merged: DataFrame, share: Column) -> DataFrame:
+    is_checkin = share["time_source"].isNotNull()
+    columns = {name: F.when(is_checkin, F.col(name)) for name in ("checkpoint_id", "sequence_order", "place_key")}
+    columns |= {name: share[name] for name in ("scanned_at", "time_source")}
+    columns["corrected_route"] = F.when(is_checkin, F.col("corrected_route")).otherwise(F.col("route"))
+    columns["corrected"] = is_checkin & ((share["time_source"] != SCANNER) | F.col("moved"))
+    return merged.where(share.isNotNull()).withColumns(columns).select(*SILVER_COLUMNS, "time_source", "corrected")
+
+
 def apply_bib_rule(checkins: DataFrame, race: Race, rules: MergeRules, route: str) -> DataFrame:
     """Turn :func:`roster_checkins` into silver rows with their ``time_source``.
 

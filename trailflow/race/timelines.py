@@ -34,21 +34,23 @@ def _ordered_entries(fields: Mapping[str, str]) -> Column:
     return F.sort_array(F.collect_list(sortable))["entry"].alias("checkpoints")
 
 
-def _by_timeline(checkins: DataFrame) -> DataFrame:
+def _by_timeline(checkins: DataFrame, key: Sequence[str] = TIMELINE_KEY) -> DataFrame:
     timed = checkins.where(F.isnotnull("scanned_at")).drop("route")
-    return timed.withColumnsRenamed({"corrected_route": "route", "bib_number": "bib"}).repartition(*TIMELINE_KEY)
+    return timed.withColumnsRenamed({"corrected_route": "route", "bib_number": "bib"}).repartition(*key)
 
 
 def bib_timelines(checkins: DataFrame, zone: str, *, z_suffix: bool = False, also: Sequence[Column] = ()) -> DataFrame:
     """One timeline per ``bib`` and ``route`` that has a timed silver check-in; runners who share a bib merge.
 
+    Runners without a bib have nothing in common, so each gets a timeline of their own, with their ``runner_id``.
     Entries follow the course, then time, then id, with nulls first, so start and finish scans lead the list.
     ``also`` are further aggregates over a timeline's check-ins.
     """
+    key = (*TIMELINE_KEY, "runner_id")
     return (
-        _by_timeline(checkins)
+        _by_timeline(checkins.withColumn("runner_id", F.when(F.isnull("bib_number"), F.col("runner_id"))), key)
         .withColumn("local_time", local_iso_text("scanned_at", zone, z_suffix=z_suffix))
-        .groupBy(*TIMELINE_KEY)
+        .groupBy(*key)
         .agg(_ordered_entries(_BIB_ENTRY), *also)
     )
 

@@ -1,24 +1,60 @@
-"""CSV files that are held one per row."""
+"""CSV files, as ordinary files or held one per row.
+
+The first line of a file is its header. Lines end in LF or CRLF and fields never span them. Lines that hold nothing
+but spaces are skipped, empty and missing fields are null, and surplus fields are not even looked at.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailflow.operators.joins import broadcast_if_small
+from trailflow.storage import materialize, qualified
+
 # A quote inside a quoted field is written twice.
 CSV_OPTIONS = {"escape": '"'}
 
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?>{_QUOTED}(?=,|\z)|[^,]*+)"
+
+
+def csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row of text ``columns`` per line below the header of each ``body``."""
+    lines = files.select(F.posexplode(F.split("body", r"\r?\n")).alias("index", "line"))
+    return _split_lines(lines.where(F.col("index") > 0), columns)
 
-def csv_records(files: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """One row of text ``columns`` per line below the header of each ``body``.
 
-    Lines end in LF or CRLF and fields never span them. Blank lines are skipped, empty and missing fields are null,
-    and surplus fields are ignored.
+def csv_file_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The same for one file, or for all files below a folder, with ``source_file``: the path within that folder.
+
+    Files are read in splits like any text, so they may be of any size.
     """
-    schema = ", ".join(f"`{name}` string" for name in columns)
-    return (
-        files.select(F.posexplode(F.split("body", r"\r?\n")).alias("index", "line"))
-        .where((F.col("index") > 0) & (F.trim("line") != ""))
-        .select(F.from_csv("line", schema, CSV_OPTIONS).alias("fields"))
-        .select(*[F.nullif(F.col("fields")[name], F.lit("")).alias(name) for name in columns])
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        "_metadata.file_path",
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        F.monotonically_increasing_id().alias("line_id"),
     )
+    lines = materialize(lines, "csv-lines")
+    headers = lines.where("in_first_split").groupBy("file_path").agg(F.min("line_id").alias("line_id"))
+    headers = materialize(headers.select("line_id"), "csv-headers")
+
+    folder, file = qualified(spark, path) + "/", F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    below = F.when(file.startswith(folder), F.substr(file, F.lit(len(folder) + 1)))
+    source_file = below.otherwise(F.substring_index(file, "/", -1)).alias("source_file")
+    return _split_lines(lines.join(broadcast_if_small(headers), "line_id", "left_anti"), columns, source_file)
+
+
+def _split_lines(lines: DataFrame, columns: Sequence[str], *carried: Column) -> DataFrame:
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)
+
+    patterns = [rf"\A(?:{_FIELD},){{{before}}}({_FIELD})" for before in range(len(columns))]
+    careful = F.transform(F.array(*(F.regexp_extract("line", pattern, 1) for pattern in patterns)), unquoted)
+    fields = F.when(F.col("line").contains('"'), careful).otherwise(F.split("line", ",", len(columns) + 1))
+    named = [F.nullif(F.get("fields", index), F.lit("")).alias(name) for index, name in enumerate(columns)]
+    return lines.where(F.trim("line") != "").withColumn("fields", fields).select(*carried, *named)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailflow.session import size_setting
 from trailflow.sources.schemas import table_schema
@@ -12,16 +11,13 @@ from trailflow.storage import source_bytes
 _LEAST_BYTES_PER_TASK = 128 << 10
 
 
-def binary_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path``, ``uploaded_at`` and ``file_bytes`` of every non-empty file under a path or glob."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.select("path", "modificationTime", "content").toDF("file_path", "uploaded_at", "file_bytes")
+def listed_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path``, ``uploaded_at``, ``length`` and ``file_bytes`` of every non-empty file under a path or glob.
 
-
-def text_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path``, ``uploaded_at`` and the UTF-8 ``body`` of every file, without a leading byte order mark."""
-    body = F.regexp_replace(F.col("file_bytes").cast("string"), r"\A\x{FEFF}", "")
-    return binary_files(spark, path).select("file_path", "uploaded_at", body.alias("body"))
+    A file is opened only if its bytes are asked for and its length passes any filter.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.withColumnsRenamed({"path": "file_path", "modificationTime": "uploaded_at", "content": "file_bytes"})
 
 
 def archived_files(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -2,54 +2,105 @@
 
 A body is readable if it is exactly one JSON object or one array of objects; each object is a record. Any other
 body gives no records at all, so the leading part of a cut-off upload is never taken for the whole.
+
+Every reader here goes by the one parse of :func:`_with_records`, so all agree on what is readable. They see a value
+as it was *written*: a string as a quotation mark and its decoded text, anything else as JSON.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailflow.sources.schemas import Field, fields_of
+from trailflow.operators.joins import broadcast_if_small, union_all
+from trailflow.sources.files import listed_files
+from trailflow.sources.json_text import read_records, split_array
+from trailflow.sources.schemas import UNDECLARED, WRONG_TYPE, Field, fields_of
+from trailflow.storage import materialize
+from trailflow.task_files import open_file
+
+WHOLE_FILE_BYTES = 64 << 20
 
+_PIECE_BYTES = 1 << 20
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-_NUMBER_TYPES = ("long", "double")
+# A number that a variant would hold only roughly: it has an exponent, or more digits than a decimal.
+_ROUGH_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]++[eE][+-]?[0-9])"
 _ZONE_SUFFIX = r":.*(Z|[+-][0-9:]+)\z"
+# The JSON type that begins with each of these characters; anything else is a number.
+JSON_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def with_records(files: DataFrame, record_type: str) -> DataFrame:
-    """Add ``records``, the array of the objects in ``body`` as ``record_type``; null if the body is unreadable.
+def json_files(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The UTF-8 files under a path or glob, as the readers below take them.
+
+    A file larger than ``whole_file_bytes`` is never held whole. One task streams it and cuts it between records,
+    and any number of tasks parse the pieces. If one piece is unreadable, all of them are left out.
+    """
+    files = listed_files(spark, path)
+    is_large = F.col("length") > whole_file_bytes
+    body = F.regexp_replace(F.col("file_bytes").cast("string"), r"\A\x{FEFF}", "")
+    whole = files.where(~is_large).select("file_path", "uploaded_at", body.alias("body"))
+    large = files.where(is_large).select("file_path", "uploaded_at")
+    if not (count := large.count()):
+        return whole
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+            with open_file(file["file_path"][0].as_py()) as stream:
+                for records_before, piece in split_array(stream, min(whole_file_bytes, _PIECE_BYTES)):
+                    yield file.append_column("records_before", [records_before]).append_column("body", [piece])
+
+    schema = "file_path string, uploaded_at timestamp, records_before long, body binary"
+    pieces = large.repartition(count).mapInArrow(cut, schema).withColumn("body", F.col("body").cast("string"))
+    pieces = materialize(pieces, "json-pieces")
+    broken = materialize(with_readability(pieces).where(~F.col("readable")).select("file_path").distinct(), "broken")
+    return union_all([whole, pieces.join(broadcast_if_small(broken), "file_path", "left_anti")])
+
+
+def _with_records(files: DataFrame) -> DataFrame:
+    """Add the records of ``body``, either ``parsed`` as variants or ``recovered`` as maps; neither if it is unreadable.
 
     ``from_json`` stops after the first value and would overlook whatever follows. The body is therefore parsed
     inside an envelope, and counts only if it is the envelope's one part and the parser gets to the envelope's end.
 
-    JSON lets an object repeat a name. Spark's variants accept that only by a session setting, which is turned on here.
+    That parser also refuses valid JSON with very long or deep values or with a repeated name. Only the bodies that
+    it refuses, or whose numbers it would round, are sent to Python, which has no such limits.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    def recover(bodies: pa.Array) -> pa.Array:
+        records = [read_records(body) if body else None for body in bodies.to_pylist()]
+        return pa.array(records, pa.list_(pa.map_(pa.string(), pa.string())))
+
     body, lone_object = F.col("body"), F.col("_lone_object")
     as_array = F.when(lone_object, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
     envelope = F.concat(F.lit('{"parts":['), as_array, F.lit('],"bytes":'), F.octet_length(body), F.lit("}"))
-    parsed = F.from_json(envelope, f"parts array<array<{record_type}>>, bytes long, broken string", _STRICT_JSON)
+    envelope = F.from_json(envelope, "parts array<array<variant>>, bytes long, broken string", _STRICT_JSON)
 
-    records = F.get("_parsed.parts", 0)
-    readable = (
-        F.isnull("_parsed.broken")
-        & (F.col("_parsed.bytes") == F.octet_length(body))
-        & (F.size("_parsed.parts") == 1)
+    records = F.get("_envelope.parts", 0)
+    accepted = (
+        F.isnull("_envelope.broken")
+        & (F.col("_envelope.bytes") == F.octet_length(body))
+        & (F.size("_envelope.parts") == 1)
         & (~lone_object | (F.size(records) == 1))
-        & F.forall(records, lambda record: record.isNotNull())
+        & F.forall(records, lambda record: F.try_variant_get(record, "$", "struct<id: variant>").isNotNull())
+        & ~body.rlike(_ROUGH_NUMBER)
     )
+    refused = F.when(F.isnull("parsed"), F.make_valid_utf8(body))
     return (
         files.withColumn("_lone_object", body.rlike(r"\A[ \t\r\n]*+\{"))
-        .withColumn("_parsed", parsed)
-        .select(*files.columns, F.when(readable, records).alias("records"))
+        .withColumn("_envelope", envelope)
+        .select(*files.columns, F.when(accepted, records).alias("parsed"))
+        .withColumn("recovered", F.arrow_udf(recover, "array<map<string, string>>")(refused))
     )
 
 
 def with_readability(files: DataFrame) -> DataFrame:
-    """Add ``readable``. The whole body is checked, but next to nothing is built from it."""
-    return with_records(files, "struct<id: string>").withColumn("readable", F.isnotnull("records")).drop("records")
+    """Add whether each ``body`` is ``readable``."""
+    readable = F.isnotnull("parsed") | F.isnotnull("recovered")
+    return _with_records(files).select(*files.columns, readable.alias("readable"))
 
 
 def exports_of(json_exports: DataFrame, table: str) -> DataFrame:
@@ -57,50 +108,31 @@ def exports_of(json_exports: DataFrame, table: str) -> DataFrame:
     return json_exports.where(F.col("target_table") == table)
 
 
-def json_type(value: Column) -> Column:
-    """How a variant was written: ``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.isNotNull(), "number")
-    )
-
-
-def _record_type(fields: Sequence[Field]) -> str:
-    """Numbers are read as variants and all else as text, so a value of the wrong type never spoils its file."""
-    members = (f"`{field.raw_name}`: {'variant' if field.type in _NUMBER_TYPES else 'string'}" for field in fields)
-    return f"struct<{', '.join(members)}>"
-
-
-def _typed(field: Field) -> Column:
-    """A field of ``record`` as its declared type. A plain cast would also make numbers of texts and booleans."""
-    value = F.col("record")[field.raw_name]
-    if field.type == "long":
-        value = F.when(F.schema_of_variant(value) == "BIGINT", value)
-    elif field.type == "double":
-        value = F.when(json_type(value) == "number", value)
-    elif field.type == "timestamp":
-        value = F.when(value.rlike(_ZONE_SUFFIX), value).otherwise(F.concat(value, F.lit("Z")))
-    return value.try_cast(field.type).alias(field.column)
+def json_type(written: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``, by a value's first character."""
+    types = F.create_map(*(F.lit(part) for entry in JSON_TYPES.items() for part in entry))
+    return F.coalesce(F.try_element_at(types, F.substring(written, 1, 1)), F.lit("number"))
 
 
 def json_records(files: DataFrame, table: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per record of every readable file, with the table's declared columns, or only the given ones.
 
     ``source_file``, ``uploaded_at`` and ``record_no``, counted from 1, say where it came from. A field that is
-    missing, null, or no number where one is declared gives null; a number in a text field gives its digits. A time
-    without a zone is UTC.
+    missing, null, or no number where one is declared gives null; any other value in a text field gives its JSON,
+    and a numeric bib its plain decimals. A time without a zone is UTC.
+
+    With all columns comes ``rescued``: the ``field_name``, ``reason`` and ``value_json`` of every field that is not
+    declared or has another type than its column.
     """
     fields = [field for field in fields_of(table) if columns is None or field.column in columns]
-    return _explode_records(with_records(files, _record_type(fields)), "file_path", "uploaded_at").select(
+    records_before = F.coalesce("records_before", F.lit(0)) if "records_before" in files.columns else F.lit(0)
+    records = _one_row_each(files.withColumn("first_no", records_before + 1), "file_path", "uploaded_at", "first_no")
+    return records.withColumns({field.column: _field(field.raw_name) for field in fields}).select(
         *map(_typed, fields),
         F.col("file_path").alias("source_file"),
         "uploaded_at",
-        (F.col("index") + 1).cast("long").alias("record_no"),
+        (F.col("first_no") + F.col("index")).cast("long").alias("record_no"),
+        *([_rescued(fields).alias("rescued")] if columns is None else []),
     )
 
 
@@ -109,18 +141,68 @@ def json_fields(files: DataFrame, *carried: str) -> DataFrame:
 
     Of a name that a record repeats, the last value counts, as it does when records are read.
     """
-    names, entries = F.map_keys("record"), F.map_entries("record")
-    last_of_each_name = F.filter(
-        entries, lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
-    )
-    fields = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_each_name)
+    fields = _one_row_each(files, *carried).select(*carried, F.explode(_fields_other_than([])))
+    return fields.select(*carried, F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
+
+
+def _one_row_each(files: DataFrame, *carried: str) -> DataFrame:
+    """An inner explode would make Spark derive a filter on the records, and parse every body again to apply it."""
+    records = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in ("parsed", "recovered")))
+    exploded = _with_records(files).select(*carried, F.posexplode_outer(records).alias("index", "record"))
+    return exploded.where(F.isnotnull("index"))
+
+
+def _written(value: Column) -> Column:
+    """A variant prints ``7.0`` as ``7``, but only what was written as an integer may pass for one."""
+    spark_type, text = F.schema_of_variant(value), F.to_json(value)
     return (
-        _explode_records(with_records(files, "map<string, variant>"), *carried)
-        .select(*carried, F.inline(fields))
-        .select(*carried, F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
+        F.when(spark_type == "STRING", F.concat(F.lit('"'), value.cast("string")))
+        .when(spark_type.startswith("DECIMAL") & text.try_cast("long").isNotNull(), F.concat(text, F.lit(".0")))
+        .otherwise(text)
     )
 
 
-def _explode_records(parsed: DataFrame, *carried: str) -> DataFrame:
-    """An inner explode would make Spark derive a filter on ``records``, and parse every body again to apply it."""
-    return parsed.select(*carried, F.posexplode_outer("records").alias("index", "record")).where(F.isnotnull("index"))
+def _field(name: str) -> Column:
+    """A field of ``record`` as it was written. A missing one is like ``null``."""
+    parsed = _written(F.variant_get("record.parsed", f"$.{name}", "variant"))
+    return F.coalesce(F.col("record.recovered")[name], parsed, F.lit("null"))
+
+
+def _fields_other_than(names: Sequence[str]) -> Column:
+    """A map from each other name in ``record`` to its value as it was written."""
+
+    def others(fields: Column) -> Column:
+        return F.map_filter(fields, lambda name, _: ~name.isin(*names)) if names else fields
+
+    parsed = others(F.col("record.parsed").cast("map<string, variant>"))
+    return F.coalesce(others(F.col("record.recovered")), F.transform_values(parsed, lambda _, value: _written(value)))
+
+
+def _typed(field: Field) -> Column:
+    """A written value as its declared type. Only a number can be cast to one, since a string keeps its quote."""
+    value = F.col(field.column)
+    if field.type in ("string", "timestamp"):
+        other = F.regexp_replace(value, r"\.0\z", "") if field.takes_numbers else value
+        value = F.when(value.startswith('"'), F.substr(value, F.lit(2))).when(value != "null", other)
+    if field.type == "timestamp":
+        value = F.when(value.rlike(_ZONE_SUFFIX), value).otherwise(F.concat(value, F.lit("Z")))
+    return value.try_cast(field.type).alias(field.column)
+
+
+def _fits(field: Field) -> Column:
+    value = F.col(field.column)
+    if field.type in ("long", "double"):
+        return (value == "null") | value.try_cast(field.type).isNotNull()
+    return json_type(value).isin("null", "string", *(["number"] if field.takes_numbers else []))
+
+
+def _rescued(fields: Sequence[Field]) -> Column:
+    def entry(name: Column, reason: str, written: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(F.substr(written, F.lit(2)))), F.lit("[]"))
+        value_json = F.when(written.startswith('"'), quoted).otherwise(written)
+        return F.struct(name.alias("field_name"), F.lit(reason).alias("reason"), value_json.alias("value_json"))
+
+    misfits = [F.when(~_fits(field), entry(F.lit(field.raw_name), WRONG_TYPE, F.col(field.column))) for field in fields]
+    others = F.map_entries(_fields_other_than([field.raw_name for field in fields]))
+    undeclared = F.transform(others, lambda other: entry(other["key"], UNDECLARED, other["value"]))
+    return F.concat(F.array_compact(F.array(*misfits)), undeclared)

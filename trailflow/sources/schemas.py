@@ -6,18 +6,26 @@ from typing import NamedTuple
 
 
 class Field(NamedTuple):
-    """A column, its Spark type, and its key in JSON or its heading in a sheet."""
+    """A column, its Spark type, and its key in JSON or its heading in a sheet.
+
+    A text column that ``takes_numbers`` is as often exported as a number.
+    """
 
     column: str
     type: str
     raw_name: str
+    takes_numbers: bool = False
+
 
+# Why a value of a raw file is kept beside the declared columns, and how.
+UNDECLARED, WRONG_TYPE = "undeclared", "wrong_type"
+RESCUED_TYPE = "array<struct<field_name: string, reason: string, value_json: string>>"
 
 # The collections that the registration and scanner system exports. The first field of each is its id.
 COLLECTIONS = {
     "runners": (
         Field("runner_id", "string", "id"),
-        Field("bib_number", "string", "bibNumber"),
+        Field("bib_number", "string", "bibNumber", takes_numbers=True),
         Field("route_id", "string", "route"),
         Field("full_name", "string", "name"),
         Field("email", "string", "email"),

@@ -9,6 +9,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from trailflow.config import DEFAULT_EVENT, Event, Sheet
+from trailflow.operators.lookups import narrowed
 from trailflow.sources.csv_documents import CSV_OPTIONS
 from trailflow.sources.files import archived_files
 from trailflow.sources.schemas import table_schema
@@ -66,6 +67,10 @@ class Race:
         """The same race with some tables exchanged, for instance for one batch of scans or for a stream."""
         return replace(self, table=lambda name: tables[name] if name in tables else self.table(name))
 
+    def for_runners(self, rows: DataFrame) -> Race:
+        """The same race, reading as little of the roster as its layout allows for the runners named in ``rows``."""
+        return self.with_tables(runners=narrowed(self.runners, rows, "runner_id"))
+
     def with_sheets(self, sheets: Iterable[Sheet]) -> Race:
         """The same race, seeing only those of ``sheets`` that are present."""
         return replace(self, sheets=tuple(sheet for sheet in sheets if sheet in self.sheets))

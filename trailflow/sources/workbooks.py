@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailflow.sources.schemas import SHEET_FIELDS, Field, schema_of
+from trailflow.sources.schemas import RESCUED_TYPE, SHEET_FIELDS, UNDECLARED, Field, schema_of
 from trailflow.sources.xlsx import read_rows
 
 _ROWS_PER_BATCH = 50_000
+_RESCUED = pa.list_(pa.struct(dict.fromkeys(("field_name", "reason", "value_json"), pa.string())))
 
 
 def workbook_rows(files: DataFrame, sheets: Sequence[str], fields: tuple[Field, ...] = SHEET_FIELDS) -> DataFrame:
@@ -19,17 +21,20 @@ def workbook_rows(files: DataFrame, sheets: Sequence[str], fields: tuple[Field,
 
     ``source_file``, ``uploaded_at``, ``sheet`` and ``row_no``, the spreadsheet's own, say where it stands. Number
     cells give their shortest decimal text and empty cells null. Missing sheets and unreadable files give no rows.
+    ``rescued`` holds the row's other cells, as it does the undeclared fields of a JSON record.
     """
     headings = [field.raw_name for field in fields]
-    names = ["source_file", "uploaded_at", "sheet", "row_no", *(field.column for field in fields)]
+    names = ["source_file", "uploaded_at", "sheet", "row_no", *(field.column for field in fields), "rescued"]
 
     def to_batch(origin: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
-        file_indexes, sheet_names, row_numbers, *cells = zip(*rows)
+        file_indexes, sheet_names, row_numbers, *cells, others = zip(*rows)
+        rescued = [[(name, UNDECLARED, json.dumps(text)) for name, text in row.items()] for row in others]
         columns = [
             *origin.select(["file_path", "uploaded_at"]).take(pa.array(file_indexes)).columns,
             pa.array(sheet_names, pa.string()),
             pa.array(row_numbers, pa.int64()),
             *(pa.array(texts, pa.string()) for texts in cells),
+            pa.array(rescued, _RESCUED),
         ]
         return pa.RecordBatch.from_arrays(columns, names)
 
@@ -38,19 +43,20 @@ def workbook_rows(files: DataFrame, sheets: Sequence[str], fields: tuple[Field,
             rows = []
             for index, content in enumerate(batch["file_bytes"]):
                 found = read_rows(content.as_py(), sheets, headings) or []
-                rows += [(index, sheet, row_no, *cells) for sheet, row_no, cells in found]
+                rows += [(index, sheet, row_no, *cells, others) for sheet, row_no, cells, others in found]
                 if rows and (len(rows) >= _ROWS_PER_BATCH or index == batch.num_rows - 1):
                     yield to_batch(batch, rows)
                     rows = []
 
-    schema = f"source_file string, uploaded_at timestamp, sheet string, row_no long, {schema_of(fields)}"
+    origin_schema = "source_file string, uploaded_at timestamp, sheet string, row_no long"
+    schema = f"{origin_schema}, {schema_of(fields)}, rescued {RESCUED_TYPE}"
     return files.select("file_path", "uploaded_at", "file_bytes").mapInArrow(unpack, schema)
 
 
-def is_workbook(content: Column | str) -> Column:
-    """Whether the bytes are a complete workbook, by the same test that :func:`workbook_rows` applies."""
+def is_workbook(content: Column | str, sheets: Sequence[str]) -> Column:
+    """Whether the bytes are a complete workbook, as :func:`workbook_rows` finds when it reads these ``sheets``."""
 
     def check(contents: pa.Array) -> pa.Array:
-        return pa.array([read_rows(item.as_py(), (), ()) is not None for item in contents], pa.bool_())
+        return pa.array([read_rows(item.as_py(), sheets, ()) is not None for item in contents], pa.bool_())
 
     return F.arrow_udf(check, "boolean")(content)

@@ -11,8 +11,9 @@ from collections.abc import Collection, Iterator, Sequence
 from decimal import Decimal
 from lzma import LZMAError
 from xml.etree import ElementTree
+from xml.parsers import expat
 
-SheetRow = tuple[str, int, list[str | None]]
+SheetRow = tuple[str, int, list[str | None], dict[str, str]]
 
 # What a cut-off, damaged, encrypted or foreign file raises on its way through zip, XML and number parsing.
 _DAMAGE = (
@@ -20,6 +21,7 @@ _DAMAGE = (
     zlib.error,
     LZMAError,
     ElementTree.ParseError,
+    expat.ExpatError,
     ArithmeticError,
     EOFError,
     LookupError,
@@ -32,9 +34,10 @@ _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
 def read_rows(content: bytes | None, sheets: Collection[str], headings: Sequence[str]) -> list[SheetRow] | None:
-    """(sheet, row number, cells under ``headings``) for each row of the named sheets that has any of those cells.
+    """(sheet, row number, cells under ``headings``, other cells) for the named sheets' rows with any of the former.
 
-    Row 1 is the header. The result is ``None`` unless the bytes are a complete workbook, all of its sheets included.
+    Row 1 is the header. Other cells go by their heading, or else by their column's letters. The result is ``None``
+    unless the bytes are a complete workbook; sheets that are not wanted are only checked for being whole.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
@@ -45,9 +48,12 @@ def read_rows(content: bytes | None, sheets: Collection[str], headings: Sequence
             found = []
             for sheet in _elements(archive, book, "sheet"):
                 attributes = {_local_name(key): value for key, value in sheet.attrib.items()}
-                wanted = headings if attributes["name"] in sheets else ()
-                rows = _rows(archive, parts[attributes["id"]][1], strings)
-                found += [(attributes["name"], *row) for row in _under_headings(rows, wanted)]
+                name, part = attributes["name"], parts[attributes["id"]][1]
+                if name in sheets:
+                    found += [(name, *row) for row in _under_headings(_rows(archive, part, strings), headings)]
+                else:
+                    with archive.open(part) as xml:
+                        expat.ParserCreate().ParseFile(xml)
             return found
     except _DAMAGE:
         return None
@@ -93,14 +99,15 @@ def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[t
 
 def _under_headings(
     rows: Iterator[tuple[int, dict[int, str]]], headings: Sequence[str]
-) -> Iterator[tuple[int, list[str | None]]]:
-    columns = []
+) -> Iterator[tuple[int, list[str | None], dict[str, str]]]:
+    header, columns = {}, []
     for row_no, cells in rows:
         if row_no == 1:
             leftmost = {text: column for column, text in sorted(cells.items(), reverse=True)}
-            columns = [leftmost.get(heading) for heading in headings]
+            header, columns = cells, [leftmost.get(heading) for heading in headings]
         elif any(texts := [cells.get(column) or None for column in columns]):
-            yield row_no, texts
+            others = [(column, text) for column, text in sorted(cells.items()) if text and column not in columns]
+            yield row_no, texts, {header.get(column) or _column_letters(column): text for column, text in others}
 
 
 def _column_number(address: str) -> int:
@@ -110,6 +117,10 @@ def _column_number(address: str) -> int:
     return number
 
 
+def _column_letters(number: int) -> str:
+    return _column_letters((number - 1) // 26) + chr(ord("A") + (number - 1) % 26) if number > 0 else ""
+
+
 def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str:
     kind = cell.get("t", "n")
     for child in cell:

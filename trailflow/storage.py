@@ -52,25 +52,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """The number of files and folders that match a glob."""
-    file_system, location = _locate(spark, pattern)
-    return len(file_system.globStatus(location) or ())
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a new path that is still free."""
-    file_system, location = _locate(spark, source)
-    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"cannot move {source} to {target}")
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     file_system, location = _locate(spark, path)
@@ -133,10 +120,10 @@ def source_bytes(frame: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+def write_table(rows: DataFrame, path: str, file_format: str = "parquet", **options: object) -> None:
     """Overwrite the table at ``path``, and have Spark mark it complete."""
     writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.format(file_format).save(path)
+    writer.options(**options).format(file_format).save(path)
 
 
 def write_counted(rows: DataFrame, path: str, file_format: str = "parquet") -> int:

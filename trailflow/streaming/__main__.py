@@ -48,8 +48,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     event = chosen_event(options)
     race = replace(Race.from_folder(spark, options.data, event), sheets=event.sheets)
     job = LIVE_JOBS[options.job](race, options.output)
-    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    job.start(job.open_inbox(options.inbox), **trigger).awaitTermination()
+    streams = job.open_inbox(options.inbox)
+    if options.every:
+        job.follow(streams, options.every)
+    else:
+        job.start(streams, availableNow=True).awaitTermination()
     if options.final:
         job.close()
 

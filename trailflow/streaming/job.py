@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,11 @@ from trailflow.storage import cached, exists, join_path, make_folder
 Streams = Mapping[str, DataFrame]
 
 BATCH_BYTES = 256 << 30
+# By default a file stream passes over files that are a week older than the newest it has seen.
+ANY_AGE = "36500d"
 
+_NEVER_AGAIN = "36500 days"
+_POLL_SECONDS = 0.02
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # State grows with the race, so it is kept on disk rather than on the heap, and checkpointed as a change log.
 _STATE_ON_DISK = {
@@ -35,7 +40,13 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
     A backlog is worked off in batches of ``files_per_batch`` files, or else of ``BATCH_BYTES``.
     """
     pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
-    return spark.readStream.options(recursiveFileLookup=True, **pace).schema(table_schema(table)).parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_AGE, **pace)
+    return reader.schema(table_schema(table)).parquet(folder)
+
+
+def _is_waiting(query: StreamingQuery) -> bool:
+    """Whether a query has got through a trigger, and is not in another."""
+    return query.status["message"].startswith("Waiting")
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
@@ -94,6 +105,28 @@ class LiveJob(ABC):
         with temporary_settings(spark, {} if provider_is_chosen else _STATE_ON_DISK):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def take_one_batch(self, streams: Streams) -> None:
+        """Start or resume, take in the next batch if there is one, and stop."""
+        query = self.start(streams, processingTime=_NEVER_AGAIN)
+        try:
+            while not (query.awaitTermination(_POLL_SECONDS) or _is_waiting(query)):
+                pass
+        finally:
+            query.stop()
+
+    def follow(self, streams: Streams, interval: str, review_every: timedelta = timedelta(seconds=5)) -> None:
+        """Take a batch at every ``interval`` until the query is stopped, and :meth:`review` while nothing arrives."""
+        query = self.start(streams, processingTime=interval)
+        try:
+            while not query.awaitTermination(review_every.total_seconds()):
+                if _is_waiting(query) and not query.status["isDataAvailable"]:
+                    self.review(datetime.now(UTC))
+        finally:
+            query.stop()
+
+    def review(self, now: datetime) -> None:
+        """Declare that it is ``now`` although no rows have come. That matters only to jobs with deadlines."""
+
     def close(self) -> None:
         """Declare that the streams have ended for good. Only jobs with deadlines have anything left to do."""
 

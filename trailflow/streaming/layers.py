@@ -92,7 +92,8 @@ class LiveTimelines(LiveJob):
             "runner_id string, checkpoint_id string, corrected_route string, bib_number string, "
             "sequence_order long, scanned_at timestamp, batch_no long"
         )
-        self.scans = self._table("scans", schema, (*self._TIMELINE, *CHECKIN_KEY), prefer=("scanned_at", "batch_no"))
+        keys = (*self._TIMELINE, *CHECKIN_KEY)
+        self.scans = self._table("scans", schema, keys, prefer=("scanned_at", "batch_no"), sorted_by_key=True)
         self.timelines = self._table("timelines", TIMELINE_SCHEMA, TIMELINE_KEY, file_format="json")
 
     def result(self) -> DataFrame:
@@ -102,7 +103,7 @@ class LiveTimelines(LiveJob):
         return streams["checkins"].select(*CHECKIN_KEY, "scanned_at")
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = kept_checkins(self.race.with_tables(checkins=batch).with_sheets([]))
+        arrived = kept_checkins(self.race.for_runners(batch).with_tables(checkins=batch).with_sheets([]))
         usable = arrived.dropna(subset=["scanned_at", *self._TIMELINE])
         self.scans.upsert(usable.withColumn("batch_no", F.lit(batch_no).cast("long")), batch_no)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trailflow.functions.times import millis, slot_start
 from trailflow.operators.intervals import event_spans, merge_spans
-from trailflow.operators.joins import broadcast_if_small, is_small, lookup_join, prefilter
+from trailflow.operators.joins import broadcast_if_small, lookup_join
 from trailflow.race.dimensions import checkpoint_map, checkpoints, runner_roster
 from trailflow.race.merge import CHECKIN_KEY
 from trailflow.race.scans import is_wrong_route, parse_scans
@@ -24,9 +24,10 @@ def _first_deliveries(checkins: DataFrame, *columns: str) -> DataFrame:
 
 
 class WrongRouteAlerts(LiveJob):
-    """Appends one alert per runner and checkpoint, in the batch that first shows them on another route."""
+    """Appends one alert per runner and checkpoint, in the batch that first shows them on another route.
 
-    _caches_batches = False
+    Spark's keyed state lets each runner and checkpoint through once, so the stored alerts are never read back.
+    """
 
     def __init__(self, race: Race, folder: str) -> None:
         super().__init__(race, folder)
@@ -40,22 +41,19 @@ class WrongRouteAlerts(LiveJob):
         return self.alerts.read()
 
     def _prepare(self, streams: Streams) -> DataFrame:
-        return streams["checkins"].select(*CHECKIN_KEY, "checkin_id")
+        known = broadcast_if_small(checkpoints(self.race.stages).select("checkpoint_id"))
+        scans = streams["checkins"].where(F.isnotnull("runner_id")).join(known, "checkpoint_id")
+        return first_arrivals(scans, CHECKIN_KEY, [F.min("checkin_id").alias("checkin_id")])
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        race = self.race
+        race = self.race.for_runners(batch)
         strays = (
-            batch.groupBy(*CHECKIN_KEY)
-            .agg(F.min("checkin_id").alias("checkin_id"))
-            .join(broadcast_if_small(checkpoint_map(race.stages, race.routes)), "checkpoint_id")
+            batch.join(broadcast_if_small(checkpoint_map(race.stages, race.routes)), "checkpoint_id")
             .transform(lookup_join, runner_roster(race.runners, race.routes), ["runner_id"])
             .where(is_wrong_route())
             .withColumnsRenamed({"route": "registered_route", "checkpoint_route": "scanned_route"})
         )
-        raised = self.alerts.read(before=batch_no)
-        if not is_small(raised):
-            raised = prefilter(raised, batch, CHECKIN_KEY)
-        self.alerts.append(strays.join(raised, list(CHECKIN_KEY), "left_anti"), batch_no)
+        self.alerts.append(strays, batch_no)
 
 
 class CheckpointLoad(LiveJob):

@@ -6,19 +6,19 @@ fixed width however often a tag is read, and each batch gets the whole run of ev
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from trailflow.functions.times import millis, millis_between
 from trailflow.operators.joins import broadcast_if_small
 from trailflow.race.dimensions import course_stages
 from trailflow.race.passages import RUN_KEY, stage_scans
 from trailflow.sources.tables import Race
-from trailflow.storage import cached, materialize
+from trailflow.storage import cached, join_path, materialize, read_text, small_frame, write_text
 from trailflow.streaming.job import LiveJob, Streams
 
 # The states of a watched passage. Only the last two have ever been alerts.
@@ -26,7 +26,10 @@ PENDING, CLEARED, OVERDUE, WITHDRAWN = "pending", "cleared", "overdue", "withdra
 
 
 class _RunsJob(LiveJob):
-    """A job whose batches are runs: ``times`` by course position, and when the server ``last_heard`` of the run."""
+    """A job whose batches are runs: ``times`` by course position, and when the server ``last_heard`` of the run.
+
+    Uploads that belong to no run come as one row without a runner, because they too show how late it is.
+    """
 
     @cached_property
     def _course(self) -> DataFrame:
@@ -41,14 +44,14 @@ class _RunsJob(LiveJob):
         earliest = [F.min(F.when(F.col("position") == position, F.col("scanned_at"))) for position in self._positions]
         return (
             stage_scans(streams["checkins"])
-            .where(F.isnotnull("runner_id"))
-            .join(broadcast_if_small(self._course), "stage_id")
+            .join(broadcast_if_small(self._course), "stage_id", "left")
+            .withColumn("runner_id", F.when(F.isnotnull("position"), F.col("runner_id")))
             .groupBy(*RUN_KEY)
             .agg(F.array(*earliest).alias("times"), F.max("created_at").alias("last_heard"))
         )
 
     def _on_own_route(self, runs: DataFrame) -> DataFrame:
-        return runs.join(self.race.runners.select(*RUN_KEY, "bib_number"), list(RUN_KEY))
+        return runs.join(self.race.for_runners(runs).runners.select(*RUN_KEY, "bib_number"), list(RUN_KEY))
 
     def _passages(self, runs: DataFrame) -> DataFrame:
         return (
@@ -110,53 +113,78 @@ class OverdueRunners(_RunsJob):
 
     The table ``watch`` holds every passage that has had to wait for an answer. It is ``pending`` until the runner
     is seen in time (``cleared``) or its deadline passes (``overdue``); an alert that a late scan disproves becomes
-    ``withdrawn``. The clock is the latest upload in the stream, so a replay raises alerts when the live job did.
+    ``withdrawn``.
+
+    The clock is the latest upload of any kind, so a replay raises alerts when the live job did, and in a silence
+    :meth:`review` moves it on. It is stored, and never goes back. Open ``deadlines`` are kept apart, in order of
+    time, so a batch reads only its own runners and those who have fallen due.
     """
 
     _PASSAGE = ("runner_id", "stage_id")
+    _TIMES_SCHEMA = "runner_id string, stage_id string, passed_at timestamp, next_seen_at timestamp"
+    # Reviews take the numbers between those of two batches.
+    _NUMBERS_PER_BATCH = 1_000_000
 
     def __init__(self, race: Race, folder: str, patience: timedelta = timedelta(hours=2)) -> None:
         super().__init__(race, folder)
         self.patience_ms = millis(patience)
-        schema = "runner_id string, stage_id string, passed_at timestamp, next_seen_at timestamp, status string"
-        self.watch = self._table("watch", schema, self._PASSAGE)
-        self._reviewed_until_ms: int | None = None
-
-    def start(self, streams: Streams, **trigger: str | bool) -> StreamingQuery:
-        self._reviewed_until_ms = None
-        return super().start(streams, **trigger)
+        self.watch = self._table("watch", f"{self._TIMES_SCHEMA}, status string", self._PASSAGE, sorted_by_key=True)
+        by_time = ("deadline_ms", "runner_id")
+        self.deadlines = self._table("deadlines", "deadline_ms long, runner_id string", by_time, sorted_by_key=True)
+        self._clock_path = join_path(folder, "clock")
+        self._lock = Lock()
 
     def result(self) -> DataFrame:
         return self.watch.read().where(F.col("status") == OVERDUE).drop("status")
 
+    def review(self, now: datetime) -> None:
+        """Raise the alerts that have fallen due by ``now``."""
+        with self._lock:
+            if (last := self.watch.last_batch()) is None:
+                return
+            now_ms, due = self._falling_due(int(1000 * now.timestamp()))
+            if not due.isEmpty():
+                nothing_new = small_frame(self.race.spark, [], self._TIMES_SCHEMA)
+                self.watch.upsert(self._news(nothing_new, due, now_ms), last + 1)
+            write_text(self.race.spark, self._clock_path, str(now_ms))
+
     def close(self) -> None:
-        """Let every open deadline expire. The stream's batches take the even numbers, and this an odd one."""
-        waiting = self.watch.read().where(F.col("status") == PENDING)
-        last_batch = self.watch.last_batch()
-        if last_batch is not None:
-            self.watch.upsert(waiting.withColumn("status", F.lit(OVERDUE)), last_batch | 1)
+        """Let every open deadline expire."""
+        with self._lock:
+            if (last := self.watch.last_batch()) is not None:
+                waiting = self.watch.read().where(F.col("status") == PENDING)
+                self.watch.upsert(waiting.withColumn("status", F.lit(OVERDUE)), last + 1)
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        """Review the batch's runners and those whose deadline has passed since the last; after a start, everyone."""
-        now_ms = batch.agg(F.max(F.unix_millis("last_heard"))).first()[0]
-        if self._reviewed_until_ms is None:
-            self.watch.upsert(self._news(batch, now_ms), 2 * batch_no)
-        else:
-            expired = self._deadline_ms().between(self._reviewed_until_ms, F.lit(now_ms))
-            due = self.watch.history().where(expired & (F.col("status") == PENDING))
-            with cached(batch.select("runner_id").union(due.select("runner_id"))) as runners:
-                self.watch.upsert(self._news(batch, now_ms, runners), 2 * batch_no)
-        self._reviewed_until_ms = now_ms
-
-    def _news(self, runs: DataFrame, now_ms: int | None, runners: DataFrame | None = None) -> DataFrame:
-        """The watched passages, of some ``runners`` or of all, whose times or status change by these runs and clock."""
+        """Deadlines are stored first and the clock last, so that a stop in between lets none slip through."""
+        heard_ms = batch.agg(F.max(F.unix_millis("last_heard"))).first()[0]
+        with self._lock, cached(self._open_passages(batch)) as fresh:
+            now_ms, due = self._falling_due(heard_ms or 0)
+            waiting = fresh.where(F.isnull("next_seen_at") & (self._deadline_ms() >= now_ms))
+            self.deadlines.upsert(waiting.withColumn("deadline_ms", self._deadline_ms()), batch_no)
+            runners = fresh.select("runner_id").union(due)
+            self.watch.upsert(self._news(fresh, runners, now_ms), batch_no * self._NUMBERS_PER_BATCH)
+            write_text(self.race.spark, self._clock_path, str(now_ms))
+
+    def _falling_due(self, reading_ms: int) -> tuple[int, DataFrame]:
+        """The clock after a new reading, and the runners with a deadline that it passes on its way there."""
+        clock_ms = int(read_text(self.race.spark, self._clock_path) or 0)
+        now_ms, deadline_ms = max(clock_ms, reading_ms), F.col("deadline_ms")
+        passed = self.deadlines.history().where((deadline_ms >= clock_ms) & (deadline_ms < now_ms))
+        return now_ms, passed.select("runner_id")
+
+    def _open_passages(self, runs: DataFrame) -> DataFrame:
+        """The passages of some runs before the end of their course, each with when the runner was next seen."""
         further_along = F.slice("times", F.col("position") + 1, F.size("times"))
         next_seen = F.array_min(F.filter(further_along, lambda seen_at: seen_at > F.col("passed_at")))
-        fresh = (
+        return (
             self._passages(self._on_own_route(runs))
             .where(F.col("position") < F.col("last_position"))
             .select(*self._PASSAGE, "passed_at", next_seen.alias("next_seen_at"))
         )
+
+    def _news(self, fresh: DataFrame, runners: DataFrame, now_ms: int) -> DataFrame:
+        """The watched passages of some ``runners`` whose times or status change by ``fresh`` ones and the clock."""
         stored = {name: F.col(f"stored_{name}") for name in ("passed_at", "next_seen_at")}
         retimed = F.col("is_stored") & (F.array(*stored) != F.array(*stored.values()))
         return (
@@ -169,11 +197,11 @@ class OverdueRunners(_RunsJob):
     def _deadline_ms(self) -> Column:
         return F.unix_millis("passed_at") + self.patience_ms
 
-    def _status(self, now_ms: int | None) -> Column:
+    def _status(self, now_ms: int) -> Column:
         seen_ms = F.unix_millis("next_seen_at")
         alerted = F.col("stored_status").isin(OVERDUE, WITHDRAWN)
         return (
             F.when(seen_ms <= self._deadline_ms(), F.when(alerted, WITHDRAWN).otherwise(CLEARED))
-            .when(alerted | seen_ms.isNotNull() | (self._deadline_ms() < F.lit(now_ms)), OVERDUE)
+            .when(alerted | seen_ms.isNotNull() | (self._deadline_ms() < now_ms), OVERDUE)
             .otherwise(PENDING)
         )

@@ -8,45 +8,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailflow.session import shuffle_partitions, side_by_side, temporary_settings
+from trailflow.sources.schemas import table_schema
 from trailflow.sources.tables import read_table, table_path
-from trailflow.storage import count_matches, join_path, move, new_folder, source_bytes
-from trailflow.streaming.job import BATCH_BYTES, LiveJob, read_inbox
+from trailflow.storage import join_path, source_bytes
+from trailflow.streaming.job import ANY_AGE, BATCH_BYTES, LiveJob
 
 _ARRIVAL_COLUMNS = ("created_at", "uploaded_at")
 _SOURCE_BYTES_PER_PARTITION = 16 << 20
-# A delivery comes from few input splits. Short row groups let all cores read it nonetheless.
+# A cut comes from few input splits. Short row groups let all cores read it nonetheless.
 _ROW_GROUP_BYTES = 4 << 20
 
 
-def replay(job: LiveJob, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Feed a new job all rows of the tables in ``data_dir``, unchanged, and return its final table.
+def replay(job: LiveJob, data_dir: str, batches: int = 3) -> DataFrame:
+    """Feed a job all rows of the tables in ``data_dir``, unchanged, and return its final table.
 
-    A table of many files is streamed from where it lies, in ``deliveries`` batches or more. One of few files is
-    first cut into that many parts by order of arrival; the job is then stopped after each part and resumed from
-    its checkpoint for the next, as a scheduler would run it.
+    A table's files, in any partition folders, are streamed from where they lie in about ``batches`` batches, or in
+    more if they are large. The job is stopped after its first batch and resumed from its checkpoint for the rest.
+    A stream cannot take part of a file, so a table that is one single file is first cut into several.
     """
     spark = job.race.spark
-    folder = new_folder(spark, "replay")
-    tables = {name: read_table(spark, data_dir, name) for name in job.streamed_tables}
-    streams, to_cut = dict(job.open_inbox(join_path(folder, "inbox"))), []
-    for name, rows in tables.items():
-        files = count_matches(spark, join_path(table_path(data_dir, name), "*.parquet"))
-        if files < 2 * deliveries:
-            to_cut.append(name)
-        else:
-            batches = max(deliveries, source_bytes(rows) / BATCH_BYTES)
-            streams[name] = read_inbox(spark, table_path(data_dir, name), name, math.ceil(files / batches))
-    side_by_side(spark, lambda name: _cut(tables[name], deliveries, join_path(folder, "waiting", name)), to_cut)
 
+    def open_stream(table: str) -> DataFrame:
+        folder, rows = data_dir, read_table(spark, data_dir, table)
+        if len(rows.inputFiles()) == 1:
+            folder = join_path(job.folder, "deliveries")
+            _cut(rows, batches, table_path(folder, table))
+            rows = read_table(spark, folder, table)
+        files_per_batch = math.ceil(len(rows.inputFiles()) / max(batches, source_bytes(rows) / BATCH_BYTES))
+        reader = spark.readStream.options(maxFilesPerTrigger=max(1, files_per_batch), maxFileAge=ANY_AGE)
+        return reader.schema(table_schema(table)).parquet(table_path(folder, table))
+
+    streams = side_by_side(spark, open_stream, job.streamed_tables)
     # Every state partition costs files in every batch, and their number is fixed at the first start.
-    needed = math.ceil(sum(map(source_bytes, tables.values())) / _SOURCE_BYTES_PER_PARTITION)
-    partitions = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, needed))
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        for delivery in range(deliveries if to_cut else 1):
-            for name in to_cut:
-                part = f"{name}/delivery-{delivery}"
-                move(spark, join_path(folder, "waiting", part), join_path(folder, "inbox", part))
-            job.start(streams, availableNow=True).awaitTermination()
+    size = sum(source_bytes(read_table(spark, data_dir, table)) for table in streams)
+    needed = max(spark.sparkContext.defaultParallelism, math.ceil(size / _SOURCE_BYTES_PER_PARTITION))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), needed))}):
+        job.take_one_batch(streams)
+        job.start(streams, availableNow=True).awaitTermination()
     job.close()
     return job.result()
 
@@ -57,15 +55,10 @@ def _arrival(rows: DataFrame) -> Column:
     return F.unix_millis(stamps[0]) if stamps else F.hash(*rows.columns)
 
 
-def _cut(rows: DataFrame, deliveries: int, folder: str) -> None:
-    """Write the rows into one subfolder per delivery."""
+def _cut(rows: DataFrame, parts: int, folder: str) -> None:
+    """Add the rows to a folder, in one subfolder for each share of their order of arrival."""
     arrival = _arrival(rows)
-    shares = [(part + 1) / deliveries for part in range(deliveries)]
-    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0]
+    ends = rows.agg(F.percentile_approx(arrival, [(part + 1) / parts for part in range(parts)], 100)).first()[0]
     ends_passed = sum((F.when(arrival > end, 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0))
-
-    def write(delivery: int) -> None:
-        writer = rows.where(ends_passed == delivery).write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.parquet(join_path(folder, f"delivery-{delivery}"))
-
-    side_by_side(rows.sparkSession, write, range(deliveries))
+    writer = rows.withColumn("delivery", ends_passed).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.mode("append").partitionBy("delivery").parquet(folder)
