@@ -148,7 +148,9 @@ def _look_up(groups: DataFrame, index: DataFrame) -> DataFrame:
         return answered.append_column("winner", winners)
 
     any_shard = index.select("shards").first()
-    asked = _with_shard(groups, any_shard.shards if any_shard else shuffle_partitions(groups.sparkSession) << 10)
+    if any_shard is None:
+        return groups.withColumns({"in_history": F.lit(False), "winner": F.lit(None).cast("long")})
+    asked = _with_shard(groups, any_shard.shards)
     return asked.groupBy("shard").cogroup(index.groupBy("shard")).applyInArrow(probe, _GROUP_SCHEMA)
 
 

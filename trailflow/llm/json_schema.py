@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The JSON type that begins with each of these characters; anything else is a number.
-_TYPES_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+from trailflow.sources.json_documents import json_type
 
 
 def violations(value: Column, schema: Column) -> Column:
@@ -42,22 +41,17 @@ def _value(node: Column, data_type: str) -> Column:
     return F.try_variant_get(node["value"], "$", data_type)
 
 
-def _type_of(node: Column) -> Column:
-    types = F.create_map(*(F.lit(part) for entry in _TYPES_BY_FIRST_CHARACTER.items() for part in entry))
-    return F.coalesce(F.try_element_at(types, F.substring(node["text"], 1, 1)), F.lit("number"))
-
-
 def _own_violations(node: Column) -> Column:
-    json_type = _type_of(node)
-    number = F.when(json_type == "number", _value(node, "double"))
-    characters = F.when(json_type == "string", F.length(_value(node, "string")))
+    kind = json_type(node["text"])
+    number = F.when(kind == "number", _value(node, "double"))
+    characters = F.when(kind == "string", F.length(_value(node, "string")))
     items = F.array_size(_value(node, "array<variant>"))
     one_type = F.nullif(F.array_compact(F.array(_keyword(node, "type", "string"))), F.array())
     allowed = F.coalesce(_keyword(node, "type", "array<string>"), one_type)
     is_integer = F.coalesce(number == F.rint(number), F.lit(False))
     is_broken = {
         "not allowed": ~F.try_variant_get(node["schema"], "$", "boolean"),
-        "type": ~(F.array_contains(allowed, json_type) | (is_integer & F.array_contains(allowed, "integer"))),
+        "type": ~(F.array_contains(allowed, kind) | (is_integer & F.array_contains(allowed, "integer"))),
         "enum": ~F.exists(_keyword(node, "enum", "array<variant>"), lambda option: F.to_json(option) == node["text"]),
         "minimum": number < _keyword(node, "minimum", "double"),
         "maximum": number > _keyword(node, "maximum", "double"),
