@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,10 @@ from trailflow.cli import add_event_options, add_session_options, chosen_event,
 from trailflow.config import DEFAULT_EVENT
 from trailflow.queries import audits, ingestion, layers, learning, live, people, results, workflows
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+COMMAND = "trailflow-job"
+JOBS: Jobs = {
     name: member
     for module in (ingestion, layers, workflows, audits, results, people, learning, live)
     for name, member in vars(module).items()
@@ -20,17 +23,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse_arguments(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, command: str = COMMAND) -> argparse.Namespace:
     """The options of a call. ``--help`` also says what each job is for."""
-    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
-        prog="trailflow-job",
-        description="Run one job over the tables of a race.",
+        prog=command,
+        description="Run one job over a folder of tables.",
         epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     add = parser.add_argument
-    add("job", choices=JOBS, metavar="job", help="one of the jobs below")
+    add("job", choices=jobs, metavar="job", help="one of the jobs below")
     add("--data", required=True, help="folder or URI that holds the input tables as <table>.parquet")
     add("--output", help="folder or URI for the tables of a job that writes some (default: a new scratch folder)")
     add("--save", help="write the result to this new folder or URI instead of showing it")
@@ -39,7 +42,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     add_event_options(parser)
     add_session_options(parser)
     options = parser.parse_args(argv)
-    accepted = inspect.signature(JOBS[options.job]).parameters
+    accepted = inspect.signature(jobs[options.job]).parameters
     if chosen_event(options) != DEFAULT_EVENT and "event" not in accepted:
         parser.error(f"{options.job} takes no --day, --zone or --sheet")
     if options.output and "output" not in accepted:
@@ -47,9 +50,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     return options
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> None:
+def run(spark: SparkSession, options: argparse.Namespace, jobs: Jobs = JOBS) -> None:
     """Carry out a call in an open session."""
-    job, offered = JOBS[options.job], {"output": options.output, "event": chosen_event(options)}
+    job, offered = jobs[options.job], {"output": options.output, "event": chosen_event(options)}
     accepted = inspect.signature(job).parameters
     result = job(spark, options.data, **{name: value for name, value in offered.items() if name in accepted})
     if options.save:
@@ -59,11 +62,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, command: str = COMMAND) -> None:
     """Open a session, carry out the call and close the session."""
-    options = parse_arguments(argv)
+    options = parse_arguments(argv, jobs, command)
     with open_session(options) as spark:
-        run(spark, options)
+        run(spark, options, jobs)
 
 
 if __name__ == "__main__":

@@ -30,7 +30,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 _ROUGH_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]++[eE][+-]?[0-9])"
 _ZONE_SUFFIX = r":.*(Z|[+-][0-9:]+)\z"
 # The JSON type that begins with each of these characters; anything else is a number.
-JSON_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+_JSON_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def json_files(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -110,7 +110,7 @@ def exports_of(json_exports: DataFrame, table: str) -> DataFrame:
 
 def json_type(written: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``, by a value's first character."""
-    types = F.create_map(*(F.lit(part) for entry in JSON_TYPES.items() for part in entry))
+    types = F.create_map(*(F.lit(part) for entry in _JSON_TYPES.items() for part in entry))
     return F.coalesce(F.try_element_at(types, F.substring(written, 1, 1)), F.lit("number"))
 
 
