@@ -36,7 +36,7 @@ FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
 TEXT_MEASURES_SQL = r"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents),
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 phrases AS (
