@@ -11,18 +11,21 @@ No step gathers a conversation. Linking and ordering work on identifiers only, a
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trailflow.llm.corpus import whole_text
 from trailflow.llm.json_schema import violations
 from trailflow.operators.joins import skew_join
-from trailflow.operators.ranking import number_rows
-from trailflow.storage import materialize
+from trailflow.operators.ranking import first_per_key, number_rows
+from trailflow.storage import materialize, materialize_counted
 
 # The kind of message that each role's blocks are, and the tag around them.
 _BLOCKS = {"assistant": ("call", "tool_call"), "tool": ("result", "tool_response")}
 _IS_CALL, _IS_RESULT, _IS_PROSE = (f"kind = '{kind}'" for kind in ("call", "result", "prose"))
+_ROUNDS_WITHOUT_SHORTCUTS = 3
 
 
 def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
@@ -35,10 +38,10 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     ``malformed``, ``duplicate_id``, ``unanswered``, ``orphan_result``, ``unknown_tool``, ``unknown_dependency``,
     ``dependency_cycle`` (such calls come last) and whatever the arguments violate.
 
-    A null or empty text is empty prose. Repeated rows count once. Null is a conversation, a turn and a role like
-    any other, and the null turn comes first. Different rows with one turn number are ordered by a hash. Of calls or
-    results with one id the first is linked, and of a tool's schemas the greatest as text counts. Other columns are
-    ignored, and an empty table gives no rows.
+    A null or empty text is empty prose, and a long one is never cut. Repeated rows count once. Null is a
+    conversation, a turn and a role like any other, and the null turn comes first. Different rows with one turn
+    number are ordered by a hash. Of calls or results with one id the first is linked, and of a tool's schemas the
+    greatest as text counts. Other columns are ignored, and an empty table gives no rows.
     """
     messages = _messages(turns)
     outline = materialize(messages.select("at", "kind", "call", "depends_on").distinct(), "outline")
@@ -105,42 +108,55 @@ def _link(outline: DataFrame) -> DataFrame:
 
 def _place(cyclic: Column, behind: Column, steps: Column) -> Column:
     """Where a call goes: so many ``steps`` of dependency ``behind`` a point of the log."""
-    return F.struct(cyclic.alias("cyclic"), behind.alias("behind"), steps.alias("steps"))
+    return F.struct(cyclic.alias("cyclic"), behind.alias("behind"), steps.cast("long").alias("steps"))
 
 
 def _dependency_order(links: DataFrame) -> DataFrame:
     """The new ``place`` of each call that must move, and which calls depend on an identifier that no call has.
 
     The log is a topological order already, but for calls that depend on a later one. Such a call moves behind the
-    last of its dependencies, and draws its own dependants after it, one step per round. So the rounds follow the
-    longest chain of calls that move, not the length of a conversation. A move that comes back to a call on its
-    own trail reveals a cycle.
+    last of its dependencies, and draws its own dependants after it in the next round. If a few rounds are not
+    enough, each call is also drawn by a shortcut to a far dependency, whose length doubles every round. A cycle
+    shows when a move comes back to a call on its own trail, or has more steps than there are dependencies.
     """
     needs = links.select("call", "call_at", F.explode("depends_on").alias("id"))
     needs = needs.select("call", "call_at", F.struct("call.conv_id", "id").alias("needed"))
     logged = links.select(F.col("call").alias("needed"), F.col("call_at").alias("needed_at"))
-    needs = materialize(skew_join(needs, logged, ["needed"], "left"), "needs")
-
-    at_rest = _place(F.lit(False), F.col("needed_at"), F.lit(0))
-    pulls = needs.where(F.col("needed_at") >= F.col("call_at"))
-    pulls = pulls.withColumns({"place": at_rest, "trail": F.array("needed.id")})
-    moves = _offers(pulls).limit(0)
-    while True:
-        moves, changed = _best_moves(moves, _offers(pulls))
+    needs, most_steps = materialize_counted(skew_join(needs, logged, ["needed"], "left"), "needs")
+    needs = needs.withColumn("length", F.lit(1).cast("long"))
+
+    def drawn(edges: DataFrame, moved: DataFrame) -> DataFrame:
+        moved = moved.select(F.col("call").alias("needed"), "place", "trail")
+        return _offers(skew_join(edges, moved, ["needed"]), most_steps)
+
+    at_rest = {"place": _place(F.lit(False), F.col("needed_at"), F.lit(0)), "trail": F.array("needed.id")}
+    offers = _offers(needs.withColumns(at_rest), most_steps)
+    moves, shortcuts = offers.limit(0), first_per_key(needs, ["call"], [F.desc("needed_at")])
+    for round_number in count(1):
+        moves, changed = _best_moves(moves, offers)
         if not changed:
             break
-        pulled = moves.where("is_new").select(F.col("call").alias("needed"), "place", "trail")
-        pulls = skew_join(needs, pulled, ["needed"])
+        offers = drawn(needs, moves.where("is_new"))
+        if round_number > _ROUNDS_WITHOUT_SHORTCUTS:
+            shortcuts = materialize(_doubled(shortcuts, most_steps), "shortcuts")
+            offers = offers.union(drawn(shortcuts, moves))
 
     dangling = needs.where(F.col("needed_at").isNull()).select("call", F.lit(True).alias("dangles")).distinct()
     return moves.select("call", "place").join(dangling, "call", "full")
 
 
-def _offers(pulls: DataFrame) -> DataFrame:
-    """For each call, the place just behind that of a dependency, if that is later than its own in the log."""
-    cyclic = F.col("place.cyclic") | F.array_contains("trail", F.col("call.id"))
-    last = _place(F.lit(True), F.col("call_at"), F.lit(0))
-    behind = _place(F.lit(False), F.col("place.behind"), F.col("place.steps") + 1)
+def _doubled(shortcuts: DataFrame, most_steps: int) -> DataFrame:
+    """Extend each call's shortcut by that of the call it leads to."""
+    onward = shortcuts.select("call", "needed", "length").toDF("needed", "beyond", "further")
+    length = F.least(F.col("length") + F.col("further"), F.lit(most_steps + 1)).alias("length")
+    return skew_join(shortcuts, onward, ["needed"]).select("call", "call_at", F.col("beyond").alias("needed"), length)
+
+
+def _offers(pulls: DataFrame, most_steps: int) -> DataFrame:
+    """For each call, the place ``length`` steps behind that of a dependency, if that is later than its own."""
+    steps = F.col("place.steps") + F.col("length")
+    cyclic = F.col("place.cyclic") | F.array_contains("trail", F.col("call.id")) | (steps > most_steps)
+    last, behind = _place(F.lit(True), F.col("call_at"), F.lit(0)), _place(F.lit(False), F.col("place.behind"), steps)
     return pulls.where(cyclic | (F.col("place.behind") >= F.col("call_at"))).select(
         "call",
         F.when(cyclic, last).otherwise(behind).alias("place"),
