@@ -62,8 +62,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, settings: Settings = Se
     labels = labels.where(F.col("doc_id").isNotNull() & F.col("label").between(0, settings.classes - 1))
     labels = labels.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    labels = labels.withColumn("draw", F.xxhash64("doc_id", F.lit(settings.seed)))
-    chosen = materialize(labels.orderBy("draw", "doc_id").limit(settings.max_examples), "labels")
+    chosen = _smallest_draws(labels, settings)
     examples = texts_of(docs).join(broadcast_if_small(chosen), "doc_id").withColumn("bytes", F.octet_length("text"))
     examples, count = materialize_counted(examples, "examples")
 
@@ -79,7 +78,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, settings: Settings = Se
 
 
 def classify(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """``doc_id`` and the ``probabilities`` of the classes, from the whole text of every row of ``docs``.
+    """``doc_id`` and the ``probabilities`` of the classes, from the whole text of every row, however long.
 
     A null or empty text is judged by the end-of-text row alone. Null and repeated ids pass through, row for row;
     other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
@@ -101,6 +100,14 @@ def classify(docs: DataFrame, classifier: Classifier) -> DataFrame:
     return texts_of(docs).mapInArrow(score, "doc_id long, probabilities array<double>")
 
 
+def _smallest_draws(labels: DataFrame, settings: Settings) -> DataFrame:
+    """Draws far above the last one that is needed are dropped first, so few reach the task that picks the sample."""
+    labels, count = materialize_counted(labels.withColumn("draw", F.xxhash64("doc_id", F.lit(settings.seed))), "draws")
+    ample_share = (2 * settings.max_examples + 1000) / max(count, 1)
+    likely = labels.where(F.col("draw") / 2.0**64 + 0.5 <= ample_share)
+    return materialize(likely.orderBy("draw", "doc_id").limit(settings.max_examples), "labels")
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     raised = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return raised / raised.sum(axis=-1, keepdims=True)
