@@ -66,7 +66,8 @@ def find_repeats(docs: DataFrame, history: History | None = None, *, digest: Dig
     ``group_size`` counts the rows of ``docs`` with that text, and ``digest`` is its SHA-256.
 
     Rows with equal ids and equal texts are one document, and ``row_count`` says how many they are. A null id is
-    smaller than any other. Other columns are ignored, and an empty table gives no rows.
+    smaller than any other. A null text equals the empty one, and long texts are compared whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     digests, row_count = materialize_counted(_digests(docs, digest), "digests")
     if history is None:

@@ -59,8 +59,8 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
 
     A text of fewer than five words is one shingle, and all null and blank texts are equal. Rows with the same id
     are one document, which has the links of all their texts; ``row_count`` says how many they are. Rows without an
-    id cannot be linked: they give one row, which is kept and has a null class. Other columns are ignored, and an
-    empty table gives no rows.
+    id cannot be linked: they give one row, which is kept and has a null class. Long texts are compared whole, and a
+    similarity equal to the threshold is a link. Other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_of(docs).where(F.col("doc_id").isNotNull()).withColumn("version", F.hash("text"))
     sketches = materialize(_sketch(texts, settings), "sketches")

@@ -99,8 +99,9 @@ def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``doc_id`` and the ``spans`` of the whole text of every row: ``start``, ``end``, ``kind`` and if ``certain``.
 
     Spans are in order of start, then of ``KINDS``. Certain spans of different kinds may overlap. Of overlapping
-    candidates the likeliest is taken, then the longest, then the first. A null or empty text has no spans. Null
-    and repeated ids pass through, other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
+    candidates the likeliest is taken, then the longest, then the first. A null or empty text has no spans, and a
+    long one is searched to its end. Null and repeated ids pass through, other columns are ignored, and an empty
+    table gives no rows. Nothing is shuffled.
     """
 
     def spans(texts: pa.Array) -> pa.Array:

@@ -63,8 +63,8 @@ def judge_texts(docs: DataFrame, log_ratios: np.ndarray, thresholds: Thresholds
     ``n_repeat_words`` the words in runs of three that occur more than once. ``base_failed`` marks a text that is
     too short or too repetitive; any other is kept if its ``log_ratio`` reaches the threshold, a tie included.
 
-    A null or empty text has zero for every measure and fails. Null and repeated ids pass through, other columns
-    are ignored, and an empty table gives no rows. Nothing is shuffled, and nothing is left to chance.
+    A null or empty text has zero for every measure and fails, and none fails for being long. Null and repeated ids
+    pass through, other columns are ignored, and an empty table gives no rows. Nothing is shuffled or left to chance.
     """
     measured = docs.select(F.col("doc_id").cast("long"), _measures(docs, log_ratios).alias("measures"))
     base_failed, kept = _verdicts(F.col("measures"), thresholds)

@@ -67,7 +67,7 @@ def write_archives(
     The payload is ``html`` in UTF-8; null is empty. Of equal payloads with ``min_revisit_bytes`` or more, the
     smallest ``page_id`` is a response and the others are revisits of it; a null id comes last. Rows that tie for
     the smallest id are all responses, and a repeated row is written again. A null ``url`` becomes ``about:blank``.
-    Other columns are ignored, and an empty table gives no archive.
+    No payload is cut, however long. Other columns are ignored, and an empty table gives no archive.
     """
     folder = qualified(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
