@@ -13,7 +13,7 @@ from tests.support import physical_plan, rows_of
 from trailflow.llm.subword_classifier import Settings, classify, train_classifier
 from trailflow.storage import small_frame
 
-SMALL = Settings(classes=3, buckets=1 << 15, rounds=2)
+SMALL = Settings(classes=3, buckets=1 << 15, cycles=2)
 ENDINGS = ("ung", "ción", "ment")
 
 

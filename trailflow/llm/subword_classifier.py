@@ -2,7 +2,7 @@
 
 Words, pairs of words and the character n-grams of words are hashed to rows of one embedding table. A text is the
 mean of its rows, and a softmax layer turns that into class probabilities. Training runs on the executors: in each
-round every group of examples takes the current weights through a few epochs, and the results are averaged.
+cycle every group of examples takes the current weights through a few epochs, and the results are averaged.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ class Settings:
     shortest_ngram: int = 3
     longest_ngram: int = 5
     max_examples: int = 20_000
-    rounds: int = 3
-    epochs_per_round: int = 3
+    cycles: int = 3
+    epochs_per_cycle: int = 3
     learning_rate: float = 0.1
     seed: int = 0
 
@@ -72,8 +72,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, settings: Settings = Se
     if count:
         groups = 1 + examples.agg(F.sum("bytes")).first()[0] // _GROUP_BYTES
         examples = examples.withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
-        for round_number in range(settings.rounds):
-            weights = _train_round(examples.repartitionById(groups, "group"), count, weights, settings, round_number)
+        for cycle in range(settings.cycles):
+            weights = _train_cycle(examples.repartitionById(groups, "group"), count, weights, settings, cycle)
     return Classifier(settings, weights)
 
 
@@ -113,9 +113,9 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=-1, keepdims=True)
 
 
-def _train_round(examples: DataFrame, count: int, weights: np.ndarray, settings: Settings, number: int) -> np.ndarray:
+def _train_cycle(examples: DataFrame, count: int, weights: np.ndarray, settings: Settings, number: int) -> np.ndarray:
     shared_weights = examples.sparkSession.sparkContext.broadcast(weights)
-    rate = settings.learning_rate * (1 - number / settings.rounds)
+    rate = settings.learning_rate * (1 - number / settings.cycles)
 
     def descend(group: pa.Table) -> pa.Table:
         group = group.sort_by([("draw", "ascending"), ("text", "ascending")])
@@ -125,7 +125,7 @@ def _train_round(examples: DataFrame, count: int, weights: np.ndarray, settings:
         local = shared_weights.value.copy()
         embeddings, output = np.split(local, [settings.buckets])
         random = np.random.default_rng([settings.seed, number])
-        for _ in range(settings.epochs_per_round):
+        for _ in range(settings.epochs_per_cycle):
             for index in random.permutation(len(bags)):
                 _step(embeddings, output, *bags[index], labels[index], rate)
         return pa.table(array_slices((local - shared_weights.value) * np.float32(len(bags) / count)))
