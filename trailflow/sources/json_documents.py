@@ -74,6 +74,9 @@ def _with_records(files: DataFrame) -> DataFrame:
         records = [read_records(body) if body else None for body in bodies.to_pylist()]
         return pa.array(records, pa.list_(pa.map_(pa.string(), pa.string())))
 
+    def either(parsed: Column, refused: Column) -> Column:
+        return F.struct(parsed.alias("parsed"), refused.alias("refused"))
+
     body, lone_object = F.col("body"), F.col("_lone_object")
     as_array = F.when(lone_object, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
     envelope = F.concat(F.lit('{"parts":['), as_array, F.lit('],"bytes":'), F.octet_length(body), F.lit("}"))
@@ -88,12 +91,14 @@ def _with_records(files: DataFrame) -> DataFrame:
         & F.forall(records, lambda record: F.try_variant_get(record, "$", "struct<id: variant>").isNotNull())
         & ~body.rlike(_ROUGH_NUMBER)
     )
-    refused = F.when(F.isnull("parsed"), F.make_valid_utf8(body))
+    # Rows wait in the JVM for Python's answer. As one struct they wait without the bodies that were accepted.
+    outcome = F.when(accepted, either(records, F.lit(None))).otherwise(either(F.lit(None), F.make_valid_utf8(body)))
+    recovered = F.arrow_udf(recover, "array<map<string, string>>")("_outcome.refused")
     return (
         files.withColumn("_lone_object", body.rlike(r"\A[ \t\r\n]*+\{"))
         .withColumn("_envelope", envelope)
-        .select(*files.columns, F.when(accepted, records).alias("parsed"))
-        .withColumn("recovered", F.arrow_udf(recover, "array<map<string, string>>")(refused))
+        .withColumn("_outcome", outcome)
+        .select(*files.columns, "_outcome.parsed", recovered.alias("recovered"))
     )
 
 
