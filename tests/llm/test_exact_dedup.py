@@ -70,6 +70,12 @@ def test_a_stored_history_keeps_its_winners_and_new_texts_group_apart(spark, tmp
     )
 
 
+def test_many_texts_without_an_id_are_not_paired_with_one_another(spark):
+    number = F.col("id")
+    docs = spark.range(40_000).select(F.when(number % 2 == 0, number), F.shiftright(number, 1)).toDF("doc_id", "text")
+    assert_same_rows(find_repeats(docs).groupBy("kept", "group_size").count(), [(True, 2, 20_000), (False, 2, 20_000)])
+
+
 def test_one_whole_row_stays_for_each_text(spark):
     docs = documents(spark, [(1, "A"), (2, "a"), (3, "b"), (3, "b"), (None, "c"), (None, "c"), (4, None), (1, "d")])
     assert_same_rows(drop_repeats(docs), documents(spark, [(2, "a"), (3, "b"), (None, "c"), (4, None), (1, "d")]))

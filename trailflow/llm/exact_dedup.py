@@ -161,16 +161,17 @@ def _check_bytes(verdicts: DataFrame, docs: DataFrame, earlier: DataFrame | None
     repeats = materialize(repeats.select("doc_id", "keep_id", "digest"), "repeats")
 
     def texts(source: DataFrame, id_column: str) -> DataFrame:
-        wanted = repeats.select(F.col(id_column).alias("doc_id"), "digest").distinct()
-        fetched = join_null_safe(source, broadcast_if_small(wanted), ["doc_id"], "inner")
-        return fetched.select("doc_id", "digest", _normal_text().alias("text"))
+        """An id locates a text. Its digest is then taken again, because rows may share an id."""
+        wanted = repeats.select(F.col(id_column).alias("doc_id"), "digest")
+        found = join_null_safe(source, broadcast_if_small(wanted.select("doc_id").distinct()), ["doc_id"], "left_semi")
+        found = found.withColumn("text", _normal_text()).withColumn("digest", digest(F.col("text")))
+        return join_null_safe(found, broadcast_if_small(wanted.distinct()), ["doc_id", "digest"], "left_semi")
 
     docs = texts_of(docs)
     winners = texts(docs if earlier is None else docs.union(texts_of(earlier)), "keep_id")
     variants = texts(docs, "doc_id").groupBy("digest", "text")
     variants = variants.agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     impostors = materialize(variants.join(winners, ["digest", "text"], "left_anti"), "impostors")
-    impostors = impostors.where(digest(F.col("text")) == F.col("digest"))
     if impostors.isEmpty():
         return verdicts
 
