@@ -141,6 +141,13 @@ def test_no_file_is_lost_for_its_size_or_depth_and_all_readers_agree(spark, tmp_
     assert_same_rows(census, [("id", "number", 8), *zip(extremes, ("string", "array", "number", "number"), [1] * 4)])
 
 
+def test_values_just_within_and_beyond_the_depth_that_the_jvm_parses(spark):
+    depths = (500, 995, 996, 997, 1001)
+    files = bodies(spark, *('{"note":' * depth + "1" + "}" * depth for depth in depths))
+    assert rows_of(json_records(files, "checkins").select("rescued.reason")) == [(("wrong_type",),)] * len(depths)
+    assert rows_of(json_fields(files)) == [("note", "object")] * len(depths)
+
+
 JSON_PIECES = [*"[]{},: ", '"a"', '"\\\\"', '"\\",]"', '{"a":', "{}", "{},", "1", "-0.5e1", "01", "null", '"']
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text(',"\\[]{}é'),

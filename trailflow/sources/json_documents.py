@@ -158,11 +158,15 @@ def _one_row_each(files: DataFrame, *carried: str) -> DataFrame:
 
 
 def _written(value: Column) -> Column:
-    """A variant prints ``7.0`` as ``7``, but only what was written as an integer may pass for one."""
-    spark_type, text = F.schema_of_variant(value), F.to_json(value)
+    """A variant prints ``7.0`` as ``7``, but only what was written as an integer may pass for one.
+
+    Only such numbers are asked for their type, since describing a deeply nested value overflows the stack.
+    """
+    text = F.to_json(value)
+    whole_number = F.when(F.schema_of_variant(value) == "BIGINT", text).otherwise(F.concat(text, F.lit(".0")))
     return (
-        F.when(spark_type == "STRING", F.concat(F.lit('"'), value.cast("string")))
-        .when(spark_type.startswith("DECIMAL") & text.try_cast("long").isNotNull(), F.concat(text, F.lit(".0")))
+        F.when(text.startswith('"'), F.concat(F.lit('"'), value.cast("string")))
+        .when(text.try_cast("long").isNotNull(), whole_number)
         .otherwise(text)
     )
 
