@@ -18,15 +18,25 @@ from trailflow.llm.packing import pack
 from trailflow.llm.pii_candidates import CERTAIN_KINDS
 from trailflow.llm.pii_examples import planted_examples
 from trailflow.llm.subword_classifier import classify, train_classifier
+from trailflow.session import size_setting
 from trailflow.sources.tables import table_path
-from trailflow.storage import join_path, scratch_folder
+from trailflow.storage import join_path, scratch_folder, source_bytes
 
 GOOD_QUALITY_FROM = 0.3
 
+_LEAST_BYTES_PER_TASK = 1 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the corpus tables, with the columns that it was stored with."""
-    return spark.read.parquet(table_path(data_dir, table))
+    """One of the corpus tables, with the columns that it was stored with.
+
+    Work on a text costs far more than reading it, so a table that is one file within one split is dealt to the cores.
+    """
+    rows = spark.read.parquet(table_path(data_dir, table))
+    size = source_bytes(rows)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    is_one_split = size <= size_setting(spark, "spark.sql.files.maxPartitionBytes") and len(rows.inputFiles()) == 1
+    return rows.repartition(tasks) if is_one_split and tasks > 1 else rows
 
 
 def _in_fold(fold: int, folds: int) -> Column:
