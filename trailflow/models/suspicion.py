@@ -32,7 +32,7 @@ _ORDINARY_DEVIATIONS = 3
 _IMPOSSIBLE_SPEED = 3
 # Two bibs on one person are read within this time, with fewer than so many other reads between them.
 _CARRIED_MS = 500
-_CARRIED_READS = 64
+_CARRIED_READS = 32
 
 
 def suspicion_scores(race: Race) -> DataFrame:
