@@ -202,7 +202,7 @@ def _fits(field: Field) -> Column:
     value = F.col(field.column)
     if field.type in ("long", "double"):
         return (value == "null") | value.try_cast(field.type).isNotNull()
-    return json_type(value).isin("null", "string", *(["number"] if field.takes_numbers else []))
+    return value.rlike(r'\A(null|"|[-0-9])' if field.takes_numbers else r'\A(null|")')
 
 
 def _rescued(fields: Sequence[Field]) -> Column:
