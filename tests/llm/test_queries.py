@@ -16,6 +16,8 @@ from tests.llm.test_near_dedup import classes_by_hand, edited
 from tests.llm.test_pii import PLAIN_PATTERNS, spans_by_hand
 from tests.support import assert_same_rows, connect, rows_of, table_rows
 from trailflow.llm import queries, queries_sql
+from trailflow.llm.__main__ import JOBS
+from trailflow.queries.__main__ import parse_arguments, run
 from trailflow.storage import materialize, small_frame
 
 
@@ -87,6 +89,12 @@ def test_near_duplicates_are_those_of_all_pairs(spark, race_dir, texts):
     assert_same_rows(queries.near_duplicates(spark, race_dir), classes_by_hand(texts))
 
 
+def test_the_command_runs_a_job_by_name_into_the_given_folder(spark, small_dir, tmp_path, capsys):
+    options = parse_arguments(["archived_pages", "--data", small_dir, "--output", str(tmp_path)], JOBS)
+    run(spark, options, JOBS)
+    assert "response" in capsys.readouterr().out and list((tmp_path / "seekable").glob("*.warc.gz.idx"))
+
+
 def write_labels(spark, folder: Path, good_ids: list[int]) -> str:
     labels = small_frame(spark, [(doc_id, 1) for doc_id in good_ids], "doc_id long, quality int")
     labels.write.parquet(str(folder / "labels.parquet"))
