@@ -3,6 +3,9 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but
 the last return rows of ``docs`` with all their columns, whatever these are called, and all give no rows for an
 empty table.
+
+The stages run one after another on the same executors, which hold on to the buffers of their largest Arrow batch.
+So unless the session has a batch size of its own, a stage sets a small one. That changes no result.
 """
 
 from __future__ import annotations
@@ -19,9 +22,16 @@ from trailflow.llm.quality_rules import keep_good_texts
 from trailflow.llm.queries import read_corpus_table, trusted_log_ratios
 from trailflow.storage import materialize
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short, repetitive or unlike those labelled as good. Each row is judged by itself."""
+    _use_small_batches(spark)
     return keep_good_texts(docs, trusted_log_ratios(docs, sf_dir))
 
 
@@ -32,11 +42,13 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of similar texts. A repeated row stays once, and rows without an id stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, in every row, and measure ``n_chars`` anew. A null text stays null."""
+    _use_small_batches(spark)
     redacted = redact(docs, train_span_model(planted_examples(docs)))
     if "n_chars" not in docs.columns:
         return redacted
@@ -45,6 +57,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into sequences of token ids whose lengths are powers of two. A null text is the end token."""
+    _use_small_batches(spark)
     return pack(docs).withColumn("offset", F.lit(0).cast("long"))
 
 
