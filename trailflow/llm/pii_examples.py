@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trailflow.llm.corpus import whole_text
 from trailflow.llm.pii_candidates import CUES, HARMLESS_CUES, KEY_PREFIXES, iban_remainder, is_well_formed
+from trailflow.storage import materialize
 
 EXAMPLES = 4000
 
@@ -83,7 +84,9 @@ def planted_examples(docs: DataFrame, examples: int = EXAMPLES, seed: int = 0) -
             yield pa.record_batch({"text": texts, "spans": pa.array(spans, _SPANS)})
 
     slots = docs.sparkSession.range(examples).join(F.broadcast(excerpts), "id", "left")
-    return slots.mapInArrow(plant, "text string, spans array<struct<start: long, end: long, kind: string>>")
+    planted = slots.mapInArrow(plant, "text string, spans array<struct<start: long, end: long, kind: string>>")
+    # Training reads them in Python too. Two such steps in one task would double an executor's workers for good.
+    return materialize(planted, "planted-examples")
 
 
 def _example(random: Random, excerpt: str) -> tuple[str, list[tuple[int, int, str]]]:
