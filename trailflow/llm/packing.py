@@ -27,8 +27,8 @@ MAX_LENGTH = 4096
 END_ID = 2
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_BLOCK_BYTES = 4 << 20
-_REMEMBERED_WORDS = 1_000_000
+_BLOCK_BYTES = 5 << 20
+_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 4096
 
 
@@ -53,10 +53,13 @@ def pack(
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
-    definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file, TOKENIZER_FILE))
+    # A worker unpacks a broadcast once, so the encoder that its first task puts in here serves all its later ones.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": read_vocabulary(tokenizer_file, TOKENIZER_FILE)})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for block in text_blocks(batches, _BLOCK_BYTES):
             ids, counts = encoder.encode(block["text"])
             doc_tokens = counts + 1
@@ -90,15 +93,15 @@ def binary_pieces(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.n
 
 
 class _Encoder:
-    """A task's tokenizer. If its tokens mark word ends, none spans white space, and each word is encoded only once."""
+    """A tokenizer. If its tokens mark word ends, none spans white space, and it remembers the ids of each word.
+
+    When it knows too many words, it keeps the half that it met first, among which the frequent ones are.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._forget()
-
-    def _forget(self) -> None:
         self.known = pa.array([], pa.string())
         self.known_ids = pa.array([], pa.large_list(pa.uint32()))
 
@@ -108,9 +111,10 @@ class _Encoder:
             encoded = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(encoded), np.uint32), np.array([len(ids) for ids in encoded])
         if len(self.known) > _REMEMBERED_WORDS:
-            self._forget()
+            self.known, self.known_ids = self.known[: _REMEMBERED_WORDS // 2], self.known_ids[: _REMEMBERED_WORDS // 2]
         words = Words.split(texts.cast(pa.string()))
-        places = pc.index_in(words.distinct, self.known).fill_null(-1).to_numpy().copy()
+        places, recurring = np.full(len(words.distinct), -1), pc.index_in(self.known, words.distinct)
+        places[recurring.drop_null().to_numpy()] = pc.indices_nonzero(recurring.is_valid()).to_numpy()
         is_new = places < 0
         places[is_new] = len(self.known) + np.arange(is_new.sum())
         self._learn(words.distinct.filter(is_new))
