@@ -67,8 +67,8 @@ def _slice_batch(slices: Mapping[int, np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"start": pa.array(list(slices), pa.int64()), "numbers": numbers})
 
 
-def add_slices(slices: DataFrame, length: int, dtype: type) -> np.ndarray:
-    """The sum of the arrays that tasks gave to :func:`array_slices`.
+def add_slices(slices: DataFrame, length: int, given_type: type, sum_type: type) -> np.ndarray:
+    """The sum of the arrays of ``given_type`` that tasks gave to :func:`array_slices`.
 
     Each slice is added up by an executor, so one array of ``length`` numbers is collected however many tasks ran.
     """
@@ -77,12 +77,12 @@ def add_slices(slices: DataFrame, length: int, dtype: type) -> np.ndarray:
         sums = {}
         for batch in batches:
             for start, numbers in zip(batch["start"].to_pylist(), batch["numbers"]):
-                sums[start] = sums.get(start, 0) + np.frombuffer(numbers.as_buffer(), dtype)
+                sums[start] = sums.get(start, 0) + np.frombuffer(numbers.as_buffer(), given_type).astype(sum_type)
         yield _slice_batch(sums)
 
-    total = np.zeros(length, dtype)
+    total = np.zeros(length, sum_type)
     for start, numbers in slices.repartition("start").mapInArrow(add, SLICE_SCHEMA).collect():
-        total[start : start + _SLICE_LENGTH] = np.frombuffer(numbers, dtype)
+        total[start : start + _SLICE_LENGTH] = np.frombuffer(numbers, sum_type)
     return total
 
 

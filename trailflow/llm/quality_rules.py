@@ -98,7 +98,8 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
             counts += np.bincount(_ngram_buckets(Words.split(block["text"]), buckets)[0], minlength=buckets)
         yield array_slices(counts)
 
-    return add_slices(docs.select(whole_text().alias("text")).mapInArrow(count, SLICE_SCHEMA), buckets, np.int64)
+    slices = docs.select(whole_text().alias("text")).mapInArrow(count, SLICE_SCHEMA)
+    return add_slices(slices, buckets, np.int64, np.int64)
 
 
 def _measures(docs: DataFrame, log_ratios: np.ndarray) -> Column:

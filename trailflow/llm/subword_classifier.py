@@ -2,7 +2,7 @@
 
 Words, pairs of words and the character n-grams of words are hashed to rows of one embedding table. A text is the
 mean of its rows, and a softmax layer turns that into class probabilities. Training runs on the executors: in each
-cycle every group of examples takes the current weights through a few epochs, and the results are averaged.
+cycle a few replicas take the current weights through their share of the examples, and their changes are averaged.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from trailflow.llm.words import Words, text_blocks
 from trailflow.operators.joins import broadcast_if_small
 from trailflow.storage import materialize, materialize_counted
 
+# Averaging waters down what only one replica has seen, so each should have at least about so many examples.
+_EXAMPLES_PER_REPLICA = 1000
 _GROUP_BYTES = 4 << 20
 _TRAINING_BLOCK_BYTES = 256 << 10
 # Two rows of the table have a meaning of their own: every text ends, and a word may equal the one before it.
@@ -38,6 +40,7 @@ class Settings:
     shortest_ngram: int = 3
     longest_ngram: int = 5
     max_examples: int = 20_000
+    max_replicas: int = 6
     cycles: int = 3
     epochs_per_cycle: int = 3
     learning_rate: float = 0.1
@@ -63,17 +66,17 @@ def train_classifier(docs: DataFrame, labels: DataFrame, settings: Settings = Se
     labels = labels.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = _smallest_draws(labels, settings)
-    examples = texts_of(docs).join(broadcast_if_small(chosen), "doc_id").withColumn("bytes", F.octet_length("text"))
-    examples, count = materialize_counted(examples, "examples")
+    examples, count = materialize_counted(texts_of(docs).join(broadcast_if_small(chosen), "doc_id"), "examples")
 
     random = np.random.default_rng(settings.seed)
     weights = np.zeros((settings.buckets + settings.classes, settings.dimensions), np.float32)
     weights[settings.buckets :] = random.normal(0, settings.dimensions**-0.5, (settings.classes, settings.dimensions))
     if count:
-        groups = 1 + examples.agg(F.sum("bytes")).first()[0] // _GROUP_BYTES
-        examples = examples.withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
+        replicas = min(settings.max_replicas, 1 + count // _EXAMPLES_PER_REPLICA)
+        examples = examples.repartitionById(replicas, F.pmod("draw", F.lit(replicas)).cast("int"))
+        examples = examples.sortWithinPartitions("draw", "text").checkpoint()
         for cycle in range(settings.cycles):
-            weights = _train_cycle(examples.repartitionById(groups, "group"), count, weights, settings, cycle)
+            weights = _train_cycle(examples, count, weights, settings, cycle)
     return Classifier(settings, weights)
 
 
@@ -117,20 +120,21 @@ def _train_cycle(examples: DataFrame, count: int, weights: np.ndarray, settings:
     shared_weights = examples.sparkSession.sparkContext.broadcast(weights)
     rate = settings.learning_rate * (1 - number / settings.cycles)
 
-    def descend(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("draw", "ascending"), ("text", "ascending")])
-        blocks = text_blocks(group.to_batches(), _TRAINING_BLOCK_BYTES)
-        bags = [bag for block in blocks for bag in _Features(block["text"], settings).bags()]
-        labels = group["label"].to_numpy()
-        local = shared_weights.value.copy()
+    def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A replica holds the features of one group of its examples at a time, and runs its epochs on that."""
+        local, seen = shared_weights.value.copy(), 0
         embeddings, output = np.split(local, [settings.buckets])
         random = np.random.default_rng([settings.seed, number])
-        for _ in range(settings.epochs_per_cycle):
-            for index in random.permutation(len(bags)):
-                _step(embeddings, output, *bags[index], labels[index], rate)
-        return pa.table(array_slices((local - shared_weights.value) * np.float32(len(bags) / count)))
-
-    changes = add_slices(examples.groupBy("group").applyInArrow(descend, SLICE_SCHEMA), weights.size, np.float32)
+        for group in text_blocks(batches, _GROUP_BYTES):
+            blocks = text_blocks([group], _TRAINING_BLOCK_BYTES)
+            bags = [bag for block in blocks for bag in _Features(block["text"], settings).bags()]
+            labels, seen = group["label"].to_numpy(), seen + len(bags)
+            for _ in range(settings.epochs_per_cycle):
+                for index in random.permutation(len(bags)):
+                    _step(embeddings, output, *bags[index], labels[index], rate)
+        yield array_slices(((local - shared_weights.value) * (seen / count)).astype(np.float16))
+
+    changes = add_slices(examples.mapInArrow(descend, SLICE_SCHEMA), weights.size, np.float16, np.float32)
     shared_weights.destroy()
     return weights + changes.reshape(weights.shape)
 
