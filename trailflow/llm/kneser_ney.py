@@ -27,7 +27,6 @@ from trailflow.llm.arrays import expand, hash_rows, narrow, sort_rows
 from trailflow.llm.corpus import texts_of
 from trailflow.llm.hash_arrays import MappedTable, by_shard, write_shard
 from trailflow.llm.words import Words, text_blocks
-from trailflow.operators.ranking import number_rows
 from trailflow.session import shuffle_partitions
 from trailflow.storage import folder_bytes, join_path, materialize, qualified, read_text, scratch_folder, write_text
 from trailflow.task_files import mounted_path
@@ -42,6 +41,8 @@ _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, unigram_score double,
 _COUNT_BLOCK_BYTES = 6 << 20
 # No word holds a space, so the hash of one can stand for the end mark.
 _END_HASH = np.uint64(xxhash.xxh3_64_intdigest(b" "))
+# Id 0 is any unknown word, and the next one the mark that stands before the beginning of a text.
+_START_ID = 1
 # The discounts of n-grams seen once, twice and more often, where a corpus is too small to estimate them.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 # An n-gram below the top order has its count, then as a context the total of its followers' counts and how many
@@ -148,7 +149,7 @@ def _probabilities(
 ) -> np.ndarray:
     """The probability of each token after those before it, interpolated from the uniform distribution upwards."""
     # One more row, all start marks, is the context of a text's first token.
-    history = [np.append(column, model.vocabulary_size + 1) for column in _history(ids, positions, model)]
+    history = [np.append(column, _START_ID) for column in _history(ids, positions, model)]
     previous = np.where(positions > 0, np.arange(len(ids)) - 1, len(ids))
     probability = np.full(len(ids), 1 / (model.vocabulary_size + 1))
     contexts = np.array([model.empty_context])
@@ -180,19 +181,21 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _store_vocabulary(words: DataFrame, model: NgramModel) -> None:
-    """Ids count from 1 by falling frequency, which makes the runs of n-grams compress well."""
+    """The shards take turns at the ids, each with its frequent words first. Small ids make runs compress well."""
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch[name].to_numpy().view(np.uint64) for name in ("id", "count", "hash")]
-            yield _deal(columns, columns[-1], model.shards)
+            counts, hashes = (batch[name].to_numpy().view(np.uint64) for name in ("count", "hash"))
+            yield _deal([counts, hashes], hashes, model.shards)
 
     def store(group: pa.Table) -> pa.Table:
-        *columns, hashes = _gather(group, 3)
-        write_shard(model.part_folder(0), group["shard"][0].as_py(), hashes.astype(np.uint64), columns, np.uint64)
+        shard, (counts, hashes) = group["shard"][0].as_py(), _gather(group, 2)
+        order = np.lexsort([hashes, counts])[::-1]
+        ids = _START_ID + 1 + shard + model.shards * np.arange(len(order))
+        write_shard(model.part_folder(0), shard, hashes[order].astype(np.uint64), [ids, counts[order]], np.uint64)
         return group.slice(0, 0)
 
-    runs = number_rows(words, [F.desc("count"), "hash"], "id").mapInArrow(deal, _RUN_SCHEMA)
+    runs = words.mapInArrow(deal, _RUN_SCHEMA)
     _by_shard(runs, model).applyInArrow(store, _RUN_SCHEMA).write.format("noop").mode("append").save()
 
 
@@ -204,9 +207,8 @@ def _look_up_tokens(texts: pa.Array, vocabulary: MappedTable) -> tuple[np.ndarra
 
 
 def _history(ids: np.ndarray, positions: np.ndarray, model: NgramModel) -> list[np.ndarray]:
-    """The n-gram that ends at each token, last word first. Start marks stand before the beginning of a text."""
-    start_mark = model.vocabulary_size + 1
-    return [narrow(np.where(positions < back, start_mark, np.roll(ids, back))) for back in range(model.order)]
+    """The n-gram that ends at each token, last word first."""
+    return [narrow(np.where(positions < back, _START_ID, np.roll(ids, back))) for back in range(model.order)]
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
@@ -226,20 +228,18 @@ def _store_ngrams(runs: DataFrame, model: NgramModel, length: int) -> DataFrame:
         write_shard(model.part_folder(length), group["shard"][0].as_py(), hash_rows(grams), counts, np.uint32)
         if length == 1:
             return group.slice(0, 0)
-        grams, counts = _shorter(grams, counts[0])
-        return pa.table(_deal([*grams, *counts], hash_rows(grams), model.shards))
+        shorter = _shorter(grams, counts[0])
+        return pa.Table.from_batches([_deal([*ids, *sums], hash_rows(ids), model.shards) for ids, sums in shorter])
 
     return _by_shard(runs, model).applyInArrow(store, _RUN_SCHEMA)
 
 
-def _shorter(grams: Sequence[np.ndarray], count: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+def _shorter(grams: Sequence[np.ndarray], count: np.ndarray) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
     """An n-gram counts once for its suffix, however often it occurs, and is a follower of its context."""
     grams, count = [column[count > 0] for column in grams], count[count > 0]
     none, one = np.zeros(len(count), np.uint8), np.ones(len(count), np.uint8)
-    suffixes = [*grams[:-1], one, none, none, none, none]
-    contexts = [*grams[1:], none, count, count == 1, count == 2, count > 2]
-    columns = [np.concatenate(pair) for pair in zip(suffixes, contexts)]
-    return _add_up(columns[:-_CONTEXT_WIDTH], columns[-_CONTEXT_WIDTH:])
+    yield _add_up(grams[:-1], [one, none, none, none, none])
+    yield _add_up(grams[1:], [none, count, count == 1, count == 2, count > 2])
 
 
 def _add_up(grams: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
