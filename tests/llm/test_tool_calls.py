@@ -129,22 +129,22 @@ def test_shuffled_calls_end_in_a_topological_order(chats, seed):
     assert all(message.problems == ["unanswered"] for message in chats[seed])
 
 
-def test_long_chains_that_must_move_and_a_long_cycle_take_few_rounds(spark, monkeypatch):
+def test_long_chains_that_must_move_and_a_long_cycle_take_few_passes(spark, monkeypatch):
     def one_call_each(chat: int, needs) -> list[tuple]:
         return [(chat, turn, "assistant", call(f"c{turn}", *(f"c{n}" for n in needs(turn)))) for turn in range(200)]
 
     backwards = one_call_each(1, lambda turn: [turn + 1] * (turn < 199))
     behind_the_last = one_call_each(2, lambda turn: [(turn - 1) % 200] * (turn < 199))
     ring = one_call_each(3, lambda turn: [(turn - 1) % 200])
-    rounds, settle = [], tool_calls._best_moves
-    monkeypatch.setattr(tool_calls, "_best_moves", lambda *given: rounds.append(1) or settle(*given))
+    passes, settle = [], tool_calls._best_moves
+    monkeypatch.setattr(tool_calls, "_best_moves", lambda *given: passes.append(1) or settle(*given))
 
     messages = linked(spark, backwards + behind_the_last + ring)
     assert_same_rows(
         messages.select("conv_id", "turn", "position", F.array_contains("problems", "dependency_cycle")),
         [row for n in range(200) for row in ((1, n, 199 - n, False), (2, n, (n + 1) % 200, False), (3, n, n, True))],
     )
-    assert len(rounds) < 16
+    assert len(passes) < 16
 
 
 def test_no_turns_give_no_messages(spark):

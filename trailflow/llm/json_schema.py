@@ -29,8 +29,12 @@ def violations(value: Column, schema: Column) -> Column:
 
 
 def _node(path: Column, value: Column, schema: Column) -> Column:
-    text = F.coalesce(F.to_json(value), F.lit("null"))
-    return F.struct(path.alias("path"), value.alias("value"), text.alias("text"), schema.alias("schema"))
+    kind = json_type(_text(value)).alias("kind")
+    return F.struct(path.alias("path"), value.alias("value"), kind, schema.alias("schema"))
+
+
+def _text(value: Column) -> Column:
+    return F.coalesce(F.to_json(value), F.lit("null"))
 
 
 def _keyword(node: Column, name: str, data_type: str) -> Column:
@@ -42,23 +46,29 @@ def _value(node: Column, data_type: str) -> Column:
 
 
 def _own_violations(node: Column) -> Column:
-    kind = json_type(node["text"])
-    number = F.when(kind == "number", _value(node, "double"))
+    """In each comparison the keyword comes first, so that a value is not measured where there is no such keyword."""
+    kind = node["kind"]
+    number = F.when(kind == "number", _text(node["value"]).cast("double"))
     characters = F.when(kind == "string", F.length(_value(node, "string")))
     items = F.array_size(_value(node, "array<variant>"))
-    one_type = F.nullif(F.array_compact(F.array(_keyword(node, "type", "string"))), F.array())
-    allowed = F.coalesce(_keyword(node, "type", "array<string>"), one_type)
-    is_integer = F.coalesce(number == F.rint(number), F.lit(False))
+
+    def bound(name: str) -> Column:
+        return F.to_json(_keyword(node, name, "variant")).try_cast("double")
+
+    # The JSON of one type's name, or of a list of them, can be searched since no name is part of another.
+    types = F.to_json(_keyword(node, "type", "variant"))
+    as_integer = types.contains("integer") & F.coalesce(number % 1 == 0, F.lit(False))
+    options = F.transform(_keyword(node, "enum", "array<variant>"), _text)
     is_broken = {
         "not allowed": ~F.try_variant_get(node["schema"], "$", "boolean"),
-        "type": ~(F.array_contains(allowed, kind) | (is_integer & F.array_contains(allowed, "integer"))),
-        "enum": ~F.exists(_keyword(node, "enum", "array<variant>"), lambda option: F.to_json(option) == node["text"]),
-        "minimum": number < _keyword(node, "minimum", "double"),
-        "maximum": number > _keyword(node, "maximum", "double"),
-        "minLength": characters < _keyword(node, "minLength", "long"),
-        "maxLength": characters > _keyword(node, "maxLength", "long"),
-        "minItems": items < _keyword(node, "minItems", "long"),
-        "maxItems": items > _keyword(node, "maxItems", "long"),
+        "type": ~(types.contains(kind) | as_integer),
+        "enum": ~F.array_contains(options, _text(node["value"])),
+        "minimum": bound("minimum") > number,
+        "maximum": bound("maximum") < number,
+        "minLength": bound("minLength") > characters,
+        "maxLength": bound("maxLength") < characters,
+        "minItems": bound("minItems") > items,
+        "maxItems": bound("maxItems") < items,
     }
     broken = [F.when(condition, F.concat(node["path"], F.lit(f": {rule}"))) for rule, condition in is_broken.items()]
     present = F.map_keys(_value(node, "map<string, variant>"))

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from trailflow.llm.corpus import whole_text
 from trailflow.llm.json_schema import violations
-from trailflow.operators.joins import skew_join
+from trailflow.operators.joins import skew_join, union_all
 from trailflow.operators.ranking import first_per_key, number_rows
 from trailflow.storage import materialize, materialize_counted
 
 # The kind of message that each role's blocks are, and the tag around them.
 _BLOCKS = {"assistant": ("call", "tool_call"), "tool": ("result", "tool_response")}
 _IS_CALL, _IS_RESULT, _IS_PROSE = (f"kind = '{kind}'" for kind in ("call", "result", "prose"))
-_ROUNDS_WITHOUT_SHORTCUTS = 3
+_PASSES_WITHOUT_SHORTCUTS = 3
 
 
 def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
@@ -52,8 +52,10 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     outline = linked.unionByName(outline.where(F.col("call.id").isNull()), allowMissingColumns=True)
     placed = _with_positions(materialize(outline.select("at", *_placement()), "placement"))
 
-    finished = _serialise(messages, tools).repartition("at").dropDuplicates(["at"])
-    return finished.join(placed.hint("shuffle_hash"), "at").select(
+    # One aggregate brings each message and its position together, and folds repeated rows before the shuffle.
+    halves = union_all([_serialise(messages, tools), placed])
+    whole = halves.groupBy("at").agg(*(F.max(name).alias(name) for name in halves.columns if name != "at"))
+    return whole.select(
         "at.conv_id",
         "position",
         "at.turn",
@@ -115,8 +117,8 @@ def _dependency_order(links: DataFrame) -> DataFrame:
     """The new ``place`` of each call that must move, and which calls depend on an identifier that no call has.
 
     The log is a topological order already, but for calls that depend on a later one. Such a call moves behind the
-    last of its dependencies, and draws its own dependants after it in the next round. If a few rounds are not
-    enough, each call is also drawn by a shortcut to a far dependency, whose length doubles every round. A cycle
+    last of its dependencies, and draws its own dependants after it in the next pass. If a few passes are not
+    enough, each call is also drawn by a shortcut to a far dependency, whose length doubles every pass. A cycle
     shows when a move comes back to a call on its own trail, or has more steps than there are dependencies.
     """
     needs = links.select("call", "call_at", F.explode("depends_on").alias("id"))
@@ -132,12 +134,12 @@ def _dependency_order(links: DataFrame) -> DataFrame:
     at_rest = {"place": _place(F.lit(False), F.col("needed_at"), F.lit(0)), "trail": F.array("needed.id")}
     offers = _offers(needs.withColumns(at_rest), most_steps)
     moves, shortcuts = offers.limit(0), first_per_key(needs, ["call"], [F.desc("needed_at")])
-    for round_number in count(1):
+    for pass_number in count(1):
         moves, changed = _best_moves(moves, offers)
         if not changed:
             break
         offers = drawn(needs, moves.where("is_new"))
-        if round_number > _ROUNDS_WITHOUT_SHORTCUTS:
+        if pass_number > _PASSES_WITHOUT_SHORTCUTS:
             shortcuts = materialize(_doubled(shortcuts, most_steps), "shortcuts")
             offers = offers.union(drawn(shortcuts, moves))
 
