@@ -56,24 +56,32 @@ def narrow(values: np.ndarray) -> np.ndarray:
 def sort_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts rows of integers from zero up, and which rows in that order differ from the one before.
 
-    Columns are packed into as few 64-bit keys as their values allow, since one key sorts much faster than several.
+    Plain numbers sort far faster than indexes do. So a row's leading bits and its index are sorted as one number,
+    and only rows that tie in those bits are sorted again, by the bits that did not fit.
     """
-    keys, free_bits = [], -1
+    size = len(columns[0])
+    index_bits = size.bit_length()
+    key, free_bits, rest = np.zeros(size, np.uint64), 64 - index_bits, []
     for column in columns:
         bits = int(column.max(initial=0)).bit_length()
-        if bits > free_bits:
-            keys.append(column.astype(np.uint64))
-            free_bits = 64
-        else:
-            keys[-1] <<= np.uint64(bits)
-            keys[-1] |= column.astype(np.uint64, copy=False)
-        free_bits -= bits
-    order = np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1])
-    is_first = np.zeros(len(order), bool)
-    is_first[:1] = True
-    for key in keys:
-        ordered = key[order]
-        is_first[1:] |= ordered[1:] != ordered[:-1]
+        left_out = max(0, bits - free_bits)
+        key <<= np.uint64(bits - left_out)
+        key |= (column >> left_out).astype(np.uint64)
+        free_bits -= bits - left_out
+        if left_out:
+            rest.append(column & ((1 << left_out) - 1))
+    key <<= np.uint64(index_bits)
+    key |= np.arange(size, dtype=np.uint64)
+    key.sort()
+    order = (key & np.uint64((1 << index_bits) - 1)).view(np.int64)
+    key >>= np.uint64(index_bits)
+    is_first = np.ones(size, bool)
+    is_first[1:] = key[1:] != key[:-1]
+    if rest:
+        tied = np.flatnonzero(~(is_first & np.roll(is_first, -1)))
+        rows = order.take(tied)
+        among_ties, is_first[tied] = sort_rows([is_first[tied].cumsum(), *(column.take(rows) for column in rest)])
+        order[tied] = rows.take(among_ties)
     return order, is_first
 
 

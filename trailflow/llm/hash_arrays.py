@@ -11,17 +11,19 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from trailflow.llm.arrays import bucket_of, mix, narrow, offsets_of, sort_rows
+from trailflow.llm.arrays import narrow, offsets_of, sort_rows
 from trailflow.task_files import new_file
 
 _NEIGHBOUR_BITS = 4
+# An odd multiplier, so that a shard is chosen by all bits of a hash and not by those that its directory needs.
+_STIR = np.uint64(0xD6E8FEB86659FD93)
 
 
 def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that some of the hashes belong to, with their indexes in ascending order."""
-    owners = narrow(bucket_of(mix(hashes, 0), shards))
+    owners = narrow((hashes * _STIR >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32))
     order = np.argsort(owners, kind="stable")
-    for indexes in np.split(order, np.flatnonzero(np.diff(owners[order])) + 1):
+    for indexes in np.split(order, np.flatnonzero(np.diff(owners.take(order))) + 1):
         if len(indexes):
             yield int(owners[indexes[0]]), indexes
 
@@ -43,11 +45,11 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, columns: Sequence[n
     codes[order] = np.cumsum(is_first) - 1
     rows = np.column_stack([column[order[is_first]].astype(np.int64) for column in columns])
 
-    order = np.argsort(hashes)
+    order, _ = sort_rows([hashes])
     directory_bits = max(1, len(hashes).bit_length() - _NEIGHBOUR_BITS)
-    prefixes, keys = _split(hashes[order], directory_bits, np.dtype(key_type))
+    prefixes, keys = _split(hashes.take(order), directory_bits, np.dtype(key_type))
     directory = offsets_of(np.bincount(prefixes, minlength=1 << directory_bits))
-    arrays = {"directory": narrow(directory), "keys": keys, "codes": narrow(codes)[order], "rows": rows.ravel()}
+    arrays = {"directory": narrow(directory), "keys": keys, "codes": narrow(codes).take(order), "rows": rows.ravel()}
     batch = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()})
     with new_file(_shard_path(folder, shard)) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
         writer.write_batch(batch)
@@ -80,11 +82,17 @@ class MappedTable:
             directory, keys, codes, rows = self._shard(shard)
             if not len(keys):
                 continue
-            prefixes, wanted = _split(hashes[indexes], (len(directory) - 2).bit_length(), keys.dtype)
-            place, end = directory[prefixes].astype(np.int64), directory[prefixes + 1].astype(np.int64)
-            for bit in reversed(range(int((end - place).max()).bit_length())):
-                further = place + (1 << bit)
-                place = np.where((further <= end) & (keys.take(further - 1, mode="clip") < wanted), further, place)
-            is_there = (place < end) & (keys.take(place, mode="clip") == wanted)
-            found[indexes[is_there]] = rows.take(codes[place[is_there]], axis=0)
+            prefixes, wanted = _split(hashes.take(indexes), (len(directory) - 2).bit_length(), keys.dtype)
+            first, last = directory.take(prefixes).astype(np.int64), directory[1:].take(prefixes).astype(np.int64) - 1
+            below = first - 1
+            for bit in reversed(range(int((last - first).max(initial=0)).bit_length())):
+                below += (keys.take(np.minimum(below + (1 << bit), last)) < wanted) * (1 << bit)
+            place = np.minimum(below + 1, last)
+            hits = np.flatnonzero((place >= first) & (keys.take(place) == wanted))
+            _as_records(found).put(indexes.take(hits), _as_records(rows).take(codes.take(place.take(hits))))
         return found
+
+
+def _as_records(rows: np.ndarray) -> np.ndarray:
+    """A view of each row as one value, which numpy moves far faster than its cells."""
+    return rows.view(f"V{rows.shape[1] * rows.itemsize}").ravel()

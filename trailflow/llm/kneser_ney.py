@@ -23,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from trailflow.llm.arrays import expand, hash_rows, narrow, sort_rows
+from trailflow.llm.arrays import expand, hash_rows, mix, narrow, sort_rows
 from trailflow.llm.corpus import texts_of
 from trailflow.llm.hash_arrays import MappedTable, by_shard, write_shard
 from trailflow.llm.words import Words, text_blocks
@@ -127,16 +127,17 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, *tables = (model.table(length) for length in range(model.order + 1))
         for block in text_blocks(batches):
-            tokens, lengths = _look_up_tokens(block["text"], vocabulary)
+            known, tokens, lengths = _look_up_tokens(block["text"], vocabulary)
             text_of, positions = expand(lengths)
-            smoothed = (tokens[:, 1] + 1) / (model.train_tokens + model.vocabulary_size + 1)
+            smoothed = (known[:, 1] + 1) / (model.train_tokens + model.vocabulary_size + 1)
+            probabilities = _probabilities(known[:, 0], tokens, positions, model, tables)
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],
                     "n_tokens": lengths,
-                    "n_known": np.bincount(text_of[tokens[:, 1] > 0], minlength=len(lengths)),
-                    "unigram_score": np.bincount(text_of, np.log10(smoothed)),
-                    "score": np.bincount(text_of, np.log10(_probabilities(tokens[:, 0], positions, model, tables))),
+                    "n_known": np.bincount(text_of[(known[:, 1] > 0).take(tokens)], minlength=len(lengths)),
+                    "unigram_score": np.bincount(text_of, np.log10(smoothed).take(tokens)),
+                    "score": np.bincount(text_of, np.log10(probabilities)),
                 }
             )
 
@@ -145,21 +146,28 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
 
 
 def _probabilities(
-    ids: np.ndarray, positions: np.ndarray, model: NgramModel, tables: Sequence[MappedTable]
+    ids: np.ndarray, tokens: np.ndarray, positions: np.ndarray, model: NgramModel, tables: Sequence[MappedTable]
 ) -> np.ndarray:
-    """The probability of each token after those before it, interpolated from the uniform distribution upwards."""
+    """The probability of each token after those before it, interpolated from the uniform distribution upwards.
+
+    ``tokens`` are indexes into the distinct ``ids``.
+    """
     # One more row, all start marks, is the context of a text's first token.
-    history = [np.append(column, _START_ID) for column in _history(ids, positions, model)]
-    previous = np.where(positions > 0, np.arange(len(ids)) - 1, len(ids))
-    probability = np.full(len(ids), 1 / (model.vocabulary_size + 1))
-    contexts = np.array([model.empty_context])
-    for length, (table, discounts) in enumerate(zip(tables, model.discounts), start=1):
-        found = table.lookup(hash_rows(history[:length]))
-        count, total = found[:-1, 0], contexts[:, 0]
-        own = count - np.array([0, *discounts])[np.minimum(count, 3)]
-        freed = sum(discount * contexts[:, times] for times, discount in enumerate(discounts, start=1))
+    history = [np.append(column, _START_ID) for column in _history(narrow(ids).take(tokens), positions, model)]
+    previous = np.where(positions > 0, np.arange(len(tokens)) - 1, len(tokens))
+    probability = np.full(len(tokens), 1 / (model.vocabulary_size + 1))
+    contexts, context_of = np.array([model.empty_context]), 0
+
+    tokens, hashes = np.append(tokens, len(ids)), hash_rows([np.append(ids, _START_ID)])
+    found, hashes = tables[0].lookup(hashes).take(tokens, axis=0), hashes.take(tokens)
+    for back, discounts in enumerate(model.discounts):
+        if back:
+            contexts, context_of, hashes = found[:, 1:], previous, mix(hashes, history[back])
+            found = tables[back].lookup(hashes)
+        count, total = found[:-1, 0].copy(), contexts[:, 0].take(context_of)
+        own = count - np.array([0, *discounts]).take(count, mode="clip")
+        freed = sum(discount * contexts[:, times] for times, discount in enumerate(discounts, start=1)).take(context_of)
         probability = np.where(total > 0, (own + freed * probability) / np.maximum(total, 1), probability)
-        contexts = found.take(previous, axis=0)[:, 1:]
     return probability
 
 
@@ -199,11 +207,11 @@ def _store_vocabulary(words: DataFrame, model: NgramModel) -> None:
     _by_shard(runs, model).applyInArrow(store, _RUN_SCHEMA).write.format("noop").mode("append").save()
 
 
-def _look_up_tokens(texts: pa.Array, vocabulary: MappedTable) -> tuple[np.ndarray, np.ndarray]:
-    """The id and count of every token, both 0 if it is unknown, and the number of tokens in each text."""
+def _look_up_tokens(texts: pa.Array, vocabulary: MappedTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The id and count of each distinct token (0 if unknown), every token's index among those, and text lengths."""
     words = Words.split(pc.ascii_lower(texts))
     known = vocabulary.lookup(np.append(words.distinct_hashes(), _END_HASH))
-    return known.take(np.insert(words.codes, np.cumsum(words.counts), len(known) - 1), axis=0), words.counts + 1
+    return known, np.insert(words.codes, np.cumsum(words.counts), len(known) - 1), words.counts + 1
 
 
 def _history(ids: np.ndarray, positions: np.ndarray, model: NgramModel) -> list[np.ndarray]:
@@ -214,8 +222,9 @@ def _history(ids: np.ndarray, positions: np.ndarray, model: NgramModel) -> list[
 def _count_ngrams(batches: Iterable[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
     vocabulary = model.table(0)
     for block in text_blocks(batches, _COUNT_BLOCK_BYTES):
-        tokens, lengths = _look_up_tokens(block["text"], vocabulary)
-        grams, counts = _add_up(_history(tokens[:, 0], expand(lengths)[1], model), [np.ones(len(tokens), np.uint8)])
+        known, tokens, lengths = _look_up_tokens(block["text"], vocabulary)
+        ids = narrow(known[:, 0]).take(tokens)
+        grams, counts = _add_up(_history(ids, expand(lengths)[1], model), [np.ones(len(ids), np.uint8)])
         yield _deal([*grams, *counts], hash_rows(grams), model.shards)
 
 
@@ -245,10 +254,15 @@ def _shorter(grams: Sequence[np.ndarray], count: np.ndarray) -> Iterator[tuple[l
 def _add_up(grams: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The distinct n-grams in ascending order, with the sums of their counts."""
     order, is_first = sort_rows(grams)
-    starts = np.flatnonzero(is_first)
-    sums = [narrow(np.add.reduceat(column[order], starts, dtype=np.uint64)) for column in counts]
-    firsts = order[starts]
-    return [column[firsts] for column in grams], sums
+    ends = np.flatnonzero(np.roll(is_first, -1))
+
+    def sums(column: np.ndarray) -> np.ndarray:
+        if not column.any():
+            return np.zeros(len(ends), np.uint8)
+        return narrow(np.diff(column.take(order).astype(np.int64).cumsum().take(ends), prepend=0))
+
+    lasts = order.take(ends)
+    return [column.take(lasts) for column in grams], [sums(column) for column in counts]
 
 
 def _by_shard(runs: DataFrame, model: NgramModel) -> GroupedData:
@@ -263,11 +277,11 @@ def _deal(columns: Sequence[np.ndarray], hashes: np.ndarray, shards: int) -> pa.
     compressor = zstandard.ZstdCompressor(level=1)
     owners, runs = [], []
     for shard, indexes in by_shard(hashes, shards):
-        rows = np.stack([column[indexes] for column in columns])
+        rows = np.stack([column.take(indexes) for column in columns])
         rows[0, 1:] = np.diff(rows[0])
         planes = rows.view(np.uint8).reshape(-1, rows.itemsize).T
         owners.append(shard)
-        runs.append(bytes([rows.itemsize]) + compressor.compress(planes.tobytes()))
+        runs.append(bytes([rows.itemsize]) + compressor.compress(np.stack(planes)))
     return pa.record_batch({"shard": pa.array(owners, pa.int32()), "run": pa.array(runs, pa.binary())})
 
 
