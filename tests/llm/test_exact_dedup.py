@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.made_up import ODD_DOCS, documents
 from tests.support import assert_same_rows
-from trailflow.llm.exact_dedup import History, build_history, drop_repeats, find_repeats, sha256
+from trailflow.llm.exact_dedup import History, build_history, drop_repeats, extend_history, find_repeats, sha256
 from trailflow.llm.perfect_hash import PerfectHash
 
 VERDICT = ("doc_id", "keep_id", "group_size", "kept", "row_count")
@@ -70,6 +70,18 @@ def test_a_stored_history_keeps_its_winners_and_new_texts_group_apart(spark, tmp
     )
 
 
+def test_a_history_takes_in_batch_after_batch_and_keeps_its_first_winners(spark, tmp_path):
+    history = build_history(documents(spark, []), str(tmp_path / "0"))
+    batches = [[(1, "abc"), (2, "ABC"), (None, "no id")], [], [(10, "Abc"), (11, "xyz"), (12, "xyz"), (13, None)]]
+    for number, batch in enumerate(batches, start=1):
+        history = extend_history(history, documents(spark, batch), str(tmp_path / str(number)))
+    latest = documents(spark, [(20, "abc"), (21, "XYZ"), (22, ""), (23, "no id"), (24, "new")])
+    assert_same_rows(
+        find_repeats(latest, history).select("doc_id", "keep_id", "in_history"),
+        [(20, 2, True), (21, 12, True), (22, 13, True), (23, None, True), (24, 24, False)],
+    )
+
+
 def test_many_texts_without_an_id_are_not_paired_with_one_another(spark):
     number = F.col("id")
     docs = spark.range(40_000).select(F.when(number % 2 == 0, number), F.shiftright(number, 1)).toDF("doc_id", "text")

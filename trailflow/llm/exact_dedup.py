@@ -10,7 +10,7 @@ Copies are folded into one row per digest before any shuffle, so a text may make
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailflow.llm.arrays import binary_column
 from trailflow.llm.corpus import surviving_rows, texts_of, whole_text
 from trailflow.llm.perfect_hash import PerfectHash
 from trailflow.operators.joins import broadcast_if_small, join_null_safe, skew_join
@@ -58,6 +59,19 @@ def build_history(docs: DataFrame, path: str, *, digest: Digest = sha256) -> His
     return History.load(path, docs)
 
 
+def extend_history(history: History, docs: DataFrame, path: str, *, digest: Digest = sha256) -> History:
+    """Store at a new ``path`` a history that also knows the texts of ``docs``, for the batch after them.
+
+    Earlier winners stay, and are taken from the slots, so no earlier text is read. Of equal new texts the largest
+    ``doc_id`` wins; null is the empty text. An empty batch gives the same history again.
+    """
+    earlier = history.index.select("digests", "winners").mapInArrow(_slot_rows, "doc_id long, digest binary")
+    latest = _digests(docs, digest).groupBy("digest").agg(F.max("doc_id").alias("doc_id"))
+    winners, count = materialize_counted(earlier.unionByName(latest.join(earlier, "digest", "left_anti")), "winners")
+    _index(winners, count).write.parquet(path)
+    return History.load(path, texts_of(history.docs).union(texts_of(docs)))
+
+
 def find_repeats(docs: DataFrame, history: History | None = None, *, digest: Digest = sha256) -> DataFrame:
     """One row per document: ``keep_id``, the document that stays for its text, and whether it is itself ``kept``.
 
@@ -135,6 +149,14 @@ def _index(digests: DataFrame, row_count: int) -> DataFrame:
     return _with_shard(winners, shards).groupBy("shard").applyInArrow(build, _SHARD_SCHEMA)
 
 
+def _slot_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for digests, winners in zip(batch["digests"], batch["winners"]):
+            keys = _as_keys(digests.as_py())
+            by_slot = binary_column(keys.ravel(), np.full(len(keys), _DIGEST_WORDS))
+            yield pa.record_batch({"doc_id": winners.values, "digest": by_slot})
+
+
 def _look_up(groups: DataFrame, index: DataFrame) -> DataFrame:
     """Send each distinct digest to its shard, and add whether it is ``in_history`` and its ``winner`` there."""
 
