@@ -5,7 +5,8 @@ the last return rows of ``docs`` with all their columns, whatever these are call
 empty table.
 
 The stages run one after another on the same executors, which hold on to the buffers of their largest Arrow batch.
-So unless the session has a batch size of its own, a stage sets a small one. That changes no result.
+So unless the session has a batch size of its own, a stage sets a small one, which :func:`run` takes back at its end.
+That changes no result.
 """
 
 from __future__ import annotations
@@ -20,13 +21,18 @@ from trailflow.llm.pii import redact, train_span_model
 from trailflow.llm.pii_examples import planted_examples
 from trailflow.llm.quality_rules import keep_good_texts
 from trailflow.llm.queries import read_corpus_table, trusted_log_ratios
+from trailflow.session import temporary_settings
 from trailflow.storage import materialize
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
+def _batch_size(spark: SparkSession) -> str:
+    return spark.conf.get(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _use_small_batches(spark: SparkSession) -> None:
-    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
+    spark.conf.set(_BATCH_SETTING, _batch_size(spark))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,6 +79,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads its predecessor's result from Parquet in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with temporary_settings(spark, {_BATCH_SETTING: _batch_size(spark)}):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs

@@ -129,3 +129,10 @@ def test_every_stage_of_the_pipeline_takes_effect_and_keeps_the_columns(spark, t
 def test_the_pipeline_gives_no_sequences_for_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, write_labels(spark, tmp_path, [])).count() == 0
+
+
+def test_the_pipeline_leaves_the_settings_of_the_session_as_they_were(spark, small_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert corpus_pipeline.run(session, small_dir).count() > 0
+    assert session.conf.getAll == before
