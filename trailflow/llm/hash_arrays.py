@@ -14,6 +14,9 @@ import pyarrow as pa
 from trailflow.llm.arrays import narrow, offsets_of, sort_rows
 from trailflow.task_files import new_file
 
+# Linux lets a process hold 65,530 mappings by default, and a model has several tables.
+KEPT_MAPPINGS = 8192
+
 _NEIGHBOUR_BITS = 4
 # An odd multiplier, so that a shard is chosen by all bits of a hash and not by those that its directory needs.
 _STIR = np.uint64(0xD6E8FEB86659FD93)
@@ -56,19 +59,25 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, columns: Sequence[n
 
 
 class MappedTable:
-    """The shards of one table in a folder of this machine. Each is mapped when it is first needed."""
+    """The shards of one table in a folder of this machine.
+
+    Each is mapped when it is first needed. The first ``KEPT_MAPPINGS`` stay so, and any others are mapped per use.
+    """
 
     def __init__(self, folder: str, shards: int, width: int) -> None:
         self.folder, self.shards, self.width = folder, shards, width
         self._mapped: dict[int, tuple[np.ndarray, ...]] = {}
 
     def _shard(self, shard: int) -> tuple[np.ndarray, ...]:
-        if shard not in self._mapped:
-            with pa.memory_map(_shard_path(self.folder, shard)) as source:
-                batch = pa.ipc.open_file(source).get_batch(0)
-            directory, keys, codes, rows = (column.values.to_numpy() for column in batch.columns)
-            self._mapped[shard] = directory, keys, codes, rows.reshape(-1, self.width)
-        return self._mapped[shard]
+        if shard in self._mapped:
+            return self._mapped[shard]
+        with pa.memory_map(_shard_path(self.folder, shard)) as source:
+            batch = pa.ipc.open_file(source).get_batch(0)
+        directory, keys, codes, rows = (column.values.to_numpy() for column in batch.columns)
+        arrays = directory, keys, codes, rows.reshape(-1, self.width)
+        if len(self._mapped) < KEPT_MAPPINGS:
+            self._mapped[shard] = arrays
+        return arrays
 
     def histogram(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct rows of counts in a shard, and how many hashes have each."""

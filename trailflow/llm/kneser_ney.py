@@ -9,6 +9,7 @@ lower order on to one more shuffle. Scoring shuffles nothing: workers memory-map
 from __future__ import annotations
 
 import json
+import math
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -26,19 +27,21 @@ from pyspark.sql import functions as F
 from trailflow.llm.arrays import expand, hash_rows, mix, narrow, sort_rows
 from trailflow.llm.corpus import texts_of
 from trailflow.llm.hash_arrays import MappedTable, by_shard, write_shard
-from trailflow.llm.words import Words, text_blocks
+from trailflow.llm.words import BLOCK_BYTES, Words, text_blocks
 from trailflow.session import shuffle_partitions
 from trailflow.storage import folder_bytes, join_path, materialize, qualified, read_text, scratch_folder, write_text
 from trailflow.task_files import mounted_path
 
 ORDER = 3
-SHARD_TOKENS = 1_000_000
+SHARD_TOKENS = 4_000_000
 MAX_SHIPPED_BYTES = 64 << 30
 
 _DESCRIPTION = "model.json"
 _RUN_SCHEMA = "shard int, run binary"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 _COUNT_BLOCK_BYTES = 6 << 20
+# Every block of text visits every shard, at a fixed cost per visit. Up to so many shards, that cost is slight.
+_FEW_SHARDS = 256
 # No word holds a space, so the hash of one can stand for the end mark.
 _END_HASH = np.uint64(xxhash.xxh3_64_intdigest(b" "))
 # Id 0 is any unknown word, and the next one the mark that stands before the beginning of a text.
@@ -88,8 +91,8 @@ def train_model(
     """Count all texts of ``docs`` and store the model in ``folder``, or else until the application ends.
 
     A null or empty text is an end mark alone, and a repeated row counts again. Ids and other columns play no part.
-    The model of an empty table knows no token and gives every text the score 0. The shards grow in number, not in
-    size: there is one for every ``shard_tokens`` tokens.
+    The model of an empty table knows no token and gives every text the score 0. One task sorts one shard, and
+    there is at least one for every ``shard_tokens`` tokens; fewer and larger shards make scoring cheaper.
     """
     if order < 1:
         raise ValueError(f"order must be at least 1, not {order}")
@@ -98,7 +101,7 @@ def train_model(
     words = texts.mapInArrow(_count_words, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
     words = materialize(words, "vocabulary")
     tokens, size = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    shards = max(-(-tokens // shard_tokens), min(shuffle_partitions(spark), 1 + 100 * tokens // shard_tokens))
+    shards = shard_count(tokens, shuffle_partitions(spark), shard_tokens)
     folder = qualified(spark, folder or scratch_folder(spark, "ngrams"))
     model = NgramModel(folder, uuid.uuid4().hex, order, shards, tokens, size)
 
@@ -115,6 +118,13 @@ def train_model(
     return model
 
 
+def shard_count(tokens: int, tasks: int, shard_tokens: int = SHARD_TOKENS) -> int:
+    """How many shards a model gets. While they are few they stay small, to keep ``tasks`` busy; then they fill up."""
+    full = tokens / shard_tokens
+    small = max(4 * full, min(tasks, 400 * full), 1)
+    return math.ceil(max(full, min(small, _FEW_SHARDS)))
+
+
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     """For every row of ``docs``: ``score``, the log10 probability of its whole text, and its ``perplexity``.
 
@@ -123,10 +133,11 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     text is an end mark alone. Null and repeated ids pass through, row for row, and other columns are ignored.
     """
     _ship(docs.sparkSession, model, range(model.order + 1))
+    block_bytes = BLOCK_BYTES * min(4, math.ceil(model.shards / _FEW_SHARDS))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, *tables = (model.table(length) for length in range(model.order + 1))
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes):
             known, tokens, lengths = _look_up_tokens(block["text"], vocabulary)
             text_of, positions = expand(lengths)
             smoothed = (known[:, 1] + 1) / (model.train_tokens + model.vocabulary_size + 1)
