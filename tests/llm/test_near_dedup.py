@@ -81,6 +81,16 @@ def test_crowds_that_span_many_tiles_lose_no_link(spark):
     assert_same_rows(found.drop("row_count"), classes_by_hand(rows))
 
 
+def test_a_crowd_is_one_class_although_its_anchors_lie_outside_it(spark):
+    base = prose(0, 200)
+    strays = [edited(base, seed, 6) for seed in range(20)]
+    rows = list(enumerate([*strays, *(f"{base} tail{number}" for number in range(300))]))
+    expected = classes_by_hand(rows)
+    assert max(size for _, _, size, _ in expected) >= 300 and sum(kept for *_, kept in expected) > 10
+    found = near_duplicate_classes(documents(spark, rows), Settings(tile_shingles=16_384))
+    assert_same_rows(found.drop("row_count"), expected)
+
+
 def test_one_whole_row_stays_for_each_class(spark):
     text = prose(0, 100)
     stay = [(1, text), (3, prose(3, 100)), (4, None), (None, "x"), (None, "y")]

@@ -136,19 +136,22 @@ def _slices(load: Column, settings: Settings) -> Column:
     return F.ceil(load / settings.tile_shingles)
 
 
-def _slice_among(slices: Column | str) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "version"), slices)
+def _slice_among(slices: Column, *salt: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "version", *salt), slices)
 
 
 def _anchor_tiles(members: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """The tiles in which the texts around each anchor meet, and the anchors that needed more than one."""
+    """The tiles in which the texts around each anchor meet, and the anchors that needed more than one.
+
+    Each anchor deals its crowd in its own way, so the slices of near copies join up even if no anchor is like them.
+    """
     around = materialize(members.select("anchor", "doc_id", "version", "load").distinct(), "neighbours")
     crowded = around.groupBy("anchor").agg(_slices(F.sum("load"), settings).alias("slices")).where("slices > 1")
     crowded = materialize(crowded, "crowds")
     slices = F.coalesce("slices", F.lit(1))
     own = F.when(F.col("doc_id") == F.col("anchor"), F.sequence(F.lit(0), slices - 1))
     seats = skew_join(around, crowded, ["anchor"], "left")
-    seats = seats.withColumn("slice", F.explode(own.otherwise(F.array(_slice_among(slices)))))
+    seats = seats.withColumn("slice", F.explode(own.otherwise(F.array(_slice_among(slices, "anchor")))))
     tile = F.xxhash64("anchor", "slice").alias("tile")
     return seats.select(tile, "doc_id", "version", F.col("doc_id").alias("class_id")), crowded
 
