@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tests.made_up import scan, small_course, write_tables
 from tests.support import assert_same_rows, rows_of, run_sql
 from trailflow.models.forecasts import forecast_dropouts, forecast_finish_times
+from trailflow.models.suspicion import _lockstep
 from trailflow.queries import learning
 from trailflow.queries.learning_sql import FORECAST_OUTCOMES_SQL, LEG_SHARES_SQL, SHADOWING_SQL
 from trailflow.sources.tables import Race
+from trailflow.storage import small_frame
 
 
 def test_finish_forecast_beats_the_median_of_the_route(spark, race_dir):
@@ -143,6 +145,17 @@ def test_a_carried_bib_is_found_inside_a_pack_of_300(spark, tmp_path):
     assert list(ranking.shadowing.unique()) == [1 / 299]
 
 
+def test_lockstep_holds_across_many_reads_ties_and_the_turn_of_a_minute(spark):
+    runs = {"ahead": [1000] * 3, "behind": [1400] * 3, "before": [59_950] * 3, "after": [60_050] * 3}
+    runs |= {f"between{n}": [1100 + n, 100_000 + 1000 * n, 100_000 + 1000 * n] for n in range(60)}
+    runs |= {f"tied{n}": [10_000] * 3 for n in range(60)}
+    runs |= {"steady": [20_000] * 5, "once_apart": [20_050] * 4 + [20_500], "twice_apart": [20_000] * 3 + [25_000] * 2}
+    reads = [(name, f"p{n}", "gate", 1_800_000 * n + ms) for name, times in runs.items() for n, ms in enumerate(times)]
+    sightings = small_frame(spark, reads, "member string, site string, sensor string, ms long")
+    expected = {"ahead": 0.2, "behind": 0.2, "before": 0.8, "after": 0.8, "steady": 0.9, "once_apart": 0.9}
+    assert dict(rows_of(_lockstep(sightings))) == expected | {f"tied{n}": 1 for n in range(60)}
+
+
 def test_every_sighted_runner_gets_a_suspicion_score(spark, awkward_dir):
     ranking = learning.suspicious_runner_scores(spark, awkward_dir).toPandas()
     shadowing = dict(rows_of(run_sql(awkward_dir, SHADOWING_SQL)))

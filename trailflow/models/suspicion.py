@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trailflow.analytics.companions import TOGETHER, first_sightings
 from trailflow.operators.components import connected_components
 from trailflow.operators.joins import broadcast_if_small, lookup_join, skew_join
-from trailflow.operators.proximity import close_links
+from trailflow.operators.proximity import Closeness, close_links, close_pairs
 from trailflow.operators.ranking import with_rank
 from trailflow.race.dimensions import checkpoint_map, course_stages, with_route_name
 from trailflow.race.scans import is_wrong_route, with_checkpoint
@@ -30,9 +30,9 @@ _SCORE_STEPS = 1000
 # Legs vary by up to so many standard deviations for no reason, and nobody is this many times as fast as the field.
 _ORDINARY_DEVIATIONS = 3
 _IMPOSSIBLE_SPEED = 3
-# Two bibs on one person are read within this time, with fewer than so many other reads between them.
+# Two bibs on one person are read less than this time apart.
 _CARRIED_MS = 500
-_CARRIED_READS = 32
+_CARRIED = Closeness(within_ms=_CARRIED_MS - 1, min_sites=TOGETHER.min_sites)
 
 
 def suspicion_scores(race: Race) -> DataFrame:
@@ -81,30 +81,21 @@ def _signs(race: Race) -> DataFrame:
 
 
 def _lockstep(sightings: DataFrame) -> DataFrame:
-    """The ``lockstep`` of each runner who had the same bib among the nearest reads at all stages, or all but one.
+    """The ``lockstep`` of each runner who was read together with one other bib at all stages, or all but one.
 
-    A read is paired only with the few that follow it on its scanner, so a pack costs its size and not its pairs.
+    The stages are those of the bib that was read at fewer, and the two must meet at three at least.
     """
-    scanner = ("site", "sensor")
-    among_ties = F.row_number().over(Window.partitionBy("ms", *scanner).orderBy("member"))
-    following = Window.partitionBy(*scanner, F.floor(F.col("ms") / 60_000)).orderBy("ms", "member")
-    nearest = F.collect_list(F.struct("member", "ms", "stages")).over(following.rowsBetween(1, _CARRIED_READS))
+    sightings = materialize(sightings, "pack-sightings")
+    stages = sightings.groupBy("member").count()
     pairs = (
-        sightings.withColumn("stages", F.count("*").over(Window.partitionBy("member")))
-        .withColumn("among_ties", among_ties)
-        .where(F.isnotnull("sensor") & (F.col("among_ties") <= _CARRIED_READS))
-        .withColumn("nearest", nearest)
-        .withColumn("other", F.explode(F.filter("nearest", lambda other: other["ms"] < F.col("ms") + _CARRIED_MS)))
-        .groupBy(F.least("member", "other.member").alias("a"), F.greatest("member", "other.member").alias("b"))
-        .agg(
-            F.count("*").alias("together"),
-            F.max(F.least("stages", "other.stages")).alias("stages"),
-            F.max(F.col("other.ms") - F.col("ms")).alias("gap_ms"),
-        )
-        .where(F.col("together") >= F.greatest(F.col("stages") - 1, F.lit(TOGETHER.min_sites)))
+        close_pairs(sightings, _CARRIED)
+        .where(F.col("sites_together") >= F.col("sites_shared") - 1)  # Spares the joins a pack's chance meetings.
+        .join(stages.toDF("a", "stages_a"), "a")
+        .join(stages.toDF("b", "stages_b"), "b")
+        .where(F.col("sites_together") >= F.least("stages_a", "stages_b") - 1)
     )
     partners = pairs.withColumn("runner_id", F.explode(F.array("a", "b"))).groupBy("runner_id")
-    return partners.agg(F.round(1 - F.min("gap_ms") / _CARRIED_MS, 3).alias("lockstep"))
+    return partners.agg(F.round(1 - F.min("max_gap_ms") / _CARRIED_MS, 3).alias("lockstep"))
 
 
 def _runs(race: Race, sightings: DataFrame) -> DataFrame:
