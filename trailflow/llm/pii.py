@@ -15,6 +15,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -26,6 +27,7 @@ from trailflow.llm.pii_candidates import KINDS, TRIGGER, Span, candidates, certa
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "certain": pa.bool_()}))
 _CANDIDATE_SCHEMA = "draw long, number long, kind string, label boolean, features array<long>"
 _CANDIDATES_AT_ONCE = 4096
+_WORD_CHARACTER = regex.compile(r"\w")
 
 
 @dataclass(frozen=True)
@@ -99,9 +101,9 @@ def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``doc_id`` and the ``spans`` of the whole text of every row: ``start``, ``end``, ``kind`` and if ``certain``.
 
     Spans are in order of start, then of ``KINDS``. Certain spans of different kinds may overlap. Of overlapping
-    candidates the likeliest is taken, then the longest, then the first. A null or empty text has no spans, and a
-    long one is searched to its end. Null and repeated ids pass through, other columns are ignored, and an empty
-    table gives no rows. Nothing is shuffled.
+    candidates the likeliest is taken, then the longest, then the first, but a whole secret goes before its pieces.
+    A null or empty text has no spans, and a long one is searched to its end. Null and repeated ids pass through,
+    other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
 
     def spans(texts: pa.Array) -> pa.Array:
@@ -164,7 +166,7 @@ def _texts_with_trigger(texts: pa.Array) -> Iterator[tuple[int, str]]:
 
 
 def _select_spans(text: str, model: SpanModel) -> list[tuple[int, int, str, bool]]:
-    """The certain spans, and each accepted candidate that covers something more and overlaps no likelier one."""
+    """The certain spans, and each accepted candidate that covers something more and overlaps no better one."""
     chosen = [(*span, True) for span in certain_spans(text)]
     is_certain, is_added = bytearray(len(text)), bytearray(len(text))
     for start, end, *_ in chosen:
@@ -177,13 +179,25 @@ def _select_spans(text: str, model: SpanModel) -> list[tuple[int, int, str, bool
         for span, probability in zip(spans, model.probabilities(features)):
             if probability >= model.thresholds[span.kind]:
                 accepted.append((-probability, span.start - span.end, span))
-    for *_, (start, end, kind) in sorted(accepted):
+    pieces = set(_pieces_of_secrets(text, [span for *_, span in accepted]))
+    for *_, (start, end, kind) in sorted(accepted, key=lambda ranked: (ranked[-1] in pieces, ranked)):
         if 1 not in is_added[start:end]:
             is_added[start:end] = b"\1" * (end - start)
             chosen.append((start, end, kind, False))
     return sorted(chosen, key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
 
 
+def _pieces_of_secrets(text: str, spans: Iterable[Span]) -> Iterator[Span]:
+    """The spans that lie inside a secret among them, and would leave more of it in the text than punctuation."""
+    start = end = 0
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+        if span.end <= end:
+            if _WORD_CHARACTER.search(text, start, span.start) or _WORD_CHARACTER.search(text, span.end, end):
+                yield span
+        elif span.kind == "secret":
+            start, end, _ = span
+
+
 def _replace_spans(text: str, spans: Iterable[tuple[int, int, str, bool]]) -> str:
     pieces, done = [], 0
     for start, end, kind, _ in spans:

@@ -49,7 +49,7 @@ _GENERATORS = [
         ("phone", r"(?<![0-9+])(?:\+|\(?0)(?=(?:[0-9][ )./-]{0,2}){8})[0-9]{1,4}\)?(?:[ ./-]?[0-9]{2,8}+){1,4}\b"),
         ("ssn", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
         ("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?![A-Za-z0-9])"),
-        ("secret", r"""(?<=\w["']? ?[=:] ?["']?)[^\s"'=:,;]{6,200}+={0,2}"""),
+        ("secret", r"""(?<=\w["']? ?[=:] ?["']?)[^\s"'=:,;]{6,}+={0,2}"""),
         ("secret", rf"(?<![\w+-])(?={_KEY_PREFIX}|[A-Za-z_+-]{{0,40}}+[0-9])[A-Za-z0-9_+-]{{16,}}+={{0,2}}"),
     )
 ]

@@ -28,6 +28,8 @@ _ALPHABETS = {
     "%": "0123456789abcdef",
     "^": string.ascii_uppercase + "234567",
     "*": string.ascii_letters + string.digits,
+    "&": string.ascii_letters + string.digits + "+/",
+    "$": string.ascii_letters + string.digits + "-_",
 }
 # Forms that are personal data wherever they stand.
 _EVIDENT = {
@@ -53,7 +55,12 @@ _AMBIGUOUS = {
     "card": ("#" * 13, "#" * 15, "#" * 19),
     "phone": ("##########", "### ### ####", "0##########"),
     "ssn": ("#########", "### ## ####"),
-    "secret": (*("%" * size for size in (12, 16, 20, 32, 40, 64)), *("*" * size for size in (8, 12, 24, 40)), "~##!~"),
+    "secret": (
+        *("%" * size for size in (12, 16, 20, 32, 40, 64, 256)),
+        *("*" * size for size in (8, 12, 24, 40)),
+        *("~##!~", "&" * 240, "&" * 342 + "=="),
+        *(f"eyJ{'$' * 33}.eyJ{'$' * size}.{'$' * 43}" for size in (220, 900)),
+    ),
 }
 # Harmless forms that the generators propose.
 _LOOK_ALIKES = (
