@@ -165,3 +165,60 @@ def test_values_are_checked_at_every_depth(spark):
     values = small_frame(spark, [(text,) for text in cases], "text string")
     found = values.select("text", violations(F.parse_json("text"), F.parse_json(F.lit(json.dumps(SCHEMA)))))
     assert_same_rows(found, cases.items())
+
+
+def assert_violations(spark, cases: list[tuple]) -> None:
+    expected = [(json.dumps(schema), json.dumps(value), tuple(problems)) for schema, value, *problems in cases]
+    given = small_frame(spark, [case[:2] for case in expected], "schema string, value string").repartition(2)
+    assert_same_rows(given.select("*", violations(F.parse_json("value"), F.parse_json("schema"))), expected)
+
+
+def test_constants_patterns_and_exclusive_bounds(spark):
+    between = {"exclusiveMinimum": 0, "exclusiveMaximum": 1}
+    flagged = {"minimum": 0, "exclusiveMinimum": True, "maximum": 1, "exclusiveMaximum": False}
+    cases = [
+        *((between, 0, "$: exclusiveMinimum"), (between, 1, "$: exclusiveMaximum"), (between, 0.5), (between, "0")),
+        *((flagged, 0, "$: exclusiveMinimum"), (flagged, 1)),
+        *(({"const": None}, 0, "$: const"), ({"const": None}, None), ({"const": {"a": 1, "b": 2}}, {"b": 2.0, "a": 1})),
+        *(({"pattern": "^a+$"}, "ab", "$: pattern"), ({"pattern": "b"}, "abc"), ({"pattern": "b"}, 1)),
+    ]
+    assert_violations(spark, cases)
+
+
+def test_references_and_combined_schemas(spark):
+    one = {"oneOf": [{"type": "integer"}, {"minimum": 2}]}
+    nested = {"items": {"anyOf": [{"type": "null"}, {"type": "object", "properties": {"n": one}}]}}
+    link = {"properties": {"n": {"type": "integer"}, "next": {"$ref": "#/$defs/a~1b%20c"}}}
+    chain, deep = {"$defs": {"a/b c": link}, "$ref": "#/$defs/a~1b%20c"}, {"n": "x"}
+    for _ in range(40):
+        deep = {"n": 1, "next": deep}
+    cases = [
+        *((one, 1), (one, 2.5), (one, 3, "$: oneOf"), (one, 1.5, "$: oneOf")),
+        *(({"not": one}, 3), ({"not": one}, 1, "$: not")),
+        (nested, [None, {"n": 1}, {"n": 3}, 7], "$[2]: anyOf", "$[3]: anyOf"),
+        ({"allOf": [{"minimum": 2}, {"$ref": "#/allOf/0"}, {"type": "string"}]}, 1, "$: minimum", "$: type"),
+        *((chain, {"n": 1, "next": {}}), (chain, deep, "$" + ".next" * 40 + ".n: type")),
+        ({"type": "array", "items": {"$ref": "#"}}, [[], [[1]]], "$[1][0][0]: type"),
+    ]
+    assert_violations(spark, cases)
+
+
+def test_a_recursive_choice_is_followed_to_any_depth(spark):
+    schema = {"oneOf": [{"properties": {"op": {"const": op}, "of": {"$ref": "#"}}} for op in "abc"]}
+    sound, broken = {"op": "a"}, {"op": "z"}
+    for op in "abc" * 10:
+        sound, broken = {"op": op, "of": sound}, {"op": op, "of": broken}
+    assert_violations(spark, [(schema, sound), (schema, broken, "$: oneOf")])
+
+
+def test_a_rule_that_cannot_be_checked_is_a_problem(spark):
+    even = {"multipleOf": 2}
+    cases = [
+        ({"properties": {"n": even}}, {"n": 3}, "$.n: unchecked multipleOf"),
+        *(({"not": even}, 3, "$: unchecked multipleOf"), ({"anyOf": [even, {"minimum": 0}]}, 3)),
+        *(({"$ref": target}, 1, "$: unchecked $ref") for target in ("#", "#/lost", "#anchor", "other.json#")),
+        ({"pattern": "("}, "a", "$: unchecked pattern"),
+        ({"items": [{"type": "string"}]}, [1], "$: unchecked items"),
+        ({"title": "t", "x-note": 1, "properties": {"multipleOf": {"default": even}}}, {"multipleOf": 3}),
+    ]
+    assert_violations(spark, cases)

@@ -1,36 +1,195 @@
 """Checking JSON values against JSON Schemas that are themselves data, by column expressions alone.
 
-The keywords are those that tool definitions use: ``type``, ``enum``, ``required``, ``properties``,
-``additionalProperties``, ``items``, and the bounds on numbers, string lengths and array sizes. Others are ignored.
+The keywords are ``type``, ``enum``, ``const``, ``pattern``, ``required``, ``properties``, ``additionalProperties``,
+``items``, the bounds on numbers, string lengths and array sizes, ``allOf``, ``anyOf``, ``oneOf``, ``not``, and ``$ref``
+with a pointer into the same schema. A value that comes under any other rule is reported as ``unchecked``, so that
+it never passes unseen. Annotations, ``format`` among them, and keywords outside the standard are no rules.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trailflow.sources.json_documents import json_type
 
+_CHOICES = ["anyOf", "oneOf", "not"]
+_UNCHECKED = [
+    *("multipleOf", "uniqueItems", "contains", "prefixItems", "unevaluatedItems", "minProperties", "maxProperties"),
+    *("patternProperties", "propertyNames", "unevaluatedProperties", "dependencies", "dependentRequired"),
+    *("dependentSchemas", "if", "$dynamicRef", "$recursiveRef"),
+]
+# A scope is the branch of the innermost choice under which a value is checked, and null outside all choices.
+_SCOPE = "struct<choice: string, branch: int>"
+_STATE = f"""struct<
+    nodes: array<struct<
+        path: string, value: variant, kind: string, schema: variant, scope: {_SCOPE}, followed: array<string>>>,
+    found: array<struct<scope: {_SCOPE}, text: string, certain: boolean>>,
+    choices: array<struct<scope: {_SCOPE}, path: string, id: string, rule: string, branches: int>>>"""
+
 
 def violations(value: Column, schema: Column) -> Column:
     """What is wrong with a variant ``value`` by a variant ``schema``, as sorted texts such as ``$.limit: maximum``.
 
-    Value and schema are walked together, one level of nesting per step, so any depth takes the same plan.
+    Value and schema are walked together, one level of nesting per step, so any depth takes the same plan. Then the
+    choices met on the way, such as ``anyOf``, are settled from the innermost outwards.
     """
 
-    def descend(state: Column, _: Column) -> Column:
-        found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _own_violations)))
-        return F.struct(F.flatten(F.transform(state["nodes"], _children)).alias("nodes"), found.alias("found"))
+    def finish(state: Column) -> Column:
+        found = F.aggregate(F.reverse(state["choices"]), state["found"], _settle)
+        circling = F.transform(state["nodes"], lambda node: F.concat(node["path"], F.lit(": unchecked $ref")))
+        return F.array_sort(F.array_union(found["text"], circling))
+
+    return F.transform(F.transform(F.array(schema), lambda root: _walk(value, root)), finish)[0]
+
+
+def _walk(value: Column, root: Column) -> Column:
+    def descend(state: Column) -> Column:
+        def visit(node: Column, index: Column) -> Column:
+            # The number of choices so far tells apart all steps that add one.
+            name = F.concat_ws("/", F.size(state["choices"]), index)
+            keywords = F.array(F.coalesce(F.map_keys(_members(node["schema"])), F.array()))
+            return F.transform(keywords, lambda present: _visit(node, present, name, root))[0]
+
+        def gather(visits: Column) -> Column:
+            def still_matters(node: Column) -> Column:
+                """Walking on in a branch that has failed would make a recursive choice cost exponential time."""
+                failed = F.filter(F.flatten(visits["found"]), lambda finding: finding["certain"])["scope"]
+                return node["scope"].isNull() | ~F.exists(failed, lambda scope: scope.eqNullSafe(node["scope"]))
+
+            grown = (F.concat(state[name], F.flatten(visits[name])).alias(name) for name in ("found", "choices"))
+            return F.struct(F.filter(F.flatten(visits["nodes"]), still_matters).alias("nodes"), *grown)
+
+        return F.transform(F.array(F.transform(state["nodes"], visit)), gather)[0]
+
+    def repeat(step: Callable[[Column], Column], last: Column, start: Column) -> Column:
+        times = F.sequence(F.lit(0), last)
+        return F.aggregate(times, start, lambda now, _: F.when(F.size(now["nodes"]) > 0, step(now)).otherwise(now))
+
+    # A reference may lead through the schema once more at each level of the value.
+    steps = F.regexp_count(F.to_json(root), F.lit(r"\{"))
+    levels = F.regexp_count(_text(value), F.lit(r"[\[{]"))
+    start = F.struct(F.array(_node(F.lit("$"), value, root, F.lit(None))), F.array(), F.array()).cast(_STATE)
+    return repeat(lambda state: repeat(descend, steps, state), levels, start)
+
+
+def _visit(node: Column, keywords: Column, name: Column, root: Column) -> Column:
+    """The ``nodes`` that follow from one, what is ``found`` at it, and the ``choices`` that it opens."""
+
+    def schemas(rule: Column) -> Column:
+        given = _members(node["schema"])[rule]
+        return (
+            F.when(rule == "$ref", F.filter(F.array(_target(node, root)), lambda target: target.isNotNull()))
+            .when(rule == "not", F.array(given))
+            .otherwise(F.coalesce(F.try_variant_get(given, "$", "array<variant>"), F.array()))
+        )
+
+    def branches(rule: Column) -> Column:
+        def branch(schema: Column, index: Column) -> Column:
+            own = F.struct(F.concat(name, rule).alias("choice"), index.alias("branch"))
+            scope = F.when(rule.isin(_CHOICES), own).otherwise(node["scope"])
+            followed = F.when(rule == "$ref", F.array(_keyword(node, "$ref", "string"))).otherwise(F.array())
+            changed = node.withField("schema", schema).withField("scope", scope)
+            return changed.withField("followed", F.concat(node["followed"], followed))
+
+        return F.transform(schemas(rule), branch)
+
+    def choice(rule: Column) -> Column:
+        own = {"id": F.concat(name, rule), "rule": rule, "branches": F.size(schemas(rule))}
+        return _struct(scope=node["scope"], path=node["path"], **own)
+
+    same_value = F.flatten(F.transform(_among(keywords, ["$ref", "allOf", *_CHOICES]), branches))
+    return _struct(
+        nodes=F.concat(_children(node), same_value),
+        found=F.concat(
+            F.transform(_own_violations(node), lambda text: _finding(node, text, certain=True)),
+            F.transform(_unchecked(node, keywords, root), lambda text: _finding(node, text, certain=False)),
+        ),
+        choices=F.transform(_among(keywords, _CHOICES), choice),
+    )
+
+
+def _settle(found: Column, choice: Column) -> Column:
+    """Replace what was found in the branches of a choice by its verdict, or by the unchecked rules that it rests on."""
+    inside = F.filter(found, lambda finding: finding["scope"]["choice"] == choice["id"])
+    outside = F.filter(found, lambda finding: ~finding["scope"]["choice"].eqNullSafe(choice["id"]))
+
+    def branches_without(findings: Column) -> Column:
+        return choice["branches"] - F.size(F.array_distinct(findings["scope"]["branch"]))
+
+    least, most = branches_without(inside), branches_without(F.filter(inside, lambda finding: finding["certain"]))
+    rule = choice["rule"]
+    is_broken = F.when(rule == "not", least > 0).otherwise((most == 0) | ((rule == "oneOf") & (least > 1)))
+    broken = _finding(choice, F.concat_ws(": ", choice["path"], rule), certain=True)
+    doubts = F.filter(inside, lambda finding: ~finding["certain"])["text"]
+    return (
+        F.when(is_broken, F.concat(outside, F.array(broken)))
+        .when((least == most) | ((rule == "anyOf") & (least > 0)), outside)
+        .otherwise(F.concat(outside, F.transform(doubts, lambda text: _finding(choice, text, certain=False))))
+    )
 
-    root = F.array(_node(F.lit("$"), value, schema))
-    start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("found"))
-    steps = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    return F.array_sort(F.aggregate(steps, start, descend)["found"])
 
+def _target(node: Column, root: Column) -> Column:
+    """The schema that a ``$ref`` points to; null if it lies elsewhere, or was already followed for the same value."""
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    kind = json_type(_text(value)).alias("kind")
-    return F.struct(path.alias("path"), value.alias("value"), kind, schema.alias("schema"))
+    def enter(schema: Column, token: Column) -> Column:
+        key = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        item = F.get(F.try_variant_get(schema, "$", "array<variant>"), key.try_cast("int"))
+        return F.coalesce(_members(schema)[key], item)
+
+    reference = _keyword(node, "$ref", "string")
+    pointer = F.try_url_decode(F.replace(reference, F.lit("+"), F.lit("%2B")))
+    # An ``$id`` below the root would give the pointers under it another origin.
+    root_ids = _members(root)["$id"].isNotNull().cast("int")
+    has_one_origin = F.regexp_count(F.to_json(root), F.lit(r'"\$id":"[^#]')) <= root_ids
+    can_follow = pointer.rlike("^#(/|$)") & ~F.array_contains(node["followed"], reference) & has_one_origin
+    return F.when(can_follow, F.aggregate(F.regexp_extract_all(pointer, F.lit("/([^/]*)")), root, enter))
+
+
+def _pattern(node: Column) -> Column:
+    """The ``pattern`` if it compiles, since matching against a faulty one would fail the whole job."""
+    pattern = _keyword(node, "pattern", "string")
+    return F.when(pattern.isNotNull(), F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern))
+
+
+def _unchecked(node: Column, keywords: Column, root: Column) -> Column:
+    is_unusable = {
+        "$ref": _target(node, root).isNull(),
+        "pattern": (node["kind"] == "string") & _pattern(node).isNull(),
+        "items": _keyword(node, "items", "array<variant>").isNotNull(),
+    }
+
+    def is_unchecked(rule: Column) -> Column:
+        answer = rule.isin(_UNCHECKED)
+        for name, condition in is_unusable.items():
+            answer = F.when(rule == name, condition).otherwise(answer)
+        return answer
+
+    rules = F.filter(keywords, is_unchecked)
+    return F.transform(rules, lambda rule: F.concat(node["path"], F.lit(": unchecked "), rule))
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+
+def _node(path: Column, value: Column, schema: Column, scope: Column) -> Column:
+    followed = F.array().cast("array<string>")
+    return _struct(path=path, value=value, kind=json_type(_text(value)), schema=schema, scope=scope, followed=followed)
+
+
+def _finding(origin: Column, text: Column, *, certain: bool) -> Column:
+    return _struct(scope=origin["scope"], text=text, certain=F.lit(certain))
+
+
+def _among(keywords: Column, names: list[str]) -> Column:
+    return F.filter(keywords, lambda keyword: keyword.isin(names))
+
+
+def _members(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string, variant>")
 
 
 def _text(value: Column) -> Column:
@@ -55,16 +214,26 @@ def _own_violations(node: Column) -> Column:
     def bound(name: str) -> Column:
         return F.to_json(_keyword(node, name, "variant")).try_cast("double")
 
+    def exclusive(name: str) -> Column:
+        """Older drafts write ``true`` here, which makes the plain bound exclusive."""
+        given = F.to_json(_keyword(node, f"exclusive{name.title()}", "variant"))
+        return F.when(given == "true", bound(name)).otherwise(given.try_cast("double"))
+
     # The JSON of one type's name, or of a list of them, can be searched since no name is part of another.
     types = F.to_json(_keyword(node, "type", "variant"))
     as_integer = types.contains("integer") & F.coalesce(number % 1 == 0, F.lit(False))
     options = F.transform(_keyword(node, "enum", "array<variant>"), _text)
+    pattern = _pattern(node)
     is_broken = {
         "not allowed": ~F.try_variant_get(node["schema"], "$", "boolean"),
         "type": ~(types.contains(kind) | as_integer),
         "enum": ~F.array_contains(options, _text(node["value"])),
+        "const": F.to_json(_keyword(node, "const", "variant")) != _text(node["value"]),
+        "pattern": F.when((kind == "string") & pattern.isNotNull(), ~F.regexp_like(_value(node, "string"), pattern)),
         "minimum": bound("minimum") > number,
         "maximum": bound("maximum") < number,
+        "exclusiveMinimum": exclusive("minimum") >= number,
+        "exclusiveMaximum": exclusive("maximum") <= number,
         "minLength": bound("minLength") > characters,
         "maxLength": bound("maxLength") < characters,
         "minItems": bound("minItems") > items,
@@ -80,13 +249,18 @@ def _own_violations(node: Column) -> Column:
 def _children(node: Column) -> Column:
     """The members or items of a value for which its schema has a schema in turn."""
 
+    def for_the_rest(name: str, unchecked: str) -> Column:
+        """Beside an unchecked rule for some members or items, it is not known which the rest are."""
+        return F.when(_keyword(node, unchecked, "variant").isNull(), _keyword(node, name, "variant"))
+
     def member(entry: Column) -> Column:
         declared = F.try_element_at(_keyword(node, "properties", "map<string, variant>"), entry["key"])
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties", "variant"))
-        return _node(F.concat(node["path"], F.lit("."), entry["key"]), entry["value"], schema)
+        schema = F.coalesce(declared, for_the_rest("additionalProperties", "patternProperties"))
+        return _node(F.concat(node["path"], F.lit("."), entry["key"]), entry["value"], schema, node["scope"])
 
     def item(value: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], index), value, _keyword(node, "items", "variant"))
+        path = F.format_string("%s[%d]", node["path"], index)
+        return _node(path, value, for_the_rest("items", "prefixItems"), node["scope"])
 
     members = F.transform(F.map_entries(_value(node, "map<string, variant>")), member)
     children = F.coalesce(members, F.transform(_value(node, "array<variant>"), item), F.array())

@@ -36,7 +36,8 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     comes right after its call, and a call after all calls it depends on. ``message`` has sorted keys at every
     level, no spaces and shortest numbers. ``problems`` is empty for a message that is fit to train on. It may name
     ``malformed``, ``duplicate_id``, ``unanswered``, ``orphan_result``, ``unknown_tool``, ``unknown_dependency``,
-    ``dependency_cycle`` (such calls come last) and whatever the arguments violate.
+    ``dependency_cycle`` (such calls come last), whatever the arguments violate, and any rule of their schema that
+    could not be checked, such as ``$.n: unchecked multipleOf``.
 
     A null or empty text is empty prose, and a long one is never cut. Repeated rows count once. Null is a
     conversation, a turn and a role like any other, and the null turn comes first. Different rows with one turn
