@@ -23,7 +23,7 @@ from trailflow.operators.inversions import count_passes, weighted_passes
 from trailflow.operators.joins import broadcast_if_small, lookup_join, skew_join
 from trailflow.operators.lookups import narrowed, write_by_key
 from trailflow.operators.near_match import one_edit_apart
-from trailflow.operators.priority import merge_by_priority
+from trailflow.operators.priority import fold_candidates, merge_by_priority
 from trailflow.operators.proximity import Closeness, close_links, close_pairs
 from trailflow.operators.ranking import exact_median, number_rows, with_rank
 from trailflow.operators.upsert import AppendTable, UpsertTable
@@ -146,6 +146,15 @@ def test_the_highest_priority_wins_and_then_the_earliest_time(spark):
     )
 
 
+def test_folding_shrinks_a_hot_key_without_a_shuffle_and_leaves_the_merge_alone(spark):
+    rows = [("hot", 0, 1000 - number, 1) for number in range(1000)]
+    rows += [("hot", 5, None, 2), ("b", 0, None, 1), ("b", 0, 4, 1), (None, 0, 7, 3), (None, 0, 6, 1)]
+    candidates = small_frame(spark, rows, "key string, priority int, time long, copies int").coalesce(1)
+    folded, priorities = fold_candidates(candidates, ["key"], "time"), {"low": 0, "high": 5}
+    assert folded.count() == 4 and "Exchange" not in physical_plan(folded)
+    assert_same_rows(*(merge_by_priority(each, ["key"], "time", priorities) for each in (folded, candidates)))
+
+
 def test_sessions_break_only_at_longer_gaps(spark):
     times = [-61, -31, -1, -1, 29, 60, 200, *range(1000, 2000, 30)]
     events = [("k", at(ms)) for ms in times] + [("k", None), ("idle", None)]

@@ -8,8 +8,9 @@ import pytest
 
 from tests.support import physical_plan
 from trailflow.config import DEFAULT_EVENT
+from trailflow.operators import joins
 from trailflow.queries import audits, ingestion, layers, people, results
-from trailflow.race.merge import revised_checkins, silver_checkins
+from trailflow.race.merge import merged_by_runner, revised_checkins, silver_checkins
 from trailflow.sources.tables import Race
 
 
@@ -84,6 +85,13 @@ def test_scans_are_read_once_and_reduced_before_their_first_shuffle(large, small
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
+def test_the_shared_merge_shuffles_the_scans_once_on_their_way_to_the_roster(large, small_dir, monkeypatch):
+    monkeypatch.setattr(joins, "DIMENSION_BYTES", 0)
+    race = Race.from_folder(large, small_dir)
+    (path,) = operators_above(physical_plan(race.runners.join(merged_by_runner(race), "runner_id", "left")), "checkins")
+    assert re.findall("MapInArrow|Exchange", "".join(path)) == ["MapInArrow", "Exchange"]
+
+
 def test_the_month_of_logins_is_filtered_in_the_scan(large, small_dir):
     ((scan, *_),) = operators_above(physical_plan(people.logins_per_user_month(large, small_dir)), "access_log")
     for pushed in ("EqualTo(event_name,login)", "GreaterThanOrEqual(logged_at", "LessThan(logged_at"):

@@ -21,6 +21,7 @@ from tests.made_up import GUN, scan, small_course, workbook, write_tables
 from tests.support import assert_same_rows, bytes_read, rows_of, run_sql
 from trailflow import cli
 from trailflow.config import DEFAULT_EVENT
+from trailflow.operators import joins
 from trailflow.plans.bronze import Source, ingest, parsed_tables, raw_files
 from trailflow.plans.exports import CheckinsByRoute
 from trailflow.plans.gold import read_gold
@@ -177,6 +178,28 @@ def test_several_routes_read_the_scans_once(spark, tmp_path):
     assert 0.9 * size < bytes_read(spark, lambda: layers.gold_timelines(spark, data_dir)) < 1.5 * size
 
 
+def test_routes_that_share_a_large_merge_get_the_rows_of_their_own_runs(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "DIMENSION_BYTES", 0)
+    lake = Lake(spark, str(tmp_path))
+    build_silver(lake, Race.from_folder(spark, awkward_dir), ["all", "10km", "25km"])
+    everyone, short, long = (lake.read("silver", route, "checkins") for route in ("all", "10km", "25km"))
+    assert_same_rows(everyone, run_sql(awkward_dir, layers_sql.SILVER_ALL_ROUTES_SQL))
+    assert_same_rows(short.union(long), run_sql(awkward_dir, layers_sql.SILVER_BY_ROUTE_SQL))
+
+
+def test_bronze_takes_no_more_room_than_a_well_compressed_source(spark, tmp_path):
+    rng = random.Random(0)
+    scans = [scan(number, rng.randbytes(12).hex(), "s1", number) for number in range(20_000)]
+    source = Path(write_tables(tmp_path / "tables", checkins=scans), "checkins.parquet")
+    pq.write_table(pq.read_table(source), source, compression="zstd")
+    sources = [Source(str(source), "parquet", "checkins")]
+    ingest(Lake(spark, str(tmp_path)), {"10km": sources, "25km": sources})
+    for route in ("10km", "25km"):
+        folder = tmp_path / "bronze" / route / "checkins"
+        assert sum(part.stat().st_size for part in folder.glob("*.parquet")) <= source.stat().st_size
+        assert_same_rows(pq.read_table(folder).select(range(4)), [row[:4] for row in scans])
+
+
 def test_a_workbook_is_opened_once_for_all_its_sheets(spark, tmp_path):
     sheets = {"10k": [["BIB"], ["1"]], "25k": [["BIB"], ["2"], ["3"]]}
     size = (tmp_path / "times.xlsx").write_bytes(workbook(sheets, parts={"photo": random.Random(0).randbytes(10**6)}))

@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def fold_candidates(candidates: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Fewer candidates that :func:`merge_by_priority` merges to the same: one per key and priority in each Arrow batch.
+
+    This shrinks a hot key without a shuffle, so the caller is free to shuffle by only some of the keys. Spark's own
+    partial aggregate is always followed by a shuffle by all of them.
+    """
+    groups = [*keys, "priority"]
+    candidates = candidates.select(*groups, time, F.col("copies").cast("long"))
+
+    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.Table.from_batches([batch]).group_by(groups, use_threads=False)
+            folded = grouped.aggregate([(time, "min"), ("copies", "sum")])
+            folded = folded.select([*groups, f"{time}_min", "copies_sum"])
+            yield from folded.rename_columns(batch.schema.names).to_batches()
+
+    return candidates.mapInArrow(fold, candidates.schema.toNullable())
+
+
 def merge_by_priority(
     candidates: DataFrame, keys: Sequence[str], time: str, priorities: Mapping[str, int], also: Sequence[Column] = ()
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailflow.storage import join_path, list_names, read_text, write_counted, write_text
+from trailflow.storage import COMPACT_PARQUET, join_path, list_names, read_text, write_counted, write_text
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LAYERS = (BRONZE, SILVER, GOLD)
@@ -56,7 +56,7 @@ class Lake:
 
     def write(self, rows: DataFrame, layer: str, route: str, table: str) -> int:
         """Overwrite a Parquet table and return its number of rows."""
-        return write_counted(rows, self.folder(layer, route, table))
+        return write_counted(rows, self.folder(layer, route, table), **COMPACT_PARQUET)
 
     def read(self, layer: str, route: str, table: str) -> DataFrame:
         """Read a Parquet table."""

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from trailflow.config import ALL_ROUTES, SCANNER, SCANNER_PRIORITY, Sheet
 from trailflow.functions.times import instant
-from trailflow.operators.joins import broadcast_if_small, lookup_join, skew_join, union_all
-from trailflow.operators.priority import merge_by_priority
+from trailflow.operators.joins import broadcast_if_small, is_small, lookup_join, skew_join, union_all
+from trailflow.operators.priority import fold_candidates, merge_by_priority
 from trailflow.race.dimensions import checkpoint_map, runner_roster
 from trailflow.race.scans import corrected_route, is_wrong_route, parse_scans, with_checkpoint, wrong_route_note
 from trailflow.race.sheets import LENIENT, MergeRules, bib_holders, sheet_times, tag_checkpoints
 from trailflow.sources.tables import Race
-from trailflow.storage import materialize
+from trailflow.storage import COMPACT_PARQUET, materialize, sized_partitions
 
 SILVER_SCHEMA = (
     "runner_id string, bib_number string, checkpoint_id string, sequence_order long, place_key string, "
@@ -68,6 +68,17 @@ def merged_times(race: Race, rules: MergeRules = LENIENT, also: Sequence[Column]
     return merge_candidates(union_all([scanner_candidates(race.checkins), *sheets]), race, also=also)
 
 
+def merged_by_runner(race: Race, rules: MergeRules = LENIENT) -> DataFrame:
+    """The rows of :func:`merged_times`, partitioned by runner, so that joining the roster won't move them again."""
+    scans = scanner_candidates(race.checkins)
+    if not is_small(scans):
+        scans = fold_candidates(scans, CHECKIN_KEY, "scanned_at")
+    sheets = [sheet_candidates(race, rules)] if race.sheets else []
+    candidates = union_all([scans, *sheets])
+    partitions = max(sized_partitions(candidates), sized_partitions(race.runners))
+    return merge_candidates(candidates.repartition(partitions, "runner_id"), race)
+
+
 def _merged_for_route(race: Race, rules: MergeRules, foreign_checkpoints: DataFrame) -> DataFrame:
     """The merge, with all of a runner's candidates at other routes' checkpoints folded into one row ``elsewhere``.
 
@@ -145,38 +156,41 @@ def checkins_of_runs(race: Race, rules: MergeRules, runs: Mapping[str, Run]) ->
         return {name: roster_checkins(race, rules, run.route).select(*SILVER_COLUMNS, "time_source", corrected)}
 
     roster, checkpoints = runner_roster(race.runners, race.routes), checkpoint_map(race.stages, race.routes)
-    merged = _on_their_routes(roster.join(merged_times(race, rules), "runner_id", "left"), checkpoints)
+    merged = _on_their_routes(roster.join(merged_by_runner(race, rules), "runner_id", "left"), checkpoints)
     shares = {f"share_{index}": _share_of_run(run) for index, run in enumerate(runs.values())}
-    merged = merged.withColumns(shares).select(*SILVER_COLUMNS, is_wrong_route().alias("moved"), *shares)
-    merged = materialize(merged.drop("scanned_at").dropna(how="all", subset=list(shares)), "merge")
-    return {name: _checkins_of_share(merged, F.col(share)) for name, share in zip(runs, shares)}
+    sources = [SCANNER, *(sheet.source for sheet in race.sheets)]
+    times = [f"{source}_at" for source in sources]
+    merged = merged.withColumns(shares).select(*SILVER_COLUMNS, *times, is_wrong_route().alias("moved"), *shares)
+    merged = materialize(merged.drop("scanned_at").dropna(how="all", subset=list(shares)), "merge", **COMPACT_PARQUET)
+    return {name: _checkins_of_share(merged, F.col(share), sources) for name, share in zip(runs, shares)}
 
 
 def _share_of_run(run: Run) -> Column:
-    """The time and source that a merged row has in a run; null if the run has no use for the row.
+    """The source whose time a merged row has in a run; null if the run has no use for the row.
 
     Of a runner who has no candidate in the run, one row gets a share without a source, and becomes their empty row.
     """
     sources = [sheet.source for sheet in sorted(run.sheets, key=lambda sheet: sheet.priority, reverse=True)] + [SCANNER]
 
-    def share(source: Column, scanned_at: Column) -> Column:
-        return F.struct(source.alias("time_source"), scanned_at.alias("scanned_at"))
+    def share(source: str | None) -> Column:
+        return F.struct(F.lit(source).alias("time_source"))
 
     def is_on_route(column: str) -> Column:
         return F.lit(True) if run.route == ALL_ROUTES else F.col(column) == run.route
 
-    offers = [F.when(F.col(f"{name}_candidates") > 0, share(F.lit(name), F.col(f"{name}_at"))) for name in sources]
+    offers = [F.when(F.col(f"{name}_candidates") > 0, share(name)) for name in sources]
     candidates, runner = sum(F.col(f"{name}_candidates") for name in sources), Window.partitionBy("runner_id")
     is_unseen = F.coalesce(F.max(candidates).over(runner), F.lit(0)) == 0
     is_chosen = F.col("checkpoint_id").eqNullSafe(F.max("checkpoint_id").over(runner))
-    empty = F.when(is_unseen & is_chosen & is_on_route("route"), share(F.lit(None), F.lit(None)))
+    empty = F.when(is_unseen & is_chosen & is_on_route("route"), share(None))
     return empty.when(is_on_route("corrected_route"), F.coalesce(*offers))
 
 
-def _checkins_of_share(merged: DataFrame, share: Column) -> DataFrame:
+def _checkins_of_share(merged: DataFrame, share: Column, sources: Sequence[str]) -> DataFrame:
     is_checkin = share["time_source"].isNotNull()
     columns = {name: F.when(is_checkin, F.col(name)) for name in ("checkpoint_id", "sequence_order", "place_key")}
-    columns |= {name: share[name] for name in ("scanned_at", "time_source")}
+    times = [F.when(share["time_source"] == source, F.col(f"{source}_at")) for source in sources]
+    columns |= {"scanned_at": F.coalesce(*times), "time_source": share["time_source"]}
     columns["corrected_route"] = F.when(is_checkin, F.col("corrected_route")).otherwise(F.col("route"))
     columns["corrected"] = is_checkin & ((share["time_source"] != SCANNER) | F.col("moved"))
     return merged.where(share.isNotNull()).withColumns(columns).select(*SILVER_COLUMNS, "time_source", "corrected")

@@ -12,9 +12,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trailflow.session import shuffle_partitions, size_setting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
+# Ids and times soon outgrow a short dictionary, and are then stored as differences from the value before.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.dictionary.page.size": 64 << 10}
+
+_PARTITION_BYTES = 8 << 20
+_MAX_PARTITIONS = 1 << 15
+
 
 def join_path(base: str, *names: str) -> str:
     """Append folder or file names to a path or URI."""
@@ -120,32 +128,44 @@ def source_bytes(frame: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def sized_partitions(frame: DataFrame) -> int:
+    """Into how many partitions to shuffle ``frame``, so that larger sources make more tasks and not larger ones.
+
+    Sources of unknown size get the session's number.
+    """
+    spark, size = frame.sparkSession, source_bytes(frame)
+    if size >= size_setting(spark, "spark.sql.defaultSizeInBytes"):
+        return shuffle_partitions(spark)
+    most = max(_MAX_PARTITIONS, shuffle_partitions(spark))
+    return max(spark.sparkContext.defaultParallelism, min(size // _PARTITION_BYTES + 1, most))
+
+
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet", **options: object) -> None:
     """Overwrite the table at ``path``, and have Spark mark it complete."""
     writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.options(**options).format(file_format).save(path)
 
 
-def write_counted(rows: DataFrame, path: str, file_format: str = "parquet") -> int:
+def write_counted(rows: DataFrame, path: str, file_format: str = "parquet", **options: object) -> int:
     """Overwrite the table at ``path`` and return its number of rows, counted during the write."""
     written = Observation()
-    write_table(rows.observe(written, F.count("*").alias("rows")), path, file_format)
+    write_table(rows.observe(written, F.count("*").alias("rows")), path, file_format, **options)
     return written.get["rows"]
 
 
-def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+def store(rows: DataFrame, path: str, file_format: str = "parquet", **options: object) -> DataFrame:
     """Overwrite the table at ``path`` and return its rows as they are read back."""
-    write_table(rows, path, file_format)
+    write_table(rows, path, file_format, **options)
     return rows.sparkSession.read.schema(rows.schema).format(file_format).load(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **options: object) -> DataFrame:
     """Compute ``rows`` once into a scratch table under the shared folder, for plans that read them several times.
 
     The table cuts the lineage, survives lost executors and has a known size for choosing joins. Its folder is
     made here for this call alone, and goes away when the application ends.
     """
-    return store(rows, scratch_folder(rows.sparkSession, purpose))
+    return store(rows, scratch_folder(rows.sparkSession, purpose), **options)
 
 
 def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
