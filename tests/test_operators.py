@@ -16,9 +16,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows_of
+from trailflow import storage
 from trailflow.operators import proximity
 from trailflow.operators.components import connected_components
-from trailflow.operators.intervals import peak_overlap, sessionize
+from trailflow.operators.intervals import merge_spans, peak_overlap, sessionize
 from trailflow.operators.inversions import count_passes, weighted_passes
 from trailflow.operators.joins import broadcast_if_small, lookup_join, skew_join
 from trailflow.operators.lookups import narrowed, write_by_key
@@ -165,6 +166,32 @@ def test_sessions_break_only_at_longer_gaps(spark):
     )
 
 
+def test_spans_merge_when_nested_repeated_or_near(spark):
+    spans = [(0, 100, 3), (10, 20, 2), (10, 20, 2), (130, 130, 1), (161, 170, 4), (161, 170, 5), (300, 300, 1)]
+    sessions = [(0, 130, 8), (161, 170, 9), (300, 300, 1)]
+    rows, expected = ([(key, at(a), at(b), n) for key in ("k", None) for a, b, n in each] for each in (spans, sessions))
+    schema = "key string, first_at timestamp, last_at timestamp, event_count long"
+    merged = merge_spans(small_frame(spark, rows, schema), ["key"], max_gap_ms=30)
+    assert "Aggregate" not in physical_plan(merged)
+    assert_same_rows(merged, expected)
+
+
+def test_more_events_make_more_session_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    def most_sessions_in_a_task(size: int) -> int:
+        sessions = sessionize(events[size], ["key"], "t", max_gap_ms=30)
+        assert rows_of(sessions.groupBy("event_count").count()) == [(2, size // 2)]
+        return max(count for _, count in sessions.groupBy(F.spark_partition_id()).count().collect())
+
+    def stored_events(size: int):
+        columns = F.xxhash64(F.col("id") % (size // 2)).alias("key"), F.timestamp_millis(F.col("id") % 7).alias("t")
+        return storage.store(spark.range(size, numPartitions=2).select(*columns), str(tmp_path / str(size)))
+
+    events = {size: stored_events(size) for size in (10_000, 40_000)}
+    share = storage.source_bytes(events[10_000]) // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(storage, "_PARTITION_BYTES", share)
+    assert most_sessions_in_a_task(40_000) < 2 * most_sessions_in_a_task(10_000)
+
+
 def test_peak_overlap_counts_starts_but_not_ends(spark):
     rng = random.Random(0)
     starts = [(rng.choice("aab"), rng.randrange(-20, 20) * 100_000) for _ in range(200)]

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailflow.functions.times import millis_between
+from trailflow.storage import sized_partitions
 
 _OVERLAP_CELL_BITS = 18
+_SESSION_LANES = 64
 
 
 def event_spans(events: DataFrame, keys: Sequence[str], time: str, max_gap_ms: int) -> DataFrame:
@@ -27,25 +29,38 @@ def event_spans(events: DataFrame, keys: Sequence[str], time: str, max_gap_ms: i
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap_ms: int) -> DataFrame:
-    """Join the spans of a key that overlap or lie at most ``max_gap_ms`` apart."""
+    """Join the spans of a key that overlap or lie at most ``max_gap_ms`` apart.
+
+    A session is read off the running totals at its last span, so a task holds no table of sessions beside its sort.
+    """
     in_time = Window.partitionBy(*keys).orderBy("first_at", "last_at")
-    reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("_opens", F.when(millis_between(reached, "first_at") <= max_gap_ms, 0).otherwise(1))
-        .withColumn("_session", F.sum("_opens").over(in_time))
-        .groupBy(*keys, "_session")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("event_count").alias("event_count"),
-        )
-        .drop("_session")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        "_earliest": F.min("first_at").over(so_far),
+        "_reached": F.max("last_at").over(so_far),
+        "_counted": F.sum("event_count").over(so_far),
+        "_next_at": F.lead("first_at").over(in_time),
+    }
+    closes = F.isnull("_next_at") | (millis_between("_reached", "_next_at") > max_gap_ms)
+    last_spans = spans.withColumns(running).where(closes)
+    return last_spans.select(
+        *keys,
+        F.coalesce(F.lag("_next_at").over(in_time), "_earliest").alias("first_at"),
+        F.col("_reached").alias("last_at"),
+        (F.col("_counted") - F.lag("_counted", default=0).over(in_time)).alias("event_count"),
     )
 
 
 def sessionize(events: DataFrame, keys: Sequence[str], time: str, max_gap_ms: int) -> DataFrame:
-    """One row per run of a key's events in which no event comes more than ``max_gap_ms`` after the one before."""
-    return merge_spans(event_spans(events, keys, time, max_gap_ms), keys, max_gap_ms)
+    """One row per run of a key's events in which no event comes more than ``max_gap_ms`` after the one before.
+
+    Both shuffles get more partitions as the sources grow. The events of a key are folded in a fixed number of lanes,
+    by the partition they come from, so several tasks share a hot key and only its spans meet in one.
+    """
+    partitions = sized_partitions(events)
+    lanes = events.withColumn("_lane", F.spark_partition_id() % _SESSION_LANES).repartition(partitions, *keys, "_lane")
+    spans = event_spans(lanes, [*keys, "_lane"], time, max_gap_ms)
+    return merge_spans(spans.repartition(partitions, *keys), keys, max_gap_ms)
 
 
 def peak_overlap(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
