@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
@@ -88,3 +89,17 @@ def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
         before = total()
         action()
         return total() - before
+
+
+def rows_read_by_stage(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """For each stage that runs during an action, how many rows it reads from its sources."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [stage.inputRecords() for stage in map(store.lastStageAttempt, sorted(ids)) if stage.numCompleteTasks()]

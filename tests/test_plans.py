@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 import trailflow
 from tests.made_up import GUN, scan, small_course, workbook, write_tables
-from tests.support import assert_same_rows, bytes_read, rows_of, run_sql
-from trailflow import cli
+from tests.support import assert_same_rows, bytes_read, rows_of, rows_read_by_stage, run_sql
+from trailflow import cli, storage
 from trailflow.config import DEFAULT_EVENT
 from trailflow.operators import joins
 from trailflow.plans.bronze import Source, ingest, parsed_tables, raw_files
@@ -200,6 +200,28 @@ def test_bronze_takes_no_more_room_than_a_well_compressed_source(spark, tmp_path
         assert_same_rows(pq.read_table(folder).select(range(4)), [row[:4] for row in scans])
 
 
+def test_bronze_decodes_a_table_once_for_all_routes(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", checkins=[scan(number, "ann", "s1", 1) for number in range(1000)])
+    sources = dict.fromkeys(["all", "10km", "25km"], [Source(f"{data_dir}/checkins.parquet", "parquet", "checkins")])
+    assert 1000 <= sum(rows_read_by_stage(spark, lambda: ingest(Lake(spark, str(tmp_path)), sources))) < 1100
+
+
+@pytest.mark.parametrize("refused", [None, "can_open", "try_copy"])
+def test_a_shared_table_replaces_that_of_every_route_in_any_store(spark, tmp_path, monkeypatch, refused):
+    if refused:
+        monkeypatch.setattr(storage, refused, lambda *paths: False)
+    lake, routes = Lake(spark, str(tmp_path / "lake")), ["all", "10km", "kids 50%25 #1"]
+    odd_rows = [("10", "7.4", "CP1"), ("10", "7.4", "CP1"), (None, None, None), ("", " ", None)]
+    for number, rows in enumerate([odd_rows, odd_rows[1:], []]):
+        data_dir = write_tables(tmp_path / str(number), excel_10k=rows)
+        with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+            ingest(lake, dict.fromkeys(routes, [Source(f"{data_dir}/excel_10k.parquet", "parquet", "excel_10k")]))
+        first, *others = (rows_of(lake.read("bronze", route, "excel_10k")) for route in routes)
+        assert_same_rows([row[:3] for row in first], rows)
+        assert others == [first, first]
+        assert all(Path(lake.folder("bronze", route, "excel_10k"), "_SUCCESS").exists() for route in routes)
+
+
 def test_a_workbook_is_opened_once_for_all_its_sheets(spark, tmp_path):
     sheets = {"10k": [["BIB"], ["1"]], "25k": [["BIB"], ["2"], ["3"]]}
     size = (tmp_path / "times.xlsx").write_bytes(workbook(sheets, parts={"photo": random.Random(0).randbytes(10**6)}))

route_dispatch: copy shared bronze tables as files

Symptom: route_dispatch read and wrote every bronze table once per route, although the routes get identical rows.
Evidence: On 2.8 million scans, the 20 repeated table writes were 13.3 million of 49.5 million rows read and about a quarter of the tasks' CPU time.
Fix: A shared table is written once and tasks copy its Parquet files to the other routes; in a store that pyarrow cannot reach, Spark writes the rows as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2148 -> 1447 s, shuffle 1.84 -> 1.84 GB, spill 0.01 -> 0.00 GB, read 9.78 -> 7.14 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 7698 -> 4990 s, shuffle 11.72 -> 11.72 GB, spill 4.44 -> 1.65 GB, read 58.90 -> 43.10 GB, longest task 30 -> 42 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1659 -> 1234 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 9.26 -> 6.55 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -136,8 +136,7 @@ def ingest(
             rows = rows.withColumn("job_id", F.lit(job_id))
         first, *others = routes_by_source[source]
         count = lake.write(rows, BRONZE, first, source.target_table)
-        for route in others:
-            lake.write(lake.read(BRONZE, first, source.target_table), BRONZE, route, source.target_table)
+        lake.copy(BRONZE, first, source.target_table, others)
         return count
 
     def land(files: Source) -> dict[Source, int]:

@@ -6,12 +6,20 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailflow.storage import COMPACT_PARQUET, join_path, list_names, read_text, write_counted, write_text
+from trailflow.storage import (
+    COMPACT_PARQUET,
+    copy_table_files,
+    join_path,
+    list_names,
+    read_text,
+    write_counted,
+    write_text,
+)
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LAYERS = (BRONZE, SILVER, GOLD)
@@ -58,6 +66,14 @@ class Lake:
         """Overwrite a Parquet table and return its number of rows."""
         return write_counted(rows, self.folder(layer, route, table), **COMPACT_PARQUET)
 
+    def copy(self, layer: str, route: str, table: str, others: Sequence[str]) -> None:
+        """Overwrite a table of some other routes with that of ``route``: file by file if possible, else row by row."""
+        targets = [self.folder(layer, other, table) for other in others]
+        if targets and not copy_table_files(self.spark, self.folder(layer, route, table), targets):
+            rows = self.read(layer, route, table)
+            for other in others:
+                self.write(rows, layer, other, table)
+
     def read(self, layer: str, route: str, table: str) -> DataFrame:
         """Read a Parquet table."""
         return self.spark.read.parquet(self.folder(layer, route, table))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailflow.session import shuffle_partitions, size_setting
+from trailflow.task_files import can_open, try_copy
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
@@ -20,6 +21,7 @@ SUCCESS_MARKER = "_SUCCESS"
 # Ids and times soon outgrow a short dictionary, and are then stored as differences from the value before.
 COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.dictionary.page.size": 64 << 10}
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _PARTITION_BYTES = 8 << 20
 _MAX_PARTITIONS = 1 << 15
 
@@ -142,7 +144,7 @@ def sized_partitions(frame: DataFrame) -> int:
 
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet", **options: object) -> None:
     """Overwrite the table at ``path``, and have Spark mark it complete."""
-    writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = rows.write.mode("overwrite").option(_MARK_SUCCESS, "true")
     writer.options(**options).format(file_format).save(path)
 
 
@@ -153,6 +155,33 @@ def write_counted(rows: DataFrame, path: str, file_format: str = "parquet", **op
     return written.get["rows"]
 
 
+def copy_table_files(spark: SparkSession, source: str, targets: Sequence[str]) -> bool:
+    """Overwrite the tables at ``targets`` with the Parquet files in ``source``, which tasks copy without decoding.
+
+    Says whether that worked. It does not in a store that only Spark can reach, and the caller must then write the rows.
+    """
+    source, *targets = (qualified(spark, folder) for folder in (source, *targets))
+    names = [name for name in list_names(spark, source) if name.endswith(".parquet")]
+    if not names or not can_open(join_path(source, names[0])):
+        return False
+    for target in targets:
+        if exists(spark, target):
+            write_table(spark.read.parquet(source).limit(0), target, **{_MARK_SUCCESS: "false"})
+
+    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mine = (names[index] for batch in batches for index in batch["id"].to_pylist())
+        copies = (try_copy(join_path(source, name), join_path(target, name)) for name in mine for target in targets)
+        yield pa.record_batch({"copied": [all(copies)]})
+
+    tasks = folder_bytes(spark, source) // size_setting(spark, "spark.sql.files.maxPartitionBytes") + 1
+    outcomes = spark.range(0, len(names), numPartitions=min(tasks, len(names))).mapInArrow(copy, "copied boolean")
+    if not all(copied for (copied,) in outcomes.collect()):
+        return False
+    for target in targets:
+        write_text(spark, join_path(target, SUCCESS_MARKER), "")
+    return True
+
+
 def store(rows: DataFrame, path: str, file_format: str = "parquet", **options: object) -> DataFrame:
     """Overwrite the table at ``path`` and return its rows as they are read back."""
     write_table(rows, path, file_format, **options)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -44,3 +46,27 @@ def new_file(uri: str) -> Iterator[pa.NativeFile]:
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     file_system.move(draft, path)
+
+
+def can_open(path: str) -> bool:
+    """Whether this process can read a file. pyarrow knows neither all of Hadoop's stores nor its credentials."""
+    try:
+        open_file(_as_uri(path)).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def try_copy(source: str, target: str) -> bool:
+    """Copy a file as it is, a megabyte at a time, and say whether the store allowed it."""
+    try:
+        with open_file(_as_uri(source)) as original, new_file(_as_uri(target)) as copy:
+            shutil.copyfileobj(original, copy, 1 << 20)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _as_uri(path: str) -> str:
+    """Hadoop takes ``%`` and ``#`` in a path literally; pyarrow does so only in a mounted one."""
+    return path if mounted_path(path) else quote(path, safe=":/@")
