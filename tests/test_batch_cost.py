@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+from datetime import timedelta
 from itertools import product
 from pathlib import Path
 
 import pytest
 
-from tests.made_up import scan, small_course, write_tables
-from tests.support import COUNTED_READS, bytes_read
+from tests.made_up import GUN, scan, small_course, write_tables
+from tests.support import COUNTED_READS, assert_same_rows, bytes_read, rows_read_by_stage
 from trailflow.operators.lookups import write_by_key
 from trailflow.plans.incremental import IncrementalSilver
 from trailflow.session import temporary_settings
@@ -48,6 +49,47 @@ def test_an_upsert_into_silver(spark, races, tmp_path):
     assert large < 2 * small
 
 
+def test_a_large_batch_is_not_read_again_to_list_its_runners(spark, races, tmp_path):
+    scans = [scan(-number, RUNNERS[number % 5000], "l2", 40) for number in range(50_000)]
+    late = Race.from_folder(spark, write_tables(tmp_path / "late", checkins=scans)).checkins
+    silver = IncrementalSilver(spark, str(tmp_path / "silver"))
+    silver.start(races[0])
+    rows_read = rows_read_by_stage(spark, lambda: silver.add_scans(races[0], late, batch_no=2))
+    assert [rows for rows in rows_read if rows >= len(scans)] == [len(scans)]
+    assert rows_read.count(5000) == 1
+    assert silver.table.changes(2).count() == 5000
+
+
+@pytest.mark.parametrize("repeats", [4093, 4094, 10_000])
+def test_a_runner_is_found_behind_the_many_scans_of_one_tag(spark, races, tmp_path, repeats):
+    scans = [scan(1, RUNNERS[0], "l2", 40)] * repeats + [scan(2, None, "l2", 41), scan(3, RUNNERS[1], "l2", 42)]
+    late = Race.from_folder(spark, write_tables(tmp_path, checkins=scans)).checkins
+    assert_same_rows(races[0].for_runners(late).runners.select("runner_id"), [(RUNNERS[0],), (RUNNERS[1],)])
+    assert races[0].for_runners(late.where("checkin_id < 0")).runners.isEmpty()
+
+
+def test_odd_scans_retire_only_the_empty_rows_of_runners_who_get_a_checkin(spark, tmp_path):
+    course = small_course()
+    course["runners"] += [("ed", None, "long"), ("gone", "12", "long")]
+    silver = IncrementalSilver(spark, str(tmp_path / "silver"))
+    silver.start(Race.from_folder(spark, write_tables(tmp_path / "first", **course)))
+
+    course["runners"][-2:] = [("ed", "13", "long"), ("bo", "9", "long")]
+    scans = [scan(1, runner, "l1", 30) for runner in ("bo", "bo", "di", "ed", "gone", "stranger", None)]
+    scans += [scan(2, "ann", None, None), scan(3, "cy", None, 30)]
+    amended = Race.from_folder(spark, write_tables(tmp_path / "second", **course, checkins=scans))
+    silver.add_scans(amended, amended.checkins, batch_no=2)
+    silver.add_scans(amended, amended.checkins.where("checkin_id < 0"), batch_no=3)
+    silver.add_scans(amended, amended.checkins.limit(0), batch_no=4)
+
+    at = GUN + timedelta(minutes=30)
+    untouched = [(runner, None, None, 1) for runner in ("ann", "di", "gone")]
+    assert_same_rows(
+        silver.read().select("runner_id", "checkpoint_id", "scanned_at", "batch_no"),
+        [*untouched, ("bo", "l1", at, 2), ("cy", None, at, 2), ("ed", "l1", at, 2)],
+    )
+
+
 @pytest.mark.parametrize("job_class", [LiveTimelines, OverdueRunners, WrongRouteAlerts])
 def test_a_batch_of_a_live_job(spark, races, tmp_path, job_class):
     def cost(number: int, race: Race) -> int:

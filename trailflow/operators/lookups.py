@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from trailflow.storage import source_bytes, write_table
+from trailflow.storage import materialize, source_bytes, write_table
 
 MAX_LISTED_KEYS = 1024
 
@@ -20,6 +20,8 @@ _SKIPPABLE = {
 # Spark hands Parquet a longer list only as a range.
 _KEYS_PER_LIST = 10
 _NOT_WORTH_SKIPPING_BYTES = 256 << 10
+# So many rows show that a batch has too many keys to list, unless each key comes many times over.
+_TELLING_ROWS = 4 * MAX_LISTED_KEYS
 
 
 def write_by_key(rows: DataFrame, path: str, key: str) -> None:
@@ -27,6 +29,16 @@ def write_by_key(rows: DataFrame, path: str, key: str) -> None:
     write_table(rows.sort(key), path, **_SKIPPABLE)
 
 
+def materialize_batch(rows: DataFrame, purpose: str, key: str) -> tuple[DataFrame, bool]:
+    """:func:`materialize` a batch, and say whether it may have few enough keys for :func:`narrowed` to list them.
+
+    They are estimated during the write, with a wide margin, so a large batch needs no further pass to find that out.
+    """
+    written = Observation()
+    stored = materialize(rows.observe(written, F.approx_count_distinct(key).alias("keys")), purpose)
+    return stored, written.get["keys"] <= 2 * MAX_LISTED_KEYS
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """At least those ``rows`` whose ``key`` occurs in ``wanted``, ahead of a join that picks them exactly.
 
@@ -34,13 +46,21 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     if source_bytes(rows) <= _NOT_WORTH_SKIPPING_BYTES:
         return rows
-    values = [value for (value,) in wanted.select(key).distinct().limit(MAX_LISTED_KEYS + 1).collect()]
+    values = _listed_keys(wanted, key)
     if len(values) > MAX_LISTED_KEYS:
         return rows
     is_listed = _is_among(F.col(key), sorted(value for value in values if value is not None))
     return rows.where(is_listed | F.isnull(key) if None in values else is_listed)
 
 
+def _listed_keys(wanted: DataFrame, key: str) -> list[object]:
+    """All values of ``key``, or one more than ``MAX_LISTED_KEYS``. Tasks stop early if the first rows settle that."""
+    counts = wanted.select(key).limit(_TELLING_ROWS).groupBy(key).count().limit(MAX_LISTED_KEYS + 1).collect()
+    if len(counts) > MAX_LISTED_KEYS or sum(count for _, count in counts) < _TELLING_ROWS:
+        return [value for value, _ in counts]
+    return [value for (value,) in wanted.select(key).distinct().limit(MAX_LISTED_KEYS + 1).collect()]
+
+
 def _is_among(key: Column, values: Sequence[object]) -> Column:
     """A binary search through sorted values, which takes a row a few comparisons and can be pushed down whole."""
     if len(values) <= _KEYS_PER_LIST:

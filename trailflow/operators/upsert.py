@@ -126,14 +126,17 @@ class UpsertTable:
                 return untouched.unionByName(self._current(self._versions(parts, amended)))
         return self._current(versions)
 
-    def paired_with(self, offered: DataFrame, matching: DataFrame | None = None) -> DataFrame:
+    def paired_with(
+        self, offered: DataFrame, matching: DataFrame | None = None, *, list_keys: bool = True
+    ) -> DataFrame:
         """The full outer join of ``offered`` and the latest rows, in one shuffle; both have at most one row per key.
 
         The table's columns are named ``stored_*``; ``is_offered`` and ``is_stored`` say which sides are present.
-        ``matching`` narrows the table as in :meth:`read`.
+        ``matching`` narrows the table as in :meth:`read`. A caller who knows that it has too many keys to skip files
+        by saves the attempt with ``list_keys=False``; the rows are the same.
         """
         renamed = {name: f"stored_{name}" for name in self.columns if name not in self.keys}
-        stored = self._versions(self._parts(), matching).withColumnsRenamed(renamed)
+        stored = self._versions(self._parts(), matching, list_keys).withColumnsRenamed(renamed)
         offer_first = Window.partitionBy(*self.keys).orderBy(F.desc_nulls_first("_version"))
         is_offered = F.isnull("_version")
         latest = {
@@ -148,13 +151,13 @@ class UpsertTable:
             .drop("_position", "_version")
         )
 
-    def _versions(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
+    def _versions(self, parts: Sequence[_Part], matching: DataFrame | None = None, list_keys: bool = True) -> DataFrame:
         if not parts:
             return small_frame(self.spark, [], f"{self.schema}, _version long")
         rows = union_all(self._load(part.folder).withColumn("_version", F.lit(part.last)) for part in parts)
         if matching is None:
             return rows
-        if self.sorted_by_key and self.keys[0] in matching.columns:
+        if list_keys and self.sorted_by_key and self.keys[0] in matching.columns:
             rows = narrowed(rows, matching, self.keys[0])
         return join_null_safe(rows, broadcast_if_small(matching.distinct()), matching.columns, "left_semi")
 

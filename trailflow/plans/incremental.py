@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailflow.config import SCANNER
+from trailflow.operators.lookups import materialize_batch
 from trailflow.operators.upsert import UpsertTable
 from trailflow.plans.silver import latest_records
 from trailflow.race.merge import CHECKIN_KEY, SILVER_COLUMNS, SILVER_SCHEMA, kept_checkins, silver_checkins
@@ -79,14 +80,15 @@ class IncrementalSilver:
         if batch_no <= _last_batch(self.table):
             return
         arrived = kept_checkins(race.for_runners(scans).with_tables(checkins=scans).with_sheets([]))
-        arrived = materialize(arrived.where(F.isnotnull("bib_number")).select(*SILVER_COLUMNS), "arrived-scans")
+        arrived = arrived.where(F.isnotnull("bib_number")).select(*SILVER_COLUMNS)
+        arrived, few_runners = materialize_batch(arrived, "arrived-scans", "runner_id")
 
         source, is_offered = F.col("stored_time_source"), F.col("is_offered")
         same_time = F.equal_null(F.least("scanned_at", "stored_scanned_at"), "stored_scanned_at")
         first_scan = is_offered & (~F.col("is_stored") | (source == _RETIRED))
         earlier_scan = (source == SCANNER) & ~same_time
         changes = (
-            self.table.paired_with(arrived, arrived.select("runner_id"))
+            self.table.paired_with(arrived, arrived.select("runner_id"), list_keys=few_runners)
             .where(first_scan | earlier_scan | (source == _EMPTY))
             .withColumn("time_source", F.when(is_offered, SCANNER).otherwise(_RETIRED))
             .withColumn("batch_no", F.coalesce(F.when(same_time, F.col("stored_batch_no")), F.lit(batch_no)))
