@@ -28,7 +28,7 @@ from trailflow.plans.gold import read_gold
 from trailflow.plans.incremental import IncrementalSilver, StoredRoster
 from trailflow.plans.lake import Lake, MissingLayerError
 from trailflow.plans.silver import build_silver
-from trailflow.plans.workflow import Workflow
+from trailflow.plans.workflow import Workflow, inventory, stored_tables
 from trailflow.queries import audits_sql, ingestion, layers, layers_sql, people
 from trailflow.race.merge import silver_checkins
 from trailflow.session import temporary_settings
@@ -145,6 +145,23 @@ def test_resume_repeats_only_what_is_incomplete_or_outdated(spark, course_dir, t
     assert untouched.items() <= files_under(tmp_path / "lake").items()
 
 
+def test_stored_tables_open_without_a_job_and_read_as_their_files_do(spark, tmp_path):
+    scans = [scan(1, "ann", "s1", 30)] * 2 + [scan(2, None, None, None)]
+    data_dir = write_tables(tmp_path / "tables", **small_course(), checkins=scans)
+    Workflow(Lake(spark, str(tmp_path)), data_dir, parsed_tables, job_id="night").run(["10km"])
+
+    lake = Lake(spark, str(tmp_path))
+    assert rows_read_by_stage(spark, lambda: inventory(lake, ["10km"])) == []
+    for layer in ("bronze", "silver"):
+        for table, rows in stored_tables(lake, layer, "10km").items():
+            files = spark.read.parquet(lake.folder(layer, "10km", table))
+            assert rows.schema == files.schema
+            assert_same_rows(rows, files)
+
+    lake.finish("bronze", "10km", {"checkins": 3})
+    assert lake.read("bronze", "10km", "checkins").where("job_id = 'night'").count() == 3
+
+
 @pytest.mark.parametrize("routes", [["ALL"], ["ALL", "10km"]])
 def test_silver_writes_its_three_tables_and_counts_them(spark, awkward_dir, tmp_path, routes):
     lake = Lake(spark, str(tmp_path))

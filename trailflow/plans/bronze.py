@@ -116,7 +116,7 @@ def ingest(
     one ``ingested_at``, and ``job_id`` if there is one. Every file is parsed once: a workbook for all its sheets,
     and a source that several routes share for the first of them, whose table the others copy.
     """
-    routes_by_source, sources_by_files = defaultdict(list), defaultdict(list)
+    routes_by_source, sources_by_files, schema_by_source = defaultdict(list), defaultdict(list), {}
     for route, sources in sources_by_route.items():
         if len({source.target_table for source in sources}) < len(sources):
             raise ValueError(f"two sources of route {route} have the same target table")
@@ -134,6 +134,7 @@ def ingest(
         rows = rows.withColumn("ingested_at", instant(datetime.now(UTC)))
         if job_id is not None:
             rows = rows.withColumn("job_id", F.lit(job_id))
+        schema_by_source[source] = rows.schema
         first, *others = routes_by_source[source]
         count = lake.write(rows, BRONZE, first, source.target_table)
         lake.copy(BRONZE, first, source.target_table, others)
@@ -156,5 +157,6 @@ def ingest(
     are_copies = len({source.target_table for source in routes_by_source}) == len(routes_by_source)
     run_id = uuid.uuid4().hex if are_copies else None
     for route, tables in counts.items():
-        lake.finish(BRONZE, route, tables, run_id=run_id)
+        schemas = {source.target_table: schema_by_source[source] for source in sources_by_route[route]}
+        lake.finish(BRONZE, route, tables, run_id=run_id, schemas=schemas)
     return counts

@@ -7,13 +7,16 @@ import logging
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trailflow.storage import (
     COMPACT_PARQUET,
+    SUCCESS_MARKER,
     copy_table_files,
+    exists,
     join_path,
     list_names,
     read_text,
@@ -38,13 +41,15 @@ class MissingLayerError(RuntimeError):
 class Receipt:
     """Proof that a step ran to its end: what it counted, and which run of the layer before it read.
 
-    ``route_name`` is the route to which the step's rows are sliced, if they are.
+    ``route_name`` is the route to which the step's rows are sliced, if they are. ``schemas`` has those of the step's
+    Parquet tables, which Spark would otherwise find out by a job of its own each time one is opened.
     """
 
     run_id: str
     input_run_id: str | None
     counts: dict[str, int]
     route_name: str | None = None
+    schemas: dict[str, dict] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -75,8 +80,11 @@ class Lake:
                 self.write(rows, layer, other, table)
 
     def read(self, layer: str, route: str, table: str) -> DataFrame:
-        """Read a Parquet table."""
-        return self.spark.read.parquet(self.folder(layer, route, table))
+        """Read a Parquet table; one that is complete, by the schema on its step's receipt."""
+        folder, receipt, reader = self.folder(layer, route, table), self.receipt(layer, route), self.spark.read
+        if receipt and table in receipt.schemas and exists(self.spark, join_path(folder, SUCCESS_MARKER)):
+            reader = reader.schema(StructType.fromJson(receipt.schemas[table]))
+        return reader.parquet(folder)
 
     def receipt(self, layer: str, route: str) -> Receipt | None:
         """The receipt of a step, unless it never ran or was stopped."""
@@ -114,9 +122,11 @@ class Lake:
         counts: Mapping[str, int],
         route_name: str | None = None,
         run_id: str | None = None,
+        schemas: Mapping[str, StructType] | None = None,
     ) -> None:
         """Record and report that a step is complete."""
-        receipt = Receipt(run_id or uuid.uuid4().hex, self._input_run_id(layer, route), dict(counts), route_name)
+        run_id, columns = run_id or uuid.uuid4().hex, {name: own.jsonValue() for name, own in (schemas or {}).items()}
+        receipt = Receipt(run_id, self._input_run_id(layer, route), dict(counts), route_name, columns)
         write_text(self.spark, self._receipt_path(layer, route), json.dumps(asdict(receipt)))
         log.info("%s %s: %s", layer, route.lower(), ", ".join(f"{count} {name}" for name, count in counts.items()))
 

@@ -98,7 +98,7 @@ def build_silver(
         lake.begin(SILVER, route)
         counts = side_by_side(lake.spark, lambda table: lake.write(tables[table], SILVER, route, table), tables)
         counts["corrections"] = audit.get["rows"]
-        lake.finish(SILVER, route, counts, names[route])
+        lake.finish(SILVER, route, counts, names[route], schemas={table: rows.schema for table, rows in tables.items()})
         return counts
 
     return side_by_side(lake.spark, write, runs)
